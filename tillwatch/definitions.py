@@ -17,6 +17,10 @@ def definition(name: str) -> str:
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
+def defined_names() -> set[str]:
+    return set(_texts())
+
+
 @cache
 def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}

@@ -23,8 +23,8 @@ from tillwatch.storage.scratch import materialize
 PAGE_SIZE_SETTING = "spark.tillwatch.periodsPerPage"
 _PAGE_SIZE = 64
 
-# Bounds beyond any stored time, for periods without a start or an end.
-BEGINNING = "TIMESTAMP_NTZ '-9999-01-01 00:00:00'"
+# The bounds of periods without a start or an end.
+BEGINNING = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 FOREVER = "TIMESTAMP_NTZ '+99999-01-01 00:00:00'"
 
 
@@ -59,8 +59,10 @@ class Periods:
 
         numbered = order.running(spans, "sum", _number="1")
         levels = [materialize(numbered.selectExpr(*columns, f"(_number - 1) DIV {page_size} AS _parent"))]
-        while longest > page_size ** len(levels):
+        last_page = levels[0].selectExpr("max(_parent)").first()[0]
+        while last_page:
             levels.insert(0, _pages(levels[0], key, page_size))
+            last_page //= page_size
         return cls(key, levels)
 
     def at(self, rows: DataFrame, time: str) -> DataFrame:
@@ -77,7 +79,7 @@ class Periods:
             # Keys that fit on one page have no entry further up, and go on to their page 0.
             within = " AND coalesce(_found, 0) = _parent" if depth else ""
             candidates = splittable(level.withColumnRenamed(self.key, "_key"), "_key")
-            rows = rows.join(candidates, F.expr(on + within), "left")
+            rows = rows.drop("since", "until").join(candidates, F.expr(on + within), "left")
             rows = rows.drop("_key", "_parent", "_found").withColumnRenamed("_page", "_found")
         return rows
 

@@ -75,4 +75,5 @@ def _account_owners(tables: Tables) -> Periods:
     )
     changes = turning_points(version_order(states, "account_num"), states, ["client"])
     unopened = states.selectExpr("account_num", f"{BEGINNING} AS effective_from").distinct()
-    return Periods.of(changes.unionByName(unopened, allowMissingColumns=True), "account_num", ["client"])
+    owners = changes.unionByName(unopened, allowMissingColumns=True)
+    return Periods.of(owners, "account_num", ["client"], ties=["client NULLS LAST"])

@@ -22,7 +22,7 @@ def segment_cards(spark: SparkSession, data_dir: str, segments: int = 5) -> Data
     profiles = materialize(card_profiles(open_tables(spark, data_dir).read(TRANSACTIONS)))
     moments = [f"array({_mean(axis)}, {_mean(f'pow({axis}, 2)')}, max({axis}) - min({axis}))" for axis in _AXES]
     cards, *axes = profiles.selectExpr("count(*)", *moments).first()
-    if not cards:
+    if not any(extent for *_, extent in axes):
         return profiles.selectExpr("*", "0 AS segment")
 
     coordinates = [_standardised(axis, *summary) for axis, summary in zip(_AXES, axes)]

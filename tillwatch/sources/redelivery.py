@@ -4,7 +4,7 @@ Executors write the files. A large one is written by many tasks and delivered as
 and each is renamed into the inbox only when it is complete.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
@@ -22,7 +22,7 @@ from tillwatch.storage.scratch import new_folder
 
 
 def redeliver(tables: Tables, feeds: Iterable[Feed] = FEEDS, inbox_dir: str | None = None) -> Inbox:
-    """Fill an inbox (default: a new one in the shared scratch folder) with the feeds' files."""
+    """Put the feeds' files into an inbox (default: a new one in scratch space), unless they wait there."""
     inbox = Inbox(tables.spark, inbox_dir or new_folder(tables.spark, "inbox"))
     inbox.folder.create()
     concurrently(tables.spark, [partial(_deliver, tables.read(feed.table), feed, inbox) for feed in feeds])
@@ -31,13 +31,14 @@ def redeliver(tables: Tables, feeds: Iterable[Feed] = FEEDS, inbox_dir: str | No
 
 def _deliver(rows: DataFrame, feed: Feed, inbox: Inbox) -> None:
     unfinished = Folder(rows.sparkSession, new_folder(rows.sparkSession, feed.name))
-    if feed is TRANSACTION_FEED:
-        _deliver_lines(rows, unfinished, inbox)
-    else:
-        _deliver_lists(rows, feed, unfinished, inbox)
+    files = _write_lines(rows, unfinished) if feed is TRANSACTION_FEED else _write_lists(rows, feed, unfinished)
+    for written, place in files:
+        if not inbox.folder.has(place):
+            unfinished.move(written, inbox.folder / place)
 
 
-def _deliver_lines(lines: DataFrame, unfinished: Folder, inbox: Inbox) -> None:
+def _write_lines(lines: DataFrame, unfinished: Folder) -> Iterator[tuple[str, str]]:
+    """Write the transaction files. Yields where each lies and its place in an inbox."""
     file = ["file_date", "file_name"]
     # Readers skip a file's first line, so a file whose header row was lost gets the standard one.
     header = named(line_no="1L", line_text=f"'{HEADER}'", has_header="bool_or(line_no = 1)")
@@ -56,13 +57,13 @@ def _deliver_lines(lines: DataFrame, unfinished: Folder, inbox: Inbox) -> None:
         dated = f"{day_folder}/{name}"
         parts = Folder(lines.sparkSession, unfinished / written).find("part-*")
         content = f"{written}/{parts[0]}" if len(parts) == 1 else written
-        unfinished.move(content, inbox.folder / (name if business_day(name) == business_day(dated) else dated))
+        yield content, name if business_day(name) == business_day(dated) else dated
 
 
-def _deliver_lists(rows: DataFrame, feed: Feed, unfinished: Folder, inbox: Inbox) -> None:
-    """Deliver each day's workbook as its delimited export: a folder of parts under the workbook's name."""
+def _write_lists(rows: DataFrame, feed: Feed, unfinished: Folder) -> Iterator[tuple[str, str]]:
+    """Write each day's workbook as its delimited export: a folder of parts under the workbook's name."""
     by_day = rows.hint("rebalance", "file_date").write.partitionBy("file_date")
     by_day.options(**EXPORT_OPTIONS).csv(unfinished.path)
     for written in unfinished.find(f"{DAY_FOLDER}*"):
         day = date.fromisoformat(written.removeprefix(DAY_FOLDER))
-        unfinished.move(written, inbox.folder / f"{feed.name}_{day:%d%m%Y}.xlsx")
+        yield written, f"{feed.name}_{day:%d%m%Y}.xlsx"

@@ -36,8 +36,27 @@ class ParquetFolder:
         return [f"{self._path}/{table.name}.parquet"]
 
 
+class PublishedTables:
+    """A store opened for reading, where a table that it does not hold is an error and not just empty."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._store = Store(spark, path)
+
+    def read(self, table: Table, since: date | None = None) -> DataFrame:
+        return self._holding(table).read(table, since)
+
+    def paths(self, table: Table) -> list[str]:
+        return self._holding(table).paths(table)
+
+    def _holding(self, table: Table) -> Store:
+        if not self._store.has(table):
+            raise FileNotFoundError(f"the warehouse at {self._store.root} has no table {table.name}")
+        return self._store
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables in `data_dir`: a warehouse kept by the loads, or a plain folder of Parquet tables."""
     data_dir = str(data_dir)
     is_warehouse = Folder(spark, data_dir).has(MANIFESTS)
-    return Store(spark, data_dir) if is_warehouse else ParquetFolder(spark, data_dir)
+    return PublishedTables(spark, data_dir) if is_warehouse else ParquetFolder(spark, data_dir)
