@@ -26,7 +26,7 @@ def with_arbitrary_cuts(spark, seed: int, has_hot_ties: bool = False) -> KeyOrde
     """Cuts that ignore the data, so that slices are empty, short, first and last in every way."""
     hashes = frame(spark, [(key,) for key in KEYS[:3]], "key string").selectExpr("xxhash64(key)").collect()
     cuts = [Row(key_hash=key_hash, at=at) for (key_hash,) in hashes for at in Random(seed).sample(range(-3, 64), 22)]
-    return KeyOrder(Slicing(["key"], ["at"], cuts, "key_hash bigint, at bigint", has_hot_ties))
+    return KeyOrder(Slicing(["key"], ["at"], sorted(cuts), "key_hash bigint, at bigint", has_hot_ties))
 
 
 @pytest.mark.parametrize("has_hot_ties", [False, True])
@@ -73,9 +73,9 @@ def test_attached_table_reaches_every_slice_once(spark):
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, time):
     rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", f"{time} AS time", "id")
     slicing = Slicing.sampled(rows, ["key"], ["time", "id"])
-    sizes = rows.groupBy("key", slicing.slice_of_row.alias("slice")).count().collect()
+    sizes = slicing.slice(rows).groupBy("key", "_slice").count().collect()
     assert max(size["count"] for size in sizes) < 60_000
-    assert {size.key for size in sizes if size.slice != UNCUT} == {-1}
+    assert {size.key for size in sizes if size["_slice"] < UNCUT} == {-1}
     assert not slicing.has_hot_ties
 
 

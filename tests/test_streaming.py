@@ -12,8 +12,7 @@ from tillwatch.model import ACCOUNTS, TRANSACTIONS, Table
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.store import Store
 from tillwatch.streaming import aggregates, alerts, ingest
-from tillwatch.streaming.replay import watch
-from tillwatch.streaming.runner import append_to, run_available
+from tillwatch.streaming.runner import run_available, watch
 
 MIDNIGHT = datetime(2025, 5, 2)
 
@@ -79,7 +78,7 @@ def test_a_late_row_joins_two_sessions_and_a_repeat_changes_none(feed):
 
 @pytest.mark.parametrize("after_publishing", [False, True], ids=["before publishing", "after publishing"])
 def test_a_failed_batch_is_neither_lost_nor_doubled(feed, monkeypatch, after_publishing):
-    writer = append_to(ingest.first_occurrences(feed.stream), feed.store_dir, TRANSACTIONS)
+    writer = ingest.deduplicate(feed.stream, feed.store_dir)
     publish = Store.publish
 
     def fail(store: Store) -> None:
@@ -96,7 +95,7 @@ def test_a_failed_batch_is_neither_lost_nor_doubled(feed, monkeypatch, after_pub
 
 def test_late_changes_take_their_place_and_the_earliest_extract_gives_the_values(spark, tmp_path):
     feed = Feed(spark, tmp_path, ACCOUNTS.snapshots)
-    writer = ingest.keep_history(feed.stream, ACCOUNTS, feed.store_dir)
+    writer = ingest.keep_history(feed.stream, feed.store_dir)
     early, late, day = datetime(2025, 5, 10), datetime(2025, 5, 20), timedelta(days=1)
     feed.deliver(writer, ("A", None, 3, early, late, date(2025, 5, 22)))
     store = feed.deliver(writer, ("A", None, 2, early, late, late.date()), ("A", None, 1, early, None, early.date()))

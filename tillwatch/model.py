@@ -24,12 +24,14 @@ class Table:
     """A named table with a declared schema.
 
     `part` is a SQL expression that groups stored rows into folders, so that a job can read or
-    replace a few days without touching the rest.
+    replace a few days without touching the rest. Set `gather` if rows come scattered over many parts:
+    they are then shuffled by part before writing, which avoids a small file per task and part.
     """
 
     name: str
     types: Mapping[str, str]
     part: str | None = None
+    gather: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -14,6 +14,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within its broadcast threshold. This runs no job."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)

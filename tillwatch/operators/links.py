@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import FULL_NAME, named
 from tillwatch.model import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, Dimension
 from tillwatch.operators.keyed import lookup
+from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.operators.versions import current_rows, periods_in_force
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Tables
@@ -46,7 +47,7 @@ def card_holders(tables: Tables) -> DataFrame:
 def with_terminal(transactions: DataFrame, tables: Tables, *columns: str) -> DataFrame:
     """Add columns of the terminal's current row."""
     terminals = current(tables, TERMINALS).selectExpr("terminal_id AS terminal", *columns)
-    return lookup(transactions, terminals, "terminal")
+    return sliced_lookup(transactions, terminals, "terminal")
 
 
 def with_city(transactions: DataFrame, tables: Tables) -> DataFrame:
@@ -56,7 +57,7 @@ def with_city(transactions: DataFrame, tables: Tables) -> DataFrame:
 def linked_now(transactions: DataFrame, tables: Tables) -> DataFrame:
     """Add the current terminal and holder to every transaction. None is lost or multiplied."""
     located = with_terminal(transactions, tables, "terminal_type", "terminal_city")
-    linked = lookup(located, card_holders(tables), "card_num")
+    linked = sliced_lookup(located, card_holders(tables), "card_num", sample_from=transactions)
     return linked.withColumn("listed", F.expr("listings IS NOT NULL"))
 
 

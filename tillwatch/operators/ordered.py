@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
-from tillwatch.operators.keyed import first_per_key, lookup, repeat_rows
+from tillwatch.operators.keyed import first_per_key, repeat_rows
 from tillwatch.operators.slicing import UNCUT, Slicing
 
 # New column -> (column to read, distance of the row to read it from; negative is earlier).
@@ -29,7 +29,7 @@ class KeyOrder:
 
     `ties` are further SQL sort terms for rows that are equal in the slicing's order columns.
     One KeyOrder serves any frame that has its columns, so it is best planned on the cheapest one,
-    before joins and filters. Results may carry a helper column `_slice`, which `attach` uses.
+    before joins and filters. Results carry a helper column `_slice`, so that further steps can stay in place.
     """
 
     slicing: Slicing
@@ -88,31 +88,19 @@ class KeyOrder:
         return self.running(rows, "sum", run_no=f"if({continues}, 0, 1)")
 
     def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """Left-join a table with one row per key to a result of this order, which stays in place.
-
-        The table's hot keys are repeated for each of their slices, so only the table is shuffled.
-        """
-        (key,) = self.slicing.keys
-        if not self.slicing.cuts:
-            return rows.join(table, key, "left")
-        if "_slice" not in rows.columns:
-            return lookup(rows, table, key)
-        spread = table.withColumn("_slice", F.explode(self.slicing.slices_of_key))
-        return rows.join(spread, [key, "_slice"], "left")
+        """Left-join a table with one row per key to a result of this order. Only the table is shuffled."""
+        return self.slicing.join(self._sliced(rows), table)
 
     @property
     def _sort_terms(self) -> list[str]:
         return [*self.slicing.order, *self.ties]
 
     def _over(self, frame: str = "", sort_terms: Sequence[str] | None = None) -> str:
-        groups = [*self.slicing.keys, "_slice"] if self.slicing.cuts else self.slicing.keys
         sort = ", ".join(sort_terms or self._sort_terms)
-        return f"OVER (PARTITION BY {', '.join(groups)} ORDER BY {sort} {frame})"
+        return f"OVER (PARTITION BY _slice, {', '.join(self.slicing.keys)} ORDER BY {sort} {frame})"
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        if not self.slicing.cuts or "_slice" in rows.columns:
-            return rows
-        return rows.withColumn("_slice", self.slicing.slice_of_row)
+        return rows if "_slice" in rows.columns else self.slicing.slice(rows)
 
     def _first_at_each_position(self, rows: DataFrame) -> DataFrame:
         tied = " AND ".join(f"{column} <=> lag({column}) {self._over()}" for column in self.slicing.order)
@@ -122,22 +110,23 @@ class KeyOrder:
         """One window per slice, in which the last rows of earlier slices take part as guests.
 
         A row is complete only next to its furthest successor, so it is returned by the slice that
-        owns this successor. A hot key's final rows have none; they are guests of the slice `UNCUT`.
+        owns this successor. A hot key's final rows have none; they are guests of its uncut slice.
         """
         shifted = [
             f"{'lead' if distance > 0 else 'lag'}({column}, {abs(distance)}) {self._over()} AS {name}"
             for name, (column, distance) in shifts.items()
         ]
         before, after = _reach(shifts)
+        sliced = self._sliced(rows)
         if self.slicing.cuts:
-            guests = self._guests(rows, before + after, distinct).selectExpr("*", "false AS _own")
-            rows = self._sliced(rows).selectExpr("*", "true AS _own").unionByName(guests)
+            guests = self._guests(rows, before + after, distinct)
+            sliced = sliced.selectExpr("*", "true AS _own").unionByName(guests.selectExpr("*", "false AS _own"))
         if distinct:
-            rows = self._first_at_each_position(rows)
+            sliced = self._first_at_each_position(sliced)
         if not self.slicing.cuts:
-            return rows.selectExpr("*", *shifted)
-        complete = f"coalesce(lead(_own, {after}) {self._over()}, _slice = {UNCUT}) AS _complete"
-        return rows.selectExpr("*", *shifted, complete).where("_complete").drop("_own", "_complete")
+            return sliced.selectExpr("*", *shifted)
+        complete = f"coalesce(lead(_own, {after}) {self._over()}, _slice >= {UNCUT}) AS _complete"
+        return sliced.selectExpr("*", *shifted, complete).where("_complete").drop("_own", "_complete")
 
     def _guests(self, rows: DataFrame, reach: int, distinct: bool) -> DataFrame:
         """Copies of the `reach` rows before each slice, labelled with that slice.
@@ -155,7 +144,10 @@ class KeyOrder:
         if distinct:
             tails = self._first_at_each_position(tails)
         along_key = f"PARTITION BY {', '.join(self.slicing.keys)} ORDER BY {', '.join(self._sort_terms)}"
-        hosts = ", ".join(f"lead(_slice, {step + 1}, {UNCUT}) OVER ({along_key})" for step in range(reach))
+        hosts = ", ".join(
+            f"coalesce(lead(_slice, {step}) OVER ({along_key}), {self.slicing.uncut_slice})"
+            for step in range(1, reach + 1)
+        )
         return (
             tails.selectExpr("*", f"lead(_slice, {reach}) {self._over()} IS NULL AS _at_end")
             .where("_at_end")

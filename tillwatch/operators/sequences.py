@@ -3,13 +3,12 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.functions import rules
 from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, named
 from tillwatch.functions.literals import sql_span
-from tillwatch.operators.keyed import splittable
 from tillwatch.operators.ordered import KeyOrder, Shifts
+from tillwatch.operators.slicing import sliced_lookup
 
 # The id breaks ties in time, so that a card's order is the same in every run.
 TRANSACTION_ORDER = ["trans_date", "trans_id"]
@@ -91,10 +90,14 @@ def guessing_runs(transactions: DataFrame, step_limit: timedelta = rules.GUESSIN
 def card_spans(transactions: DataFrame) -> DataFrame:
     """The first and last time of each card among some newly arrived transactions."""
     bounds = named(span_start="min(trans_date)", span_end="max(trans_date)")
-    return on_cards(transactions).groupBy(F.col("card_num").alias("span_card")).agg(*bounds)
+    return on_cards(transactions).groupBy("card_num").agg(*bounds)
 
 
-def near(rows: DataFrame, spans: DataFrame, margin: timedelta, how: str = "left_semi") -> DataFrame:
-    """The rows within `margin` of their card's span, or with `left_anti`, all the others."""
-    within = f"trans_date BETWEEN span_start - {sql_span(margin)} AND span_end + {sql_span(margin)}"
-    return rows.join(splittable(spans, "span_card"), F.expr(f"card_num = span_card AND {within}"), how)
+def near_span(margin: timedelta) -> str:
+    """SQL for whether a transaction lies within `margin` of its card's span."""
+    return f"(trans_date BETWEEN span_start - {sql_span(margin)} AND span_end + {sql_span(margin)})"
+
+
+def around(transactions: DataFrame, spans: DataFrame, margin: timedelta) -> DataFrame:
+    """The transactions within `margin` of their card's span, with that span."""
+    return sliced_lookup(transactions, spans, "card_num", "inner").where(near_span(margin))

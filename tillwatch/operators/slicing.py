@@ -9,19 +9,18 @@ them. The sample decides how even the slices are, never what a job returns.
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import groupby
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
 from tillwatch.functions.literals import struct_array
-from tillwatch.operators.keyed import shuffle_partitions
+from tillwatch.operators.keyed import fits_broadcast, shuffle_partitions
 
-# The slice of keys that are not cut. It sorts after every slice of a hot key.
-UNCUT = 2**31 - 1
+# Slices of hot keys are numbered from 0. A key that is not cut is one slice, with a number from here on.
+UNCUT = 2**62
 
 MIN_SLICE_ROWS_SETTING = "spark.tillwatch.minSliceRows"
 _MIN_SLICE_ROWS = 25_000
@@ -34,8 +33,8 @@ _SAMPLES_PER_SLICE = 16
 class Slicing:
     """Cut points in the order of the rows within their keys.
 
-    A cut is a position: a hash of the key, then the order columns. Keys are known by their hash
-    alone, which treats null and compound keys alike; a collision merely cuts a small key too.
+    `cuts` are sorted positions: a hash of the key, then the order columns. Keys are known by their
+    hash alone, which treats null and compound keys alike; a collision merely cuts a small key too.
     `has_hot_ties` tells that rows at a single position, which no cut can part, fill a slice.
     """
 
@@ -61,35 +60,67 @@ class Slicing:
         schema = ", ".join(f"{column} {kind}" for column, kind in positions.dtypes)
         return cls(keys, order, sorted(cuts), schema, max(Counter(sample).values()) >= step)
 
-    @cached_property
-    def is_hot(self) -> Column:
-        """Whether the row's key is cut."""
+    @property
+    def is_hot(self) -> str:
+        """SQL for whether the row's key is cut."""
         hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut.key_hash for cut in self.cuts}))
-        return F.expr(f"{_hash(self.keys)} IN ({hashes})")
-
-    @cached_property
-    def slice_of_row(self) -> Column:
-        """The number of cuts at or before a hot row, by binary search; `UNCUT` for other rows."""
-        position = F.expr(f"struct({_hash(self.keys)} AS key_hash, {', '.join(self.order)})")
-        strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            probe = passed + stride
-            return F.when(F.try_element_at(self._cuts, probe) <= position, probe).otherwise(passed)
-
-        return F.when(self.is_hot, F.aggregate(strides, F.lit(0), advance)).otherwise(UNCUT)
-
-    @cached_property
-    def slices_of_key(self) -> Column:
-        """Every slice in which a row with this row's key can end up."""
-        key_hash = F.expr(_hash(self.keys))
-        first = F.size(F.filter(self._cuts, lambda cut: cut.key_hash < key_hash))
-        last = F.size(F.filter(self._cuts, lambda cut: cut.key_hash <= key_hash))
-        return F.when(self.is_hot, F.array_append(F.sequence(first, last), UNCUT)).otherwise(F.lit([UNCUT]))
-
-    @cached_property
-    def _cuts(self) -> Column:
-        return F.sort_array(struct_array((cut.asDict() for cut in self.cuts), self.cut_schema))
+        return f"{_hash(self.keys)} IN ({hashes})" if hashes else "false"
+
+    @property
+    def uncut_slice(self) -> str:
+        """SQL for the slice of a whole key.
+
+        It is made from the key's hash. Spark sorts fastest when the first eight bytes of the sort key
+        differ, which those of card numbers do not, so sorting by slice first pays off without any cut.
+        """
+        return f"(shiftrightunsigned({_hash(self.keys)}, 2) | {UNCUT})"
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add the column `_slice`: for a row of a hot key, the number of cuts at or before it.
+
+        This is a binary search, unrolled into one projection per level so that it is compiled.
+        """
+        if not self.cuts:
+            return rows.selectExpr("*", f"{self.uncut_slice} AS _slice")
+        position = f"struct({_hash(self.keys)} AS key_hash, {', '.join(self.order)})"
+        steps = [F.expr(f"if({self.is_hot}, {position}, NULL) AS _position")]
+        passed = "0L"
+        for level in reversed(range(len(self.cuts).bit_length())):
+            probes = self.cuts[(1 << level) - 1 :: 2 << level]
+            steps.append(struct_array((cut.asDict() for cut in probes), self.cut_schema).alias(f"_probes_{level}"))
+            beyond = f"get(_probes_{level}, CAST({passed} AS int)) <= _position"
+            steps.append(F.expr(f"2 * {passed} + if({beyond}, 1, 0) AS _passed_{level}"))
+            passed = f"_passed_{level}"
+        searched = rows.select("*", *steps)
+        return searched.selectExpr(*rows.columns, f"if(_position IS NULL, {self.uncut_slice}, {passed}) AS _slice")
+
+    def join(self, sliced: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join sliced rows to a table on the keys. A hot key's table rows go to each of its slices.
+
+        Rows that were just shuffled by slice, as for a window, stay where they are.
+        """
+        slices = F.expr(self.uncut_slice)
+        if self.cuts:
+            cuts = struct_array(({"key_hash": cut.key_hash} for cut in self.cuts), "key_hash bigint")["key_hash"]
+            key_hash = F.expr(_hash(self.keys))
+            first = F.array_position(cuts, key_hash) - 1
+            last = len(self.cuts) + 1 - F.array_position(F.reverse(cuts), key_hash)
+            all_slices = F.when(F.expr(self.is_hot), F.array_append(F.sequence(first, last), slices))
+            slices = F.explode(all_slices.otherwise(F.array(slices)))
+        return sliced.join(table.withColumn("_slice", slices), ["_slice", *self.keys], how)
+
+
+def sliced_lookup(
+    transactions: DataFrame, table: DataFrame, key: str, how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Join transactions to a table with few rows per key, cutting hot keys unless Spark will broadcast it.
+
+    Give `sample_from` if the same transactions can be had more cheaply, such as before other joins.
+    """
+    if fits_broadcast(table):
+        return transactions.join(table, key, how)
+    slicing = Slicing.sampled(transactions if sample_from is None else sample_from, [key], ["trans_id"])
+    return slicing.join(slicing.slice(transactions), table, how).drop("_slice")
 
 
 def _hash(keys: Sequence[str]) -> str:

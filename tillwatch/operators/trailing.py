@@ -29,14 +29,14 @@ def trailing_sums(transactions: DataFrame, sums: Sums) -> DataFrame:
     if not order.slicing.cuts:
         return _within_one_task(transactions, sums)
     is_hot = order.slicing.is_hot
-    ordinary = _within_one_task(transactions.where(~is_hot), sums)
+    ordinary = _within_one_task(transactions.where(f"NOT {is_hot}"), sums)
     return ordinary.unionByName(_across_slices(transactions.where(is_hot).distinct(), sums, order))
 
 
 def _within_one_task(transactions: DataFrame, sums: Sums) -> DataFrame:
     def total_to(value: str, end: str) -> str:
         frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {end}"
-        return f"sum({value}) OVER (PARTITION BY card_num ORDER BY trans_date {frame})"
+        return f"sum({value}) OVER (PARTITION BY _slice, card_num ORDER BY trans_date {frame})"
 
     differences = {
         name: f"{total_to(value, 'CURRENT ROW')} - coalesce({total_to(value, f'{sql_span(span)} PRECEDING')}, 0)"

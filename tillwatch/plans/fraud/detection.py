@@ -7,8 +7,8 @@ from tillwatch.functions.columns import TRANS_MIDNIGHT
 from tillwatch.model import TRANSACTIONS
 from tillwatch.operators import sequences
 from tillwatch.operators.alerts import classified
-from tillwatch.operators.keyed import lookup
 from tillwatch.operators.links import card_accounts, card_holders, with_city
+from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.sources.tables import open_tables
 
 
@@ -28,7 +28,7 @@ def rule_invalid_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations by clients whose passport is blacklisted, or had expired when the day began."""
     tables = open_tables(spark, data_dir)
     return (
-        lookup(tables.read(TRANSACTIONS), card_holders(tables), "card_num", "inner")
+        sliced_lookup(tables.read(TRANSACTIONS), card_holders(tables), "card_num", "inner")
         .where(rules.passport_invalid(TRANS_MIDNIGHT))
         .select("trans_id", "trans_date", "client_id", "passport_num", "passport_valid_to", "listed")
         .distinct()
@@ -40,7 +40,7 @@ def rule_invalid_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations on accounts that had run out when the day began, with the days overdue."""
     tables = open_tables(spark, data_dir)
     return (
-        lookup(tables.read(TRANSACTIONS), card_accounts(tables), "card_num", "inner")
+        sliced_lookup(tables.read(TRANSACTIONS), card_accounts(tables), "card_num", "inner")
         .where(rules.account_invalid(TRANS_MIDNIGHT))
         .select("trans_id", "trans_date", "card_num", "account_num", "valid_to")
         .distinct()

@@ -15,7 +15,9 @@ BATCH_TIME = datetime(2025, 5, 15)
 REPORT_TIME = datetime(2025, 6, 2, 6)
 
 _EVENT = {column: kind for column, kind in REPORT.types.items() if column != "report_dt"}
-REPORT_BY_DAY = Table("rep_fraud_by_day", {"trans_id": "bigint", "report_day": "date", **_EVENT}, "report_day")
+REPORT_BY_DAY = Table(
+    "rep_fraud_by_day", {"trans_id": "bigint", "report_day": "date", **_EVENT}, part="report_day", gather=True
+)
 
 
 def fraud_report(

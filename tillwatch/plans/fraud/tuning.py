@@ -73,7 +73,7 @@ def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     margin = 2 * max(rules.TRAVEL_LIMIT, rules.GUESSING_LIMIT)
     earliest = new.selectExpr("min(trans_date)").first()[0]
     recent = fact.where(f"trans_date >= {sql_time(earliest)} - {sql_span(margin)}")
-    loaded = sequences.near(recent, sequences.card_spans(new), margin)
+    loaded = materialize(sequences.around(recent, sequences.card_spans(new), margin).select(fact.columns))
     scenarios = loaded.selectExpr("*", "true AS loaded", "explode(array(false, true)) AS after").unionByName(
         new.selectExpr(*TRANSACTIONS.columns, "false AS loaded", "true AS after")
     )

@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.columns import IS_SUCCESS, TRANS_MIDNIGHT, named
-from tillwatch.functions.literals import small_frame, sql_time
+from tillwatch.functions.literals import small_frame, sql_time, struct_array
 from tillwatch.model import TRANSACTIONS
 from tillwatch.operators.alerts import all_evidence, labelled
 from tillwatch.operators.keyed import lookup
+from tillwatch.operators.sequences import on_cards
+from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.plans.insight.rejections import TRAINING_END
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
@@ -16,13 +18,15 @@ from tillwatch.storage.scratch import materialize
 MIN_PROFILE_ROWS = 10
 MIN_DEVIATION = 0.1
 
-# What is compared with a card's habits. Each trait takes few values, so that habits can be counted.
+# What is compared with a card's habits. Values are hashed into a fixed number of codes per trait,
+# which bounds the size of a card's profile however much the card is used.
 _TRAITS = {
     "place": "terminal_city",
     "time": "hour(trans_date) DIV 4",
     "amount": "signum(amt) * floor(log1p(abs(amt)))",
-    "sequence": "struct(floor(log10(1 + CAST(trans_date - prev_date AS bigint))), prev_result, oper_result)",
+    "sequence": "floor(log10(1 + CAST(trans_date - prev_date AS bigint))), prev_result, oper_result",
 }
+_CODES_PER_TRAIT = 1024
 # A card's habits are blended with this many transactions of the average card.
 _PRIOR_TRANSACTIONS = 5
 
@@ -67,14 +71,11 @@ def detect_novel_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     evidence = labelled(all_evidence(open_tables(spark, data_dir)), TRANS_MIDNIGHT).where("event_type IS NULL")
     shown = ["trans_id", "trans_date", "card_num", "terminal_city", "amt"]
-    codes = {f"{trait}_code": f"xxhash64('{trait}', {value})" for trait, value in _TRAITS.items()}
-    unflagged = materialize(evidence.select(*shown, *named(**codes)))
-
-    surprises = materialize(_surprises(unflagged, list(codes)))
-    scored = unflagged
-    for trait in _TRAITS:
-        habit = scored.selectExpr("*", f"xxhash64(card_num, {trait}_code) AS habit")
-        scored = lookup(habit, surprises.withColumnRenamed("surprise", trait), "habit").drop("habit")
+    codes = ", ".join(
+        f"{number * _CODES_PER_TRAIT} + pmod(hash({value}), {_CODES_PER_TRAIT})"
+        for number, value in enumerate(_TRAITS.values())
+    )
+    scored = _with_surprises(materialize(evidence.selectExpr(*shown, f"array({codes}) AS codes")))
     reasons = ", ".join(f"struct({trait} AS surprise, '{trait}' AS trait)" for trait in _TRAITS)
     novelty = named(novelty=f"round({' + '.join(_TRAITS)}, 2)", main_reason=f"greatest({reasons}).trait")
     scored = materialize(scored.select(*shown, *novelty))
@@ -93,13 +94,23 @@ def _profiles(moments: DataFrame) -> DataFrame:
     return moments.where(f"size >= {MIN_PROFILE_ROWS}").selectExpr("*", deviation)
 
 
-def _surprises(transactions: DataFrame, codes: list[str]) -> DataFrame:
-    """The `surprise` of each `habit`: one value of one trait on one card."""
-    sightings = transactions.selectExpr("card_num", f"explode(array({', '.join(codes)})) AS code")
-    habits = sightings.groupBy("card_num", "code").agg(*named(on_card="count(*)"))
-    habits = habits.selectExpr("*", "xxhash64(card_num) AS card")
-    cards = habits.groupBy("card").agg(*named(card_total=f"sum(on_card) / {len(codes)}"))
-    values = habits.groupBy("code").agg(*named(anywhere=f"sum(on_card) / {max(transactions.count(), 1)}"))
-    expected = f"(on_card - 1 + {_PRIOR_TRANSACTIONS} * anywhere) / (card_total - 1 + {_PRIOR_TRANSACTIONS})"
-    rated = lookup(lookup(habits, cards, "card"), values, "code")
-    return rated.selectExpr("xxhash64(card_num, code) AS habit", f"-ln({expected}) AS surprise")
+def _with_surprises(transactions: DataFrame) -> DataFrame:
+    """Add a column per trait with the surprise of the transaction's entry in `codes`."""
+    sightings = transactions.selectExpr("card_num", "explode(codes) AS code")
+    counts = dict(sightings.groupBy("code").count().collect())
+    row_count = max(sum(counts.values()) // len(_TRAITS), 1)
+    shares = [{"share": counts.get(code, 0) / row_count} for code in range(len(_TRAITS) * _CODES_PER_TRAIT)]
+
+    # A transaction is not evidence for itself, so codes seen once need no place in the profile.
+    profile = named(
+        others=f"sum(count) / {len(_TRAITS)} - 1",
+        alike="map_from_entries(collect_list(struct(code, count - 1)) FILTER (WHERE count > 1))",
+    )
+    profiles = on_cards(sightings).groupBy("card_num", "code").count().groupBy("card_num").agg(*profile)
+    surprises = {
+        trait: f"-ln((coalesce(alike[codes[{at}]], 0) + {_PRIOR_TRANSACTIONS} * anyone[codes[{at}]].share)"
+        f" / (coalesce(others, 0) + {_PRIOR_TRANSACTIONS}))"
+        for at, trait in enumerate(_TRAITS)
+    }
+    profiled = sliced_lookup(transactions, profiles, "card_num")
+    return profiled.withColumn("anyone", struct_array(shares, "share double")).select("*", *named(**surprises))

@@ -15,7 +15,9 @@ from tillwatch.storage.store import Store
 
 # A merged row remembers the line that gave its values, so that only a later line can replace them.
 _DELIVERED_AT = {column: TRANSACTION_FILES.types[column] for column in DELIVERY_ORDER}
-MERGED = Table(TRANSACTIONS.name, {**TRANSACTIONS.types, "origin": "string", **_DELIVERED_AT}, TRANSACTIONS.part)
+MERGED = Table(
+    TRANSACTIONS.name, {**TRANSACTIONS.types, "origin": "string", **_DELIVERED_AT}, TRANSACTIONS.part, gather=True
+)
 STAGED_LINES = Table("stg_last_lines", MERGED.types, part="file_date")
 
 

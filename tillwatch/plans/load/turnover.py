@@ -12,7 +12,7 @@ from tillwatch.storage.store import Store
 
 _GROUP = {"trans_day": "date", "terminal": "string", "oper_type": "string"}
 _MEASURES = {"transactions": "bigint", "rejects": "bigint", "success_amount": TOTAL}
-TURNOVER = Table("daily_turnover", _GROUP | _MEASURES, part="trans_day")
+TURNOVER = Table("daily_turnover", _GROUP | _MEASURES, part="trans_day", gather=True)
 COUNTED = Table("counted_transactions", TRANSACTIONS.types)
 STAGED_LINES = Table("stg_first_lines", with_file_date(TRANSACTIONS).types, part="file_date")
 STAGED_UNCOUNTED = Table("stg_uncounted", TRANSACTIONS.types)

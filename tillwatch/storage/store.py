@@ -151,8 +151,10 @@ class Store:
         if table.part is None:
             rows.selectExpr(*declared).write.parquet(path)
             return [Segment(path)]
-        # Rebalancing gives a small part one file and still spreads a large one over many tasks.
-        by_part = rows.selectExpr(*declared, f"{table.part} AS part").hint("rebalance", "part")
+        by_part = rows.selectExpr(*declared, f"{table.part} AS part")
+        if table.gather:
+            # Rebalancing gives a small part one file and still spreads a large one over many tasks.
+            by_part = by_part.hint("rebalance", "part")
         by_part.write.partitionBy("part").parquet(path)
         parts = [name.removeprefix("part=") for name in Folder(self.spark, path).find("part=*")]
         return [Segment(f"{path}/part={part}", part, part) for part in parts]

@@ -1,128 +1,134 @@
 """Sessions and sliding windows over a stream of transactions, kept exact however late a row comes.
 
 Spark's own session and window aggregations either drop late rows at a watermark or hold every
-window in memory for ever. Here the stored table is the state, and a batch reopens only the days
-that it touches.
+window in memory for ever. Here the stored tables are the state, and a batch reopens only the days
+that it touches. Both jobs first add up a batch by 20-minute slots. That happens before the shuffle
+and leaves at most 72 rows per day of even the busiest card or terminal.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, TRANS_MIDNIGHT, named
-from tillwatch.functions.literals import sql_span
+from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, TRANS_MIDNIGHT, named, total
 from tillwatch.model import TIME, TOTAL, TRANSACTIONS, Table
-from tillwatch.operators import sequences
-from tillwatch.operators.keyed import days_in, splittable
-from tillwatch.operators.ordered import KeyOrder
+from tillwatch.operators.keyed import days_in
+from tillwatch.operators.sequences import on_cards
 from tillwatch.sources.tables import open_tables
-from tillwatch.storage.scratch import new_folder
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.store import Store
 from tillwatch.streaming.ingest import first_occurrences
-from tillwatch.streaming.replay import Replay
+from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import merge_into
 
-SESSION_GAP = timedelta(minutes=20)
-WINDOW_MINUTES = 60
-SLIDE_MINUTES = 20
+# A slot is both the pause that ends a session and the step between two windows.
+SLOT_MINUTES = 20
+SLOTS_PER_WINDOW = 3
 BURST_REJECTS = 3
 
-_COUNTS = {"transactions": "bigint", "rejects": "bigint"}
+_SLOT = f"INTERVAL {SLOT_MINUTES} MINUTE"
+_SLOT_START = f"{TRANS_MIDNIGHT} + (60 * hour(trans_date) + minute(trans_date)) DIV {SLOT_MINUTES} * {_SLOT}"
+_COUNTS = {"transactions": "count(*)", "rejects": f"count_if({IS_REJECT})"}
+_COUNT_TYPES = dict.fromkeys(_COUNTS, "bigint")
+
 SESSIONS = Table(
     "card_sessions",
-    {"card_num": "string", "session_start": TIME, "session_end": TIME, **_COUNTS, "success_amount": TOTAL},
+    {"card_num": "string", "session_start": TIME, "session_end": TIME, **_COUNT_TYPES, "success_amount": TOTAL},
     part="to_date(session_end)",
+    gather=True,
 )
-TERMINAL_WINDOWS = Table(
-    "terminal_windows",
-    {"terminal": "string", "window_start": TIME, "window_end": TIME, **_COUNTS},
+NEW_SESSIONS = Table("stg_card_sessions", SESSIONS.types)
+REJECT_BURSTS = Table(
+    "terminal_reject_bursts",
+    {"terminal": "string", "window_start": TIME, "window_end": TIME, **_COUNT_TYPES},
     part="to_date(window_start)",
+    gather=True,
 )
-ARRIVALS = Table("stg_transactions", TRANSACTIONS.types)
+SLOTS = Table("terminal_slots", {"terminal": "string", "slot": TIME, **_COUNT_TYPES}, part="to_date(slot)")
+NEW_SLOTS = Table("stg_terminal_slots", SLOTS.types, SLOTS.part, gather=True)
 
 
 def keep_sessions(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
     """A writer that keeps each card's sessions: its operations up to a pause of 20 minutes or more."""
-    return merge_into(first_occurrences(sequences.on_cards(transactions)), store_dir, _extend_sessions)
+    used = on_cards(transactions).drop("oper_type", "terminal")
+    return merge_into(first_occurrences(used), store_dir, _extend_sessions)
 
 
-def count_terminal_windows(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
-    """A writer that counts each terminal's operations and rejections in hours starting every 20 minutes."""
-    return merge_into(first_occurrences(transactions.where("terminal IS NOT NULL")), store_dir, _add_to_windows)
+def watch_terminals(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
+    """A writer that keeps the hours, starting every 20 minutes, in which a terminal rejected three or more."""
+    used = transactions.where("terminal IS NOT NULL").drop("card_num", "oper_type", "amt")
+    return merge_into(first_occurrences(used), store_dir, _update_bursts)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and return all card sessions, those still open included."""
-    replay, store_dir = Replay(open_tables(spark, data_dir), TRANSACTIONS), new_folder(spark, "store")
-    replay.play(keep_sessions(replay.stream, store_dir))
-    return Store(spark, store_dir).read(SESSIONS)
+    return replay(open_tables(spark, data_dir), TRANSACTIONS, keep_sessions).read(SESSIONS)
 
 
 def stream_terminal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the fact as a stream and return the hours in which a terminal rejected three or more."""
-    replay, store_dir = Replay(open_tables(spark, data_dir), TRANSACTIONS), new_folder(spark, "store")
-    replay.play(count_terminal_windows(replay.stream, store_dir))
-    return Store(spark, store_dir).read(TERMINAL_WINDOWS).where(f"rejects >= {BURST_REJECTS}")
+    """Replay the fact as a stream and return the terminals' bursts of rejected operations."""
+    return replay(open_tables(spark, data_dir), TRANSACTIONS, watch_terminals).read(REJECT_BURSTS)
+
+
+def _extend_sessions(store: Store, batch: DataFrame) -> None:
+    summary = named(
+        session_start="min(trans_date)",
+        session_end="max(trans_date)",
+        success_amount=total(where=IS_SUCCESS),
+        **_COUNTS,
+    )
+    new = store.replace(NEW_SESSIONS, batch.groupBy("card_num", *named(slot=_SLOT_START)).agg(*summary))
+    reach = named(reach_start=f"min(session_start) - {_SLOT}", reach_end=f"max(session_end) + {_SLOT}")
+    earliest = new.select(reach).first().reach_start
+    if earliest is None:
+        return
+    touched = (
+        store.read(SESSIONS, since=earliest.date())
+        .join(new.groupBy("card_num").agg(*reach), "card_num")
+        .where("session_end > reach_start AND session_start < reach_end")
+    )
+    days = days_in(touched, SESSIONS.part)
+    store.replace_parts(SESSIONS, days, _joined(store.read_parts(SESSIONS, days).unionByName(new)))
 
 
-def merge_sessions(pieces: DataFrame, order: KeyOrder) -> DataFrame:
-    """Join the sessions of a card that overlap or lie closer than the gap, given their order by start."""
-    reached = order.running(pieces, "max", busy_until="session_end")
-    spaced = order.neighbours(reached, {"previous_end": ("busy_until", -1)})
+def _joined(sessions: DataFrame) -> DataFrame:
+    """Join the sessions of a card that overlap or lie less than a slot apart."""
+    rows = "PARTITION BY card_num ORDER BY session_start ROWS BETWEEN UNBOUNDED PRECEDING AND"
     sums = {measure: f"sum({measure})" for measure in [*_COUNTS, "success_amount"]}
     return (
-        order.runs(spaced, f"session_start < previous_end + {sql_span(SESSION_GAP)}")
-        .groupBy("card_num", "run_no")
+        sessions.selectExpr("*", f"session_start < max(session_end) OVER ({rows} 1 PRECEDING) + {_SLOT} AS joins")
+        .selectExpr("*", f"sum(if(joins, 0, 1)) OVER ({rows} CURRENT ROW) AS session_no")
+        .groupBy("card_num", "session_no")
         .agg(*named(session_start="min(session_start)", session_end="max(session_end)", **sums))
-        .drop("run_no")
     )
 
 
-def _extend_sessions(store: Store, batch: DataFrame) -> None:
-    arrived = store.replace(ARRIVALS, batch)
-    gap = sql_span(SESSION_GAP)
-    first_day = arrived.selectExpr(f"to_date(min(trans_date) - {gap})").first()[0]
-    if first_day is None:
-        return
-    spans = splittable(sequences.card_spans(arrived), "span_card")
-    touched = F.expr(f"card_num = span_card AND session_end > span_start - {gap} AND session_start < span_end + {gap}")
-    days = days_in(store.read(SESSIONS, since=first_day).join(spans, touched, "left_semi"), SESSIONS.part)
-
-    singles = arrived.selectExpr(
-        "card_num",
-        "trans_date AS session_start",
-        "trans_date AS session_end",
-        "1L AS transactions",
-        f"if({IS_REJECT}, 1L, 0L) AS rejects",
-        f"if({IS_SUCCESS}, coalesce(amt, 0), 0) AS success_amount",
-        "trans_id",
-    )
-    pieces = store.read_parts(SESSIONS, days).selectExpr("*", "-1L AS trans_id").unionByName(singles)
-    order = KeyOrder.of(pieces, ["card_num"], ["session_start", "trans_id"])
-    store.replace_parts(SESSIONS, days, merge_sessions(pieces, order))
-
-
-def _add_to_windows(store: Store, batch: DataFrame) -> None:
-    slot = f"(60 * hour(trans_date) + minute(trans_date)) DIV {SLIDE_MINUTES}"
-    slots = (
-        store.replace(ARRIVALS, batch)
-        .selectExpr("*", f"explode(sequence(0, {WINDOW_MINUTES // SLIDE_MINUTES - 1})) AS slots_back")
-        .selectExpr(
-            "terminal",
-            f"{TRANS_MIDNIGHT} + ({slot} - slots_back) * INTERVAL {SLIDE_MINUTES} MINUTE AS window_start",
-            "1L AS transactions",
-            f"if({IS_REJECT}, 1L, 0L) AS rejects",
-        )
-    )
-    days = days_in(slots, TERMINAL_WINDOWS.part)
+def _update_bursts(store: Store, batch: DataFrame) -> None:
+    store.replace(NEW_SLOTS, batch.groupBy("terminal", *named(slot=_SLOT_START)).agg(*named(**_COUNTS)))
+    store.append_staged(SLOTS, NEW_SLOTS)
+    arrived = [date.fromisoformat(part) for part in store.parts(NEW_SLOTS)]
+    days = {day - timedelta(days=back) for day in arrived for back in (0, 1)}
+    bursts = _bursts(store.read_parts(SLOTS, days | {day + timedelta(days=1) for day in arrived}))
+    store.replace_parts(REJECT_BURSTS, days, bursts.where(bursts.window_start.cast("date").isin(days)))
+
+
+def _bursts(slots: DataFrame) -> DataFrame:
+    """Find the windows from the few slots with rejections, and only then count all their transactions."""
+    steps = f"explode(sequence(0, {SLOTS_PER_WINDOW - 1})) AS step"
     windows = (
-        store.read_parts(TERMINAL_WINDOWS, days)
-        .drop("window_end")
-        .unionByName(slots)
-        .groupBy("terminal", "window_start")
-        .agg(*named(**{count: f"sum({count})" for count in _COUNTS}))
-        .selectExpr("*", f"window_start + INTERVAL {WINDOW_MINUTES} MINUTE AS window_end")
+        slots.where("rejects > 0")
+        .selectExpr("*", steps)
+        .groupBy("terminal", *named(window_start=f"slot - step * {_SLOT}"))
+        .agg(*named(rejects="sum(rejects)"))
+        .where(f"rejects >= {BURST_REJECTS}")
+        .selectExpr("*", steps)
+        .selectExpr("*", f"window_start + step * {_SLOT} AS slot")
+    )
+    return (
+        slots.drop("rejects")
+        .join(materialize(windows), ["terminal", "slot"])
+        .groupBy("terminal", "window_start", "rejects")
+        .agg(*named(transactions="sum(transactions)"))
+        .selectExpr("*", f"window_start + {SLOTS_PER_WINDOW} * {_SLOT} AS window_end")
     )
-    store.replace_parts(TERMINAL_WINDOWS, days, windows)

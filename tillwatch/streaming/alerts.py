@@ -9,6 +9,7 @@ judges again the stretches of the cards that it touches.
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,11 +22,12 @@ from tillwatch.operators.alerts import DOCUMENTS
 from tillwatch.operators.keyed import lookup
 from tillwatch.operators.links import card_holders, with_city
 from tillwatch.operators.ordered import KeyOrder
+from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.sources.lines import not_yet_in
 from tillwatch.sources.tables import Tables, open_tables
-from tillwatch.storage.scratch import materialize, new_folder
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.store import Store
-from tillwatch.streaming.replay import Replay
+from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import merge_into
 
 _ALERT = {"trans_id": "bigint", "card_num": "string", "trans_date": TIME}
@@ -33,11 +35,13 @@ CITY_ALERTS = Table(
     "different_cities_alerts",
     {**_ALERT, "city": "string", "next_trans_id": "bigint", "next_date": TIME, "next_city": "string"},
     TRANSACTIONS.part,
+    gather=True,
 )
 GUESSING_ALERTS = Table(
     "selection_amount_alerts",
     {**_ALERT, "amt": AMOUNT, "first_date": TIME, "first_amt": AMOUNT, "second_amt": AMOUNT},
     TRANSACTIONS.part,
+    gather=True,
 )
 DOCUMENT_ALERTS = Table(
     "document_alerts",
@@ -51,6 +55,7 @@ DOCUMENT_ALERTS = Table(
         "event_type": "string",
     },
 )
+RAISED = Table("stg_document_alerts", DOCUMENT_ALERTS.types)
 OPERATIONS = Table("card_operations", TRANSACTIONS.types, TRANSACTIONS.part)
 ARRIVALS = Table("stg_card_operations", TRANSACTIONS.types, TRANSACTIONS.part)
 
@@ -71,15 +76,18 @@ class SequenceRule:
         return merge_into(sequences.on_cards(transactions), store_dir, self._judge_again)
 
     def _judge_again(self, store: Store, batch: DataFrame) -> None:
-        spans = sequences.card_spans(store.replace(ARRIVALS, batch))
+        spans = materialize(sequences.card_spans(store.replace(ARRIVALS, batch)))
         store.append_staged(OPERATIONS, ARRIVALS)
         arrived = [date.fromisoformat(part) for part in store.parts(ARRIVALS)]
         days = {day + timedelta(days=offset) for day in arrived for offset in (-1, 0, 1)}
 
         operations = store.read_parts(OPERATIONS, days)
-        found = self.find(sequences.near(operations, spans, 2 * self.reach), sequences.card_order(operations))
-        standing = sequences.near(store.read_parts(self.alerts, days), spans, self.reach, "left_anti")
-        store.replace_parts(self.alerts, days, standing.unionByName(sequences.near(found, spans, self.reach)))
+        found = self.find(sequences.around(operations, spans, 2 * self.reach), sequences.card_order(operations))
+        earlier = store.read_parts(self.alerts, days)
+        both = found.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
+        # Within reach of the arrivals the new verdicts hold, and beyond it the earlier ones.
+        standing = lookup(both, spans, "card_num").where(f"is_new = ({sequences.near_span(self.reach)} IS TRUE)")
+        store.replace_parts(self.alerts, days, standing)
 
 
 AMOUNT_GUESSING = SequenceRule(GUESSING_ALERTS, rules.GUESSING_LIMIT, sequences.guessed_amounts)
@@ -94,10 +102,10 @@ def city_hopping(tables: Tables) -> SequenceRule:
     return SequenceRule(CITY_ALERTS, rules.TRAVEL_LIMIT, find)
 
 
-def check_documents(transactions: DataFrame, tables: Tables, store_dir: str) -> DataStreamWriter:
+def check_documents(transactions: DataFrame, store_dir: str, tables: Tables) -> DataStreamWriter:
     """A writer that appends one alert for each transaction with an invalid passport or account.
 
-    The join runs inside the batch, where Spark can split a hot card; a stream-static join cannot.
+    The join runs inside the batch, where a hot card can be cut into slices; in a stream-static join it cannot.
     """
     holders = card_holders(tables).select("card_num", "account_num", "passport_num", "phone", *DOCUMENTS)
     holders = materialize(holders)
@@ -105,11 +113,12 @@ def check_documents(transactions: DataFrame, tables: Tables, store_dir: str) ->
 
     def check(store: Store, batch: DataFrame) -> None:
         alerts = (
-            lookup(not_yet_in(batch, store.read(DOCUMENT_ALERTS)), holders, "card_num")
+            sliced_lookup(batch, holders, "card_num", "inner")
             .selectExpr("*", "trans_date AS event_dt", "passport_num AS passport", f"{event_type} AS event_type")
             .where("event_type IS NOT NULL")
         )
-        store.append(DOCUMENT_ALERTS, alerts.select(DOCUMENT_ALERTS.columns).distinct())
+        raised = store.replace(RAISED, alerts.select(RAISED.columns).distinct())
+        store.append(DOCUMENT_ALERTS, not_yet_in(raised, store.read(DOCUMENT_ALERTS)))
 
     return merge_into(transactions, store_dir, check)
 
@@ -117,23 +126,15 @@ def check_documents(transactions: DataFrame, tables: Tables, store_dir: str) ->
 def stream_different_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and return the different-cities alerts that stand at its end."""
     tables = open_tables(spark, data_dir)
-    return _replayed(tables, city_hopping(tables))
+    return replay(tables, TRANSACTIONS, city_hopping(tables).watch).read(CITY_ALERTS)
 
 
 def stream_selection_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and return the amount-guessing alerts that stand at its end."""
-    return _replayed(open_tables(spark, data_dir), AMOUNT_GUESSING)
+    return replay(open_tables(spark, data_dir), TRANSACTIONS, AMOUNT_GUESSING.watch).read(GUESSING_ALERTS)
 
 
 def stream_document_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and return the alerts on invalid passports and accounts."""
-    tables, store_dir = open_tables(spark, data_dir), new_folder(spark, "store")
-    replay = Replay(tables, TRANSACTIONS)
-    replay.play(check_documents(replay.stream, tables, store_dir))
-    return Store(spark, store_dir).read(DOCUMENT_ALERTS)
-
-
-def _replayed(tables: Tables, rule: SequenceRule) -> DataFrame:
-    replay, store_dir = Replay(tables, TRANSACTIONS), new_folder(tables.spark, "store")
-    replay.play(rule.watch(replay.stream, store_dir))
-    return Store(tables.spark, store_dir).read(rule.alerts)
+    tables = open_tables(spark, data_dir)
+    return replay(tables, TRANSACTIONS, partial(check_documents, tables=tables)).read(DOCUMENT_ALERTS)

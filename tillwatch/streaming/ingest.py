@@ -18,10 +18,11 @@ from tillwatch.sources.tables import open_tables
 from tillwatch.storage.files import Folder, literal_path
 from tillwatch.storage.scratch import materialize, new_folder
 from tillwatch.storage.store import Store
-from tillwatch.streaming.replay import Replay
-from tillwatch.streaming.runner import append_to, merge_into, run_available
+from tillwatch.streaming.replay import replay
+from tillwatch.streaming.runner import merge_into, run_available
 
 INGESTED = Table(TRANSACTIONS.name, {**TRANSACTIONS.types, "file_date": "date", "file_name": "string"})
+DEDUPLICATED = Table(TRANSACTIONS.name, TRANSACTIONS.types)
 
 
 def ingest_files(spark: SparkSession, watched_dir: str, store_dir: str) -> DataStreamWriter:
@@ -47,7 +48,12 @@ def first_occurrences(transactions: DataFrame) -> DataFrame:
     return transactions.dropDuplicates(["trans_id"])
 
 
-def keep_history(source_rows: DataFrame, dimension: Dimension, store_dir: str) -> DataStreamWriter:
+def deduplicate(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
+    """A writer that appends the first occurrence of each transaction to a stored table."""
+    return merge_into(first_occurrences(transactions), store_dir, lambda store, new: store.append(DEDUPLICATED, new))
+
+
+def keep_history(source_rows: DataFrame, store_dir: str, dimension: Dimension = ACCOUNTS) -> DataStreamWriter:
     """Slot each new change of a stream of source rows into its place in the stored history.
 
     No mark applies, so late changes count. Only keys that gain a version get their ends rebuilt.
@@ -94,10 +100,7 @@ def stream_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and store each transaction once, however often and late it is delivered."""
-    replay, store_dir = Replay(open_tables(spark, data_dir), TRANSACTIONS), new_folder(spark, "store")
-    table = Table("distinct_transactions", TRANSACTIONS.types)
-    replay.play(append_to(first_occurrences(replay.stream), store_dir, table))
-    return Store(spark, store_dir).read(table)
+    return replay(open_tables(spark, data_dir), TRANSACTIONS, deduplicate).read(DEDUPLICATED)
 
 
 def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +108,7 @@ def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = open_tables(spark, data_dir), Store.at(spark, None)
     store.adopt(ACCOUNTS.history, tables.paths(ACCOUNTS.history))
     store.publish()
-    replay = Replay(tables, ACCOUNTS.snapshots)
-    replay.play(keep_history(replay.stream, ACCOUNTS, store.root))
-    return Store(spark, store.root).read(ACCOUNTS.history)
+    return replay(tables, ACCOUNTS.snapshots, keep_history, store.root).read(ACCOUNTS.history)
 
 
 def _traced(dimension: Dimension) -> Table:

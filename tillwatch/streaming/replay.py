@@ -1,40 +1,42 @@
 """Playing a stored table back as a file stream, to backfill or backtest a streaming job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.model import Table
 from tillwatch.sources.tables import Tables
-from tillwatch.storage.files import Folder, literal_path
+from tillwatch.storage.files import Folder
 from tillwatch.storage.scratch import new_folder
-from tillwatch.streaming.runner import run_available
+from tillwatch.storage.store import Store
+from tillwatch.streaming.runner import run_available, watch
 
+# A streaming job: from a stream and the folder of its store to a writer that is ready to start.
+StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
-class Replay:
-    """A table's rows, unchanged, as deliveries that follow the order in which the rows were stored.
 
-    Rows that reached the table late or twice reach the stream late or twice as well.
-    """
+def replay(
+    tables: Tables, table: Table, job: StreamingJob, store_dir: str | None = None, deliveries: int = 3
+) -> Store:
+    """Feed a table's rows, unchanged, to a job in several deliveries, and return the store that it leaves.
 
-    def __init__(self, tables: Tables, table: Table, deliveries: int = 3):
-        spark, rows = tables.spark, tables.read(table)
-        self._waiting = Folder(spark, new_folder(spark, "deliveries"))
-        self._watched = Folder(spark, new_folder(spark, "watched"))
-        self._watched.create()
-        if tables.paths(table):
-            rows = rows.selectExpr("*", "_metadata.row_index AS delivery")
-            per_file = (rows.selectExpr("max(delivery)").first()[0] or 0) + 1
-            dealt = rows.selectExpr(*table.columns, f"delivery * {deliveries} DIV {per_file} AS delivery")
-            dealt.write.partitionBy("delivery").parquet(self._waiting.path)
-        self.stream = watch(tables.spark, self._watched.path, table)
-
-    def play(self, writer: DataStreamWriter) -> None:
-        """Land the deliveries one by one. The stream stops after each and resumes from its checkpoint."""
-        for delivery in self._waiting.find("delivery=*"):
-            self._waiting.move(delivery, self._watched / delivery.replace("=", "-"))
+    Deliveries follow the order of the rows within the table's files, so rows that reached the table
+    late or twice reach the stream that way too. The job stops after each and resumes from its checkpoint.
+    """
+    spark = tables.spark
+    waiting, watched = (Folder(spark, new_folder(spark, purpose)) for purpose in ("deliveries", "watched"))
+    if tables.paths(table):
+        rows = tables.read(table).selectExpr("*", "_metadata.row_index AS place")
+        per_file = (rows.selectExpr("max(place)").first()[0] or 0) + 1
+        dealt = rows.selectExpr(*table.columns, f"place * {deliveries} DIV {per_file} AS delivery")
+        dealt.write.partitionBy("delivery").parquet(waiting.path)
+
+    watched.create()
+    store_dir = store_dir or new_folder(spark, "store")
+    writer = job(watch(spark, watched.path, table), store_dir)
+    for number in range(deliveries):
+        if waiting.has(f"delivery={number}"):
+            waiting.move(f"delivery={number}", watched / f"delivery-{number}")
             run_available(writer)
-
-
-def watch(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The stream of a table's rows that land as Parquet files anywhere below `folder`."""
-    return spark.readStream.schema(table.schema).parquet(literal_path(folder), recursiveFileLookup=True)
+    return Store(spark, store_dir)
