@@ -11,7 +11,9 @@ SOURCES = {"dim_clients_hist": "bank_clients", "dim_accounts_hist": "bank_accoun
 TABLES = ["fact_transactions", "fact_blacklist", *SOURCES, "dim_terminals_hist"]
 
 
-def naive_load(folder: str, report_time: datetime, from_nothing: bool = False) -> dict[str, list[tuple]]:
+def naive_load(
+    folder: str, report_time: datetime, from_nothing: bool = False, legacy_deletes: bool = False
+) -> dict[str, list[tuple]]:
     """All warehouse tables after loading every complete day. Report rows start with their file date."""
 
     def read(statement: str) -> list[tuple]:
@@ -20,6 +22,7 @@ def naive_load(folder: str, report_time: datetime, from_nothing: bool = False) -
     def passes(time: datetime | None, loaded_times: list[datetime]) -> bool:
         return time is not None and (time > max(loaded_times) if loaded_times else from_nothing)
 
+    delete = _with_legacy_deletions if legacy_deletes else _with_deletions
     tables = {name: [] if from_nothing else read(f"FROM {name}") for name in TABLES} | {"rep_fraud": []}
     lines = read(definition("good_lines"))
     for day in sorted({line[1] for line in lines}):
@@ -40,11 +43,11 @@ def naive_load(folder: str, report_time: datetime, from_nothing: bool = False) -
             for *values, created, updated, _ in extract:
                 if passes(changed := updated or created, live_starts):
                     tables[name] = [*_ended(tables[name], values[0], changed), (*values, changed, OPEN, "0")]
-            tables[name] = _with_deletions(tables[name], {row[0] for row in extract}, batch)
+            tables[name] = delete(tables[name], {row[0] for row in extract}, batch)
 
         history = tables["dim_terminals_hist"]
         added = [(*row, batch + DAY, OPEN, "0") for row in listed if row[0] not in {old[0] for old in history}]
-        tables["dim_terminals_hist"] = _with_deletions(history + added, {None, *(row[0] for row in listed)}, batch)
+        tables["dim_terminals_hist"] = delete(history + added, {None, *(row[0] for row in listed)}, batch)
         tables["rep_fraud"] += _report(tables, day, batch, report_time)
     return tables
 
@@ -66,6 +69,12 @@ def _with_deletions(history: list[tuple], keys: set, batch: datetime) -> list[tu
     return result
 
 
+def _with_legacy_deletions(history: list[tuple], keys: set, batch: datetime) -> list[tuple]:
+    gone = {row[0] for row in history if row[-2:] == (OPEN, "0")} - keys
+    marked = _with_deletions(history, keys, batch)
+    return [(*row[:-2], batch - DAY, row[-1]) if row[0] in gone else row for row in marked]
+
+
 def _current(history: list[tuple], linked=lambda key: key) -> dict:
     candidates = [row for row in history if row[-2:] == (OPEN, "0") and row[0] is not None]
     ranked = sorted(candidates, key=lambda row: (OPEN - row[-3], [(value is None, value) for value in row]))

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from xml.sax.saxutils import escape
 from zipfile import ZipFile
@@ -60,7 +62,9 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 def final_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
 def write_workbook(path: Path, rows: Sequence[Sequence]) -> None:

@@ -7,9 +7,10 @@ import pytest
 
 from tests.naive_warehouse import naive_load
 from tests.odd_bank import DAYS, odd_bank
-from tests.support import OPEN, bag, write_workbook
+from tests.support import OPEN, bag, sql, write_workbook
+from tillwatch.definitions import definition
 from tillwatch.model import CARDS, REPORT, TRANSACTIONS
-from tillwatch.plans.fraud.report import REPORT_TIME
+from tillwatch.plans.fraud.report import BATCH_TIME, REPORT_TIME
 from tillwatch.plans.load import daily
 from tillwatch.plans.load.daily import DAILY_REPORT, WAREHOUSE_TABLES, DailyLoad, Step
 from tillwatch.plans.load.warehouse import Warehouse
@@ -66,6 +67,19 @@ def test_initial_load_starts_in_full_on_the_first_complete_day(spark, tables_of,
     assert stored(spark, tmp_path) == bags(expected)
 
 
+def test_legacy_load_closes_and_reports_all_versions(spark, odd_tables, tables_of, tmp_path):
+    report = daily.legacy_warehouse_load(spark, odd_tables, str(tmp_path))
+    expected, loaded = naive_load(odd_tables, REPORT_TIME, legacy_deletes=True), stored(spark, tmp_path)
+    del expected[REPORT.name], loaded[REPORT.name]
+    assert loaded == bags(expected)
+
+    last_day = f"file_date = '{DAYS[-1]}'"
+    batches = f"SELECT batch_ts FROM ({definition('archive_processed_files')}) WHERE {last_day}"
+    (batch_time,) = sql(odd_tables, batches).fetchone()
+    last_report = definition("fraud_report_all_versions").replace(str(BATCH_TIME.date()), str(batch_time))
+    assert bag(report.where(last_day).drop("file_date")) == bag(sql(tables_of(**expected), last_report).fetchall())
+
+
 class Branch:
     """A made-up bank with one client and two cards, whose files are delivered by hand."""
 

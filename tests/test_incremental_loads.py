@@ -7,9 +7,13 @@ import pytest
 from tests.odd_bank import DAYS, odd_bank
 from tests.support import OPEN, bag, sql
 from tillwatch.definitions import definition
-from tillwatch.model import ACCOUNTS
+from tillwatch.model import ACCOUNTS, CARDS, CLIENTS
+from tillwatch.operators.keyed import latest_of
+from tillwatch.operators.versions import drift, in_warehouse_terms
+from tillwatch.plans.history.upkeep import correct_history_drift
 from tillwatch.plans.load import facts, histories, increments, turnover
 from tillwatch.plans.load.warehouse import Warehouse
+from tillwatch.sources.tables import open_tables
 from tillwatch.storage.store import Store
 
 OLD, MARK = datetime(2020, 1, 1), datetime(2025, 5, 1, 12)
@@ -78,6 +82,13 @@ def test_legacy_delete_gives_all_rows_of_a_key_one_end(spark, tables_of):
     )
 
 
+@pytest.mark.parametrize("dimension", [CLIENTS, CARDS], ids=lambda dimension: dimension.entity)
+def test_no_drift_is_left_after_correcting_it(spark, odd_tables, dimension):
+    history = correct_history_drift(spark, odd_tables, dimension=dimension)
+    extracts = in_warehouse_terms(open_tables(spark, odd_tables).read(dimension.snapshots))
+    assert drift(latest_of(extracts, "snapshot_date"), history, dimension).isEmpty()
+
+
 def test_final_marks_are_stored_for_all_five_sources(spark, odd_tables, tmp_path):
     daily = sorted(increments.advance_watermarks(spark, odd_tables, str(tmp_path)).collect())
     marks = Warehouse(Store(spark, str(tmp_path))).marks

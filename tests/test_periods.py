@@ -21,7 +21,8 @@ def clock(hours: int) -> datetime:
 def periods(request, session_with) -> Periods:
     page_size, levels = request.param
     versions = [(key, clock(hour), value) for key in STARTS for hour in STARTS[key] for value in (hour, hour + 1000)]
-    versions = frame(session_with({PAGE_SIZE_SETTING: page_size}), versions, "key string, effective_from timestamp_ntz, v int")
+    spark = session_with({PAGE_SIZE_SETTING: page_size})
+    versions = frame(spark, versions, "key string, effective_from timestamp_ntz, v int")
     periods = Periods.of(versions, "key", ["v"], ties=["v"])
     assert len(periods.levels) == levels
     return periods

@@ -45,8 +45,9 @@ def _load(arguments: argparse.Namespace) -> int:
         source = Extracts(open_tables(spark, arguments.extracts))
     inbox = Inbox(spark, arguments.inbox, arguments.archive)
     root = _existing(spark, arguments.warehouse).root
+    load = DailyLoad(spark, root, inbox, source, max_missing_share=arguments.max_missing_share, legacy=arguments.legacy)
     exit_code = 0
-    for day, step in DailyLoad(spark, root, inbox, source, max_missing_share=arguments.max_missing_share).steps():
+    for day, step in load.steps():
         print(f"{day}: {step.value}")
         exit_code = DAYS_WAITING if step is Step.INCOMPLETE else exit_code
     return exit_code
@@ -113,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--inbox", required=True, help="the folder into which the daily files are delivered")
     load.add_argument("--archive", help="where loaded files are moved (default: archive/ in the inbox)")
     load.add_argument("--max-missing-share", type=float, help="hold back a day that would delete more live keys")
+    load.add_argument("--legacy", action="store_true", help="use the old system's delete step and report")
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--extracts", help="a folder with the daily extracts of the operational tables")
     source.add_argument("--database", type=Path, help="a JSON file with the JDBC settings of the live database")

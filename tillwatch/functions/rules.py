@@ -1,7 +1,7 @@
 """The four fraud rules as SQL conditions.
 
-The two sequence rules read a transaction's neighbours on its card, under the names in `NEXT` and
-`PREVIOUS`. The two document rules read its holder. A comparison with null never meets a rule.
+The two sequence rules read a transaction's neighbours on its card, as the evidence columns named
+below. The two document rules read its holder. A comparison with null never meets a rule.
 """
 
 from datetime import timedelta
@@ -18,14 +18,8 @@ GUESSING_LIMIT = timedelta(minutes=20)
 
 # Evidence columns: name -> (column of the neighbour, its distance in the card's order).
 NEXT = {"next_date": ("trans_date", 1), "next_city": ("terminal_city", 1)}
-PREVIOUS = {
-    "prev_date": ("trans_date", -1),
-    "prev_amt": ("amt", -1),
-    "prev_result": ("oper_result", -1),
-    "prev2_date": ("trans_date", -2),
-    "prev2_amt": ("amt", -2),
-    "prev2_result": ("oper_result", -2),
-}
+PREVIOUS = {"prev_date": ("trans_date", -1), "prev_amt": ("amt", -1), "prev_result": ("oper_result", -1)}
+SECOND_PREVIOUS = {"prev2_date": ("trans_date", -2), "prev2_amt": ("amt", -2), "prev2_result": ("oper_result", -2)}
 
 
 def changes_city(limit: timedelta = TRAVEL_LIMIT) -> str:
@@ -59,9 +53,3 @@ def document_rules(at: str) -> dict[str, str]:
 def all_rules(at: str) -> dict[str, str]:
     """All four rules by event type, in order of precedence. Documents are judged at the time `at`."""
     return {DIFFERENT_CITIES: changes_city(), **document_rules(at), SELECTION_AMOUNT: guesses_amount()}
-
-
-def first_met(conditions: dict[str, str]) -> str:
-    """The label of the first condition that holds, or null."""
-    branches = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())
-    return f"CASE {branches} END"

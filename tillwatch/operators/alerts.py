@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import rules
-from tillwatch.functions.columns import TRANS_MIDNIGHT
+from tillwatch.functions.columns import TRANS_MIDNIGHT, first_met
 from tillwatch.functions.literals import sql_time
 from tillwatch.model import TRANSACTIONS
 from tillwatch.operators.keyed import repeat_rows
@@ -16,7 +16,7 @@ from tillwatch.operators.sequences import TRANSACTION_ORDER, card_order
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Tables
 
-EVIDENCE = {**rules.NEXT, **rules.PREVIOUS}
+EVIDENCE = rules.NEXT | rules.PREVIOUS | rules.SECOND_PREVIOUS
 DOCUMENTS = ["valid_to", "passport_valid_to", "listed"]
 CONTACT = ["passport_num", "fio", "phone"]
 REPORT_FIELDS = [
@@ -36,15 +36,12 @@ def with_neighbours(located: DataFrame, order: KeyOrder, distinct: bool) -> Data
 
 def labelled(evidence: DataFrame, documents_at: str) -> DataFrame:
     """Add `event_type`: the first rule met, with documents judged at the given SQL time."""
-    return evidence.selectExpr("*", f"{rules.first_met(rules.all_rules(documents_at))} AS event_type")
+    return evidence.selectExpr("*", f"{first_met(rules.all_rules(documents_at))} AS event_type")
 
 
 def all_evidence(tables: Tables) -> DataFrame:
     """Each distinct transaction with everything that the four rules read, from the current rows."""
-    transactions = tables.read(TRANSACTIONS)
-    order = card_order(transactions)
-    sequenced = with_neighbours(with_city(transactions, tables), order, distinct=True)
-    return order.attach(sequenced, card_holders(tables).select("card_num", "client_id", *DOCUMENTS))
+    return _with_evidence(tables.read(TRANSACTIONS), tables, ["client_id"], distinct=True)
 
 
 def classified(tables: Tables) -> DataFrame:
@@ -54,21 +51,25 @@ def classified(tables: Tables) -> DataFrame:
     )
 
 
-def batch_report(tables: Tables, batch_time: datetime, report_time: datetime) -> DataFrame:
-    """The fraud report for the transactions from `batch_time` on, by the current dimension rows.
+def transactions_for_batch(tables: Tables, batch_time: datetime) -> DataFrame:
+    """The transactions from `batch_time` on, and the earlier ones that can bear on them.
 
     No rule looks back further than the guessing limit, so only that much of the older fact is read,
-    however long it has grown. A transaction is reported once for each time that it was loaded and
-    each time that its passport was listed.
+    however long it has grown.
     """
     look_back = batch_time - rules.GUESSING_LIMIT
-    recent = tables.read(TRANSACTIONS, since=look_back.date()).where(f"trans_date > {sql_time(look_back)}")
-    # A line that was sent again may differ from the first under the same id and time.
-    order = KeyOrder.of(recent, ["card_num"], TRANSACTION_ORDER, ties=["amt", "oper_result", "terminal_city"])
-    sequenced = with_neighbours(with_city(recent, tables), order, distinct=False)
-    due = sequenced.where(f"trans_date >= {sql_time(batch_time)}")
-    holders = card_holders(tables).select("card_num", "listings", *DOCUMENTS, *CONTACT)
-    alerts = labelled(order.attach(due, holders), sql_time(batch_time)).where("event_type IS NOT NULL")
+    return tables.read(TRANSACTIONS, since=look_back.date()).where(f"trans_date > {sql_time(look_back)}")
+
+
+def batch_report(tables: Tables, batch_time: datetime, report_time: datetime) -> DataFrame:
+    """The fraud report for the transactions from `batch_time` on, by the current dimension rows.
+
+    A transaction is reported once for each time that it was loaded and that its passport was listed.
+    """
+    recent = transactions_for_batch(tables, batch_time)
+    evidence = _with_evidence(recent, tables, ["listings", *CONTACT], distinct=False)
+    due = evidence.where(f"trans_date >= {sql_time(batch_time)}")
+    alerts = labelled(due, sql_time(batch_time)).where("event_type IS NOT NULL")
     lines = [*REPORT_FIELDS, f"{sql_time(report_time)} AS report_dt", "coalesce(listings, 1) AS copies"]
     return repeat_rows(alerts.selectExpr(*lines), "copies")
 
@@ -85,6 +86,8 @@ def historical_report(tables: Tables, days: tuple[date, date] | None = None) ->
         due = f"trans_date >= {sql_time(start)} AND trans_date < {sql_time(end)}"
 
     links, order = concurrently(tables.spark, [lambda: LinksInForce(tables), lambda: card_order(transactions)])
+    if order.slicing.has_hot_ties:
+        transactions = transactions.distinct()
     sequenced = with_neighbours(links.with_terminal(transactions), order, distinct=True).where(due)
     # The sequence rules are settled first, so that only two flags travel through the remaining joins.
     settled = sequenced.selectExpr(
@@ -98,7 +101,22 @@ def historical_report(tables: Tables, days: tuple[date, date] | None = None) ->
     conditions |= {rules.DIFFERENT_CITIES: "changes_city", rules.SELECTION_AMOUNT: "guesses_amount"}
     return (
         links.with_holder(settled)
-        .selectExpr("*", f"{rules.first_met(conditions)} AS event_type")
+        .selectExpr("*", f"{first_met(conditions)} AS event_type")
         .where("event_type IS NOT NULL")
         .selectExpr("trans_id", "to_date(trans_date) AS report_day", *REPORT_FIELDS)
     )
+
+
+def _with_evidence(transactions: DataFrame, tables: Tables, of_holder: list[str], distinct: bool) -> DataFrame:
+    """Add neighbours, documents and the holder's columns `of_holder`, in one shuffle by card."""
+    # A line that was sent again may differ from the first under the same id and time.
+    ties = ["amt", "oper_result", "terminal_city"]
+    order, located, holders = concurrently(
+        tables.spark,
+        [
+            lambda: KeyOrder.of(transactions, ["card_num"], TRANSACTION_ORDER, ties),
+            lambda: with_city(transactions, tables),
+            lambda: card_holders(tables).select("card_num", *DOCUMENTS, *of_holder),
+        ],
+    )
+    return order.attach(with_neighbours(located, order, distinct), holders)

@@ -30,6 +30,11 @@ def days_in(rows: DataFrame, day: str) -> list[date]:
     return sorted(row[0] for row in rows.selectExpr(day).distinct().collect())
 
 
+def latest_of(snapshots: DataFrame, day: str) -> DataFrame:
+    """The rows with the greatest value of the date column `day`, by a filter that reaches the scan."""
+    return snapshots.where(snapshots[day] == snapshots.selectExpr(f"max({day})").first()[0])
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by the SQL sort terms in `order`.
 

@@ -13,55 +13,41 @@ from tillwatch.functions import rules
 from tillwatch.functions.columns import FULL_NAME, nulls_last
 from tillwatch.functions.literals import sql_time
 from tillwatch.model import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
-from tillwatch.operators.alerts import EVIDENCE, REPORT_FIELDS
-from tillwatch.operators.keyed import lookup
+from tillwatch.operators.alerts import CONTACT, DOCUMENTS, EVIDENCE, REPORT_FIELDS, labelled, transactions_for_batch
 from tillwatch.operators.ordered import KeyOrder
 from tillwatch.operators.sequences import TRANSACTION_ORDER
+from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.operators.versions import as_linked
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.scratch import materialize
 
-_HOLDER_ORDER = nulls_last(["card_from", "account_from", "client_from"])
-_TERMINAL_ORDER = nulls_last(["terminal_from", "terminal_city"])
+# Copies are ordered by the starts of their versions. The other columns only make that order repeatable.
+_BY_HOLDER = nulls_last(["card_from", "account_from", "client_from"])
+_BY_TERMINAL = [*nulls_last(["terminal_from", "terminal_city"]), "amt", "oper_result", "card_num"]
 
 
 def all_versions_report(tables: Tables, batch_time: datetime, report_time: datetime) -> DataFrame:
     """One row per copy of a transaction from `batch_time` on that meets a rule."""
-    transactions = tables.read(TRANSACTIONS).drop("oper_type")
     known, unknown = concurrently(
-        tables.spark,
-        [
-            lambda: _known_card_copies(transactions, tables, batch_time),
-            lambda: _unknown_card_copies(transactions, tables),
-        ],
+        tables.spark, [lambda: _known_card_copies(tables, batch_time), lambda: _unknown_card_copies(tables)]
     )
-    conditions = rules.all_rules(sql_time(batch_time))
-    conditions |= {rules.INVALID_PASSPORT: "bad_passport", rules.INVALID_ACCOUNT: "bad_account"}
-    alerts = (
-        known.unionByName(unknown, allowMissingColumns=True)
-        .selectExpr("trans_date", "client_id", "client_from", f"{rules.first_met(conditions)} AS event_type")
+    return (
+        labelled(known.unionByName(unknown, allowMissingColumns=True), sql_time(batch_time))
         .where(f"event_type IS NOT NULL AND trans_date >= {sql_time(batch_time)}")
+        .selectExpr(*REPORT_FIELDS, f"{sql_time(report_time)} AS report_dt")
     )
-    # Names and phones join last, so that the many copies stay narrow in the shuffle.
-    contacts = tables.read(CLIENTS.history).selectExpr(
-        "client_id", "effective_from AS client_from", "passport_num", f"{FULL_NAME} AS fio", "phone"
-    )
-    reported = alerts.join(contacts, ["client_id", "client_from"], "left")
-    return reported.selectExpr(*REPORT_FIELDS, f"{sql_time(report_time)} AS report_dt")
 
 
-def _known_card_copies(transactions: DataFrame, tables: Tables, batch_time: datetime) -> DataFrame:
+def _known_card_copies(tables: Tables, batch_time: datetime) -> DataFrame:
     """The copies on cards that the history has, each card a sequence of its own."""
-    recent = transactions.where(f"trans_date > {sql_time(batch_time - rules.GUESSING_LIMIT)}")
-    holders = materialize(_holder_versions(tables, sql_time(batch_time)))
-    order = KeyOrder.of(
-        recent.join(holders, "card_num"), ["card_num"], TRANSACTION_ORDER, _HOLDER_ORDER + _TERMINAL_ORDER
-    )
+    recent, holders = transactions_for_batch(tables, batch_time), materialize(_holder_versions(tables))
+    ties = [*_BY_HOLDER, *_BY_TERMINAL, *DOCUMENTS, *CONTACT]
+    order = KeyOrder.of(recent.join(holders, "card_num"), ["card_num"], TRANSACTION_ORDER, ties)
     return order.neighbours(_with_terminal_versions(recent, tables).join(holders, "card_num"), EVIDENCE)
 
 
-def _unknown_card_copies(transactions: DataFrame, tables: Tables) -> DataFrame:
+def _unknown_card_copies(tables: Tables) -> DataFrame:
     """The copies without a card row, which the legacy report runs through as one common sequence.
 
     Only the previous copy is still looked up on the transaction's own card number. The second
@@ -69,22 +55,24 @@ def _unknown_card_copies(transactions: DataFrame, tables: Tables) -> DataFrame:
     bounds the previous copy, so this part needs the whole fact.
     """
     cards = as_linked(tables.read(CARDS.history), CARDS).select("card_num").distinct()
-    unknown = lookup(transactions, cards, "card_num", "left_anti")
+    unknown = sliced_lookup(tables.read(TRANSACTIONS).drop("oper_type"), cards, "card_num", "left_anti")
     copies = materialize(_with_terminal_versions(unknown, tables).selectExpr("*", "0 AS sequence"))
     own_card, common = concurrently(
         tables.spark,
         [
-            lambda: KeyOrder.of(copies, ["card_num"], TRANSACTION_ORDER, _TERMINAL_ORDER),
-            lambda: KeyOrder.of(copies, ["sequence"], TRANSACTION_ORDER, [*_TERMINAL_ORDER, "follows_itself"]),
+            lambda: KeyOrder.of(copies, ["card_num"], TRANSACTION_ORDER, _BY_TERMINAL),
+            lambda: KeyOrder.of(copies, ["sequence"], TRANSACTION_ORDER, [*_BY_TERMINAL, "follows_itself"]),
         ],
     )
-    previous = {name: shift for name, shift in rules.PREVIOUS.items() if shift[1] == -1}
-    second_previous = {name.replace("prev", "prev2"): (name, -1) for name in previous}
     # Identical copies differ after the first window, and must keep that order in the second.
-    marked = copies.selectExpr("*", "struct(trans_id, terminal_from, terminal_city) AS copy")
-    with_previous = own_card.neighbours(marked, {**previous, "prev_copy": ("copy", -1)})
-    with_previous = with_previous.selectExpr("*", "copy <=> prev_copy AS follows_itself")
-    return common.neighbours(with_previous.drop("copy", "prev_copy"), {**rules.NEXT, **second_previous})
+    marked = copies.selectExpr("*", "struct(trans_date, trans_id, terminal_from, terminal_city) AS place")
+    with_previous = (
+        own_card.neighbours(marked, {**rules.PREVIOUS, "prev_place": ("place", -1)})
+        .selectExpr("*", "place <=> prev_place AS follows_itself")
+        .drop("place", "prev_place")
+    )
+    second_previous = {second: (first, -1) for first, second in zip(rules.PREVIOUS, rules.SECOND_PREVIOUS)}
+    return common.neighbours(with_previous, rules.NEXT | second_previous)
 
 
 def _with_terminal_versions(transactions: DataFrame, tables: Tables) -> DataFrame:
@@ -92,28 +80,17 @@ def _with_terminal_versions(transactions: DataFrame, tables: Tables) -> DataFram
     return transactions.join(tables.read(TERMINALS.history).selectExpr(*versions), "terminal", "left")
 
 
-def _holder_versions(tables: Tables, documents_at: str) -> DataFrame:
+def _holder_versions(tables: Tables) -> DataFrame:
     """Every combination of a card's versions, its accounts' and clients' versions, and listings."""
     cards = as_linked(tables.read(CARDS.history), CARDS)
     accounts = tables.read(ACCOUNTS.history).selectExpr(
         "account_num", "effective_from AS account_from", "valid_to", "client AS client_id"
     )
-    clients = tables.read(CLIENTS.history).selectExpr(
-        "client_id", "effective_from AS client_from", "passport_num", "passport_valid_to"
-    )
-    entries = tables.read(BLACKLIST).selectExpr("passport_num", "true AS listed")
+    clients = tables.read(CLIENTS.history).selectExpr("*", "effective_from AS client_from", f"{FULL_NAME} AS fio")
     return (
         cards.selectExpr("card_num", "effective_from AS card_from", "account_num")
         .join(accounts, "account_num", "left")
         .join(clients, "client_id", "left")
-        .join(entries, "passport_num", "left")
-        .selectExpr(
-            "card_num",
-            "card_from",
-            "account_from",
-            "client_id",
-            "client_from",
-            f"{rules.passport_invalid(documents_at)} AS bad_passport",
-            f"{rules.account_invalid(documents_at)} AS bad_account",
-        )
+        .join(tables.read(BLACKLIST).selectExpr("passport_num", "true AS listed"), "passport_num", "left")
+        .select("card_num", "card_from", "account_from", "client_from", *DOCUMENTS, *CONTACT)
     )

@@ -27,7 +27,8 @@ _CARRY = {"sum": "{own} + coalesce({earlier}, 0)", "max": "greatest({own}, {earl
 class KeyOrder:
     """Rows grouped by key and ordered within it.
 
-    `ties` are further SQL sort terms for rows that are equal in the slicing's order columns.
+    `ties` are further SQL sort terms for rows that are equal in the slicing's order columns. Rows that
+    are equal in those too must be interchangeable.
     One KeyOrder serves any frame that has its columns, so it is best planned on the cheapest one,
     before joins and filters. Results carry a helper column `_slice`, so that further steps can stay in place.
     """

@@ -63,8 +63,15 @@ def apply_list_with_changes(
     latest = first_per_key(listed.where(f"{key} IS NOT NULL"), [key], ["row_no DESC"])
     held = open_rows.where(IS_LIVE).selectExpr(values).distinct()
     differing = latest.selectExpr("*", values).join(held, "_values", "left_anti")
-    versions = new_versions(differing, dimension, sql_time(batch_time))
-    in_source = _with_next_start(latest, versions, key)
+    return apply_corrections(open_rows, differing, latest, dimension, batch_time)
+
+
+def apply_corrections(
+    open_rows: DataFrame, corrected: DataFrame, keys: DataFrame, dimension: Dimension, batch_time: datetime
+) -> DataFrame:
+    """The step for rows whose change time is not known: each ends all open rows of its key at the batch."""
+    versions = new_versions(corrected, dimension, sql_time(batch_time))
+    in_source = _with_next_start(keys, versions, dimension.key)
     return _close(open_rows, in_source, "next_from IS NOT NULL", dimension, batch_time).unionByName(versions)
 
 

@@ -46,7 +46,7 @@ def city_changes(located: DataFrame, order: KeyOrder | None = None) -> DataFrame
 def guessed_amounts(transactions: DataFrame, order: KeyOrder | None = None) -> DataFrame:
     """Successes that directly follow two rejections with falling amounts, within 20 minutes."""
     return (
-        with_evidence(transactions, rules.PREVIOUS, order)
+        with_evidence(transactions, rules.PREVIOUS | rules.SECOND_PREVIOUS, order)
         .where(rules.guesses_amount())
         .select(
             "trans_id",
@@ -61,12 +61,11 @@ def guessed_amounts(transactions: DataFrame, order: KeyOrder | None = None) -> D
 def guessing_runs(transactions: DataFrame, step_limit: timedelta = rules.GUESSING_LIMIT) -> DataFrame:
     """Chains of two or more rejections with falling amounts, with the success that ends them, if any."""
     order = card_order(on_cards(transactions))
-    previous = {name: shift for name, shift in rules.PREVIOUS.items() if shift[1] == -1}
     continues = (
         f"prev_result = 'REJECT' AND ({IS_REJECT} OR {IS_SUCCESS})"
         f" AND amt < prev_amt AND trans_date < prev_date + {sql_span(step_limit)}"
     )
-    members = with_evidence(transactions, previous, order).where(f"{IS_REJECT} OR ({continues})")
+    members = with_evidence(transactions, rules.PREVIOUS, order).where(f"{IS_REJECT} OR ({continues})")
     # Amounts fall strictly along a run, so its largest is the first and its smallest the last.
     summary = {
         "first_trans_id": "max_by(trans_id, amt)",

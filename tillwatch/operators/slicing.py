@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
 from tillwatch.functions.literals import struct_array
-from tillwatch.operators.keyed import fits_broadcast, shuffle_partitions
+from tillwatch.operators.keyed import fits_broadcast, lookup, shuffle_partitions
 
 # Slices of hot keys are numbered from 0. A key that is not cut is one slice, with a number from here on.
 UNCUT = 2**62
@@ -113,14 +113,19 @@ class Slicing:
 def sliced_lookup(
     transactions: DataFrame, table: DataFrame, key: str, how: str = "left", sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join transactions to a table with few rows per key, cutting hot keys unless Spark will broadcast it.
+    """Join transactions to a table with one row per key, cutting hot keys unless Spark will broadcast it.
 
     Give `sample_from` if the same transactions can be had more cheaply, such as before other joins.
     """
     if fits_broadcast(table):
         return transactions.join(table, key, how)
     slicing = Slicing.sampled(transactions if sample_from is None else sample_from, [key], ["trans_id"])
-    return slicing.join(slicing.slice(transactions), table, how).drop("_slice")
+    if not (slicing.cuts and slicing.has_hot_ties):
+        return slicing.join(slicing.slice(transactions), table, how).drop("_slice")
+    # Copies of one transaction would share any slice, so hot keys skip the shuffle instead. What is
+    # broadcast is one row per hot key, and there are fewer of those than `_MAX_SLICES`.
+    hot = transactions.where(slicing.is_hot).join(F.broadcast(table.where(slicing.is_hot)), key, how)
+    return lookup(transactions.where(f"NOT {slicing.is_hot}"), table, key, how).unionByName(hot)
 
 
 def _hash(keys: Sequence[str]) -> str:

@@ -43,7 +43,7 @@ def _within_one_task(transactions: DataFrame, sums: Sums) -> DataFrame:
         for name, (value, span) in sums.items()
     }
     uncut = KeyOrder(Slicing(["card_num"], TRANSACTION_ORDER))
-    return uncut.neighbours(transactions, {}, distinct=True).select("*", *named(**differences))
+    return uncut.neighbours(transactions, {}, distinct=True).select(*transactions.columns, *named(**differences))
 
 
 def _across_slices(transactions: DataFrame, sums: Sums, order: KeyOrder) -> DataFrame:

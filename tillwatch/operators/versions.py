@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.columns import IS_CURRENT, IS_LIVE, nulls_last
+from tillwatch.functions.columns import IS_CURRENT, IS_LIVE, first_met, nulls_last
 from tillwatch.model import CARDS, Dimension
 from tillwatch.operators.keyed import first_per_key
 from tillwatch.operators.periods import Periods
@@ -43,6 +43,26 @@ def periods_in_force(history: DataFrame, dimension: Dimension, **values: str) ->
     return Periods.of(as_linked(history, dimension), dimension.key, while_live, _by_values(dimension))
 
 
+def periods_deleted(history: DataFrame, dimension: Dimension) -> Periods:
+    """Since when each linked key has been deleted at any time, as `deleted_at`; null while it is live."""
+    since = f"if({IS_LIVE}, NULL, effective_from) AS deleted_at"
+    return Periods.of(as_linked(history, dimension), dimension.key, [since], _by_values(dimension))
+
+
+def drift(extract: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows of one full extract that the history does not reflect, each with its `problem`."""
+    key, values = dimension.key, f"struct({', '.join(dimension.attributes)})"
+    versions = history.selectExpr(key, "effective_from", f"{IS_CURRENT} AS is_current", f"{values} AS held")
+    newest = first_per_key(versions, [key], ["is_current DESC", "effective_from DESC"])
+    problems = {
+        "never_loaded": "is_current IS NULL",
+        "not_live": "NOT is_current",
+        "stale_values": f"NOT held <=> {values}",
+    }
+    compared = extract.join(newest, key, "left").selectExpr(*extract.columns, f"{first_met(problems)} AS problem")
+    return compared.where("problem IS NOT NULL")
+
+
 def by_entity(rows: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:
     """Rows labelled `entity` and `entity_key`, so that those of all dimensions can be stacked."""
     key = f"CAST({dimension.key} AS string) AS entity_key"

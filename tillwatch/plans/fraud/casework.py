@@ -12,6 +12,7 @@ from tillwatch.operators.keyed import lookup
 from tillwatch.operators.links import card_accounts, current, listings
 from tillwatch.operators.ordered import KeyOrder
 from tillwatch.operators.sequences import TRANSACTION_ORDER
+from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
 
@@ -99,7 +100,7 @@ def blacklist_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     their_cards = materialize(lookup(cards, holders.where("is_current"), "client_id", "left_semi"))
     activity = {"transactions": "count(*)", "success_amount": total(where=IS_SUCCESS), "last_use": "max(trans_date)"}
     per_client = (
-        lookup(tables.read(TRANSACTIONS), their_cards, "card_num", "inner")
+        sliced_lookup(tables.read(TRANSACTIONS), their_cards, "card_num", "inner")
         .select("client_id", "trans_id", "trans_date", "amt", "oper_result")
         .distinct()
         .groupBy("client_id")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import rules
 from tillwatch.functions.columns import TRANS_MIDNIGHT
-from tillwatch.model import TRANSACTIONS
+from tillwatch.model import CARDS, TRANSACTIONS
 from tillwatch.operators import sequences
 from tillwatch.operators.alerts import classified
 from tillwatch.operators.links import card_accounts, card_holders, with_city
 from tillwatch.operators.slicing import sliced_lookup
+from tillwatch.operators.versions import periods_deleted
 from tillwatch.sources.tables import open_tables
 
 
@@ -53,6 +54,18 @@ def rule_selection_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.guessed_amounts(open_tables(spark, data_dir).read(TRANSACTIONS))
 
 
+def use_of_deleted_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations on cards that were deleted at the time. Having no holder, they escape the document rules."""
+    tables = open_tables(spark, data_dir)
+    deletions = periods_deleted(tables.read(CARDS.history), CARDS)
+    return (
+        deletions.at(tables.read(TRANSACTIONS), "trans_date")
+        .where("deleted_at IS NOT NULL")
+        .select("trans_id", "trans_date", "card_num", "terminal", "amt", "oper_result", "deleted_at")
+        .distinct()
+    )
+
+
 def amount_guessing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole runs of rejections with falling amounts, however long, and whether a success ended them."""
     return sequences.guessing_runs(open_tables(spark, data_dir).read(TRANSACTIONS))

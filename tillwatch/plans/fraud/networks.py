@@ -8,7 +8,6 @@ from tillwatch.operators import graph
 from tillwatch.operators.keyed import lookup
 from tillwatch.operators.links import listings
 from tillwatch.operators.sequences import guessed_amounts
-from tillwatch.session import concurrently
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
 
@@ -55,14 +54,9 @@ def terminal_risk_propagation(
 ) -> DataFrame:
     """Spread suspicion from cards caught guessing amounts to the terminals where they may have been copied."""
     transactions = open_tables(spark, data_dir).read(TRANSACTIONS)
-    visits, caught = concurrently(
-        spark,
-        [
-            lambda: materialize(transactions.select("card_num", "terminal").dropna().distinct()),
-            lambda: materialize(guessed_amounts(transactions).selectExpr("card_num", "true AS caught").distinct()),
-        ],
-    )
-    edges = lookup(visits, caught, "card_num")
+    visits = transactions.select("card_num", "terminal").dropna().distinct()
+    caught = guessed_amounts(transactions).selectExpr("card_num", "true AS caught").distinct()
+    edges = materialize(lookup(visits, caught, "card_num"))
     suspects = edges.where("caught").select("card_num").distinct().count()
     edges = edges.selectExpr("card_num", "terminal", f"if(caught, 1D / {max(suspects, 1)}, 0D) AS start")
     terminals = graph.spread_from_marked(edges, "card_num", "terminal", steps, restart)

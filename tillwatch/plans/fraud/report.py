@@ -1,12 +1,15 @@
 """The stored fraud report: for one batch, the legacy way, or rebuilt for past days."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.columns import named
 from tillwatch.model import REPORT, Table
 from tillwatch.operators.alerts import batch_report, historical_report
 from tillwatch.operators.legacy_alerts import all_versions_report
+from tillwatch.session import concurrently
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.store import Store
 
@@ -44,6 +47,30 @@ def fraud_report_all_versions(
     return _append(Store.at(spark, store_dir), alerts)
 
 
+def compare_with_legacy_report(spark: SparkSession, data_dir: str, batch_time: datetime = BATCH_TIME) -> DataFrame:
+    """Per day and rule, how the report differs from the legacy one, to explain a migration's new numbers.
+
+    Besides both row counts, it counts the distinct report lines that only one of the two has.
+    """
+    tables = open_tables(spark, data_dir)
+    builds = [partial(build, tables, batch_time, REPORT_TIME) for build in (batch_report, all_versions_report)]
+    current, legacy = concurrently(spark, builds)
+    differences = named(
+        current_rows="sum(in_current)",
+        legacy_rows="sum(in_legacy)",
+        only_current="count_if(in_legacy = 0)",
+        only_legacy="count_if(in_current = 0)",
+    )
+    return (
+        current.selectExpr("*", "false AS legacy")
+        .unionByName(legacy.selectExpr("*", "true AS legacy"))
+        .groupBy(REPORT.columns)
+        .agg(*named(in_current="count_if(NOT legacy)", in_legacy="count_if(legacy)"))
+        .groupBy(*named(event_day="to_date(event_dt)"), "event_type")
+        .agg(*differences)
+    )
+
+
 def fraud_report_backfill(
     spark: SparkSession,
     data_dir: str,

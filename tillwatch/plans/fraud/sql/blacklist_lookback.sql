@@ -4,7 +4,8 @@ WITH newly_listed AS (
     FROM blacklist_files ANTI JOIN fact_blacklist USING (passport_num) GROUP BY ALL
 ), holders AS (
     SELECT DISTINCT passport_num, client_id, first_file,
-        EXISTS (FROM current_clients c WHERE c.client_id = h.client_id AND c.passport_num = h.passport_num) AS still_held
+        EXISTS (FROM current_clients c WHERE c.client_id = h.client_id AND c.passport_num = h.passport_num)
+            AS still_held
     FROM newly_listed JOIN dim_clients_hist h USING (passport_num)
 )
 SELECT h.*, count(trans_id) AS transactions,

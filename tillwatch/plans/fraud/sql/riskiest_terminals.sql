@@ -1,6 +1,6 @@
 -- uses: classify_transactions
 SELECT terminal_city,
-    row_number() OVER (PARTITION BY terminal_city ORDER BY alert_cards DESC, alerts DESC, terminal)::INTEGER AS city_rank,
+    row_number() OVER (PARTITION BY terminal_city ORDER BY alert_cards DESC, alerts DESC, terminal)::INT AS city_rank,
     terminal, transactions, alerts, alert_cards, alerts / transactions AS alert_rate
 FROM (
     SELECT terminal_city, terminal, count(*) AS transactions, count(event_type) AS alerts,

@@ -8,7 +8,7 @@ WITH RECURSIVE visits AS (
     SELECT 'terminal ' || terminal, 'card ' || card_num, false FROM visits
 ), nodes AS (
     SELECT node, count(*) AS degree,
-        CASE WHEN bool_or(suspect) THEN 1 / (SELECT count(DISTINCT card_num) FROM visits WHERE suspect) ELSE 0 END AS seed
+        if(bool_or(suspect), 1 / (SELECT count(DISTINCT card_num) FROM visits WHERE suspect), 0) AS seed
     FROM arcs GROUP BY node
 ), scores AS (
     SELECT 0 AS step, node, degree, seed AS score FROM nodes

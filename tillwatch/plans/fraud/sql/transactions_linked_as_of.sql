@@ -6,7 +6,8 @@ WITH cards AS (
     SELECT * FROM dim_terminals_hist
     QUALIFY row_number() OVER (
         PARTITION BY terminal_id, effective_from
-        ORDER BY terminal_type NULLS LAST, terminal_city NULLS LAST, terminal_address NULLS LAST, effective_to, deleted_flg
+        ORDER BY terminal_type NULLS LAST, terminal_city NULLS LAST, terminal_address NULLS LAST,
+            effective_to, deleted_flg
     ) = 1
 ), in_force AS (
     SELECT t.*,

@@ -4,12 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.columns import CHANGE_TIME, IS_CURRENT, named
-from tillwatch.functions.rules import first_met
+from tillwatch.functions.columns import CHANGE_TIME, IS_CURRENT, first_met, named
 from tillwatch.model import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, OPERATIONAL, TERMINALS, TRANSACTIONS, Dimension
 from tillwatch.operators.intervals import interval_faults
-from tillwatch.operators.keyed import first_per_key, stack
-from tillwatch.operators.versions import as_linked, by_entity, in_warehouse_terms
+from tillwatch.operators.keyed import latest_of, stack
+from tillwatch.operators.versions import as_linked, by_entity, drift, in_warehouse_terms
 from tillwatch.plans.load.histories import load_history
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Tables, open_tables
@@ -34,21 +33,6 @@ def source_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(concurrently(spark, [partial(_drift_after_load, tables, each) for each in OPERATIONAL]))
 
 
-def drift(extract: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
-    """The rows of one full extract that the history does not reflect."""
-    key, values = dimension.key, f"struct({', '.join(dimension.attributes)})"
-    versions = history.selectExpr(key, "effective_from", f"{IS_CURRENT} AS is_current", f"{values} AS held")
-    newest = first_per_key(versions, [key], ["is_current DESC", "effective_from DESC"])
-    problems = {
-        "never_loaded": "is_current IS NULL",
-        "not_live": "NOT is_current",
-        "stale_values": f"NOT held <=> {values}",
-    }
-    compared = extract.join(newest, key, "left")
-    findings = by_entity(compared, dimension, f"{first_met(problems)} AS problem", f"{CHANGE_TIME} AS change_ts")
-    return findings.where("problem IS NOT NULL")
-
-
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values along the report's four links that lead to no live row, with how many rows hold each."""
     tables = open_tables(spark, data_dir)
@@ -86,7 +70,6 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drift_after_load(tables: Tables, dimension: Dimension) -> DataFrame:
-    extracts = in_warehouse_terms(tables.read(dimension.snapshots))
-    latest_day = extracts.selectExpr("max(snapshot_date)").first()[0]
-    latest = extracts.where(extracts.snapshot_date == latest_day)
-    return drift(latest, load_history(tables, dimension), dimension)
+    extract = latest_of(in_warehouse_terms(tables.read(dimension.snapshots)), "snapshot_date")
+    drifted = drift(extract, load_history(tables, dimension), dimension)
+    return by_entity(drifted, dimension, "problem", f"{CHANGE_TIME} AS change_ts")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.columns import named
 from tillwatch.functions.literals import sql_time
 from tillwatch.model import TIME, TRANSACTIONS, Table
-from tillwatch.operators.keyed import lookup
 from tillwatch.operators.links import card_clients, card_holders
+from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.store import Store
@@ -48,7 +48,7 @@ def expiring_documents(
     documents = card_clients(tables).selectExpr("card_num", both, "client_id", "phone")
     expiring = materialize(documents.where(f"expires_at >= {start} AND expires_at < {end}"))
     use = (
-        lookup(tables.read(TRANSACTIONS), expiring, "card_num", "left_semi")
+        sliced_lookup(tables.read(TRANSACTIONS), expiring.select("card_num").distinct(), "card_num", "inner")
         .groupBy("card_num")
         .agg(*named(transactions="count(DISTINCT trans_id)", last_use="max(trans_date)"))
     )

@@ -6,7 +6,8 @@ SELECT entity, entity_key,
     count(*) FILTER (next_from > effective_to + INTERVAL 24 HOUR) AS n_gaps,
     count(*) FILTER (next_from <= effective_to) AS n_overlaps
 FROM (
-    SELECT *, lead(effective_from) OVER (PARTITION BY entity, entity_key ORDER BY effective_from, effective_to) AS next_from
+    SELECT *,
+        lead(effective_from) OVER (PARTITION BY entity, entity_key ORDER BY effective_from, effective_to) AS next_from
     FROM history_rows WHERE entity_key IS NOT NULL
 )
 GROUP BY ALL

@@ -1,9 +1,16 @@
-"""Rewriting a history as a whole. Readers see the old table until the new one is complete."""
+"""Mending stored histories. Readers see the old table until the new one is complete."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.model import ACCOUNTS, CLIENTS, TIME, Dimension, Table
 from tillwatch.operators.intervals import compact, rebuild_ends
+from tillwatch.operators.keyed import days_in
+from tillwatch.operators.scd2 import apply_corrections
+from tillwatch.operators.versions import drift, in_warehouse_terms
+from tillwatch.plans.load.histories import apply_extracts
+from tillwatch.plans.load.warehouse import midnight
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.store import Store
 
@@ -19,6 +26,26 @@ def repair_history_intervals(
     return stored.selectExpr("*", "effective_to != old_effective_to AS repaired")
 
 
+def correct_history_drift(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, dimension: Dimension = ACCOUNTS
+) -> DataFrame:
+    """Load a history, then give each key that the marks left out of step with its source a new version.
+
+    When such a change really happened is not known, so its version starts when the latest extract
+    was taken, at the end of that day. The mark does not move.
+    """
+    tables = open_tables(spark, data_dir)
+    warehouse = apply_extracts(tables, dimension, store_dir)
+    extracts = in_warehouse_terms(tables.read(dimension.snapshots))
+    for day in days_in(extracts, "snapshot_date")[-1:]:
+        extract, taken_at = extracts.where(f"snapshot_date = DATE '{day}'"), midnight(day) + timedelta(days=1)
+        drifted = drift(extract, warehouse.store.read(dimension.history), dimension)
+        corrected = apply_corrections(warehouse.open_rows(dimension), drifted, extract, dimension, taken_at)
+        warehouse.replace_open_rows(dimension, corrected)
+        warehouse.store.publish()
+    return warehouse.store.read(dimension.history)
+
+
 def compact_client_history(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, dimension: Dimension = CLIENTS
 ) -> DataFrame:

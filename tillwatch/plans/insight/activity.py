@@ -4,8 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, named
-from tillwatch.functions.rules import first_met
+from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, first_met, named
 from tillwatch.model import CARDS, TOTAL, TRANSACTIONS
 from tillwatch.operators.trailing import trailing_sums
 from tillwatch.operators.versions import as_linked

@@ -1,6 +1,7 @@
 -- uses: distinct_transactions
 WITH profiles AS (
-    SELECT card_num, grouping(card_num) = 1 AS overall, avg(ln(amt)) AS mean, greatest(stddev_samp(ln(amt)), 0.1) AS spread
+    SELECT card_num, grouping(card_num) = 1 AS overall,
+        avg(ln(amt)) AS mean, greatest(stddev_samp(ln(amt)), 0.1) AS spread
     FROM distinct_transactions
     WHERE amt > 0 AND oper_result = 'SUCCESS' AND trans_date < TIMESTAMP '2025-05-23'
     GROUP BY ROLLUP (card_num)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from enum import Enum
 from functools import partial
@@ -18,10 +18,12 @@ from tillwatch.model import (
     TERMINAL_FILES,
     TRANSACTION_FILES,
     TRANSACTIONS,
+    Dimension,
     with_file_date,
 )
 from tillwatch.operators.alerts import batch_report
 from tillwatch.operators.keyed import days_in, stack
+from tillwatch.operators.legacy_alerts import all_versions_report
 from tillwatch.plans.fraud.report import REPORT_TIME
 from tillwatch.plans.load.increments import pull
 from tillwatch.plans.load.snapshots import share_missing
@@ -58,7 +60,8 @@ class DailyLoad:
     an unpublished day and finishes archiving a published one.
 
     `report_time` is stamped on report rows (default: the clock). With `max_missing_share`, a day waits
-    if one of its snapshots lacks more than that share of the dimension's live keys.
+    if one of its snapshots lacks more than that share of the dimension's live keys. With `legacy`,
+    deletions close all versions of a key and the report joins all versions, as the old system did.
     """
 
     spark: SparkSession
@@ -67,6 +70,7 @@ class DailyLoad:
     source: OperationalSource
     report_time: datetime | None = None
     max_missing_share: float | None = None
+    legacy: bool = False
 
     def run(self) -> Store:
         """Load all that waits and return the published warehouse."""
@@ -125,16 +129,24 @@ class DailyLoad:
         yield day, Step.FACTS_WRITTEN
 
         if in_turn:
-            merges = [partial(warehouse.merge, dimension, batch_time) for dimension in DIMENSIONS]
-            concurrently(self.spark, [*merges, partial(warehouse.record, files)])
-            report = batch_report(warehouse.store, batch_time, self.report_time or datetime.now())
-            warehouse.store.append(DAILY_REPORT, report.selectExpr("*", f"DATE '{day}' AS file_date"))
-            warehouse.publish(day)
+            concurrently(self.spark, [partial(self._merge, warehouse, each, batch_time) for each in DIMENSIONS])
+            last_writes = [partial(self._report, warehouse, day, batch_time), partial(warehouse.record, files)]
+            warehouse.publish(day, after=last_writes)
         else:
             warehouse.record(files)
             warehouse.store.publish()
         yield day, Step.PUBLISHED
 
+    def _merge(self, warehouse: Warehouse, dimension: Dimension, batch_time: datetime) -> None:
+        if self.legacy:
+            warehouse.close_all_versions(dimension, warehouse.source_keys(dimension), batch_time)
+        warehouse.merge(dimension, batch_time)
+
+    def _report(self, warehouse: Warehouse, day: date, batch_time: datetime) -> None:
+        build = all_versions_report if self.legacy else batch_report
+        alerts = build(warehouse.store, batch_time, self.report_time or datetime.now())
+        warehouse.store.append(DAILY_REPORT, alerts.selectExpr("*", f"DATE '{day}' AS file_date"))
+
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load every waiting day into the existing warehouse and return the fraud report that results."""
@@ -142,6 +154,12 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str, store_dir: str | No
     return load.run().read(DAILY_REPORT).select("file_date", *REPORT.columns)
 
 
+def legacy_warehouse_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The daily load with the old system's delete step and report, for running the two side by side."""
+    load = replace(_replay(open_tables(spark, data_dir), store_dir, from_nothing=False), legacy=True)
+    return load.run().read(DAILY_REPORT).select("file_date", *REPORT.columns)
+
+
 def initial_warehouse_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build a warehouse from nothing, the first day in full and the others as increments; describe it."""
     return describe(_replay(open_tables(spark, data_dir), store_dir, from_nothing=True).run())

@@ -1,16 +1,18 @@
 """Loading one fact at a time: by appending, as the daily load does, or by merging on the id."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.columns import named
 from tillwatch.model import BLACKLIST, BLACKLIST_FILES, TRANSACTION_FILES, TRANSACTIONS, Table
-from tillwatch.operators.keyed import days_in, first_per_key
+from tillwatch.operators.keyed import days_in, first_per_key, latest_of
 from tillwatch.plans.load.warehouse import LOADED_BLACKLIST, LOADED_TRANSACTIONS, Warehouse
 from tillwatch.session import concurrently
 from tillwatch.sources.inbox import TRANSACTION_FEED, by_day
 from tillwatch.sources.lines import DELIVERY_ORDER, good_lines
 from tillwatch.sources.redelivery import redeliver
-from tillwatch.sources.tables import open_tables
+from tillwatch.sources.tables import Tables, open_tables
 from tillwatch.storage.store import Store
 
 # A merged row remembers the line that gave its values, so that only a later line can replace them.
@@ -39,21 +41,26 @@ def load_transaction_fact(spark: SparkSession, data_dir: str, store_dir: str | N
     for files in by_day(delivery for delivery in deliveries if delivery.identity not in ledger).values():
         warehouse.stage_transactions(files)
         warehouse.append_transactions()
-        warehouse.record(files)
-        warehouse.publish()
+        warehouse.publish(after=[partial(warehouse.record, files)])
     return warehouse.store.read(LOADED_TRANSACTIONS)
 
 
 def load_blacklist_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the entries of each cumulative blacklist that are dated after the mark; return the fact."""
+    return _apply_blacklists(open_tables(spark, data_dir), store_dir).read(LOADED_BLACKLIST)
+
+
+def recover_missed_blacklist_entries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the blacklists, then add the back-dated entries that the mark skipped; return the fact.
+
+    Only complete entries that the latest list still holds are recovered, each once, under its day.
+    """
     tables = open_tables(spark, data_dir)
-    warehouse = Warehouse.starting_from(tables, [BLACKLIST], store_dir)
-    entries = tables.read(BLACKLIST_FILES)
-    for day in warehouse.new_days(entries, "file_date"):
-        warehouse.stage_blacklist(entries.where(f"file_date = DATE '{day}'"))
-        warehouse.append_blacklist()
-        warehouse.publish(day)
-    return warehouse.store.read(LOADED_BLACKLIST)
+    store = _apply_blacklists(tables, store_dir)
+    standing = latest_of(tables.read(BLACKLIST_FILES), "file_date").drop("row_no").dropna().distinct()
+    store.append(LOADED_BLACKLIST, standing.join(store.read(BLACKLIST).distinct(), BLACKLIST.columns, "left_anti"))
+    store.publish()
+    return store.read(LOADED_BLACKLIST)
 
 
 def upsert_transaction_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -79,6 +86,16 @@ def upsert_transaction_fact(spark: SparkSession, data_dir: str, store_dir: str |
     return store.read(MERGED).drop(*DELIVERY_ORDER)
 
 
+def _apply_blacklists(tables: Tables, store_dir: str | None) -> Store:
+    warehouse = Warehouse.starting_from(tables, [BLACKLIST], store_dir)
+    entries = tables.read(BLACKLIST_FILES)
+    for day in warehouse.new_days(entries, "file_date"):
+        warehouse.stage_blacklist(entries.where(f"file_date = DATE '{day}'"))
+        warehouse.append_blacklist()
+        warehouse.publish(day)
+    return warehouse.store
+
+
 def _merge_by_id(store: Store, incoming: DataFrame) -> None:
     ids = incoming.select("trans_id")
     low, high = ids.selectExpr("min(trans_id)", "max(trans_id)").first()

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import day_before, named, total
-from tillwatch.functions.rules import first_met
+from tillwatch.functions.columns import day_before, first_met, named, total
 from tillwatch.model import BLACKLIST, TERMINAL_FILES, TERMINALS, TIME, TRANSACTION_FILES, TRANSACTIONS, Table
 from tillwatch.operators.keyed import days_in, lookup, stack
 from tillwatch.operators.marks import BLACKLIST_SOURCE, marks_by_day

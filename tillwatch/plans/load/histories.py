@@ -1,5 +1,7 @@
 """Loading one history at a time from its daily snapshots, with each day's midnight as the batch time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.model import ACCOUNTS, CARDS, CLIENTS, TERMINAL_FILES, TERMINALS, Dimension
@@ -25,14 +27,18 @@ def load_card_history(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def load_history(tables: Tables, dimension: Dimension, store_dir: str | None = None) -> DataFrame:
-    """Apply each extract of an operational table that is not applied yet, and return the history."""
+    """The history of an operational table after `apply_extracts`."""
+    return apply_extracts(tables, dimension, store_dir).store.read(dimension.history)
+
+
+def apply_extracts(tables: Tables, dimension: Dimension, store_dir: str | None = None) -> Warehouse:
+    """Apply and publish each extract of an operational table that is not applied yet, oldest first."""
     warehouse = Warehouse.starting_from(tables, [dimension.history], store_dir)
     extracts = tables.read(dimension.snapshots)
     for day in warehouse.new_days(extracts, "extract_date"):
         warehouse.stage_changes(dimension, extracts.where(f"extract_date = DATE '{day}'"))
-        warehouse.merge(dimension, midnight(day))
-        warehouse.publish(day)
-    return warehouse.store.read(dimension.history)
+        warehouse.publish(day, after=[partial(warehouse.merge, dimension, midnight(day))])
+    return warehouse
 
 
 def load_terminal_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -54,14 +60,11 @@ def close_deleted_all_versions(
     """Apply only deletions, the legacy way: every row of a deleted key gets the same end."""
     tables = open_tables(spark, data_dir)
     warehouse = Warehouse.starting_from(tables, [dimension.history], store_dir)
-    store = warehouse.store
     snapshots = in_warehouse_terms(tables.read(dimension.snapshots)).where(f"{dimension.key} IS NOT NULL")
     for day in warehouse.new_days(snapshots, "snapshot_date"):
-        keys = snapshots.where(f"snapshot_date = DATE '{day}'")
-        history = scd2.delete_all_versions(store.read(dimension.history), keys, dimension, midnight(day))
-        store.replace(dimension.history, history)
+        warehouse.close_all_versions(dimension, snapshots.where(f"snapshot_date = DATE '{day}'"), midnight(day))
         warehouse.publish(day)
-    return store.read(dimension.history)
+    return warehouse.store.read(dimension.history)
 
 
 def _load_terminals(tables: Tables, store_dir: str | None, track_changes: bool) -> DataFrame:

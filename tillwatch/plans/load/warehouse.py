@@ -4,7 +4,7 @@ Every source is first staged, which replaces the previous day's staging, and the
 is visible, and no mark has moved, until the day is published.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, time
 from typing import Self
 
@@ -186,11 +186,16 @@ class Warehouse:
             merged = scd2.apply_changes(open_rows, changed, self.source_keys(dimension), dimension, batch_time)
         self.replace_open_rows(dimension, merged)
 
-    def publish(self, day: date | None = None) -> None:
-        """Publish all tables together with the marks, and note `day` as applied."""
-        if self.marks:
-            marks = [{"source": source, "mark": mark} for source, mark in self.marks.items()]
-            self.store.replace(MARKS, small_frame(self.spark, marks, MARKS.schema))
+    def close_all_versions(self, dimension: Dimension, keys: DataFrame, batch_time: datetime) -> None:
+        """Delete the keys that `keys` lacks the legacy way. This has to rewrite closed rows too."""
+        history = self.store.read(dimension.history)
+        self.store.replace(dimension.history, scd2.delete_all_versions(history, keys, dimension, batch_time))
+
+    def publish(self, day: date | None = None, after: Sequence[Callable[[], object]] = ()) -> None:
+        """Run the last writes `after`, then publish all tables with the marks and note `day` as applied."""
+        marks = [{"source": source, "mark": mark} for source, mark in self.marks.items()]
+        write_marks = [lambda: self.store.replace(MARKS, small_frame(self.spark, marks, MARKS.schema))]
+        concurrently(self.spark, [*after, *(write_marks if marks else [])])
         if day is not None:
             self.store.progress["last_day"] = str(day)
         self.store.publish()

@@ -7,8 +7,7 @@ ends up either typed or with the reason why it is not.
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.columns import named
-from tillwatch.functions.rules import first_met
+from tillwatch.functions.columns import first_met, named
 from tillwatch.model import AMOUNT, TIME, TRANSACTIONS, Table
 from tillwatch.operators.keyed import first_per_key
 

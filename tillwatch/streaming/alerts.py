@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions import rules
-from tillwatch.functions.columns import TRANS_MIDNIGHT
+from tillwatch.functions.columns import TRANS_MIDNIGHT, first_met
 from tillwatch.model import AMOUNT, TIME, TRANSACTIONS, Table
 from tillwatch.operators import sequences
 from tillwatch.operators.alerts import DOCUMENTS
@@ -109,7 +109,7 @@ def check_documents(transactions: DataFrame, store_dir: str, tables: Tables) ->
     """
     holders = card_holders(tables).select("card_num", "account_num", "passport_num", "phone", *DOCUMENTS)
     holders = materialize(holders)
-    event_type = rules.first_met(rules.document_rules(TRANS_MIDNIGHT))
+    event_type = first_met(rules.document_rules(TRANS_MIDNIGHT))
 
     def check(store: Store, batch: DataFrame) -> None:
         alerts = (

@@ -1,5 +1,6 @@
 WITH gained AS (
-    SELECT account AS account_num, valid_to, client, coalesce(update_dt, create_dt) AS effective_from, '0' AS deleted_flg
+    SELECT account AS account_num, valid_to, client,
+        coalesce(update_dt, create_dt) AS effective_from, '0' AS deleted_flg
     FROM bank_accounts b
     WHERE coalesce(update_dt, create_dt) IS NOT NULL AND NOT EXISTS (
         FROM dim_accounts_hist h WHERE h.account_num = b.account AND h.effective_from = coalesce(update_dt, create_dt)
