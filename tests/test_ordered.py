@@ -47,16 +47,15 @@ def test_neighbours_across_cuts(spark, distances, distinct, has_hot_ties):
     assert bag(shifted.select(*rows.columns, *shifts)) == bag(expected)
 
 
-@pytest.mark.parametrize("function, combine", [("sum", None), ("max", max)])
-def test_running_aggregates_across_cuts(spark, function, combine):
+def test_running_sums_across_cuts(spark):
     by_key = sequences(seed=5, repeats=False)
     expected = [
         (*row, so_far)
         for rows in by_key.values()
-        for row, so_far in zip(rows, accumulate((value for *_, value in rows), combine))
+        for row, so_far in zip(rows, accumulate(value for *_, value in rows))
     ]
     rows = frame(spark, [row for rows in by_key.values() for row in rows], SCHEMA)
-    result = with_arbitrary_cuts(spark, seed=5).running(rows, function, so_far="value")
+    result = with_arbitrary_cuts(spark, seed=5).running_sums(rows, so_far="value")
     assert bag(result.select(*rows.columns, "so_far")) == bag(expected)
 
 

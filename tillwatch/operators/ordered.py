@@ -19,9 +19,6 @@ from tillwatch.operators.slicing import UNCUT, Slicing
 # New column -> (column to read, distance of the row to read it from; negative is earlier).
 Shifts = Mapping[str, tuple[str, int]]
 
-# How a slice's running aggregate takes in that of all earlier slices.
-_CARRY = {"sum": "{own} + coalesce({earlier}, 0)", "max": "greatest({own}, {earlier})"}
-
 
 @dataclass(frozen=True)
 class KeyOrder:
@@ -29,6 +26,7 @@ class KeyOrder:
 
     `ties` are further SQL sort terms for rows that are equal in the slicing's order columns. Rows that
     are equal in those too must be interchangeable.
+
     One KeyOrder serves any frame that has its columns, so it is best planned on the cheapest one,
     before joins and filters. Results carry a helper column `_slice`, so that further steps can stay in place.
     """
@@ -55,29 +53,27 @@ class KeyOrder:
             return self._shift(first_per_key(rows, position, self._sort_terms), shifts, distinct=False)
         return self._shift_counted(rows, shifts)
 
-    def running(self, rows: DataFrame, function: str, **values: str) -> DataFrame:
-        """Add the running `sum` or `max` of non-null SQL expressions, up to and including each row."""
+    def running_sums(self, rows: DataFrame, **values: str) -> DataFrame:
+        """Add the running sums of non-null SQL expressions, up to and including each row."""
         rows = self._sliced(rows)
-        over = self._over("ROWS UNBOUNDED PRECEDING")
-        own = {name: f"{function}({value}) {over}" for name, value in values.items()}
+        sums = {name: f"sum({value}) {self._over('ROWS UNBOUNDED PRECEDING')}" for name, value in values.items()}
         if not self.slicing.cuts:
-            return rows.select("*", *named(**own))
+            return rows.select("*", *named(**sums))
 
-        keys = self.slicing.keys
-        before = f"PARTITION BY {', '.join(keys)} ORDER BY _slice"
-        before += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        keys = ", ".join(self.slicing.keys)
+        earlier_slices = f"PARTITION BY {keys} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         carried = (
             rows.where(self.slicing.is_hot)
-            .groupBy(*keys, "_slice")
-            .agg(*named(**{f"_{name}": f"{function}({value})" for name, value in values.items()}))
+            .groupBy("_slice", *self.slicing.keys)
+            .agg(*named(**{name: f"sum({value})" for name, value in values.items()}))
             .selectExpr(
-                f"struct({', '.join(keys)}, _slice) AS _at",
-                *(f"{function}(_{name}) OVER ({before}) AS _{name}" for name in values),
+                f"struct({keys}, _slice) AS _carried_to",
+                *(f"sum({name}) OVER ({earlier_slices}) AS _carried_{name}" for name in values),
             )
         )
-        whole = {name: _CARRY[function].format(own=own[name], earlier=f"_{name}") for name in values}
-        # One row per slice, and the number of slices has a fixed ceiling.
-        joined = rows.join(F.broadcast(carried), F.expr(f"struct({', '.join(keys)}, _slice) = _at"), "left")
+        # One row per slice is broadcast, and the number of slices has a fixed ceiling.
+        joined = rows.join(F.broadcast(carried), F.expr(f"struct({keys}, _slice) = _carried_to"), "left")
+        whole = {name: f"{within} + coalesce(_carried_{name}, 0)" for name, within in sums.items()}
         return joined.select(*rows.columns, *named(**whole))
 
     def runs(self, rows: DataFrame, continues: str) -> DataFrame:
@@ -86,7 +82,7 @@ class KeyOrder:
         A row stays in the run of the row before if the SQL condition `continues` is true, which
         usually reads columns that `neighbours` took from that row.
         """
-        return self.running(rows, "sum", run_no=f"if({continues}, 0, 1)")
+        return self.running_sums(rows, run_no=f"if({continues}, 0, 1)")
 
     def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         """Left-join a table with one row per key to a result of this order. Only the table is shuffled."""

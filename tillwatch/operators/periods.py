@@ -57,7 +57,7 @@ class Periods:
         if longest <= page_size:
             return cls(key, [spans.selectExpr(*columns)])
 
-        numbered = order.running(spans, "sum", _number="1")
+        numbered = order.running_sums(spans, _number="1")
         levels = [materialize(numbered.selectExpr(*columns, f"(_number - 1) DIV {page_size} AS _parent"))]
         last_page = levels[0].selectExpr("max(_parent)").first()[0]
         while last_page:

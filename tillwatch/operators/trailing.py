@@ -68,5 +68,5 @@ def _across_slices(transactions: DataFrame, sums: Sums, order: KeyOrder) -> Data
         .groupBy(moment)
         .agg(*named(**{f"net_{name}": f"sum({name})" for name in sums}))
     )
-    totals = order.running(net, "sum", **{name: f"net_{name}" for name in sums})
+    totals = order.running_sums(net, **{name: f"net_{name}" for name in sums})
     return transactions.join(totals.select(*moment, *sums), moment, "left")
