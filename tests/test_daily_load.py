@@ -9,10 +9,10 @@ from tests.naive_warehouse import naive_load
 from tests.odd_bank import DAYS, odd_bank
 from tests.support import OPEN, bag, sql, write_workbook
 from tillwatch.definitions import definition
-from tillwatch.model import CARDS, REPORT, TRANSACTIONS
+from tillwatch.model import CARDS, REPORT, TRANSACTIONS, WAREHOUSE_TABLES
 from tillwatch.plans.fraud.report import BATCH_TIME, REPORT_TIME
 from tillwatch.plans.load import daily
-from tillwatch.plans.load.daily import DAILY_REPORT, WAREHOUSE_TABLES, DailyLoad, Step
+from tillwatch.plans.load.daily import DAILY_REPORT, DailyLoad, Step
 from tillwatch.plans.load.warehouse import Warehouse
 from tillwatch.sources.inbox import Inbox
 from tillwatch.sources.lines import HEADER, QUARANTINE

@@ -51,6 +51,14 @@ def test_lines_are_numbered_across_the_splits_of_large_files(session_with, tmp_p
     assert bag(lines.rejected(parsed).select("line_no", "line_text")) == bag((n, "") for n in range(50, 501, 50))
 
 
+def test_windows_line_ends_are_not_part_of_the_last_field(spark, tmp_path):
+    (tmp_path / "transactions_30052025.csv").write_bytes(f"header\r\n{line(1)}\r\n".encode())
+    (tmp_path / "terminals_30052025.csv").write_bytes(b"row;id;type;city;address\r\n1;T1;ATM;north;street\r\n")
+    deliveries = Inbox(spark, str(tmp_path)).deliveries()
+    assert lines.accepted(read_transaction_lines(spark, deliveries)).first().terminal == "T1"
+    assert read_lists(spark, deliveries, TERMINAL_FEED).first().terminal_address == "street"
+
+
 def test_a_large_file_is_written_and_read_by_many_tasks(session_with, tables_of):
     spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folder = tables_of(transaction_files=[("transactions_30052025.csv", MAY_30, n, line(n)) for n in range(1, 400)])

@@ -7,7 +7,7 @@ import pytest
 from tests.odd_bank import DAYS, odd_bank
 from tests.support import OPEN, bag, sql
 from tillwatch.definitions import definition
-from tillwatch.model import ACCOUNTS, CARDS, CLIENTS
+from tillwatch.model import ACCOUNTS, CARDS, CLIENTS, WAREHOUSE_TABLES
 from tillwatch.operators.keyed import latest_of
 from tillwatch.operators.versions import drift, in_warehouse_terms
 from tillwatch.plans.history.upkeep import correct_history_drift
@@ -53,6 +53,13 @@ def test_versions_deletions_and_returns(spark, tables_of, tmp_path):
     assert Warehouse(Store(spark, str(tmp_path))).marks == {"cards": may(11, 7)}
 
 
+def test_one_table_of_a_whole_warehouse_cannot_be_loaded_ahead_of_the_others(spark, odd_tables, tmp_path):
+    Warehouse.starting_empty(spark, WAREHOUSE_TABLES, str(tmp_path))
+    with pytest.raises(ValueError, match="is loaded as"):
+        histories.load_card_history(spark, odd_tables, str(tmp_path))
+    assert Store(spark, str(tmp_path)).version == 1
+
+
 def test_a_history_without_a_mark_takes_nothing(spark, tables_of):
     assert histories.load_card_history(spark, tables_of(bank_cards=[("card", "a", OLD, None, FIRST)])).isEmpty()
 

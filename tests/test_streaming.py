@@ -54,6 +54,23 @@ def test_a_late_row_completes_a_guess_across_midnight_and_a_later_one_disproves_
     assert [[alert.trans_id for alert in found] for found in standing] == [[], [5], []]
 
 
+def test_arrivals_far_apart_leave_the_alerts_between_them_alone(feed):
+    writer = alerts.AMOUNT_GUESSING.watch(feed.stream, feed.store_dir)
+    feed.deliver(writer, operation(-9, "REJECT", 9), operation(-2, "REJECT", 8), operation(5))
+    day = 24 * 60
+    store = feed.deliver(writer, operation(-9 * day), operation(day + 600))
+    assert [alert.trans_id for alert in store.read(alerts.GUESSING_ALERTS).collect()] == [5]
+
+
+def test_a_late_rejection_completes_a_burst_in_windows_of_the_day_before(feed):
+    writer = aggregates.watch_terminals(feed.stream, feed.store_dir)
+    first = feed.deliver(writer, operation(-20, "REJECT"), operation(-1, "REJECT"), operation(-40))
+    assert first.read(aggregates.REJECT_BURSTS).isEmpty()
+    second = feed.deliver(writer, operation(19, "REJECT"), operation(19, "REJECT"))
+    expected = [("north", at(-40), at(20), 4, 3), ("north", at(-20), at(40), 3, 3)]
+    assert bag(second.read(aggregates.REJECT_BURSTS)) == bag(expected)
+
+
 def test_a_late_row_moves_a_city_alert(spark, feed, tables_of):
     terminals = [(city, "POS", city, None, MIDNIGHT, OPEN, "0") for city in ("north", "south")]
     rule = alerts.city_hopping(open_tables(spark, tables_of(dim_terminals_hist=terminals)))

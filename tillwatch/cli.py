@@ -9,8 +9,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillwatch.catalog import all_jobs, options_of, read_options
-from tillwatch.model import REPORT
-from tillwatch.plans.load.daily import WAREHOUSE_TABLES, DailyLoad, Step, describe
+from tillwatch.model import WAREHOUSE_TABLES
+from tillwatch.plans.load.daily import DailyLoad, Step, describe
 from tillwatch.plans.load.warehouse import MARKS, Warehouse
 from tillwatch.session import build_session
 from tillwatch.sources.inbox import Inbox
@@ -33,7 +33,7 @@ def _init(arguments: argparse.Namespace) -> None:
     if arguments.tables:
         Warehouse.starting_from(open_tables(spark, arguments.tables), WAREHOUSE_TABLES, arguments.warehouse)
     else:
-        Warehouse.starting_empty(spark, (*WAREHOUSE_TABLES, REPORT), arguments.warehouse)
+        Warehouse.starting_empty(spark, WAREHOUSE_TABLES, arguments.warehouse)
 
 
 def _load(arguments: argparse.Namespace) -> int:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import FULL_NAME, named
 from tillwatch.model import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, Dimension
 from tillwatch.operators.keyed import lookup
+from tillwatch.operators.periods import Periods
 from tillwatch.operators.slicing import sliced_lookup
-from tillwatch.operators.versions import current_rows, periods_in_force
+from tillwatch.operators.versions import as_linked, current_rows, periods_in_force
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Tables
 
@@ -69,18 +70,20 @@ class LinksInForce:
     """
 
     def __init__(self, tables: Tables):
-        def periods(dimension: Dimension, *columns: str, **computed: str):
-            values = {column: column for column in columns} | computed
-            return lambda: periods_in_force(tables.read(dimension.history), dimension, **values)
+        def periods(dimension: Dimension, *columns: str, **computed: str) -> Periods:
+            versions = as_linked(tables.read(dimension.history), dimension)
+            if dimension is CLIENTS:
+                versions = lookup(versions, listings(tables), "passport_num")
+            return periods_in_force(versions, dimension, **{column: column for column in columns}, **computed)
 
-        self._listings = listings(tables)
+        of_client = ["passport_num", "passport_valid_to", "phone", "listed_since"]
         self._terminals, self._cards, self._accounts, self._clients = concurrently(
             tables.spark,
             [
-                periods(TERMINALS, "terminal_type", "terminal_city"),
-                periods(CARDS, "account_num"),
-                periods(ACCOUNTS, "valid_to", client_id="client"),
-                periods(CLIENTS, "passport_num", "passport_valid_to", "phone", fio=FULL_NAME, holder="client_id"),
+                lambda: periods(TERMINALS, "terminal_type", "terminal_city"),
+                lambda: periods(CARDS, "account_num"),
+                lambda: periods(ACCOUNTS, "valid_to", client_id="client"),
+                lambda: periods(CLIENTS, *of_client, fio=FULL_NAME, live_client="client_id"),
             ],
         )
 
@@ -90,11 +93,8 @@ class LinksInForce:
     def with_holder(self, transactions: DataFrame) -> DataFrame:
         for periods in (self._cards, self._accounts, self._clients):
             transactions = periods.at(transactions, "trans_date")
-        return (
-            lookup(transactions, self._listings, "passport_num")
-            .drop("client_id")
-            .selectExpr("*", "holder AS client_id", "coalesce(listed_since <= trans_date, false) AS listed")
-        )
+        listed = "coalesce(listed_since <= trans_date, false) AS listed"
+        return transactions.selectExpr("* EXCEPT (client_id, live_client)", "live_client AS client_id", listed)
 
 
 def _through_accounts(tables: Tables, clients: DataFrame) -> DataFrame:

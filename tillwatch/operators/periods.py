@@ -55,7 +55,7 @@ class Periods:
         spans = order.neighbours(versions, {"until": ("effective_from", 1)}, distinct=True)
         columns = [key, "effective_from AS since", f"coalesce(until, {FOREVER}) AS until", *values]
         if longest <= page_size:
-            return cls(key, [spans.selectExpr(*columns)])
+            return cls(key, [materialize(spans.selectExpr(*columns))])
 
         numbered = order.running_sums(spans, _number="1")
         levels = [materialize(numbered.selectExpr(*columns, f"(_number - 1) DIV {page_size} AS _parent"))]

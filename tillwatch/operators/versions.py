@@ -33,20 +33,20 @@ def current_rows(history: DataFrame, dimension: Dimension) -> DataFrame:
     return first_per_key(candidates, [dimension.key], order).select(dimension.key, *dimension.attributes)
 
 
-def periods_in_force(history: DataFrame, dimension: Dimension, **values: str) -> Periods:
-    """What was true of each linked key at any time, as the named SQL expressions over its versions.
+def periods_in_force(linked: DataFrame, dimension: Dimension, **values: str) -> Periods:
+    """What was true of each key of a history `as_linked`, as the named SQL expressions over its versions.
 
     A version holds until the next one starts; its stored end is a day early and is ignored. While
     a key is deleted, all values are null.
     """
     while_live = [f"if({IS_LIVE}, {value}, NULL) AS {name}" for name, value in values.items()]
-    return Periods.of(as_linked(history, dimension), dimension.key, while_live, _by_values(dimension))
+    return Periods.of(linked, dimension.key, while_live, _by_values(dimension))
 
 
-def periods_deleted(history: DataFrame, dimension: Dimension) -> Periods:
-    """Since when each linked key has been deleted at any time, as `deleted_at`; null while it is live."""
+def periods_deleted(linked: DataFrame, dimension: Dimension) -> Periods:
+    """Since when each key of a history `as_linked` has been deleted, as `deleted_at`; null while it is live."""
     since = f"if({IS_LIVE}, NULL, effective_from) AS deleted_at"
-    return Periods.of(as_linked(history, dimension), dimension.key, [since], _by_values(dimension))
+    return Periods.of(linked, dimension.key, [since], _by_values(dimension))
 
 
 def drift(extract: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:

@@ -9,7 +9,7 @@ from tillwatch.operators import sequences
 from tillwatch.operators.alerts import classified
 from tillwatch.operators.links import card_accounts, card_holders, with_city
 from tillwatch.operators.slicing import sliced_lookup
-from tillwatch.operators.versions import periods_deleted
+from tillwatch.operators.versions import as_linked, periods_deleted
 from tillwatch.sources.tables import open_tables
 
 
@@ -57,7 +57,7 @@ def rule_selection_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def use_of_deleted_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations on cards that were deleted at the time. Having no holder, they escape the document rules."""
     tables = open_tables(spark, data_dir)
-    deletions = periods_deleted(tables.read(CARDS.history), CARDS)
+    deletions = periods_deleted(as_linked(tables.read(CARDS.history), CARDS), CARDS)
     return (
         deletions.at(tables.read(TRANSACTIONS), "trans_date")
         .where("deleted_at IS NOT NULL")

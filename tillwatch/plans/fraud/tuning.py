@@ -67,8 +67,8 @@ def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     fact = tables.read(TRANSACTIONS)
-    delivered = lines.good_lines(tables.read(TRANSACTION_FILES))
-    new = materialize(sequences.on_cards(lines.first_deliveries(lines.not_yet_in(delivered, fact))))
+    delivered = materialize(lines.first_deliveries(lines.good_lines(tables.read(TRANSACTION_FILES))))
+    new = materialize(sequences.on_cards(lines.not_yet_in(delivered, fact)))
 
     margin = 2 * max(rules.TRAVEL_LIMIT, rules.GUESSING_LIMIT)
     earliest = new.selectExpr("min(trans_date)").first()[0]

@@ -18,6 +18,7 @@ from tillwatch.model import (
     TERMINAL_FILES,
     TRANSACTION_FILES,
     TRANSACTIONS,
+    WAREHOUSE_TABLES,
     Dimension,
     with_file_date,
 )
@@ -39,7 +40,6 @@ from tillwatch.storage.store import Store
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_TABLES = (TRANSACTIONS, BLACKLIST, *(dimension.history for dimension in DIMENSIONS))
 DAILY_REPORT = with_file_date(REPORT)
 
 
@@ -84,16 +84,36 @@ class DailyLoad:
         ledger = self._published().ledger(delivery.file_date for delivery in deliveries)
         loaded_days = {day for _, day, _ in ledger}
         for day, files in by_day(deliveries).items():
-            if waiting := [file for file in files if file.identity not in ledger]:
-                warehouse = self._published()
-                batch_time = self._stage(warehouse, day, waiting)
-                if batch_time is None and day not in loaded_days:
-                    yield day, Step.INCOMPLETE
-                    continue
-                yield from self._apply(warehouse, day, waiting, batch_time)
-            for file in files:
-                self.inbox.archive(file)
-            yield day, Step.ARCHIVED
+            waiting = [file for file in files if file.identity not in ledger]
+            step = Step.PUBLISHED
+            for step in self._add_to_loaded_day(waiting) if day in loaded_days else self._load_day(day, waiting):
+                yield day, step
+            if step is Step.PUBLISHED:
+                for file in files:
+                    self.inbox.archive(file)
+                yield day, Step.ARCHIVED
+
+    def _load_day(self, day: date, files: Sequence[Delivery]) -> Iterator[Step]:
+        warehouse = self._published()
+        batch_time = self._stage(warehouse, day, files)
+        if batch_time is None:
+            yield Step.INCOMPLETE
+        elif warehouse.is_after_last_day(day):
+            warehouse.append_transactions()
+            warehouse.append_blacklist()
+            yield Step.FACTS_WRITTEN
+            self._finish(warehouse, day, files, batch_time)
+            yield Step.PUBLISHED
+        else:
+            self._publish_late(warehouse, files)
+            yield Step.PUBLISHED
+
+    def _add_to_loaded_day(self, files: Sequence[Delivery]) -> Iterator[Step]:
+        if files:
+            warehouse = self._published()
+            warehouse.stage_transactions(files)
+            self._publish_late(warehouse, files)
+            yield Step.PUBLISHED
 
     def _published(self) -> Warehouse:
         return Warehouse(Store(self.spark, self.warehouse_dir))
@@ -117,25 +137,21 @@ class DailyLoad:
             for each in DIMENSIONS
         )
 
-    def _apply(
-        self, warehouse: Warehouse, day: date, files: Sequence[Delivery], batch_time: datetime | None
-    ) -> Iterator[tuple[date, Step]]:
-        # Files of a day that the warehouse has passed add only their transactions: their snapshots
-        # would undo newer ones, and reports once made are not revised.
-        in_turn = warehouse.is_after_last_day(day)
-        warehouse.append_transactions()
-        if in_turn:
-            warehouse.append_blacklist()
-        yield day, Step.FACTS_WRITTEN
+    def _finish(self, warehouse: Warehouse, day: date, files: Sequence[Delivery], batch_time: datetime) -> None:
+        """Merge the histories, report on the result and publish the day."""
+        concurrently(self.spark, [partial(self._merge, warehouse, each, batch_time) for each in DIMENSIONS])
+        last_writes = [partial(self._report, warehouse, day, batch_time), partial(warehouse.record, files)]
+        warehouse.publish(day, after=last_writes)
 
-        if in_turn:
-            concurrently(self.spark, [partial(self._merge, warehouse, each, batch_time) for each in DIMENSIONS])
-            last_writes = [partial(self._report, warehouse, day, batch_time), partial(warehouse.record, files)]
-            warehouse.publish(day, after=last_writes)
-        else:
-            warehouse.record(files)
-            warehouse.store.publish()
-        yield day, Step.PUBLISHED
+    @staticmethod
+    def _publish_late(warehouse: Warehouse, files: Sequence[Delivery]) -> None:
+        """Publish only the staged transactions of a day that the warehouse has passed.
+
+        Its snapshots would undo newer ones, no mark may move back, and reports are not revised.
+        """
+        warehouse.append_transactions()
+        warehouse.record(files)
+        warehouse.store.publish()
 
     def _merge(self, warehouse: Warehouse, dimension: Dimension, batch_time: datetime) -> None:
         if self.legacy:
@@ -198,7 +214,7 @@ def describe(warehouse: Tables) -> DataFrame:
 def _replay(tables: Tables, store_dir: str | None, from_nothing: bool) -> DailyLoad:
     """A daily load that is fed from the raw file tables and the extracts in `tables`."""
     if from_nothing:
-        start = partial(Warehouse.starting_empty, tables.spark, (*WAREHOUSE_TABLES, REPORT), store_dir)
+        start = partial(Warehouse.starting_empty, tables.spark, WAREHOUSE_TABLES, store_dir)
     else:
         start = partial(Warehouse.starting_from, tables, WAREHOUSE_TABLES, store_dir)
     warehouse, inbox = concurrently(tables.spark, [start, partial(redeliver, tables)])

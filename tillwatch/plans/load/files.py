@@ -10,7 +10,7 @@ from tillwatch.operators.marks import BLACKLIST_SOURCE, marks_by_day
 from tillwatch.plans.load.warehouse import LEDGER
 from tillwatch.session import concurrently
 from tillwatch.sources import lines
-from tillwatch.sources.inbox import ARCHIVE_SUFFIX, BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED
+from tillwatch.sources.inbox import ARCHIVE_SUFFIX, BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from tillwatch.sources.readers import read_lists, read_transaction_lines
 from tillwatch.sources.redelivery import redeliver
 from tillwatch.sources.tables import Tables, open_tables
@@ -44,7 +44,7 @@ def reconcile_files_with_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = parsed.groupBy("file_name").agg(
         *named(data_lines="count_if(line_no != 1)", bad_lines="count_if(line_no != 1 AND reason IS NOT NULL)")
     )
-    new = lines.first_deliveries(lines.not_yet_in(lines.accepted(parsed), tables.read(TRANSACTIONS)))
+    new = lines.not_yet_in(materialize(lines.first_deliveries(lines.accepted(parsed))), tables.read(TRANSACTIONS))
     gains = new.groupBy("file_name").agg(
         *named(new_lines="count(*)", late_lines="count_if(to_date(trans_date) < file_date)", new_amount=total())
     )
@@ -155,12 +155,14 @@ def archive_processed_files(
 
 
 def _describe_files(tables: Tables) -> DataFrame:
-    def sizes(feed):
-        workbook = f"concat('{feed.name}_', date_format(file_date, 'ddMMyyyy'), '.xlsx')"
-        file = ["file_date", "file_name"] if feed is TRANSACTION_FEED else ["file_date"]
-        name = "file_name" if feed is TRANSACTION_FEED else workbook
-        counted = tables.read(feed.table).groupBy(file).agg(*named(row_count="count(*)"))
-        return counted.selectExpr(f"'{feed.name}' AS feed", "file_date", f"{name} AS file_name", "row_count")
+    def sizes(feed: Feed) -> DataFrame:
+        rows = tables.read(feed.table)
+        if feed is TRANSACTION_FEED:
+            files = rows.groupBy("file_date", "file_name").count()
+        else:
+            workbook = f"concat('{feed.name}_', date_format(file_date, 'ddMMyyyy'), '.xlsx') AS file_name"
+            files = rows.groupBy("file_date").count().selectExpr("*", workbook)
+        return files.selectExpr(f"'{feed.name}' AS feed", "file_date", "file_name", "count AS row_count")
 
     batch_times = lines.batch_times(lines.good_lines(tables.read(TRANSACTION_FILES)))
     return (

@@ -15,10 +15,12 @@ from tillwatch.functions.literals import small_frame, sql_time
 from tillwatch.model import (
     BLACKLIST,
     OPEN_PART,
+    REPORT,
     TERMINAL_FILES,
     TERMINALS,
     TIME,
     TRANSACTIONS,
+    WAREHOUSE_TABLES,
     Dimension,
     Table,
     with_file_date,
@@ -60,20 +62,22 @@ def midnight(day: date) -> datetime:
 class Warehouse:
     """A store of facts and histories, with the marks and the ledger that say what they contain."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, targets: Sequence[Table] = WAREHOUSE_TABLES):
+        """`targets` are the tables that this object is going to load."""
         self.store = store
         self.spark = store.spark
         self.marks: dict[str, datetime | None] = dict(store.read(MARKS).collect()) if store.has(MARKS) else {}
+        self._targets = sorted(table.name for table in targets)
 
     @classmethod
     def starting_from(cls, existing: Tables, targets: Sequence[Table], root: str | None = None) -> Self:
         """Open the warehouse at `root`. A new one takes over `targets` in place and derives its marks."""
-        warehouse = cls(Store.at(existing.spark, root))
+        warehouse = cls(Store.at(existing.spark, root), targets)
         if warehouse.store.version:
             return warehouse
         sources = [source for source in SOURCES if source.target in targets]
         loaded = {row.source: row for row in loaded_range(existing, sources).collect()} if sources else {}
-        warehouse.marks = {source.name: None for source in sources} | {n: row.mark for n, row in loaded.items()}
+        warehouse.marks = {each.name: loaded[each.name].mark if each.name in loaded else None for each in sources}
         fact = loaded.get(TRANSACTION_SOURCE.name)
         for table in targets:
             days = (fact.earliest.date(), fact.mark.date()) if fact and table is TRANSACTIONS else None
@@ -83,11 +87,11 @@ class Warehouse:
 
     @classmethod
     def starting_empty(cls, spark: SparkSession, targets: Sequence[Table], root: str | None = None) -> Self:
-        """Open the warehouse at `root`. A new one has empty `targets` and loads each source in full once."""
-        warehouse = cls(Store.at(spark, root))
+        """Open the warehouse at `root`. A new one has empty tables and loads each source in full once."""
+        warehouse = cls(Store.at(spark, root), targets)
         if warehouse.store.version:
             return warehouse
-        for table in targets:
+        for table in (*targets, REPORT):
             warehouse.store.adopt(table, [])
         warehouse.marks = {source.name: None for source in SOURCES}
         warehouse.store.progress["started_empty"] = True
@@ -193,6 +197,10 @@ class Warehouse:
 
     def publish(self, day: date | None = None, after: Sequence[Callable[[], object]] = ()) -> None:
         """Run the last writes `after`, then publish all tables with the marks and note `day` as applied."""
+        # The tables share one ledger and one last day, so loading only some would make the rest skip that day.
+        loaded_together = self.store.progress.setdefault("loaded_together", self._targets)
+        if loaded_together != self._targets:
+            raise ValueError(f"{self.store.root} is loaded as {loaded_together}, not as {self._targets}")
         marks = [{"source": source, "mark": mark} for source, mark in self.marks.items()]
         write_marks = [lambda: self.store.replace(MARKS, small_frame(self.spark, marks, MARKS.schema))]
         concurrently(self.spark, [*after, *(write_marks if marks else [])])

@@ -24,7 +24,6 @@ EXPORT_OPTIONS = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]",
@@ -40,9 +39,10 @@ def read_transaction_lines(spark: SparkSession, deliveries: Iterable[Delivery])
 
 
 def with_split(text: DataFrame) -> DataFrame:
-    """The lines of a text scan, with the file and the byte offset of the split that each is from."""
+    """The lines of a text scan without their LF or CRLF, and the file and split that each is from."""
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
     split = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _split"]
-    return text.selectExpr("value AS line_text", *split)
+    return text.selectExpr(line, *split)
 
 
 def number_and_parse(text: DataFrame) -> DataFrame:

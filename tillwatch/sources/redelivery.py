@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +31,7 @@ def redeliver(tables: Tables, feeds: Iterable[Feed] = FEEDS, inbox_dir: str | No
 
 
 def _deliver(rows: DataFrame, feed: Feed, inbox: Inbox) -> None:
-    unfinished = Folder(rows.sparkSession, new_folder(rows.sparkSession, feed.name))
+    unfinished = Folder(rows.sparkSession, inbox.folder / f"_unfinished/{uuid4().hex}")
     files = _write_lines(rows, unfinished) if feed is TRANSACTION_FEED else _write_lists(rows, feed, unfinished)
     for written, place in files:
         if not inbox.folder.has(place):
@@ -49,7 +50,7 @@ def _write_lines(lines: DataFrame, unfinished: Folder) -> Iterator[tuple[str, st
         .sortWithinPartitions(*file, "line_no")
         .select(*file, "line_text")
         .write.partitionBy(file)
-        .text(unfinished.path, lineSep="\n")
+        .text(unfinished.path, lineSep="\r\n")
     )
     for written in unfinished.find(f"{DAY_FOLDER}*/file_name=*"):
         day_folder, _, name = written.partition("/file_name=")
@@ -63,7 +64,7 @@ def _write_lines(lines: DataFrame, unfinished: Folder) -> Iterator[tuple[str, st
 def _write_lists(rows: DataFrame, feed: Feed, unfinished: Folder) -> Iterator[tuple[str, str]]:
     """Write each day's workbook as its delimited export: a folder of parts under the workbook's name."""
     by_day = rows.hint("rebalance", "file_date").write.partitionBy("file_date")
-    by_day.options(**EXPORT_OPTIONS).csv(unfinished.path)
+    by_day.options(**EXPORT_OPTIONS).csv(unfinished.path, lineSep="\n")
     for written in unfinished.find(f"{DAY_FOLDER}*"):
         day = date.fromisoformat(written.removeprefix(DAY_FOLDER))
         yield written, f"{feed.name}_{day:%d%m%Y}.xlsx"

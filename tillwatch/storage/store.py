@@ -6,6 +6,7 @@ all changes at once. A job that dies earlier leaves only folders that no reader
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple, Self
@@ -46,9 +47,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
-        published = self._root.find(f"{MANIFESTS}/*.json")
-        manifest = json.loads(self._root.read_text(published[-1])) if published else {}
-        self.version: int = manifest.get("version", 0)
+        self.version = self._latest_version()
+        manifest = json.loads(self._root.read_text(_manifest_name(self.version))) if self.version else {}
         self.progress: dict = manifest.get("progress", {})
         self._tables = {
             name: [Segment(*segment) for segment in segments]
@@ -120,8 +120,8 @@ class Store:
 
     def publish(self) -> None:
         """Show all changes to readers at once. Raises FileExistsError if another writer came first."""
-        manifest = {"version": self.version + 1, "progress": self.progress, "tables": self._tables}
-        self._root.write_text(f"{MANIFESTS}/{self.version + 1:012d}.json", json.dumps(manifest))
+        manifest = json.dumps({"progress": self.progress, "tables": self._tables})
+        self._root.write_text(_manifest_name(self.version + 1), manifest)
         self.version += 1
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -137,6 +137,13 @@ class Store:
         whole = set(self._root.find("tables/*/*")) - {part.rpartition("/")[0] for part in parts}
         return sorted({self._root / name for name in [*parts, *whole]} - used)
 
+    def _latest_version(self) -> int:
+        """Found by doubling and halving, since a stream leaves far too many manifests to list."""
+        beyond = 1
+        while self._root.has(_manifest_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._root.has(_manifest_name(version)))
+
     def _segments(self, table: Table) -> list[Segment]:
         return self._tables.get(table.name, [])
 
@@ -160,6 +167,10 @@ class Store:
         return [Segment(f"{path}/part={part}", part, part) for part in parts]
 
 
+def _manifest_name(version: int) -> str:
+    return f"{MANIFESTS}/{version:012d}.json"
+
+
 def _in_parts(table: Table, parts: Collection[str]) -> str:
     listed = ", ".join(f"'{part}'" for part in sorted(parts))
     return f"(CAST({table.part} AS string) IN ({listed}))"

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions import rules
 from tillwatch.functions.columns import TRANS_MIDNIGHT, first_met
+from tillwatch.functions.literals import sql_span
 from tillwatch.model import AMOUNT, TIME, TRANSACTIONS, Table
 from tillwatch.operators import sequences
 from tillwatch.operators.alerts import DOCUMENTS
@@ -85,10 +86,16 @@ class SequenceRule:
         found = self.find(sequences.around(operations, spans, 2 * self.reach), sequences.card_order(operations))
         earlier = store.read_parts(self.alerts, days)
         both = found.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
-        # Within reach of the arrivals the new verdicts hold, and beyond it the earlier ones.
-        standing = lookup(both, spans, "card_num").where(f"is_new = ({sequences.near_span(self.reach)} IS TRUE)")
+        # Only where an arrival can matter has all evidence been read. Elsewhere the earlier verdicts hold.
+        standing = lookup(both, spans, "card_num").where(f"is_new = {self._is_affected(arrived)}")
         store.replace_parts(self.alerts, days, standing)
 
+    def _is_affected(self, arrived: list[date]) -> str:
+        """SQL for whether a transaction is within reach of its card's span and of a day with arrivals."""
+        days, reach = ", ".join(f"DATE '{day}'" for day in arrived), sql_span(self.reach)
+        near_day = f"to_date(trans_date - {reach}) IN ({days}) OR to_date(trans_date + {reach}) IN ({days})"
+        return f"coalesce({sequences.near_span(self.reach)} AND ({near_day}), false)"
+
 
 AMOUNT_GUESSING = SequenceRule(GUESSING_ALERTS, rules.GUESSING_LIMIT, sequences.guessed_amounts)
 
