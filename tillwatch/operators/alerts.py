@@ -13,6 +13,7 @@ from tillwatch.operators.keyed import repeat_rows
 from tillwatch.operators.links import NO_NAME, LinksInForce, card_holders, with_city
 from tillwatch.operators.ordered import KeyOrder
 from tillwatch.operators.sequences import TRANSACTION_ORDER, card_order
+from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Tables
 
@@ -119,4 +120,8 @@ def _with_evidence(transactions: DataFrame, tables: Tables, of_holder: list[str]
             lambda: card_holders(tables).select("card_num", *DOCUMENTS, *of_holder),
         ],
     )
+    if order.slicing.has_hot_ties and not distinct:
+        # All copies of the repeated row come out of the window, and a join there would gather them again.
+        linked = sliced_lookup(located, holders, "card_num", sample_from=transactions)
+        return with_neighbours(linked, order, distinct)
     return order.attach(with_neighbours(located, order, distinct), holders)

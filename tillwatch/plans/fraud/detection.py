@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import rules
-from tillwatch.functions.columns import TRANS_MIDNIGHT
+from tillwatch.functions.columns import IS_LIVE, TRANS_MIDNIGHT
 from tillwatch.model import CARDS, TRANSACTIONS
 from tillwatch.operators import sequences
 from tillwatch.operators.alerts import classified
@@ -57,13 +57,12 @@ def rule_selection_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def use_of_deleted_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations on cards that were deleted at the time. Having no holder, they escape the document rules."""
     tables = open_tables(spark, data_dir)
-    deletions = periods_deleted(as_linked(tables.read(CARDS.history), CARDS), CARDS)
-    return (
-        deletions.at(tables.read(TRANSACTIONS), "trans_date")
-        .where("deleted_at IS NOT NULL")
-        .select("trans_id", "trans_date", "card_num", "terminal", "amt", "oper_result", "deleted_at")
-        .distinct()
-    )
+    cards = as_linked(tables.read(CARDS.history), CARDS)
+    ever_deleted = cards.where(f"NOT {IS_LIVE}").select("card_num").distinct()
+    candidates = sliced_lookup(tables.read(TRANSACTIONS), ever_deleted, "card_num", "inner")
+    columns = ["trans_id", "trans_date", "card_num", "terminal", "amt", "oper_result"]
+    dated = periods_deleted(cards, CARDS).at(candidates.select(columns).distinct(), "trans_date")
+    return dated.where("deleted_at IS NOT NULL")
 
 
 def amount_guessing_runs(spark: SparkSession, data_dir: str) -> DataFrame:

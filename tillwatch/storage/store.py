@@ -103,9 +103,13 @@ class Store:
         kept = [s for s in self._segments(table) if not s.may_hold(parts)]
         self._tables[table.name] = kept + self._write(table, rows)
 
-    def append_staged(self, table: Table, staging: Table) -> None:
-        """Add a staging table's files to a table of the same layout, without writing them again."""
-        self._tables[table.name] = self._segments(table) + self._segments(staging)
+    def append_staged(self, table: Table, staging: Table, days: tuple[date, date] | None = None) -> None:
+        """Add a staging table's files to a table of the same layout, without writing them again.
+
+        For tables without parts, `days` are the first and last day of the staged rows, as in `adopt`.
+        """
+        staged = [Segment(s.path, *map(str, days)) if days else s for s in self._segments(staging)]
+        self._tables[table.name] = self._segments(table) + staged
 
     def adopt(self, table: Table, paths: Collection[str], days: tuple[date, date] | None = None) -> None:
         """Start a table from Parquet data that lies elsewhere, and is never copied or changed.

@@ -18,7 +18,7 @@ from tillwatch.operators.sequences import on_cards
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.store import Store
-from tillwatch.streaming.ingest import first_occurrences
+from tillwatch.streaming.ingest import take_unseen
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import merge_into
 
@@ -51,14 +51,12 @@ NEW_SLOTS = Table("stg_terminal_slots", SLOTS.types, SLOTS.part, gather=True)
 
 def keep_sessions(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
     """A writer that keeps each card's sessions: its operations up to a pause of 20 minutes or more."""
-    used = on_cards(transactions).drop("oper_type", "terminal")
-    return merge_into(first_occurrences(used), store_dir, _extend_sessions)
+    return merge_into(on_cards(transactions), store_dir, _extend_sessions)
 
 
 def watch_terminals(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
     """A writer that keeps the hours, starting every 20 minutes, in which a terminal rejected three or more."""
-    used = transactions.where("terminal IS NOT NULL").drop("card_num", "oper_type", "amt")
-    return merge_into(first_occurrences(used), store_dir, _update_bursts)
+    return merge_into(transactions.where("terminal IS NOT NULL"), store_dir, _update_bursts)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +76,8 @@ def _extend_sessions(store: Store, batch: DataFrame) -> None:
         success_amount=total(where=IS_SUCCESS),
         **_COUNTS,
     )
-    new = store.replace(NEW_SESSIONS, batch.groupBy("card_num", *named(slot=_SLOT_START)).agg(*summary))
+    by_slot = take_unseen(store, batch).groupBy("card_num", *named(slot=_SLOT_START))
+    new = store.replace(NEW_SESSIONS, by_slot.agg(*summary))
     reach = named(reach_start=f"min(session_start) - {_SLOT}", reach_end=f"max(session_end) + {_SLOT}")
     earliest = new.select(reach).first().reach_start
     if earliest is None:
@@ -105,7 +104,8 @@ def _joined(sessions: DataFrame) -> DataFrame:
 
 
 def _update_bursts(store: Store, batch: DataFrame) -> None:
-    store.replace(NEW_SLOTS, batch.groupBy("terminal", *named(slot=_SLOT_START)).agg(*named(**_COUNTS)))
+    by_slot = take_unseen(store, batch).groupBy("terminal", *named(slot=_SLOT_START))
+    store.replace(NEW_SLOTS, by_slot.agg(*named(**_COUNTS)))
     store.append_staged(SLOTS, NEW_SLOTS)
     arrived = [date.fromisoformat(part) for part in store.parts(NEW_SLOTS)]
     days = {day - timedelta(days=back) for day in arrived for back in (0, 1)}

@@ -23,6 +23,7 @@ from tillwatch.streaming.runner import merge_into, run_available
 
 INGESTED = Table(TRANSACTIONS.name, {**TRANSACTIONS.types, "file_date": "date", "file_name": "string"})
 DEDUPLICATED = Table(TRANSACTIONS.name, TRANSACTIONS.types)
+UNSEEN = Table("stg_unseen_transactions", TRANSACTIONS.types)
 
 
 def ingest_files(spark: SparkSession, watched_dir: str, store_dir: str) -> DataStreamWriter:
@@ -43,14 +44,25 @@ def ingest_files(spark: SparkSession, watched_dir: str, store_dir: str) -> DataS
     return merge_into(with_split(text), store_dir, ingest)
 
 
-def first_occurrences(transactions: DataFrame) -> DataFrame:
-    """Pass each `trans_id` of a stream on once. Spark's state store keeps the ids, spread by their hash."""
-    return transactions.dropDuplicates(["trans_id"])
+def take_unseen(store: Store, batch: DataFrame) -> DataFrame:
+    """Append the batch's transactions that the store has not seen to it, each once, and return them.
+
+    A repeat has the id and the time of its original, so only that range of the table is searched.
+    Copies within the batch collapse before the shuffle, however many there are.
+    """
+    bounds = ["min(trans_id)", "max(trans_id)", "to_date(min(trans_date))", "to_date(max(trans_date))"]
+    low, high, first_day, last_day = batch.selectExpr(*bounds).first()
+    if low is None:
+        return store.replace(UNSEEN, batch)
+    seen = store.read(DEDUPLICATED, since=first_day).where(f"trans_id BETWEEN {low} AND {high}")
+    unseen = store.replace(UNSEEN, batch.distinct().join(seen.select("trans_id"), "trans_id", "left_anti"))
+    store.append_staged(DEDUPLICATED, UNSEEN, (first_day, last_day))
+    return unseen
 
 
 def deduplicate(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
     """A writer that appends the first occurrence of each transaction to a stored table."""
-    return merge_into(first_occurrences(transactions), store_dir, lambda store, new: store.append(DEDUPLICATED, new))
+    return merge_into(transactions, store_dir, take_unseen)
 
 
 def keep_history(source_rows: DataFrame, store_dir: str, dimension: Dimension = ACCOUNTS) -> DataStreamWriter:

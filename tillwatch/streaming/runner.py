@@ -20,7 +20,7 @@ def run_available(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def merge_into(stream: DataFrame, store_dir: str, merge: Callable[[Store, DataFrame], None]) -> DataStreamWriter:
+def merge_into(stream: DataFrame, store_dir: str, merge: Callable[[Store, DataFrame], object]) -> DataStreamWriter:
     """A writer that lets `merge` change a store's tables for each batch.
 
     The batch's number is published together with its changes, so a batch that Spark replays after
@@ -30,12 +30,9 @@ def merge_into(stream: DataFrame, store_dir: str, merge: Callable[[Store, DataFr
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         store = Store(spark, store_dir)
-        if batch_no <= store.progress.get("last_batch", -1):
-            # Stateful steps save their state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        merge(store, batch)
-        store.progress["last_batch"] = batch_no
-        store.publish()
+        if batch_no > store.progress.get("last_batch", -1):
+            merge(store, batch)
+            store.progress["last_batch"] = batch_no
+            store.publish()
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store_dir}/_progress")
