@@ -42,6 +42,12 @@ def test_each_row_gets_the_version_in_force(periods):
     assert bag(found) == bag((key, hour, in_force(key, hour)) for key, hour in PROBES)
 
 
+def test_a_long_history_that_many_keys_name_is_not_copied_to_each(periods):
+    naming = [(number, clock(0), "long") for number in range(20)]
+    naming = frame(periods.levels[0].sparkSession, naming, "number int, effective_from timestamp_ntz, key string")
+    assert Periods.of(naming, "number", ["key"]).followed_into(periods) is None
+
+
 def test_each_span_gets_all_versions_that_it_overlaps(periods):
     expected = [
         (key, hour, value)

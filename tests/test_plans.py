@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import bag, final_plan, sql
+from tillwatch.definitions import definition
 from tillwatch.operators.keyed import first_per_key, lookup
 from tillwatch.operators.slicing import MIN_SLICE_ROWS_SETTING, sliced_lookup
-from tillwatch.plans.fraud import detection, evidence
+from tillwatch.plans.fraud import detection, evidence, report
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -38,6 +39,14 @@ def test_rules_need_no_python_no_nested_loop_and_no_single_partition(strained, o
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", final_plan(job(strained, odd_tables)))
 
 
+@pytest.mark.parametrize(
+    "job", [evidence.enrich_transactions, evidence.enrich_transactions_as_of, report.fraud_report]
+)
+def test_results_are_the_same_when_no_dimension_can_be_broadcast(session_with, odd_tables, job):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": -1, MIN_SLICE_ROWS_SETTING: 4})
+    assert bag(job(spark, odd_tables)) == bag(sql(odd_tables, definition(job.__name__)).fetchall())
+
+
 def test_spark_can_split_a_hot_key_of_a_lookup_in_a_freshly_grouped_table(session_with):
     skew = {"skewJoin.skewedPartitionThresholdInBytes": "10k", "advisoryPartitionSizeInBytes": "10k"}
     spark = session_with(NO_BROADCAST | {f"spark.sql.adaptive.{name}": size for name, size in skew.items()})

@@ -73,19 +73,21 @@ def spread_from_marked(edges: DataFrame, origin: str, target: str, steps: int, r
     targets is computed, which halves the work. Nodes also get their `degree`, and the number of
     their edges with a start value as `marked`.
     """
-    side, other = (origin, target) if steps % 2 else (target, origin)
+    if steps < 1:
+        raise ValueError("scores need at least one step to reach the targets")
 
-    def totals(flows: DataFrame, node: str, score: str) -> DataFrame:
-        own = "max(start)" if node == origin else "0D"
-        measures = named(degree="count(*)", marked="count_if(start > 0)", score=score.format(own=own))
-        return flows.groupBy(node).agg(*measures)
-
-    nodes = totals(edges, side, "{own}")
-    for _ in range(steps):
+    def step(nodes: DataFrame, side: str, other_side: str, own_share: str) -> DataFrame:
         flows = lookup(edges, nodes.selectExpr(side, "score / degree AS share"), side)
-        side, other = other, side
-        nodes = totals(flows, side, f"{restart}D * {{own}} + {1 - restart}D * sum(share)")
-    return nodes
+        score = f"{own_share} + {1 - restart}D * sum(share)"
+        return flows.groupBy(other_side).agg(*named(degree="count(*)", marked="count_if(start > 0)", score=score))
+
+    # With an even number of steps, the first starts from the targets' zeros and leaves only the restart.
+    restarted = f"{restart}D * max(start)"
+    origins = edges.groupBy(origin).agg(*named(degree="count(*)", score="max(start)" if steps % 2 else restarted))
+    targets = step(origins, origin, target, "0")
+    for _ in range((steps - 1) // 2):
+        targets = step(step(targets, target, origin, restarted), origin, target, "0")
+    return targets
 
 
 def _merge_neighbours(edges: DataFrame, draw: int) -> DataFrame:

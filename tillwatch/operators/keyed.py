@@ -1,7 +1,6 @@
 """Per-key steps in the forms that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,9 +24,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def days_in(rows: DataFrame, day: str) -> list[date]:
-    """The distinct values of a SQL date expression, oldest first. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.selectExpr(day).distinct().collect())
+def values_in(rows: DataFrame, expression: str) -> list:
+    """The sorted distinct values of a SQL expression that can have only few, such as a day or a bucket."""
+    return sorted(row[0] for row in rows.selectExpr(expression).distinct().collect())
 
 
 def latest_of(snapshots: DataFrame, day: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import FULL_NAME, named
 from tillwatch.model import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, Dimension
-from tillwatch.operators.keyed import lookup
+from tillwatch.operators.keyed import fits_broadcast, lookup
 from tillwatch.operators.periods import Periods
 from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.operators.versions import as_linked, current_rows, periods_in_force
@@ -65,8 +65,8 @@ def linked_now(transactions: DataFrame, tables: Tables) -> DataFrame:
 class LinksInForce:
     """Links transactions to the versions that were in force when they happened.
 
-    The chain is followed per transaction here: joining the histories to each other first would
-    multiply a client's versions by all of their cards.
+    Each link from card to account to client that is too large to broadcast would shuffle the fact
+    once more, so such links are followed on the histories first, unless that would blow them up.
     """
 
     def __init__(self, tables: Tables):
@@ -77,7 +77,7 @@ class LinksInForce:
             return periods_in_force(versions, dimension, **{column: column for column in columns}, **computed)
 
         of_client = ["passport_num", "passport_valid_to", "phone", "listed_since"]
-        self._terminals, self._cards, self._accounts, self._clients = concurrently(
+        self._terminals, cards, *onward_links = concurrently(
             tables.spark,
             [
                 lambda: periods(TERMINALS, "terminal_type", "terminal_city"),
@@ -86,12 +86,16 @@ class LinksInForce:
                 lambda: periods(CLIENTS, *of_client, fio=FULL_NAME, live_client="client_id"),
             ],
         )
+        self._chain = [cards]
+        for link in onward_links:
+            followed = None if fits_broadcast(link.levels[-1]) else self._chain[-1].followed_into(link)
+            self._chain = [*self._chain[:-1], followed] if followed else [*self._chain, link]
 
     def with_terminal(self, transactions: DataFrame) -> DataFrame:
         return self._terminals.at(transactions.withColumnRenamed("terminal", "terminal_id"), "trans_date")
 
     def with_holder(self, transactions: DataFrame) -> DataFrame:
-        for periods in (self._cards, self._accounts, self._clients):
+        for periods in self._chain:
             transactions = periods.at(transactions, "trans_date")
         listed = "coalesce(listed_since <= trans_date, false) AS listed"
         return transactions.selectExpr("* EXCEPT (client_id, live_client)", "live_client AS client_id", listed)

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
-from tillwatch.operators.keyed import splittable
+from tillwatch.operators.keyed import lookup, splittable
 from tillwatch.operators.ordered import KeyOrder
 from tillwatch.operators.slicing import Slicing
 from tillwatch.storage.scratch import materialize
 
 PAGE_SIZE_SETTING = "spark.tillwatch.periodsPerPage"
 _PAGE_SIZE = 64
+_MAX_GROWTH = 8
 
 # The bounds of periods without a start or an end.
 BEGINNING = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -73,6 +74,22 @@ class Periods:
         """Left-join each row to every period that overlaps its span from `start` to before `end`."""
         return self._descend(rows, f"since < {end} AND {start} < until")
 
+    def followed_into(self, onward: Self) -> Self | None:
+        """These periods, cut wherever the key that they name in `onward` changes, with its values added.
+
+        One join with the result does the work of two. Returns None if it could be many times larger,
+        as when a key with a long history is named by many others.
+        """
+        own = self.levels[-1].drop("_parent").withColumnsRenamed({"since": "effective_from", "until": "_until"})
+        lengths = onward.levels[-1].groupBy(onward.key).count()
+        growth = lookup(own, lengths, onward.key).selectExpr("avg(coalesce(count, 1))").first()[0]
+        if growth is None or growth > _MAX_GROWTH:
+            return None
+        at_start = onward.at(own, "effective_from")
+        within = onward.overlapping(own, "effective_from", "_until").where("since > effective_from")
+        changes = at_start.unionByName(within.withColumn("effective_from", F.col("since")).select(at_start.columns))
+        return self.of(changes, self.key, changes.drop(self.key, "effective_from", "_until").columns)
+
     def _descend(self, rows: DataFrame, in_range: str) -> DataFrame:
         on = f"{self.key} = _key AND {in_range}"
         for depth, level in enumerate(self.levels):

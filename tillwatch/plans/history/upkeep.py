@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.model import ACCOUNTS, CLIENTS, TIME, Dimension, Table
 from tillwatch.operators.intervals import compact, rebuild_ends
-from tillwatch.operators.keyed import days_in
+from tillwatch.operators.keyed import values_in
 from tillwatch.operators.scd2 import apply_corrections
 from tillwatch.operators.versions import drift, in_warehouse_terms
 from tillwatch.plans.load.histories import apply_extracts
@@ -37,7 +37,7 @@ def correct_history_drift(
     tables = open_tables(spark, data_dir)
     warehouse = apply_extracts(tables, dimension, store_dir)
     extracts = in_warehouse_terms(tables.read(dimension.snapshots))
-    for day in days_in(extracts, "snapshot_date")[-1:]:
+    for day in values_in(extracts, "snapshot_date")[-1:]:
         extract, taken_at = extracts.where(f"snapshot_date = DATE '{day}'"), midnight(day) + timedelta(days=1)
         drifted = drift(extract, warehouse.store.read(dimension.history), dimension)
         corrected = apply_corrections(warehouse.open_rows(dimension), drifted, extract, dimension, taken_at)

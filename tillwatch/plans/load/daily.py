@@ -23,7 +23,7 @@ from tillwatch.model import (
     with_file_date,
 )
 from tillwatch.operators.alerts import batch_report
-from tillwatch.operators.keyed import days_in, stack
+from tillwatch.operators.keyed import stack, values_in
 from tillwatch.operators.legacy_alerts import all_versions_report
 from tillwatch.plans.fraud.report import REPORT_TIME
 from tillwatch.plans.load.increments import pull
@@ -229,4 +229,4 @@ def _complete_days(tables: Tables) -> list[date]:
         *(tables.read(each.snapshots).selectExpr("extract_date AS file_date") for each in OPERATIONAL),
     ]
     present = stack(days.distinct() for days in needed).groupBy("file_date").count()
-    return days_in(present.where(f"count = {len(needed)}"), "file_date")
+    return values_in(present.where(f"count = {len(needed)}"), "file_date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.columns import named
 from tillwatch.model import BLACKLIST, BLACKLIST_FILES, TRANSACTION_FILES, TRANSACTIONS, Table
-from tillwatch.operators.keyed import days_in, first_per_key, latest_of
+from tillwatch.operators.keyed import first_per_key, latest_of, values_in
 from tillwatch.plans.load.warehouse import LOADED_BLACKLIST, LOADED_TRANSACTIONS, Warehouse
 from tillwatch.session import concurrently
 from tillwatch.sources.inbox import TRANSACTION_FEED, by_day
@@ -101,7 +101,7 @@ def _merge_by_id(store: Store, incoming: DataFrame) -> None:
     low, high = ids.selectExpr("min(trans_id)", "max(trans_id)").first()
     in_range = f"trans_id BETWEEN {low} AND {high}"
     rivals = store.read(MERGED).where(in_range).join(ids, "trans_id", "left_semi").unionByName(incoming)
-    days = days_in(rivals, MERGED.part)
+    days = values_in(rivals, MERGED.part)
 
     outcome = named(
         winner=f"max_by(struct(* EXCEPT (origin)), struct({', '.join(DELIVERY_ORDER)}))",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import day_before, first_met, named, total
 from tillwatch.model import BLACKLIST, TERMINAL_FILES, TERMINALS, TIME, TRANSACTION_FILES, TRANSACTIONS, Table
-from tillwatch.operators.keyed import days_in, lookup, stack
+from tillwatch.operators.keyed import lookup, stack, values_in
 from tillwatch.operators.marks import BLACKLIST_SOURCE, marks_by_day
 from tillwatch.plans.load.warehouse import LEDGER
 from tillwatch.session import concurrently
@@ -147,7 +147,7 @@ def archive_processed_files(
     store.append(PROCESSED_FILES, due)
     store.publish()
 
-    processed_days = days_in(store.read(PROCESSED_FILES), "file_date")
+    processed_days = values_in(store.read(PROCESSED_FILES), "file_date")
     for delivery in inbox.deliveries():
         if delivery.file_date in processed_days:
             inbox.archive(delivery)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, named, total
 from tillwatch.model import TOTAL, TRANSACTION_FILES, TRANSACTIONS, Table, with_file_date
-from tillwatch.operators.keyed import days_in, first_per_key
+from tillwatch.operators.keyed import first_per_key, values_in
 from tillwatch.session import concurrently
 from tillwatch.sources.lines import DELIVERY_ORDER, good_lines, not_yet_in
 from tillwatch.sources.tables import open_tables
@@ -43,7 +43,7 @@ def refresh_daily_turnover(spark: SparkSession, data_dir: str, store_dir: str |
 def _fold_in(store: Store, lines: DataFrame) -> None:
     new = store.replace(STAGED_UNCOUNTED, not_yet_in(lines, store.read(COUNTED)))
     store.append_staged(COUNTED, STAGED_UNCOUNTED)
-    days = days_in(new, TRANSACTIONS.part)
+    days = values_in(new, TRANSACTIONS.part)
     sums = named(**{measure: f"sum({measure})" for measure in _MEASURES})
     refreshed = store.read_parts(TURNOVER, days).unionByName(_turnover(new)).groupBy(*_GROUP).agg(*sums)
     store.replace_parts(TURNOVER, days, refreshed)

@@ -26,7 +26,7 @@ from tillwatch.model import (
     with_file_date,
 )
 from tillwatch.operators import scd2
-from tillwatch.operators.keyed import days_in
+from tillwatch.operators.keyed import values_in
 from tillwatch.operators.marks import BLACKLIST_SOURCE, SOURCES, TRANSACTION_SOURCE, loaded_range
 from tillwatch.operators.versions import in_warehouse_terms
 from tillwatch.session import concurrently
@@ -103,7 +103,7 @@ class Warehouse:
 
     def new_days(self, rows: DataFrame, day: str) -> list[date]:
         """The days in `rows` that are still to be applied, oldest first."""
-        return [each for each in days_in(rows, day) if self.is_after_last_day(each)]
+        return [each for each in values_in(rows, day) if self.is_after_last_day(each)]
 
     def ledger(self, days: Iterable[date]) -> set[tuple[str, date, str]]:
         """The feed, day and name of each file that has been loaded for the given days."""

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, TRANS_MIDNIGHT, named, total
 from tillwatch.model import TIME, TOTAL, TRANSACTIONS, Table
-from tillwatch.operators.keyed import days_in
+from tillwatch.operators.keyed import values_in
 from tillwatch.operators.sequences import on_cards
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
@@ -87,7 +87,7 @@ def _extend_sessions(store: Store, batch: DataFrame) -> None:
         .join(new.groupBy("card_num").agg(*reach), "card_num")
         .where("session_end > reach_start AND session_start < reach_end")
     )
-    days = days_in(touched, SESSIONS.part)
+    days = values_in(touched, SESSIONS.part)
     store.replace_parts(SESSIONS, days, _joined(store.read_parts(SESSIONS, days).unionByName(new)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwatch.functions.columns import CHANGE_TIME, named, total
 from tillwatch.model import ACCOUNTS, TRANSACTIONS, Dimension, Table
 from tillwatch.operators.intervals import rebuild_ends
-from tillwatch.operators.keyed import first_per_key, lookup
+from tillwatch.operators.keyed import first_per_key, lookup, values_in
 from tillwatch.operators.scd2 import new_versions
 from tillwatch.operators.versions import in_warehouse_terms
 from tillwatch.session import concurrently
@@ -65,29 +65,36 @@ def deduplicate(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
     return merge_into(transactions, store_dir, take_unseen)
 
 
-def keep_history(source_rows: DataFrame, store_dir: str, dimension: Dimension = ACCOUNTS) -> DataStreamWriter:
+def keep_history(
+    source_rows: DataFrame, store_dir: str, dimension: Dimension = ACCOUNTS, buckets: int = 16
+) -> DataStreamWriter:
     """Slot each new change of a stream of source rows into its place in the stored history.
 
-    No mark applies, so late changes count. Only keys that gain a version get their ends rebuilt.
+    No mark applies, so late changes count. Only keys that gain a version get their ends rebuilt, and
+    only their buckets are rewritten. Choose more `buckets` than a batch has changed keys; the number
+    is fixed by the first batch. Each streamed version remembers the day of its extract.
     """
-    key, history = dimension.key, _traced(dimension)
-    staging = Table(f"stg_{dimension.entity}", history.types)
+    key = dimension.key
+    staging = Table(f"stg_{dimension.entity}", {**dimension.history.types, "snapshot_date": "date"})
 
     def slot_in(store: Store, batch: DataFrame) -> None:
+        bucket = f"pmod(xxhash64({key}), {store.progress.setdefault('buckets', buckets)})"
+        history = Table(dimension.history.name, staging.types, part=bucket, gather=True)
         timed = in_warehouse_terms(batch).where(f"{CHANGE_TIME} IS NOT NULL")
         versions = new_versions(timed, dimension, CHANGE_TIME, "snapshot_date")
         offered = store.replace(staging, first_per_key(versions, [key, "effective_from"], ["snapshot_date"]))
-        stored = store.read(history)
+        stored = store.read_parts(history, values_in(offered, bucket))
         # Of two rows for one version the earlier extract wins, and a row of the original history beats both.
         held = stored.selectExpr(key, "effective_from", "struct(snapshot_date) AS held_since")
         gained = offered.join(held, [key, "effective_from"], "left")
         gained = gained.where("held_since IS NULL OR snapshot_date < held_since.snapshot_date")
         gained = materialize(gained.drop("held_since"))
 
-        keys = gained.select(key).distinct()
+        keys, touched = gained.select(key).distinct(), values_in(gained, bucket)
+        stored = store.read_parts(history, touched)
         standing = lookup(stored, keys, key, "left_semi").join(gained, [key, "effective_from"], "left_anti")
         rebuilt = rebuild_ends(standing.unionByName(gained), dimension).select(history.columns)
-        store.replace(history, lookup(stored, keys, key, "left_anti").unionByName(rebuilt))
+        store.replace_parts(history, touched, lookup(stored, keys, key, "left_anti").unionByName(rebuilt))
 
     return merge_into(source_rows, store_dir, slot_in)
 
@@ -121,8 +128,3 @@ def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store.adopt(ACCOUNTS.history, tables.paths(ACCOUNTS.history))
     store.publish()
     return replay(tables, ACCOUNTS.snapshots, keep_history, store.root).read(ACCOUNTS.history)
-
-
-def _traced(dimension: Dimension) -> Table:
-    """The history with the day of the extract that gave each streamed version its values."""
-    return Table(dimension.history.name, {**dimension.history.types, "snapshot_date": "date"})
