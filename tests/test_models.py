@@ -10,7 +10,7 @@ import pytest
 from tests.odd_bank import odd_bank
 from tests.support import OPEN, bag, sql
 from tillwatch.definitions import definition
-from tillwatch.plans.insight.anomalies import detect_novel_fraud
+from tillwatch.plans.insight.novelty import detect_novel_fraud
 from tillwatch.plans.insight.rejections import TRAINING_END, predict_rejections
 from tillwatch.plans.insight.segments import segment_cards
 

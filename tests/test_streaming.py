@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import OPEN, bag, frame
 from tillwatch.model import ACCOUNTS, TRANSACTIONS, Table
+from tillwatch.sources.lines import QUARANTINE
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.store import Store
-from tillwatch.streaming import aggregates, alerts, ingest
+from tillwatch.streaming import aggregates, alerts, ingest, versioning
 from tillwatch.streaming.runner import run_available, watch
 
 MIDNIGHT = datetime(2025, 5, 2)
@@ -110,9 +111,20 @@ def test_a_failed_batch_is_neither_lost_nor_doubled(feed, monkeypatch, after_pub
     assert bag(stored) == bag([operation(1), operation(2), operation(3)])
 
 
+def test_each_file_is_taken_once_across_runs_and_its_bad_lines_are_quarantined(spark, feed):
+    writer = ingest.ingest_files(spark, str(feed.landing), feed.store_dir)
+    for number in (1, 2):
+        # The last line is broken on purpose.
+        text = f"header\n{number};2025-05-30 10:00:00;1;card;PAYMENT;SUCCESS;north\n{number};half a line"
+        (feed.landing / f"transactions_30052025_{number}.csv").write_text(text)
+        store = feed.deliver(writer)
+    assert bag(store.read(ingest.INGESTED).select("trans_id")) == bag([(1,), (2,)])
+    assert bag(store.read(QUARANTINE).select("line_no", "reason")) == bag([(3, "field_count")] * 2)
+
+
 def test_late_changes_take_their_place_and_the_earliest_extract_gives_the_values(spark, tmp_path):
     feed = Feed(spark, tmp_path, ACCOUNTS.snapshots)
-    writer = ingest.keep_history(feed.stream, feed.store_dir)
+    writer = versioning.keep_history(feed.stream, feed.store_dir)
     early, late, day = datetime(2025, 5, 10), datetime(2025, 5, 20), timedelta(days=1)
     feed.deliver(writer, ("A", None, 3, early, late, date(2025, 5, 22)))
     store = feed.deliver(writer, ("A", None, 2, early, late, late.date()), ("A", None, 1, early, None, early.date()))

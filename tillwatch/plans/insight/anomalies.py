@@ -1,16 +1,13 @@
-"""Transactions that break no rule but stray from what is usual."""
+"""Amounts that stray from what is usual for their card."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.columns import IS_SUCCESS, TRANS_MIDNIGHT, named
-from tillwatch.functions.literals import small_frame, sql_time, struct_array
+from tillwatch.functions.columns import IS_SUCCESS, named
+from tillwatch.functions.literals import sql_time
 from tillwatch.model import TRANSACTIONS
-from tillwatch.operators.alerts import all_evidence, labelled
 from tillwatch.operators.keyed import lookup
-from tillwatch.operators.sequences import on_cards
-from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.plans.insight.rejections import TRAINING_END
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
@@ -18,18 +15,6 @@ from tillwatch.storage.scratch import materialize
 MIN_PROFILE_ROWS = 10
 MIN_DEVIATION = 0.1
 
-# What is compared with a card's habits. Values are hashed into a fixed number of codes per trait,
-# which bounds the size of a card's profile however much the card is used.
-_TRAITS = {
-    "place": "terminal_city",
-    "time": "hour(trans_date) DIV 4",
-    "amount": "signum(amt) * floor(log1p(abs(amt)))",
-    "sequence": "floor(log10(1 + CAST(trans_date - prev_date AS bigint))), prev_result, oper_result",
-}
-_CODES_PER_TRAIT = 1024
-# A card's habits are blended with this many transactions of the average card.
-_PRIOR_TRANSACTIONS = 5
-
 
 def score_unusual_amounts(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Score later amounts in standard deviations of ln(amt) from the card's earlier successful ones.
@@ -62,55 +47,6 @@ def score_unusual_amounts(spark: SparkSession, data_dir: str, training_end: date
     )
 
 
-def detect_novel_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the transactions that no rule flags by how unusual their place, time, amount and sequence are.
-
-    Each trait's surprise is minus the logarithm of how often the card's other transactions share it,
-    blended with how often anyone's do. `novelty` adds up the four, `main_reason` names the largest,
-    and `novelty_rank` is 1 for the most unusual, with equal scores sharing a rank.
-    """
-    evidence = labelled(all_evidence(open_tables(spark, data_dir)), TRANS_MIDNIGHT).where("event_type IS NULL")
-    shown = ["trans_id", "trans_date", "card_num", "terminal_city", "amt"]
-    codes = ", ".join(
-        f"{number * _CODES_PER_TRAIT} + pmod(hash({value}), {_CODES_PER_TRAIT})"
-        for number, value in enumerate(_TRAITS.values())
-    )
-    scored = _with_surprises(materialize(evidence.selectExpr(*shown, f"array({codes}) AS codes")))
-    reasons = ", ".join(f"struct({trait} AS surprise, '{trait}' AS trait)" for trait in _TRAITS)
-    novelty = named(novelty=f"round({' + '.join(_TRAITS)}, 2)", main_reason=f"greatest({reasons}).trait")
-    scored = materialize(scored.select(*shown, *novelty))
-
-    # Scores have two decimals, so ranking their few distinct values avoids a global sort.
-    ranks, higher = [], 0
-    for score, count in sorted(scored.groupBy("novelty").count().collect(), reverse=True):
-        ranks.append({"novelty": score, "novelty_rank": higher + 1})
-        higher += count
-    ranked = scored.join(small_frame(spark, ranks, "novelty double, novelty_rank bigint"), "novelty")
-    return ranked.select(*scored.columns, "novelty_rank")
-
-
 def _profiles(moments: DataFrame) -> DataFrame:
     deviation = f"greatest(sqrt(greatest(squares, 0) / (size - 1)), {MIN_DEVIATION}D) AS deviation"
     return moments.where(f"size >= {MIN_PROFILE_ROWS}").selectExpr("*", deviation)
-
-
-def _with_surprises(transactions: DataFrame) -> DataFrame:
-    """Add a column per trait with the surprise of the transaction's entry in `codes`."""
-    sightings = transactions.selectExpr("card_num", "explode(codes) AS code")
-    counts = dict(sightings.groupBy("code").count().collect())
-    row_count = max(sum(counts.values()) // len(_TRAITS), 1)
-    shares = [{"share": counts.get(code, 0) / row_count} for code in range(len(_TRAITS) * _CODES_PER_TRAIT)]
-
-    # A transaction is not evidence for itself, so codes seen once need no place in the profile.
-    profile = named(
-        others=f"sum(count) / {len(_TRAITS)} - 1",
-        alike="map_from_entries(collect_list(struct(code, count - 1)) FILTER (WHERE count > 1))",
-    )
-    profiles = on_cards(sightings).groupBy("card_num", "code").count().groupBy("card_num").agg(*profile)
-    surprises = {
-        trait: f"-ln((coalesce(alike[codes[{at}]], 0) + {_PRIOR_TRANSACTIONS} * anyone[codes[{at}]].share)"
-        f" / (coalesce(others, 0) + {_PRIOR_TRANSACTIONS}))"
-        for at, trait in enumerate(_TRAITS)
-    }
-    profiled = sliced_lookup(transactions, profiles, "card_num")
-    return profiled.withColumn("anyone", struct_array(shares, "share double")).select("*", *named(**surprises))

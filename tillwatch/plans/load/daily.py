@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.columns import IS_CURRENT
+from tillwatch.functions.columns import IS_CURRENT, named
 from tillwatch.model import (
     BLACKLIST,
     DIMENSIONS,
@@ -20,6 +20,7 @@ from tillwatch.model import (
     TRANSACTIONS,
     WAREHOUSE_TABLES,
     Dimension,
+    Table,
     with_file_date,
 )
 from tillwatch.operators.alerts import batch_report
@@ -85,10 +86,12 @@ class DailyLoad:
         loaded_days = {day for _, day, _ in ledger}
         for day, files in by_day(deliveries).items():
             waiting = [file for file in files if file.identity not in ledger]
-            step = Step.PUBLISHED
-            for step in self._add_to_loaded_day(waiting) if day in loaded_days else self._load_day(day, waiting):
+            load = self._add_to_loaded_day(waiting) if day in loaded_days else self._load_day(day, waiting)
+            for step in load:
                 yield day, step
-            if step is Step.PUBLISHED:
+                if step is Step.PUBLISHED:
+                    loaded_days.add(day)
+            if day in loaded_days:
                 for file in files:
                     self.inbox.archive(file)
                 yield day, Step.ARCHIVED
@@ -190,7 +193,8 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str, store_dir: str
     load, days = concurrently(
         spark, [lambda: _replay(tables, store_dir, from_nothing=False), lambda: _complete_days(tables)]
     )
-    for stop in [(days[0], Step.FACTS_WRITTEN), (days[-1], Step.PUBLISHED)] if days else []:
+    stops = [(days[0], Step.FACTS_WRITTEN), (days[-1], Step.PUBLISHED)] if days else []
+    for stop in stops:
         for reached in load.steps():
             if reached == stop:
                 break
@@ -199,16 +203,14 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str, store_dir: str
 
 def describe(warehouse: Tables) -> DataFrame:
     """One row per warehouse table: its size, its open live rows if it is a history, and its latest time."""
-    fact_times = {TRANSACTIONS: "trans_date", BLACKLIST: "entry_dt", REPORT: "event_dt"}
-    return stack(
-        warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            f"{'CAST(NULL AS bigint)' if table in fact_times else f'count_if({IS_CURRENT})'} AS open_live_rows",
-            f"max({fact_times.get(table, 'effective_from')}) AS latest",
-        )
-        for table in (*WAREHOUSE_TABLES, REPORT)
-    )
+
+    def line(table: Table, time: str, open_live_rows: str = "CAST(NULL AS bigint)") -> DataFrame:
+        figures = named(row_count="count(*)", open_live_rows=open_live_rows, latest=f"max({time})")
+        return warehouse.read(table).select(*named(table_name=f"'{table.name}'"), *figures)
+
+    facts = [line(TRANSACTIONS, "trans_date"), line(BLACKLIST, "entry_dt")]
+    histories = [line(each.history, "effective_from", f"count_if({IS_CURRENT})") for each in DIMENSIONS]
+    return stack([*facts, *histories, line(REPORT, "event_dt")])
 
 
 def _replay(tables: Tables, store_dir: str | None, from_nothing: bool) -> DailyLoad:

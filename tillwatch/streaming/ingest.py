@@ -1,14 +1,10 @@
-"""Continuous loading: transaction files, repeated transactions and account changes."""
+"""Continuous loading of transactions: each file once, or each transaction once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.columns import CHANGE_TIME, named, total
-from tillwatch.model import ACCOUNTS, TRANSACTIONS, Dimension, Table
-from tillwatch.operators.intervals import rebuild_ends
-from tillwatch.operators.keyed import first_per_key, lookup, values_in
-from tillwatch.operators.scd2 import new_versions
-from tillwatch.operators.versions import in_warehouse_terms
+from tillwatch.functions.columns import named, total
+from tillwatch.model import TRANSACTIONS, Table
 from tillwatch.session import concurrently
 from tillwatch.sources import lines
 from tillwatch.sources.inbox import TRANSACTION_FEED, by_day
@@ -16,7 +12,7 @@ from tillwatch.sources.readers import TEXT_OPTIONS, TEXT_SCHEMA, number_and_pars
 from tillwatch.sources.redelivery import redeliver
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.files import Folder, literal_path
-from tillwatch.storage.scratch import materialize, new_folder
+from tillwatch.storage.scratch import new_folder
 from tillwatch.storage.store import Store
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import merge_into, run_available
@@ -65,40 +61,6 @@ def deduplicate(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
     return merge_into(transactions, store_dir, take_unseen)
 
 
-def keep_history(
-    source_rows: DataFrame, store_dir: str, dimension: Dimension = ACCOUNTS, buckets: int = 16
-) -> DataStreamWriter:
-    """Slot each new change of a stream of source rows into its place in the stored history.
-
-    No mark applies, so late changes count. Only keys that gain a version get their ends rebuilt, and
-    only their buckets are rewritten. Choose more `buckets` than a batch has changed keys; the number
-    is fixed by the first batch. Each streamed version remembers the day of its extract.
-    """
-    key = dimension.key
-    staging = Table(f"stg_{dimension.entity}", {**dimension.history.types, "snapshot_date": "date"})
-
-    def slot_in(store: Store, batch: DataFrame) -> None:
-        bucket = f"pmod(xxhash64({key}), {store.progress.setdefault('buckets', buckets)})"
-        history = Table(dimension.history.name, staging.types, part=bucket, gather=True)
-        timed = in_warehouse_terms(batch).where(f"{CHANGE_TIME} IS NOT NULL")
-        versions = new_versions(timed, dimension, CHANGE_TIME, "snapshot_date")
-        offered = store.replace(staging, first_per_key(versions, [key, "effective_from"], ["snapshot_date"]))
-        stored = store.read_parts(history, values_in(offered, bucket))
-        # Of two rows for one version the earlier extract wins, and a row of the original history beats both.
-        held = stored.selectExpr(key, "effective_from", "struct(snapshot_date) AS held_since")
-        gained = offered.join(held, [key, "effective_from"], "left")
-        gained = gained.where("held_since IS NULL OR snapshot_date < held_since.snapshot_date")
-        gained = materialize(gained.drop("held_since"))
-
-        keys, touched = gained.select(key).distinct(), values_in(gained, bucket)
-        stored = store.read_parts(history, touched)
-        standing = lookup(stored, keys, key, "left_semi").join(gained, [key, "effective_from"], "left_anti")
-        rebuilt = rebuild_ends(standing.unionByName(gained), dimension).select(history.columns)
-        store.replace_parts(history, touched, lookup(stored, keys, key, "left_anti").unionByName(rebuilt))
-
-    return merge_into(source_rows, store_dir, slot_in)
-
-
 def stream_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transaction files in, a day per delivery, and total the stored lines by file and day."""
     inbox = redeliver(open_tables(spark, data_dir), [TRANSACTION_FEED])
@@ -120,11 +82,3 @@ def stream_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and store each transaction once, however often and late it is delivered."""
     return replay(open_tables(spark, data_dir), TRANSACTIONS, deduplicate).read(DEDUPLICATED)
-
-
-def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the account extracts as a stream of changes and return the history that they leave."""
-    tables, store = open_tables(spark, data_dir), Store.at(spark, None)
-    store.adopt(ACCOUNTS.history, tables.paths(ACCOUNTS.history))
-    store.publish()
-    return replay(tables, ACCOUNTS.snapshots, keep_history, store.root).read(ACCOUNTS.history)
