@@ -26,7 +26,7 @@ def results(request, spark, strained, small_tables, odd_tables, empty_tables):
         return inputs[data][1], rows.columns, bag(rows)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(max_workers=3)
     yield {(case["job"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
