@@ -26,11 +26,13 @@ def test_a_sequence_rule_shuffles_once_and_reads_only_its_columns(spark, small_t
 
 
 @pytest.mark.parametrize("min_slice_rows", [10**6, 20], ids=["no hot card", "hot cards"])
-def test_holders_join_where_the_window_left_the_fact(session_with, small_tables, min_slice_rows):
+@pytest.mark.parametrize("join, hash_table_size", [("SortMergeJoin", "0"), ("ShuffledHashJoin", "64m")])
+def test_holders_join_where_the_window_left_the_fact(session_with, small_tables, min_slice_rows, join, hash_table_size):
     spark = session_with({**NO_BROADCAST, MIN_SLICE_ROWS_SETTING: min_slice_rows})
+    spark.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", hash_table_size)
     plan = final_plan(detection.classify_transactions(spark, small_tables))
     above_window = plan[: plan.index("Window ")]
-    assert "SortMergeJoin" in above_window
+    assert join in above_window
     assert "Exchange" not in above_window
 
 
