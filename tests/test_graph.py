@@ -4,9 +4,11 @@ from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.support import bag, frame
+from tillwatch.functions.arrays import whole_groups
 from tillwatch.operators import graph
 
 SCHEMA = "node bigint, link string"
@@ -30,16 +32,17 @@ def distances(memberships: list[tuple], origin: int) -> dict[int, int]:
     return found
 
 
-@pytest.mark.parametrize("coalesce", [True, False], ids=["few tasks", "edges scattered over tasks"])
-def test_components_of_chains_stars_and_tangles(session_with, coalesce):
-    spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": coalesce})
+@pytest.mark.parametrize("task_size", [10_000, 20], ids=["one pass", "edges scattered over tasks"])
+def test_components_of_chains_stars_and_tangles(session_with, task_size):
+    spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": False})
     star = [(node, f"ray {ray}") for ray in range(2001, 2050) for node in (-(2**63), ray)]
     memberships = chain(range(400)) + star + tangle(1, range(1000, 1200), 60)
     groups = defaultdict(set)
-    for node, component in graph.components(frame(spark, memberships, SCHEMA)).collect():
+    for node, component in graph.components(frame(spark, memberships, SCHEMA), task_size).collect():
         groups[component].add(node)
     assert sum(map(len, groups.values())) == len({node for node, _ in memberships})
     assert all(group == set(distances(memberships, min(group))) for group in groups.values())
+    assert all(component == min(group) for component, group in groups.items())
 
 
 @pytest.mark.parametrize("length, task_size", [(300, 10_000), (9, 20)], ids=["inside tasks", "hop by hop"])
@@ -50,3 +53,19 @@ def test_nearest_seed_is_the_smallest_at_the_least_distance(spark, length, task_
     expected = {node: (node, hops, seed) for hops, seed, node in reversed(offers)}
     seed_rows = frame(spark, [(seed,) for seed in seeds], "node bigint")
     assert bag(graph.nearest_seeds(frame(spark, memberships, SCHEMA), seed_rows, task_size)) == bag(expected.values())
+
+
+@pytest.mark.parametrize("task_size", [22, 21], ids=["just fits a task", "just too large"])
+def test_a_chain_is_exact_on_both_sides_of_the_size_switch(spark, task_size):
+    found = graph.nearest_seeds(frame(spark, chain(range(12)), SCHEMA), frame(spark, [(0,)], "node bigint"), task_size)
+    assert bag(found) == bag((node, node, 0) for node in range(12))
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 4, 50])
+def test_a_task_holds_a_bounded_group_of_whole_components(batch_rows):
+    keys = [key for key in range(40) for _ in range(9 if key == 7 else 4)]
+    batches = pa.table({"component": keys}).to_batches(batch_rows)
+    groups = [group["component"].to_pylist() for group in whole_groups(batches, "component", rows=10)]
+    assert [key for group in groups for key in group] == keys
+    assert all(earlier[-1] != later[0] for earlier, later in pairwise(groups))
+    assert max(map(len, groups)) < 10 + 9 + batch_rows

@@ -4,7 +4,6 @@ Every pass ends in a written table, so a lost executor costs one pass at most.
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,53 +11,72 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from tillwatch.functions import arrays
+from tillwatch.functions.arrays import lowest_connected, ranges, whole_groups
 from tillwatch.functions.columns import named
 from tillwatch.operators.keyed import lookup, stack
 from tillwatch.storage.scratch import materialize
 
-# Ship this module's task code with the job, so that executors need no installed copy.
+# Ship the task code with the job, so that executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(arrays)
 
-# The largest component, in memberships, that is searched inside a single task.
-TASK_COMPONENT_SIZE = 1_000_000
+# The most edges, or memberships of one component, that are worked on inside a single task.
+TASK_GRAPH_SIZE = 1_000_000
 
+_LABELS = "node bigint, component bigint"
+_SEARCH_GROUP_ROWS = 200_000
 
-def components(memberships: DataFrame) -> DataFrame:
-    """Label the nodes of `(node, link)` rows with a `component` shared by all that links connect.
 
-    The members of a link are tied to one of them, not to each other. In each pass, every task merges
-    what its own edges connect, and the graph is rewritten on the merged nodes. Which node survives
-    a merge is drawn anew each time, so the graph shrinks by a constant factor per pass.
+def components(memberships: DataFrame, task_size: int = TASK_GRAPH_SIZE) -> DataFrame:
+    """Label the nodes of `(node, link)` rows that share a link with the smallest node that links lead to.
+
+    The members of a link are tied to one of them, not to each other.
     """
     hubs = memberships.groupBy("link").agg(*named(other="min(node)"))
-    edges = lookup(memberships, hubs, "link").where("node != other").select("node", "other")
+    return edge_components(lookup(memberships, hubs, "link").where("node != other"), task_size)
+
+
+def edge_components(edges: DataFrame, task_size: int = TASK_GRAPH_SIZE) -> DataFrame:
+    """Label both ends of `(node, other)` rows with the smallest node of their `component`.
+
+    In each pass, every task merges what its own edges connect, and the graph is rewritten on the
+    merged nodes. Which node survives a merge is drawn anew each time, so the graph shrinks by a
+    constant factor per pass. The last pass is the one whose `task_size` edges or fewer fit one task.
+    """
+    edges = materialize(edges.select("node", "other"))
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while edges.count() > task_size:
         passes.append(materialize(_merge_neighbours(edges, draw=len(passes))))
         edges = materialize(_on_merged_nodes(edges, passes[-1]))
 
-    labels = passes.pop()
+    by_id = _both_ways(edges.coalesce(1)).selectExpr("*", "node AS lot", "other AS other_lot")
+    labels = by_id.mapInArrow(_merge_within_task, _LABELS)
     for earlier in reversed(passes):
         onward = labels.selectExpr("node AS component", "component AS final")
         labels = lookup(earlier, onward, "component").selectExpr("node", "coalesce(final, component) AS component")
-    return labels
+    labels = materialize(labels)
+    if not passes:
+        return labels
+    smallest = labels.groupBy("component").agg(*named(smallest="min(node)"))
+    return lookup(labels, smallest, "component").selectExpr("node", "smallest AS component")
 
 
-def nearest_seeds(memberships: DataFrame, seeds: DataFrame, task_size: int = TASK_COMPONENT_SIZE) -> DataFrame:
+def nearest_seeds(memberships: DataFrame, seeds: DataFrame, task_size: int = TASK_GRAPH_SIZE) -> DataFrame:
     """For each node that reaches one of the `seeds`: the fewest `hops`, and the smallest such `seed`.
 
-    Components of up to `task_size` memberships are searched to their end where they lie, many to
-    a task. Larger ones stay spread out and advance one hop per pass.
+    Components of up to `task_size` memberships are searched to their end where they lie, a bounded
+    group of them at a time. Larger ones stay spread out and advance one hop per pass.
     """
-    placed = lookup(memberships, components(memberships), "node")
-    placed = materialize(lookup(placed, seeds.selectExpr("node", "true AS is_seed"), "node"))
+    placed = lookup(memberships, components(memberships, task_size), "node")
+    placed = materialize(lookup(placed, seeds.selectExpr("node", "true AS is_seed"), "node").fillna({"is_seed": False}))
     sizes = placed.groupBy("component").agg(*named(size="count(*)", has_seed="bool_or(is_seed)"))
     searched = lookup(placed, sizes.where("has_seed"), "component", "inner")
 
-    small = searched.where(f"size <= {task_size}").repartition("component").select("node", "link", "is_seed")
+    small = searched.where(f"size <= {task_size}").drop("size").repartition("component")
     found = [
         seeds.selectExpr("node", "0 AS hops", "node AS seed"),
-        small.mapInArrow(_search_components, "node bigint, hops int, seed bigint"),
+        small.sortWithinPartitions("component").mapInArrow(_search_components, "node bigint, hops int, seed bigint"),
     ]
     if not sizes.where(f"has_seed AND size > {task_size}").isEmpty():
         found += _search_by_hops(materialize(searched.where(f"size > {task_size}")))
@@ -90,10 +108,14 @@ def spread_from_marked(edges: DataFrame, origin: str, target: str, steps: int, r
     return targets
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+
+
 def _merge_neighbours(edges: DataFrame, draw: int) -> DataFrame:
-    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)").hint("rebalance", "node")
-    with_lots = both_ways.selectExpr("*", f"xxhash64(node, {draw}) AS lot", f"xxhash64(other, {draw}) AS other_lot")
-    merged = with_lots.mapInArrow(_merge_within_task, "node bigint, component bigint")
+    dealt = _both_ways(edges).hint("rebalance", "node")
+    with_lots = dealt.selectExpr("*", f"xxhash64(node, {draw}) AS lot", f"xxhash64(other, {draw}) AS other_lot")
+    merged = with_lots.mapInArrow(_merge_within_task, _LABELS)
     # A node with very many edges is split over tasks, and any of their answers will do.
     return merged.groupBy("node").agg(*named(component="min(component)"))
 
@@ -114,49 +136,55 @@ def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     ids, seen_at, ends = np.unique(np.concatenate([node, other]), return_index=True, return_inverse=True)
     by_lot = np.argsort(np.concatenate([lot, other_lot])[seen_at], kind="stable")
     own, far = np.split(np.argsort(by_lot)[ends], 2)
-
-    root = np.arange(len(ids))
-    while (root[own] != root[far]).any():
-        np.minimum.at(root, np.maximum(root[own], root[far]), np.minimum(root[own], root[far]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_connected(np.arange(len(ids)), own, far)
     own = np.unique(own)
     yield pa.record_batch({"node": ids[by_lot[own]], "component": ids[by_lot[root[own]]]})
 
 
 def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Breadth-first search from all seeds at once, over the whole components that the task holds."""
-    links_of, members_of, frontier = defaultdict(list), defaultdict(list), {}
-    for batch in batches:
-        for node, link, is_seed in zip(*batch.to_pydict().values()):
-            links_of[node].append(link)
-            members_of[link].append(node)
-            if is_seed:
-                frontier[node] = node
-
-    reached, found, hops = set(frontier), [], 0
-    while frontier:
-        hops += 1
-        # Smaller seeds go first, so the first to arrive anywhere is the one to report.
-        departures, frontier = sorted(frontier.items(), key=lambda item: item[1]), {}
-        for node, seed in departures:
-            arrivals = {member for link in links_of[node] for member in members_of.pop(link, ())} - reached
-            reached |= arrivals
-            frontier |= dict.fromkeys(arrivals, seed)
-        found += [{"node": node, "hops": hops, "seed": seed} for node, seed in frontier.items()]
-    yield pa.RecordBatch.from_pylist(found, pa.schema({"node": pa.int64(), "hops": pa.int32(), "seed": pa.int64()}))
+    """Breadth-first search from all seeds at once, over one group of whole components after another."""
+    for group in whole_groups(batches, "component", _SEARCH_GROUP_ROWS):
+        ids, nodes = np.unique(group["node"].to_numpy(), return_inverse=True)
+        links = group["link"].dictionary_encode().indices.to_numpy()
+        hops, seeds = _breadth_first(nodes, links, np.unique(nodes[group["is_seed"].to_numpy(zero_copy_only=False)]))
+        reached = hops > 0
+        yield pa.record_batch({"node": ids[reached], "hops": hops[reached], "seed": ids[seeds[reached]]})
+
+
+def _breadth_first(nodes: np.ndarray, links: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per node: the hops to its nearest seed, negative if there is none, and the smallest such seed.
+
+    Nodes and links, each numbered from 0, are the two sides of one graph, in which a hop is two steps.
+    """
+    node_count = nodes.max() + 1
+    origins, targets = np.concatenate([nodes, links + node_count]), np.concatenate([links + node_count, nodes])
+    targets, degrees = targets[np.argsort(origins)], np.bincount(origins)
+    firsts = np.cumsum(degrees) - degrees
+
+    steps, nearest = np.full(len(degrees), -1, np.int32), np.full(len(degrees), node_count)
+    frontier, steps[seeds], nearest[seeds] = seeds, 0, seeds
+    while len(frontier):
+        arrivals = targets[ranges(firsts[frontier], degrees[frontier])]
+        is_new = steps[arrivals] < 0
+        np.minimum.at(nearest, arrivals[is_new], np.repeat(nearest[frontier], degrees[frontier])[is_new])
+        steps[arrivals[is_new]] = steps[frontier[0]] + 1
+        frontier = np.unique(arrivals[is_new])
+    return steps[:node_count] // 2, nearest[:node_count]
 
 
 def _search_by_hops(memberships: DataFrame) -> list[DataFrame]:
-    """Breadth-first search by joins. Links go both ways, so a hop can only return to the last two."""
+    """Breadth-first search by joins. Each hop drops the links that it has spent, and the reached nodes with them."""
     frontiers = [memberships.where("is_seed").selectExpr("node", "0 AS hops", "node AS seed").distinct()]
+    unspent = memberships.select("node", "link")
     while not frontiers[-1].isEmpty():
-        links = lookup(memberships, frontiers[-1], "node", "inner").groupBy("link").agg(*named(seed="min(seed)"))
+        spent = lookup(unspent, frontiers[-1], "node", "inner").groupBy("link").agg(*named(seed="min(seed)"))
+        marked = materialize(lookup(unspent, spent, "link"))
+        unspent = marked.where("seed IS NULL").drop("seed")
         arrivals = (
-            memberships.join(links, "link")
+            marked.where("seed IS NOT NULL")
             .groupBy("node")
             .agg(*named(hops=str(len(frontiers)), seed="min(seed)"))
-            .join(stack(frontiers[-2:]).select("node"), "node", "left_anti")
+            .join(frontiers[-1].select("node"), "node", "left_anti")
         )
         frontiers.append(materialize(arrivals))
     return frontiers[1:]
