@@ -1,4 +1,4 @@
-"""Listing, renaming and small text files on whichever file system the cluster uses."""
+"""Listing, renaming and small files on whichever file system the cluster uses."""
 
 import re
 from uuid import uuid4
@@ -42,19 +42,25 @@ class Folder:
         if not self._fs.rename(self._path(self / name), destination):
             raise OSError(f"cannot move {self / name} to {target}")
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._path(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises FileExistsError if it is there."""
         unfinished = f"_{uuid4().hex}"
         stream = self._fs.create(self._path(self / unfinished), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, self / name)
+
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())

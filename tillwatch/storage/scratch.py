@@ -13,14 +13,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/tillwatch-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     The copy cuts the lineage and outlives executors. Being Parquet, it also lets later steps read
     only the columns they need, and gives the optimizer a true size for choosing joins.
     """
     path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
