@@ -57,6 +57,11 @@ def medium_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_bank(seed=0))
