@@ -1,5 +1,6 @@
 """Streams fed by hand: late rows, repeats after a restart, failures and replayed batches."""
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -122,6 +123,35 @@ def test_each_file_is_taken_once_across_runs_and_its_bad_lines_are_quarantined(s
     assert bag(store.read(QUARANTINE).select("line_no", "reason")) == bag([(3, "field_count")] * 2)
 
 
+def make_old(file: Path) -> None:
+    a_month_ago = (datetime.now() - timedelta(days=30)).timestamp()
+    os.utime(file, (a_month_ago, a_month_ago))
+
+
+def test_a_held_back_file_is_ingested_but_no_archived_or_foreign_one(spark, feed):
+    def land(place: str, trans_id: int) -> Path:
+        (feed.landing / place).parent.mkdir(parents=True, exist_ok=True)
+        (feed.landing / place).write_text(f"header\n{trans_id};2025-05-30 10:00:00;1;card;PAYMENT;SUCCESS;north")
+        return feed.landing / place
+
+    writer = ingest.ingest_files(spark, str(feed.landing), feed.store_dir)
+    land("transactions_30052025_1.csv", 1)
+    feed.deliver(writer)
+    make_old(land("transactions_30052025_2.csv", 2))
+    land("file_date=2025-05-30/transactions_large.csv/part-00000", 3)
+    land("archive/transactions_30052025_1.csv.backup", 1)
+    land("terminals_30052025.csv", 4)
+    assert bag(feed.deliver(writer).read(ingest.INGESTED).select("trans_id")) == bag([(1,), (2,), (3,)])
+
+
+def test_a_held_back_file_reaches_a_watched_stream(spark, feed):
+    writer = ingest.deduplicate(feed.stream, feed.store_dir)
+    feed.deliver(writer, operation(1))
+    frame(spark, [operation(2)], TRANSACTIONS.schema).write.parquet(str(feed.landing / "held"))
+    make_old(*feed.landing.glob("held/*.parquet"))
+    assert bag(feed.deliver(writer, operation(3)).read(TRANSACTIONS)) == bag(map(operation, (1, 2, 3)))
+
+
 def test_late_changes_take_their_place_and_the_earliest_extract_gives_the_values(spark, tmp_path):
     feed = Feed(spark, tmp_path, ACCOUNTS.snapshots)
     writer = versioning.keep_history(feed.stream, feed.store_dir)

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,11 @@ class Feed:
     pattern: str
     table: Table
 
+    @property
+    def places(self) -> list[str]:
+        """Globs for where the feed's deliveries lie below an inbox."""
+        return [self.pattern, f"{DAY_FOLDER}*/{self.pattern}"]
+
 
 TRANSACTION_FEED = Feed("transactions", "transactions*.csv", TRANSACTION_FILES)
 TERMINAL_FEED = Feed("terminals", "terminals*", TERMINAL_FILES)
@@ -68,7 +74,7 @@ class Inbox:
         """Everything that waits, oldest day first. Files whose day cannot be told are left alone."""
         found = []
         for feed in feeds:
-            for place in self.folder.find(feed.pattern) + self.folder.find(f"{DAY_FOLDER}*/{feed.pattern}"):
+            for place in chain.from_iterable(map(self.folder.find, feed.places)):
                 if day := business_day(place):
                     found.append(Delivery(feed, day, place, self.folder / place))
                 else:

@@ -15,7 +15,7 @@ from tillwatch.storage.files import Folder, literal_path
 from tillwatch.storage.scratch import new_folder
 from tillwatch.storage.store import Store
 from tillwatch.streaming.replay import replay
-from tillwatch.streaming.runner import merge_into, run_available
+from tillwatch.streaming.runner import file_stream, merge_into, run_available
 
 INGESTED = Table(TRANSACTIONS.name, {**TRANSACTIONS.types, "file_date": "date", "file_name": "string"})
 DEDUPLICATED = Table(TRANSACTIONS.name, TRANSACTIONS.types)
@@ -26,6 +26,7 @@ def ingest_files(spark: SparkSession, watched_dir: str, store_dir: str) -> DataS
     """Append the good lines of each transaction file that lands in a folder, and quarantine the others.
 
     A file, or a folder of parts, must be renamed into the watched folder when it is complete.
+    The folder is laid out like an inbox; other feeds and the archive are not even listed.
     """
 
     def ingest(store: Store, text: DataFrame) -> None:
@@ -36,7 +37,8 @@ def ingest_files(spark: SparkSession, watched_dir: str, store_dir: str) -> DataS
         ]
         concurrently(spark, writes)
 
-    text = spark.readStream.schema(TEXT_SCHEMA).options(**TEXT_OPTIONS).text(literal_path(watched_dir))
+    deliveries = f"{literal_path(watched_dir)}/{{{','.join(TRANSACTION_FEED.places)}}}"
+    text = file_stream(spark, TEXT_SCHEMA).options(**TEXT_OPTIONS).text(deliveries)
     return merge_into(with_split(text), store_dir, ingest)
 
 

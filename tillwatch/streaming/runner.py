@@ -3,16 +3,21 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillwatch.model import Table
 from tillwatch.storage.files import literal_path
 from tillwatch.storage.store import Store
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes every file. By default, Spark skips one that is a week older than the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "365000d")
+
+
 def watch(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The stream of a table's rows that land as Parquet files anywhere below `folder`."""
-    return spark.readStream.schema(table.schema).parquet(literal_path(folder), recursiveFileLookup=True)
+    return file_stream(spark, table.schema).parquet(literal_path(folder), recursiveFileLookup=True)
 
 
 def run_available(writer: DataStreamWriter) -> None:
