@@ -90,6 +90,16 @@ def test_planted_oddities_rank_first_among_unflagged_transactions(spark, tables_
     assert {(row.trans_id, row.main_reason) for row in top[1:]} == {(-2, "amount"), (-3, "time")}
 
 
+def test_among_thousands_of_cities_every_first_visit_scores_above_one_at_home(spark, tables_of):
+    cities, noon = range(5000), datetime(2025, 5, 1, 12)
+    terminals = [(f"T{n}", "POS", f"city {n}", None, noon, OPEN, "0") for n in cities]
+    visits = [0] * 5000 + list(cities[1:])
+    fact = [(n, noon + timedelta(n), "card", None, Decimal(9), "SUCCESS", f"T{city}") for n, city in enumerate(visits)]
+    ranked = detect_novel_fraud(spark, tables_of(fact_transactions=fact, dim_terminals_hist=terminals)).toPandas()
+    at_home = ranked.terminal_city == "city 0"
+    assert ranked.novelty[~at_home].min() > ranked.novelty[at_home & (ranked.trans_id > 0)].max() + 10
+
+
 def test_every_unflagged_odd_transaction_is_ranked_by_its_score(strained, odd_tables):
     ranked = detect_novel_fraud(strained, odd_tables).toPandas()
     unflagged = f"SELECT trans_id FROM ({definition('classify_transactions')}) WHERE event_type IS NULL"

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.columns import TRANS_MIDNIGHT, named
-from tillwatch.functions.literals import small_frame, struct_array
 from tillwatch.operators.alerts import all_evidence, labelled
-from tillwatch.operators.sequences import on_cards
+from tillwatch.operators.keyed import lookup
+from tillwatch.operators.ordered import KeyOrder
 from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
 
-# What is compared with a card's habits. Values are hashed into a fixed number of codes per trait,
-# which bounds the size of a card's profile however much the card is used.
+# What is compared with a card's habits, each as text.
+_PAUSE = "floor(log10(1 + CAST(trans_date - prev_date AS bigint)))"
 _TRAITS = {
     "place": "terminal_city",
-    "time": "hour(trans_date) DIV 4",
-    "amount": "signum(amt) * floor(log1p(abs(amt)))",
-    "sequence": "floor(log10(1 + CAST(trans_date - prev_date AS bigint))), prev_result, oper_result",
+    "time": "string(hour(trans_date) DIV 4)",
+    "amount": "string(int(signum(amt) * log1p(abs(amt))))",
+    "sequence": f"to_json(array(string({_PAUSE}), prev_result, oper_result))",
 }
-_CODES_PER_TRAIT = 1024
+_SHOWN = ["trans_id", "trans_date", "card_num", "terminal_city", "amt"]
 # A card's habits are blended with this many transactions of the average card.
 _PRIOR_TRANSACTIONS = 5
 
@@ -31,45 +31,36 @@ def detect_novel_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     and `novelty_rank` is 1 for the most unusual, with equal scores sharing a rank.
     """
     unflagged = labelled(all_evidence(open_tables(spark, data_dir)), TRANS_MIDNIGHT).where("event_type IS NULL")
-    shown = ["trans_id", "trans_date", "card_num", "terminal_city", "amt"]
-    codes = ", ".join(
-        f"{number * _CODES_PER_TRAIT} + pmod(hash({value}), {_CODES_PER_TRAIT})"
-        for number, value in enumerate(_TRAITS.values())
-    )
-    coded = materialize(unflagged.selectExpr(*shown, f"array({codes}) AS codes"))
+    described = materialize(unflagged.select(*_SHOWN, *named(**_TRAITS)))
+    # As parts of a struct, null cards and values match in joins like any other.
+    traits = ", ".join(f"struct('{trait}' AS name, {trait} AS value)" for trait in _TRAITS)
+    sightings = described.selectExpr("*", f"explode(array({traits})) AS trait")
+    sightings = sightings.selectExpr("trans_id", "struct(card_num, trait) AS habit")
 
+    surprises = named(**{trait: f"max(surprise) FILTER (WHERE habit.trait.name = '{trait}')" for trait in _TRAITS})
+    judged = sliced_lookup(sightings, _surprises(sightings), "habit").groupBy("trans_id").agg(*surprises)
     reasons = ", ".join(f"struct({trait} AS surprise, '{trait}' AS trait)" for trait in _TRAITS)
-    verdict = named(novelty=f"round({' + '.join(_TRAITS)}, 2)", main_reason=f"greatest({reasons}).trait")
-    return _ranked(materialize(_with_surprises(coded).select(*shown, *verdict)))
-
+    verdict = named(novelty=" + ".join(_TRAITS), main_reason=f"greatest({reasons}).trait")
+    return _ranked(materialize(described.select(_SHOWN).join(judged, "trans_id").select(*_SHOWN, *verdict)))
 
-def _with_surprises(coded: DataFrame) -> DataFrame:
-    """Add a column per trait with the surprise of the transaction's entry in `codes`."""
-    sightings = coded.selectExpr("card_num", "explode(codes) AS code")
-    counts = dict(sightings.groupBy("code").count().collect())
-    row_count = max(sum(counts.values()) // len(_TRAITS), 1)
-    shares = [{"share": counts.get(code, 0) / row_count} for code in range(len(_TRAITS) * _CODES_PER_TRAIT)]
 
-    # A transaction is not evidence for itself, so codes seen once need no place in the profile.
-    profile = named(
-        others=f"sum(count) / {len(_TRAITS)} - 1",
-        alike="map_from_entries(collect_list(struct(code, count - 1)) FILTER (WHERE count > 1))",
+def _surprises(sightings: DataFrame) -> DataFrame:
+    """The `surprise` of each `habit`, a card with one value of a trait. A transaction is no evidence for itself."""
+    own = materialize(sightings.groupBy("habit").count()).select("habit", "habit.*", "count")
+    transactions = own.selectExpr(f"sum(count) / {len(_TRAITS)}").scalar()
+    anyone = own.groupBy("trait").agg(*named(seen="sum(count)")).withColumn("transactions", transactions)
+    evidence = named(
+        alike="if(card_num IS NULL, 0, count - 1)",
+        others="if(card_num IS NULL, 0, sum(count) OVER (PARTITION BY card_num, trait.name) - 1)",
     )
-    profiles = on_cards(sightings).groupBy("card_num", "code").count().groupBy("card_num").agg(*profile)
-    profiled = sliced_lookup(coded, profiles, "card_num").withColumn("anyone", struct_array(shares, "share double"))
-
-    def surprise(code: str) -> str:
-        like_it = f"coalesce(alike[{code}], 0) + {_PRIOR_TRANSACTIONS} * anyone[{code}].share"
-        return f"-ln(({like_it}) / (coalesce(others, 0) + {_PRIOR_TRANSACTIONS}))"
-
-    return profiled.select("*", *named(**{trait: surprise(f"codes[{at}]") for at, trait in enumerate(_TRAITS)}))
+    likelihood = f"(alike + {_PRIOR_TRANSACTIONS} * seen / transactions) / (others + {_PRIOR_TRANSACTIONS})"
+    blended = lookup(own.select("*", *evidence), anyone, "trait")
+    return materialize(blended.selectExpr("habit", f"-ln({likelihood}) AS surprise"))
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Add `novelty_rank`. Scores have two decimals, so ranking their few values avoids a global sort."""
-    ranks, higher = [], 0
-    for score, count in sorted(scored.groupBy("novelty").count().collect(), reverse=True):
-        ranks.append({"novelty": score, "novelty_rank": higher + 1})
-        higher += count
-    rank_table = small_frame(scored.sparkSession, ranks, "novelty double, novelty_rank bigint")
-    return scored.join(rank_table, "novelty").select(*scored.columns, "novelty_rank")
+    """Add `novelty_rank`, from a running count over the distinct scores that is cut into slices like a hot key."""
+    scores = scored.groupBy("novelty").count().selectExpr("*", "0 AS ranking", "-novelty AS highest_first")
+    counted = KeyOrder.of(scores, ["ranking"], ["highest_first"]).running_sums(scores, so_far="count")
+    ranks = materialize(counted.selectExpr("novelty", "so_far - count + 1 AS novelty_rank"))
+    return sliced_lookup(scored, ranks, "novelty").select(*scored.columns, "novelty_rank")
