@@ -106,12 +106,21 @@ def test_workbooks_are_read_by_position_with_their_gaps_and_dates(spark, tmp_pat
     )
 
 
-def test_files_are_entered_once_and_never_overwritten_in_the_archive(spark, tables_of, tmp_path):
-    done, waiting = "transactions_30052025.csv", "transactions_01062025.csv"
+def test_a_second_run_takes_no_archived_file_and_leaves_an_unrecorded_one_waiting(spark, tables_of, tmp_path):
+    done, waiting, unrecorded = "transactions_30052025.csv", "transactions_01062025.csv", "transactions_30052025_2.csv"
     folder = tables_of(transaction_files=[(done, MAY_30, 2, line(1)), (waiting, JUNE_1, 2, line(2))])
     inbox = tmp_path / "inbox"
     for _ in range(2):
         files = archive_processed_files(spark, folder, str(tmp_path / "ledger"), str(inbox))
         assert bag(files.select("file_name", "archive_name")) == bag([(done, f"{done}.backup"), (waiting, None)])
-    assert [path.name for path in inbox.glob("transactions*")] == [waiting]
-    assert {path.name for path in inbox.glob("archive/transactions*")} == {f"{done}.backup", f"{done}.backup.2"}
+        (inbox / unrecorded).write_text(f"header\n{line(3)}")
+    assert {path.name for path in inbox.glob("transactions*")} == {waiting, unrecorded}
+    assert {path.name for path in inbox.glob("archive/transactions*")} == {f"{done}.backup"}
+
+
+def test_a_file_that_is_sent_again_overwrites_nothing_in_the_archive(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path))
+    for text in ("first", "second"):
+        (tmp_path / "transactions_30052025.csv").write_text(text)
+        inbox.archive(*inbox.deliveries())
+    assert {path.suffix: path.read_text() for path in tmp_path.glob("archive/*")} == {".backup": "first", ".2": "second"}

@@ -7,7 +7,7 @@ from tillwatch.functions.columns import day_before, first_met, named, total
 from tillwatch.model import BLACKLIST, TERMINAL_FILES, TERMINALS, TIME, TRANSACTION_FILES, TRANSACTIONS, Table
 from tillwatch.operators.keyed import lookup, stack, values_in
 from tillwatch.operators.marks import BLACKLIST_SOURCE, marks_by_day
-from tillwatch.plans.load.warehouse import LEDGER
+from tillwatch.plans.load.warehouse import LEDGER, recorded_files
 from tillwatch.session import concurrently
 from tillwatch.sources import lines
 from tillwatch.sources.inbox import ARCHIVE_SUFFIX, BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
@@ -137,19 +137,20 @@ def archive_processed_files(
     """Give each delivered file its day's batch time, enter it in a ledger and move it to the archive.
 
     Files of a day without a batch time keep waiting. The ledger is published before anything moves,
-    and a file that it already names is not entered again.
+    and only files that it names are archived. Those are neither delivered nor entered again.
     """
     tables, store = open_tables(spark, data_dir), Store.at(spark, store_dir)
-    inbox, delivered = concurrently(
-        spark, [lambda: redeliver(tables, FEEDS, inbox_dir), lambda: materialize(_describe_files(tables))]
-    )
+    delivered = materialize(_describe_files(tables))
+    taken = recorded_files(store, PROCESSED_FILES, values_in(delivered, "file_date"))
+    inbox = redeliver(tables, FEEDS, inbox_dir, taken)
     due = delivered.where("batch_ts IS NOT NULL").join(store.read(PROCESSED_FILES), LEDGER.columns, "left_anti")
     store.append(PROCESSED_FILES, due)
     store.publish()
 
-    processed_days = values_in(store.read(PROCESSED_FILES), "file_date")
-    for delivery in inbox.deliveries():
-        if delivery.file_date in processed_days:
+    waiting = inbox.deliveries()
+    processed = recorded_files(store, PROCESSED_FILES, (delivery.file_date for delivery in waiting))
+    for delivery in waiting:
+        if delivery.identity in processed:
             inbox.archive(delivery)
     return store.read(PROCESSED_FILES).unionByName(delivered.where("batch_ts IS NULL"))
 

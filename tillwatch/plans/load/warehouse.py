@@ -31,7 +31,7 @@ from tillwatch.operators.marks import BLACKLIST_SOURCE, SOURCES, TRANSACTION_SOU
 from tillwatch.operators.versions import in_warehouse_terms
 from tillwatch.session import concurrently
 from tillwatch.sources import lines
-from tillwatch.sources.inbox import Delivery
+from tillwatch.sources.inbox import Delivery, Identity
 from tillwatch.sources.operational import changed_after
 from tillwatch.sources.readers import read_transaction_lines
 from tillwatch.sources.tables import Tables
@@ -59,6 +59,15 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time())
 
 
+def recorded_files(store: Store, ledger: Table, days: Iterable[date]) -> set[Identity]:
+    """The files that a ledger names for the given days."""
+    days = sorted(set(days))
+    if not days or not store.has(ledger):
+        return set()
+    entries = store.read(ledger).select(LEDGER.columns)
+    return {tuple(entry) for entry in entries.where(entries.file_date.isin(days)).collect()}
+
+
 class Warehouse:
     """A store of facts and histories, with the marks and the ledger that say what they contain."""
 
@@ -105,13 +114,9 @@ class Warehouse:
         """The days in `rows` that are still to be applied, oldest first."""
         return [each for each in values_in(rows, day) if self.is_after_last_day(each)]
 
-    def ledger(self, days: Iterable[date]) -> set[tuple[str, date, str]]:
-        """The feed, day and name of each file that has been loaded for the given days."""
-        days = sorted(set(days))
-        if not days or not self.store.has(LEDGER):
-            return set()
-        entries = self.store.read(LEDGER)
-        return {tuple(entry) for entry in entries.where(entries.file_date.isin(days)).collect()}
+    def ledger(self, days: Iterable[date]) -> set[Identity]:
+        """The files that have been loaded for the given days."""
+        return recorded_files(self.store, LEDGER, days)
 
     def record(self, deliveries: Iterable[Delivery]) -> None:
         entries = [dict(zip(LEDGER.columns, delivery.identity)) for delivery in deliveries]

@@ -18,6 +18,9 @@ from tillwatch.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
+# What a ledger knows a file by: its feed, day and name.
+Identity = tuple[str, date, str]
+
 ARCHIVE_SUFFIX = ".backup"
 DAY_FOLDER = "file_date="
 _DAY_IN_NAME = r"^.*?([0-9]{2})([0-9]{2})([0-9]{4}).*$"
@@ -58,8 +61,7 @@ class Delivery:
         return self.place.rpartition("/")[2]
 
     @property
-    def identity(self) -> tuple[str, date, str]:
-        """What a ledger knows the file by: its feed, day and name."""
+    def identity(self) -> Identity:
         return self.feed.name, self.file_date, self.file_name
 
 

@@ -4,7 +4,7 @@ Executors write the files. A large one is written by many tasks and delivered as
 and each is renamed into the inbox only when it is complete.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.columns import named
 from tillwatch.session import concurrently
-from tillwatch.sources.inbox import DAY_FOLDER, FEEDS, TRANSACTION_FEED, Feed, Inbox, business_day
+from tillwatch.sources.inbox import DAY_FOLDER, FEEDS, TRANSACTION_FEED, Delivery, Feed, Identity, Inbox, business_day
 from tillwatch.sources.lines import HEADER
 from tillwatch.sources.readers import EXPORT_OPTIONS
 from tillwatch.sources.tables import Tables
@@ -22,20 +22,23 @@ from tillwatch.storage.files import Folder
 from tillwatch.storage.scratch import new_folder
 
 
-def redeliver(tables: Tables, feeds: Iterable[Feed] = FEEDS, inbox_dir: str | None = None) -> Inbox:
-    """Put the feeds' files into an inbox (default: a new one in scratch space), unless they wait there."""
+def redeliver(
+    tables: Tables, feeds: Iterable[Feed] = FEEDS, inbox_dir: str | None = None, taken: Container[Identity] = ()
+) -> Inbox:
+    """Put the feeds' files into an inbox (default: a new one in scratch space), unless they wait or were `taken`."""
     inbox = Inbox(tables.spark, inbox_dir or new_folder(tables.spark, "inbox"))
     inbox.folder.create()
-    concurrently(tables.spark, [partial(_deliver, tables.read(feed.table), feed, inbox) for feed in feeds])
+    concurrently(tables.spark, [partial(_deliver, tables.read(feed.table), feed, inbox, taken) for feed in feeds])
     return inbox
 
 
-def _deliver(rows: DataFrame, feed: Feed, inbox: Inbox) -> None:
+def _deliver(rows: DataFrame, feed: Feed, inbox: Inbox, taken: Container[Identity]) -> None:
     unfinished = Folder(rows.sparkSession, inbox.folder / f"_unfinished/{uuid4().hex}")
     files = _write_lines(rows, unfinished) if feed is TRANSACTION_FEED else _write_lists(rows, feed, unfinished)
     for written, place in files:
-        if not inbox.folder.has(place):
-            unfinished.move(written, inbox.folder / place)
+        delivery = Delivery(feed, business_day(place), place, inbox.folder / place)
+        if delivery.identity not in taken and not inbox.folder.has(place):
+            unfinished.move(written, delivery.path)
 
 
 def _write_lines(lines: DataFrame, unfinished: Folder) -> Iterator[tuple[str, str]]:
