@@ -1,6 +1,6 @@
 """Single-table loads: the edges of versioning, and running the same load again."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 import pytest
 
@@ -96,6 +96,36 @@ def test_no_drift_is_left_after_correcting_it(spark, odd_tables, dimension):
     assert drift(latest_of(extracts, "snapshot_date"), history, dimension).isEmpty()
 
 
+def test_a_key_that_is_corrected_and_then_deleted_stays_deleted(spark, tables_of, tmp_path):
+    history = [(account, None, 1, MARK, OPEN, "0") for account in ("drifted", "steady")]
+    extracts = [("drifted", None, 2, OLD, None, FIRST), *(("steady", None, 1, OLD, None, day) for day in (FIRST, SECOND))]
+    correct_history_drift(spark, tables_of(dim_accounts_hist=history, bank_accounts=extracts[:2]), str(tmp_path))
+    loaded = histories.load_account_history(spark, tables_of(bank_accounts=extracts), str(tmp_path))
+    versions = loaded.where("account_num = 'drifted'").select("effective_from", "client", "deleted_flg").collect()
+    assert sorted(versions) == [(MARK, 1, "0"), (datetime.combine(FIRST, time.max), 2, "0"), (may(11), 2, "1")]
+
+
+def test_a_day_with_only_bad_lines_stages_nothing_and_keeps_the_mark(spark, tables_of):
+    # The second day's only line is broken on purpose.
+    lines = {FIRST: "1;2025-05-10 09:00:00;1;C;PAYMENT;SUCCESS;T", SECOND: "2;2025-05-11 09:00:00;1.5;C;PAYMENT;SUCCESS;T"}
+    files = [(str(day), day, number, text) for day in lines for number, text in enumerate(["header", lines[day]], 1)]
+    assert bag(increments.advance_watermarks(spark, tables_of(transaction_files=files))) == bag(
+        [("transactions", FIRST, None, 1, may(10, 9)), ("transactions", SECOND, may(10, 9), 0, may(10, 9))]
+    )
+
+
+def test_a_day_that_lacks_an_extract_publishes_nothing_and_moves_no_mark(spark, tables_of, tmp_path):
+    folder = tables_of(
+        bank_cards=[("card", "account", OLD, None, day) for day in (FIRST, SECOND)],
+        bank_accounts=[("account", None, 1, OLD, None, SECOND)],
+        bank_clients=[(1, *[None] * 7, OLD, None, SECOND)],
+    )
+    keys = {"clients": "1", "accounts": "account", "cards": "card"}
+    pulled = increments.extract_source_database(spark, folder, str(tmp_path))
+    assert bag(pulled) == bag((entity, SECOND, key, OLD, True) for entity, key in keys.items())
+    assert Store(spark, str(tmp_path)).version == 2
+
+
 def test_final_marks_are_stored_for_all_five_sources(spark, odd_tables, tmp_path):
     daily = sorted(increments.advance_watermarks(spark, odd_tables, str(tmp_path)).collect())
     marks = Warehouse(Store(spark, str(tmp_path))).marks

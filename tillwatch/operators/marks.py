@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.columns import CHANGE_TIME, IS_LIVE, named
 from tillwatch.model import BLACKLIST, BLACKLIST_FILES, OPERATIONAL, TRANSACTION_FILES, TRANSACTIONS, Table
 from tillwatch.operators.keyed import stack
-from tillwatch.sources.lines import good_lines
+from tillwatch.sources.lines import IS_GOOD, parse
 from tillwatch.sources.tables import Tables
 
 
@@ -32,15 +32,16 @@ class MarkedSource:
     gated: bool = True
 
     def read_daily(self, tables: Tables) -> DataFrame:
-        """The input rows, with `source`, `load_date` and `row_time` added."""
+        """The input rows, with `source`, `load_date` and `row_time` added. Headers and bad lines have no time."""
         rows = tables.read(self.daily)
-        rows = good_lines(rows) if self.daily is TRANSACTION_FILES else rows
+        rows = parse(rows) if self.daily is TRANSACTION_FILES else rows
         labels = named(source=f"'{self.name}'", load_date=self.day, row_time=self.time)
         return rows.select("*", *labels)
 
 
+_LINE_TIME = f"if({IS_GOOD}, trans_date, NULL)"
 TRANSACTION_SOURCE = MarkedSource(
-    "transactions", TRANSACTION_FILES, "file_date", "trans_date", TRANSACTIONS, "trans_date", gated=False
+    "transactions", TRANSACTION_FILES, "file_date", _LINE_TIME, TRANSACTIONS, "trans_date", gated=False
 )
 BLACKLIST_SOURCE = MarkedSource(
     "passport_blacklist", BLACKLIST_FILES, "file_date", "entry_dt", BLACKLIST, "entry_dt"
@@ -64,7 +65,7 @@ def loaded_range(tables: Tables, sources: Iterable[MarkedSource]) -> DataFrame:
 
 
 def marks_by_day(tables: Tables, sources: Iterable[MarkedSource]) -> DataFrame:
-    """Per source and day of its input: `old_mark`, `new_mark` and the number of `input_rows`.
+    """Per source and day of its input: `old_mark`, `new_mark` and the number of `input_rows` that have a time.
 
     No day has to be loaded for this. A gated mark is the running maximum of the daily maxima, so
     one aggregation and a window over the calendar give all days at once.
@@ -72,7 +73,7 @@ def marks_by_day(tables: Tables, sources: Iterable[MarkedSource]) -> DataFrame:
     sources = list(sources)
     ungated = ", ".join(f"'{source.name}'" for source in SOURCES if not source.gated)
     inputs = stack(source.read_daily(tables).select("source", "load_date", "row_time") for source in sources)
-    days = inputs.groupBy("source", "load_date").agg(*named(latest="max(row_time)", input_rows="count(*)"))
+    days = inputs.groupBy("source", "load_date").agg(*named(latest="max(row_time)", input_rows="count(row_time)"))
     start = loaded_range(tables, sources).selectExpr("source", "mark AS latest")
     calendar = "OVER (PARTITION BY source ORDER BY load_date NULLS FIRST)"
     mark = (

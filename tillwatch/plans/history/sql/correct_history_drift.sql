@@ -1,6 +1,6 @@
 -- uses: load_account_history, source_history_drift
 WITH corrections AS (
-    SELECT account AS account_num, valid_to, client, extract_date + INTERVAL 1 DAY AS taken_at
+    SELECT account AS account_num, valid_to, client, extract_date + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS taken_at
     FROM bank_accounts
     WHERE extract_date = (SELECT max(extract_date) FROM bank_accounts)
         AND account IN (SELECT entity_key FROM source_history_drift WHERE entity = 'accounts')

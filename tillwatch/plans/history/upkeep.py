@@ -1,6 +1,6 @@
 """Mending stored histories. Readers see the old table until the new one is complete."""
 
-from datetime import timedelta
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,6 @@ from tillwatch.operators.keyed import values_in
 from tillwatch.operators.scd2 import apply_corrections
 from tillwatch.operators.versions import drift, in_warehouse_terms
 from tillwatch.plans.load.histories import apply_extracts
-from tillwatch.plans.load.warehouse import midnight
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.store import Store
 
@@ -32,13 +31,14 @@ def correct_history_drift(
     """Load a history, then give each key that the marks left out of step with its source a new version.
 
     When such a change really happened is not known, so its version starts when the latest extract
-    was taken, at the end of that day. The mark does not move.
+    was taken, in the last instant of that day. The next midnight is left to that day's own delete
+    markers. The mark does not move.
     """
     tables = open_tables(spark, data_dir)
     warehouse = apply_extracts(tables, dimension, store_dir)
     extracts = in_warehouse_terms(tables.read(dimension.snapshots))
     for day in values_in(extracts, "snapshot_date")[-1:]:
-        extract, taken_at = extracts.where(f"snapshot_date = DATE '{day}'"), midnight(day) + timedelta(days=1)
+        extract, taken_at = extracts.where(f"snapshot_date = DATE '{day}'"), datetime.combine(day, time.max)
         drifted = drift(extract, warehouse.store.read(dimension.history), dimension)
         corrected = apply_corrections(warehouse.open_rows(dimension), drifted, extract, dimension, taken_at)
         warehouse.replace_open_rows(dimension, corrected)

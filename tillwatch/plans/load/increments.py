@@ -65,6 +65,7 @@ def extract_source_database(spark: SparkSession, data_dir: str, store_dir: str |
 
     Returns each pull's keys, with `changed` and `change_ts` for those whose row was pulled too. The
     stored extracts stand in for the database here; `pull` takes a live `Database` just as well.
+    A day on which a table has no rows is held back whole, for an empty key list would mean "all deleted".
     """
     tables = open_tables(spark, data_dir)
     warehouse = Warehouse.starting_empty(spark, [], store_dir)
@@ -72,10 +73,10 @@ def extract_source_database(spark: SparkSession, data_dir: str, store_dir: str |
     stagings = [staging(each) for each in OPERATIONAL for staging in (staged_changes, staged_keys)]
     calendar = stack(tables.read(each.snapshots).select("extract_date") for each in OPERATIONAL)
     for day in warehouse.new_days(calendar, "extract_date"):
-        pull(warehouse, Extracts(tables), day)
-        for staging in stagings:
-            store.append_staged(_all_pulls(staging), staging)
-        warehouse.publish(day)
+        if pull(warehouse, Extracts(tables), day):
+            for staging in stagings:
+                store.append_staged(_all_pulls(staging), staging)
+            warehouse.publish(day)
 
     keys = stack(_keys_of(store.read(_all_pulls(staged_keys(each))), each) for each in OPERATIONAL)
     changes = stack(
@@ -90,16 +91,18 @@ def pull(warehouse: Warehouse, source: OperationalSource, day: date, attempts: i
 
     The six reads are separate queries. If the source moves between them, a card could arrive without
     its account, or a change could slip under the new mark, so such a pull is done again. Returns
-    whether every table has keys.
+    whether every table has keys. If one has none, no mark has moved.
     """
     marks = {each.entity: warehouse.marks[each.entity] for each in OPERATIONAL}
     for _ in range(attempts):
         state = source.state(day)
         steps = [partial(warehouse.stage_changes, each, source.snapshot(each, day)) for each in OPERATIONAL]
         has_keys = concurrently(warehouse.spark, steps)
-        if source.state(day) == state:
+        held_still = source.state(day) == state
+        if not (held_still and all(has_keys)):
+            warehouse.marks.update(marks)
+        if held_still:
             return all(has_keys)
-        warehouse.marks.update(marks)
     raise SourceKeptChanging(f"the operational tables changed during each of {attempts} pulls")
 
 

@@ -23,6 +23,7 @@ QUARANTINE = Table(
     {"file_name": "string", "line_no": "bigint", "file_date": "date", "reason": "string", "line_text": "string"},
 )
 DELIVERY_ORDER = ["file_date", "file_name", "line_no"]
+IS_GOOD = "line_no != 1 AND reason IS NULL"
 
 # A day's batch time is its first operation. Late lines, dated on other days, do not move it.
 BATCH_TIME = "min(trans_date) FILTER (WHERE to_date(trans_date) = file_date)"
@@ -55,7 +56,7 @@ def parse(lines: DataFrame) -> DataFrame:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The well-formed lines as transactions, with the place at which each was delivered."""
-    return parsed.where("line_no != 1 AND reason IS NULL").select(*DELIVERY_ORDER, *TRANSACTIONS.columns)
+    return parsed.where(IS_GOOD).select(*DELIVERY_ORDER, *TRANSACTIONS.columns)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
