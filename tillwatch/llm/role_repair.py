@@ -46,7 +46,7 @@ class Costs:
 
     def merges(self, state: int, role: int) -> bool:
         """Whether a turn of `role` joins the last message, instead of following it after any fillers."""
-        return state == role and self.merge <= self._following(state, role)
+        return state == role != START and self.merge <= self._following(state, role)
 
     @cached_property
     def steps(self) -> np.ndarray:
