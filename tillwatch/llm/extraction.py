@@ -108,7 +108,7 @@ def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
         is_furniture = parts[element] > (_Part.HEADER if is_title else _Part.CONTENT)
         yield (
             weights.bias
-            + weights.log_length * min(log(len(block.text) / _TYPICAL_LENGTH), 3)
+            + weights.log_length * min(max(log(len(block.text) / _TYPICAL_LENGTH), -1), 3)
             + weights.link_share * block.link_share
             + weights.ends_sentence * block.text.endswith(_SENTENCE_ENDS)
             + weights.headline * (element.tag == "h1")
@@ -121,7 +121,8 @@ def _smoothness_edges(blocks: list[Block], strength: float) -> Iterator[tuple[in
     last_child: dict[Element | None, int] = {}
     for place, block in enumerate(blocks):
         if place:
-            yield place - 1, place, round(strength * (2 / _tree_distance(blocks[place - 1].element, block.element)) ** 2)
+            nearness = 2 / _tree_distance(blocks[place - 1].element, block.element)
+            yield place - 1, place, round(strength * nearness**2)
         sibling = last_child.get(block.element.parent, place)
         if sibling < place - 1:
             yield sibling, place, round(strength / 2)
