@@ -18,7 +18,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_b
     """Join rows with hot keys to a table without any. `how` is "left" or "inner".
 
     Unless Spark will broadcast the table, the rows of the most frequent keys are dealt out by their
-    column `spread_by`, and the table's rows for those keys go to every share.
+    column `spread_by`, and the table's rows for those keys go to every share. Null keys, which
+    match nothing, are dealt out too.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -33,7 +34,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_b
         .selectExpr(*keys, f"least(ceil(count / {_MIN_ROWS_PER_SALT}), {most_salts}) AS _salt")
     )
     salts = F.coalesce("_salt", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    own_salts = F.when(F.expr(" OR ".join(f"{key} IS NULL" for key in keys)), most_salts).otherwise(salts)
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), own_salts))
     copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
