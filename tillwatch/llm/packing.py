@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructType
 
 from tillwatch.functions.arrays import ranges
 from tillwatch.functions.columns import named
-from tillwatch.llm.tasks import Batches, chunks, free_name, map_batches, text_of
+from tillwatch.llm.tasks import Batches, chunks, map_batches, text_of
 from tillwatch.llm.tokenizing import TOKENIZING_BYTES, share_encoder
 from tillwatch.llm.words import from_bytes
 from tillwatch.storage.scratch import materialize
@@ -118,18 +118,16 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
     less than one sequence per shard. Ties go to the older sequence. Repeated rows are packed one by
     one, a null length counts as 0, and a piece that fits no empty sequence fails the job.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    row_no, shard = free_name(pieces, "row_no"), free_name(pieces, "shard")
-    numbered = materialize(pieces.withColumn(row_no, F.monotonically_increasing_id()), compression="zstd")
-    shards = max(1, ceil(numbered.count() / shard_pieces))
+    rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row", "monotonically_increasing_id() AS row_no")
+    rows = materialize(rows, compression="zstd")
+    shards = max(1, ceil(rows.count() / shard_pieces))
     longest_first = (
-        numbered.withColumn(shard, F.pmod(F.xxhash64(row_no), shards))
-        .repartition(shards, shard)
-        .sortWithinPartitions(shard, F.desc("length"), row_no)
-        .drop(row_no)
+        rows.select("*", *named(shard=f"pmod(xxhash64(row_no), {shards})", length="coalesce(row.length, 0)"))
+        .repartition(shards, "shard")
+        .sortWithinPartitions("shard", F.desc("length"), "row_no")
     )
-    schema = StructType([*pieces.schema.toNullable()]).add("sequence_id", LongType()).add("offset", LongType())
-    return map_batches(longest_first, partial(_pack_shards, capacity, shard), schema)
+    schema = StructType([rows.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
+    return map_batches(longest_first, partial(_pack_shards, capacity), schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -150,15 +148,13 @@ def _split(encoder: Broadcast, longest: int, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": chunk["doc_id"].take(document)} | places | {"ids": from_bytes(ids, cuts)})
 
 
-def _pack_shards(capacity: Capacity, shard_column: str, batches: Batches) -> Batches:
+def _pack_shards(capacity: Capacity, batches: Batches) -> Batches:
     current, sequences = None, None
     for batch in batches:
         places = np.empty((2, len(batch)), np.int64)
-        lengths = batch["length"].fill_null(0).to_pylist()
-        for row, (shard, length) in enumerate(zip(batch[shard_column].to_pylist(), lengths)):
+        for row, (shard, length) in enumerate(zip(batch["shard"].to_pylist(), batch["length"].to_pylist())):
             if shard != current:
                 current, sequences = shard, Sequences(capacity)
             sequence, offset = sequences.place(length)
             places[:, row] = shard << 32 | sequence, offset
-        placed = batch.drop_columns(shard_column).append_column("sequence_id", pa.array(places[0]))
-        yield placed.append_column("offset", pa.array(places[1]))
+        yield pa.record_batch({"row": batch["row"], "sequence_id": places[0], "offset": places[1]})
