@@ -82,11 +82,11 @@ class ConvNet:
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
     def padded(self, items: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Put a window's width of -1 after each text, so that no window sees two texts. Also returns the borders."""
+        """Put a window's width of -1 before each text, so that no window sees two texts. Also returns the borders."""
         width, lengths = len(self.kernels), np.diff(offsets)
         borders = offsets_of(lengths + width)
         sequence = np.full((borders[-1] + width - 1, *items.shape[1:]), -1, np.int64)
-        sequence[ranges(borders[:-1], lengths)] = items
+        sequence[ranges(borders[:-1] + width, lengths)] = items
         return sequence, borders
 
     def convolve(self, vectors: np.ndarray) -> np.ndarray:
