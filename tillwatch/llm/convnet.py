@@ -2,8 +2,8 @@
 
 A word's embedding is the sum of the rows of three hash buckets: its own, and those of its first four and
 six bytes, which lets an unseen inflection share what its stem has learned. There are 2^32 buckets, so
-a harmless word practically never shares one with an insult. Only those that training has seen in
-two texts are stored; all others are zero.
+a harmless word practically never shares one with an insult. Only those that training has seen
+twice are stored; all others are zero.
 """
 
 from dataclasses import dataclass
@@ -176,15 +176,18 @@ def _untrained(
 
 
 def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that occur in two texts or more, and by how much each surely raises the log-odds of label 1.
+    """The buckets that are seen at least twice, and by how much each surely raises the log-odds of label 1.
 
-    "Surely" is the lower end of a Wilson interval of three standard errors, which leaves rare words at 0.
+    A text shows a bucket once for each of its distinct words in it, so a stem in many forms counts for more
+    than one repeated word. "Surely" is the lower end of a Wilson interval of two standard errors.
     """
-    marked = [np.unique(text).astype(np.uint64) << 1 | int(label) for text, label in zip(texts, labels)]
-    seen, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *marked]), return_counts=True)
-    buckets, which = np.unique((seen >> 1).astype(np.uint32), return_inverse=True)
-    total, positive = np.bincount(which, counts), np.bincount(which, counts * (seen & 1))
-    spread = 3 * np.sqrt(positive * (total - positive) / total + 9 / 4)
-    lower = np.maximum((positive + 9 / 2 - spread) / (total + 9), 1e-9)
-    base_odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
+    distinct = (text[np.unique(text[:, 0], return_index=True)[1]].ravel() for text in texts)
+    shown = [[np.empty(0, np.uint32)], [np.empty(0, np.uint32)]]
+    for buckets, label in zip(distinct, labels):
+        shown[label].append(buckets)
+    buckets, total = np.unique(np.concatenate(shown[0] + shown[1]), return_counts=True)
+    positive = np.bincount(np.searchsorted(buckets, np.concatenate(shown[1])), minlength=len(buckets))
+    spread = 2 * np.sqrt(positive * (total - positive) / total + 1)
+    lower = np.maximum((positive + 2 - spread) / (total + 4), 1e-9)
+    base_odds = (positive.sum() + 1) / (total.sum() - positive.sum() + 1)
     return buckets[total >= 2], np.maximum(np.log(lower / (1 - lower) / base_odds), 0)[total >= 2]
