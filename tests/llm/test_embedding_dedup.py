@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import NO_BROADCAST, smallest_reached, sql, table, with_clashes
 from tests.support import bag
+from tillwatch.llm.crowds import Crowds
 from tillwatch.llm.embedding_dedup import Search, embedding_classes, fit_index
 from tillwatch.llm.multi_index import MultiIndex
 from tillwatch.llm.queries import EMBEDDING_NEAR_DUPLICATES_SQL, embedding_near_duplicates
@@ -60,15 +61,25 @@ def test_a_group_with_a_third_of_the_rows_is_counted_exactly_across_tiles(sessio
     vectors[100:200], labels[100:200] = vectors[0], labels[0]
     links = all_links(vectors, labels)
     leaders = smallest_reached(len(links), zip(*np.nonzero(np.triu(links))))
-    found = embedding_classes(as_table(session_with(NO_BROADCAST), vectors, labels), Search(target_recall=1, tile_size=24))
-    assert sorted(found.collect()) == [(row, links[row].sum(), leaders[row], leaders[row] == row) for row in range(len(links))]
+    points = as_table(session_with(NO_BROADCAST), vectors, labels)
+    found = sorted(embedding_classes(points, Search(target_recall=1, tile_size=24)).collect())
+    assert found == [(row, links[row].sum(), leader, leader == row) for row, leader in enumerate(leaders)]
+
+
+def test_a_tight_group_is_linked_without_a_single_comparison(spark):
+    vectors, _ = clusters([500], noise=0.01, seed=3)
+    members = [(0, 0, node, 1, vector, True) for node, vector in enumerate(vectors.tolist())]
+    schema = "space int, cell int, node bigint, copies bigint, embedding array<float>, is_home boolean"
+    crowds = Crowds(table(spark, members, schema), threshold=0.98, block_size=10)
+    assert crowds.tiles().isEmpty()
+    assert sorted(crowds.core_links().collect()) == [(node, 0, 499) for node in range(500)]
 
 
 def test_odd_rows(spark):
     def turned(degrees: float) -> list[float]:
         return [np.cos(np.radians(degrees)), np.sin(np.radians(degrees)), 0.0]
 
-    useless = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [1.0, np.nan, 0.0], [np.inf, 0.0, 0.0], [-np.inf, 1.0, 0.0]] * 2
+    useless = [None, [], [0.0, -0.0, 0.0], *([1.0, flaw, 0.0] for flaw in (None, np.nan, np.inf, -np.inf))] * 2
     cases = [
         *((100 + number, vector, 1, 0, 100 + number) for number, vector in enumerate(useless)),
         *((vec_id, turned(0), None, 0, vec_id) for vec_id in (1, 2)),

@@ -3,7 +3,7 @@
 Exact copies are merged first. Each distinct vector then lives in its nearest cell and visits the next
 nearest ones, as far as the target recall requires. It visits only cells with a higher number than its
 home, so a pair meets at most once and links can be counted where they are found. No pair leaves a
-task: it returns each vector's number of links and one edge. Crowded cells are cut into tiles.
+task: it returns each vector's number of links and one edge. For crowded cells see `crowds`.
 """
 
 from dataclasses import dataclass
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arrays import lowest_connected, offsets_of, ranges
 from tillwatch.functions.columns import named
 from tillwatch.llm.classes import class_leaders
+from tillwatch.llm.crowds import CELL, Crowds
 from tillwatch.llm.joins import salted_join
 from tillwatch.llm.multi_index import MultiIndex
 from tillwatch.llm.tasks import Batches, map_batches
@@ -34,7 +35,8 @@ _IS_USABLE = """
 _CONTENT = "struct(xxhash64(label, embedding) AS low, xxhash64(size(embedding), label, embedding) AS high)"
 # Only vectors of one label and one length are compared.
 _SPACE = "struct(label, size(embedding) AS length)"
-_CELL = ["space", "cell"]
+_TILE = [*CELL, "low", "high"]
+_LINKS = "node bigint, other bigint, links bigint"
 
 _CODEBOOK_SIZES = range(4, 4097)
 _SAMPLES_PER_WORD = 128
@@ -131,38 +133,20 @@ def _verified_links(points: DataFrame, search: Search) -> DataFrame:
     members = points.selectExpr("node", "copies", "embedding", f"{_SPACE} AS space")
     schema = f"{members.schema.toNullable().toDDL()}, cell bigint, is_home boolean"
     placed = map_batches(members, partial(_visit_cells, fitted), schema)
-    tiles = _in_tiles(placed, search.tile_size).groupBy(*_CELL, "low", "high")
-    return tiles.applyInArrow(lambda tile: _verify(tile, search.threshold), "node bigint, other bigint, links bigint")
-
-
-def _in_tiles(placed: DataFrame, tile_size: int) -> DataFrame:
-    """Deal each cell's residents and visitors into blocks, and send every pair of blocks that must meet to a tile.
-
-    Tile (`low`, `high`) has the residents of block `low` on its left. On its right are the residents of
-    block `high`, or visitors: their first block where `high` equals `low`, their others after the residents'.
-    So a cell that is not crowded is the one tile (0, 0).
-    """
-    sizes = placed.groupBy(_CELL).agg(
-        *named(homes=f"ceil(count_if(is_home) / {tile_size})", guests=f"ceil(count_if(NOT is_home) / {tile_size})")
-    )
-    crowded = materialize(sizes.where("homes > 1 OR guests > 1"))
-    return (
-        salted_join(placed, crowded, _CELL, spread_by="node")
-        .withColumns({blocks: F.greatest(blocks, F.lit(1)) for blocks in ("homes", "guests")})
-        .selectExpr("*", "pmod(xxhash64(node), if(is_home, homes, guests)) AS block")
-        .selectExpr("*", "explode(sequence(0, if(is_home, homes + guests - 2, homes - 1))) AS partner")
-        .select(
-            *_CELL,
-            "node",
-            "copies",
-            "embedding",
-            *named(
-                low="if(is_home, least(block, partner), partner)",
-                high="CASE WHEN is_home THEN greatest(block, partner) WHEN block = 0 THEN partner ELSE homes + block - 1 END",
-                is_left="is_home AND block <= partner",
-            ),
-        )
-    )
+    crowded = materialize(placed.groupBy(CELL).count().where(f"count > {search.tile_size}"))
+
+    def verified(tiles: DataFrame) -> DataFrame:
+        grouped = tiles.select(*_TILE, "is_left", "node", "copies", "embedding").groupBy(_TILE)
+        return grouped.applyInArrow(lambda tile: _verify(tile, search.threshold), _LINKS)
+
+    # A cell that is not crowded is one tile, with its residents on the left and its visitors on the right.
+    as_one_tile = named(low="0L", high="0L", is_left="is_home")
+    if crowded.isEmpty():
+        return verified(placed.select("*", *as_one_tile))
+    placed = salted_join(placed, crowded, CELL, spread_by="node")
+    crowds = Crowds(placed.where("count IS NOT NULL").drop("count"), search.threshold, search.tile_size)
+    tiles = placed.where("count IS NULL").select("*", *as_one_tile)
+    return verified(tiles.unionByName(crowds.tiles(), allowMissingColumns=True)).unionByName(crowds.core_links())
 
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
