@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import stored, table, with_clashes
 from tests.support import bag
-from tillwatch.llm.extraction import Weights, extract_main_text, main_text
+from tillwatch.llm.extraction import Weights, extract_main_text, fit_weights, main_text
 from tillwatch.llm.min_cut import source_side
 from tillwatch.llm.queries import page_texts
 
@@ -34,16 +34,17 @@ LAYOUTS = {
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td colspan=2>&copy; Daily Tide</table>",
     "paragraphs as divs": f"""<div><ul>{LINKS}</ul></div><div><h1>Harbour reopens</h1><div class=x>{FIRST}</div>
         <div class=x>Ok.</div><div class=x>{SECOND}</div></div><div>Imprint</div>""",
-    "line breaks only": f"<div><ul>{LINKS}</ul></div><div><h1>Harbour reopens</h1>{FIRST}<br><br>Ok.<br/>{SECOND}</div>",
+    "line breaks only": f"<ul>{LINKS}</ul><div><h1>Harbour reopens</h1>{FIRST}<br><br>Ok.<br/>{SECOND}</div>",
     "furniture inside the article": f"""<article><header><h1>Harbour reopens</h1><p>By our reporter</header><p>{FIRST}
         <div class="ad-slot">{CHATTER}</div><p>Ok.<form><label>{CHATTER}</label><button>Go</button></form><p>{SECOND}
         <ul>{LINKS}</ul><footer>{CHATTER}</footer></article>""",
     "misleading wrappers": f"""<body class="sidebar"><form><div class="content-sidebar-wrap"><div>{STORY}</div>
         <div class=sidebar>{CHATTER}</div></div></form>""",
     "teasers declared as articles": f"<div>{STORY}</div><div><article><a href=/x>Storm ahead</a> More.</article></div>",
-    "unseen text": f"""﻿<?xml version="1.0"?><title>{CHATTER}</title><script>a = "<p>{CHATTER}</p>"</script>
+    "unseen text": f"""\ufeff<?xml version="1.0"?><title>{CHATTER}</title><script>a = "<p>{CHATTER}</p>"</script>
         <ARTICLE data-x='a > b'><!-- <p>{CHATTER} --><style>p {{}}</style>{STORY}<p hidden>{CHATTER}</p><svg/>
-        <div style="display: none"><div>{CHATTER}</div>{CHATTER}</div><noscript>{CHATTER}</noscript><script>never closed""",
+        <div style="display: none"><div>{CHATTER}</div>{CHATTER}</div><noscript>{CHATTER}</noscript>
+        <script>never closed""",
     "nothing but the story": STORY,
 }
 
@@ -64,6 +65,14 @@ def test_neighbours_carry_a_block_that_the_classifier_alone_would_drop():
     assert main_text(html, replace(Weights(), smoothness=0)) == f"{FIRST}\n{SECOND}"
 
 
+def test_the_classifier_learns_from_labelled_pages_that_link_lists_are_content_there(spark):
+    html, text = f"<nav>{LINKS}</nav><article>{STORY}<ul>{LINKS}</ul></article>", f"{EXPECTED}\nHome\nWorld news"
+    examples = table(spark, [(html, f"{text}\nSport\nWeather")] * 50 + [(html, None)], "html string, text string")
+    assert main_text(html) == EXPECTED
+    assert main_text(html.replace("Sport", "Arts"), fit_weights(examples)) == f"{text}\nArts\nWeather"
+    assert fit_weights(examples.limit(0)) == Weights()
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_the_cut_is_the_cheapest_labelling_and_the_smallest_of_equals(seed):
     random = Random(seed)
@@ -84,7 +93,8 @@ def test_endlessly_repeated_broken_markup_is_survived(piece):
 
 def test_sample_pages_give_exactly_their_article(spark, medium_tables):
     def article(html: str) -> str:
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", ""))
+        inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", inside.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
 
     texts = [(page["page_id"], page["url"], article(page["html"])) for page in stored(medium_tables, "pages")]

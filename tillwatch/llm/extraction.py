@@ -9,18 +9,21 @@ the labelling that best trades the classifier's opinion against agreement betwee
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, fields
+from difflib import SequenceMatcher
 from enum import IntEnum
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from math import log
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tillwatch.functions.columns import named
 from tillwatch.llm.html_blocks import Block, Element, Page
 from tillwatch.llm.min_cut import source_side
-from tillwatch.llm.tasks import with_text_fields
+from tillwatch.llm.tasks import Batches, chunks, map_batches, text_of, with_text_fields
 
 # Elements, and words in classes, ids and roles, by which sites commonly mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
@@ -41,6 +44,7 @@ _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _TYPICAL_LENGTH = 80
 _FARTHEST_NEIGHBOUR = 8
 _CAPACITY_UNITS = 100
+_FITTING_STEPS = 2000
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,7 @@ class Weights:
     """What each trait adds to a block's log-odds of being content, and the cost of parting two siblings.
 
     The body is the element that holds the page's running text. It is declared if it is an `article`.
+    The defaults are set by hand for common layouts; `fit_weights` adapts them to labelled pages.
     """
 
     bias: float = -2.5
@@ -60,6 +65,13 @@ class Weights:
     in_furniture: float = -20.0
     smoothness: float = 1.5
 
+    @cached_property
+    def of_traits(self) -> np.ndarray:
+        return np.array(astuple(self)[:-1])
+
+
+_TRAIT_COUNT = len(fields(Weights)) - 1
+
 
 class _Part(IntEnum):
     """What markup says an element is. Descendants inherit the greatest."""
@@ -81,9 +93,31 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", weights: Weig
     return with_text_fields(pages, html_column, partial(_extract, weights), "text string, n_chars bigint")
 
 
+def fit_weights(examples: DataFrame, prior: Weights = Weights(), prior_strength: float = 1.0) -> Weights:
+    """Train the classifier by logistic regression on all rows of `html` and the main `text` that it should give.
+
+    Blocks are counted by their traits, which have a few thousand combinations, and only those counts are
+    collected. Weights move away from `prior` only as far as the examples demand, so an empty table leaves
+    them as they are. Rows with a null in either column teach nothing, and a repeated row counts each time.
+    """
+    labelled = examples.select("html", "text").dropna().withColumns({name: text_of(name) for name in ("html", "text")})
+    blocks = map_batches(labelled, _label_blocks, "traits array<double>, is_content boolean")
+    counts = blocks.groupBy("traits").agg(*named(seen="count(*)", content="count_if(is_content)")).collect()
+    table = np.array(sorted([*row.traits, row.seen, row.content] for row in counts)).reshape(-1, _TRAIT_COUNT + 2)
+    traits, (seen, content) = table[:, :-2], table[:, -2:].T
+
+    # A quarter bounds the log loss's curvature, so these steps never overshoot (Böhning and Lindsay 1988).
+    step = np.linalg.inv(traits.T * seen @ traits / 4 + prior_strength * np.eye(_TRAIT_COUNT))
+    weights = prior.of_traits.copy()
+    for _ in range(_FITTING_STEPS):
+        expected = seen * (1 + np.tanh(traits @ weights / 2)) / 2
+        weights += step @ (traits.T @ (content - expected) - prior_strength * (weights - prior.of_traits))
+    return Weights(*weights.tolist(), prior.smoothness)
+
+
 def main_text(html: str, weights: Weights = Weights()) -> str:
     page = Page(html)
-    terminals = [round(_CAPACITY_UNITS * odds) for odds in _log_odds(page, weights)]
+    terminals = np.rint(_CAPACITY_UNITS * _traits(page) @ weights.of_traits).astype(int).tolist()
     is_content = source_side(terminals, _smoothness_edges(page.blocks, _CAPACITY_UNITS * weights.smoothness))
     return "\n".join(block.text for block, keep in zip(page.blocks, is_content) if keep)
 
@@ -93,29 +127,45 @@ def _extract(weights: Weights, pages: pa.Array) -> dict[str, pa.Array]:
     return {"text": texts, "n_chars": pc.utf8_length(texts).cast(pa.int64())}
 
 
-def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
+def _label_blocks(batches: Batches) -> Batches:
+    for chunk in chunks(batches, "html"):
+        traits, labels = [], []
+        for html, text in zip(chunk["html"].to_pylist(), chunk["text"].to_pylist()):
+            page = Page(html)
+            aligned = SequenceMatcher(None, [block.text for block in page.blocks], text.split("\n"), autojunk=False)
+            content = {start + step for start, _, size in aligned.get_matching_blocks() for step in range(size)}
+            traits += _traits(page).round(1).tolist()
+            labels += [place in content for place in range(len(page.blocks))]
+        if labels:
+            yield pa.record_batch({"traits": traits, "is_content": labels})
+
+
+def _traits(page: Page) -> np.ndarray:
+    """One row per block, in the order of `Weights`."""
     parts = _parts(page)
     body = _body(page, parts)
     inside = {body}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
-    outside = weights.outside_declared_body if _is_article(body) else 0
+    is_declared = _is_article(body)
 
-    for block in page.blocks:
+    def traits(block: Block) -> tuple[float, ...]:
         element = block.element
         is_title = element in inside and element.tag in _HEADINGS and body.tag not in ("html", "body")
-        is_furniture = parts[element] > (_Part.HEADER if is_title else _Part.CONTENT)
-        yield (
-            weights.bias
-            + weights.log_length * min(max(log(len(block.text) / _TYPICAL_LENGTH), -1), 3)
-            + weights.link_share * block.link_share
-            + weights.ends_sentence * block.text.endswith(_SENTENCE_ENDS)
-            + weights.headline * (element.tag == "h1")
-            + (weights.in_body if element in inside else outside)
-            + weights.in_furniture * is_furniture
+        return (
+            1,
+            min(max(log(len(block.text) / _TYPICAL_LENGTH), -1), 3),
+            block.link_share,
+            block.text.endswith(_SENTENCE_ENDS),
+            element.tag == "h1",
+            element in inside,
+            element not in inside and is_declared,
+            parts[element] > (_Part.HEADER if is_title else _Part.CONTENT),
         )
 
+    return np.array(list(map(traits, page.blocks)), float).reshape(-1, _TRAIT_COUNT)
+
 
 def _smoothness_edges(blocks: list[Block], strength: float) -> Iterator[tuple[int, int, int]]:
     last_child: dict[Element | None, int] = {}
