@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillwatch.llm.tables import SCHEMAS
 
 TEXTS = "doc_id bigint, text string"
+SYLLABLES = tuple("ka lo mi nu pe ra si to vu we".split())
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 # Made up to trip over: blanks of every kind, marks, wide characters, contractions and the names of special tokens.
@@ -23,8 +24,8 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS",
     "12 34 ... !!!",
-    "a\x00b \x1c\x1f c\u0085 d  e  \n f　 g᠎ h​ i",
-    "ÉCOLE École İstanbul ΟΔΟΣ. straße ́ ́",
+    "a\x00b \x1c\x1f c\u0085 d  e  \n f\u3000 g\u180e h\u200b i",
+    "ÉCOLE École İstanbul ΟΔΟΣ. straße \u0301 \u0301",
     "日本語のテキスト。😀 👍🏽 привет, мир!",
     "it's I'LL we've 's ''s x.'t <|endoftext|> <|startoftext|>y",
     "tail  \n\n  head   ",
@@ -57,7 +58,7 @@ def sql(folder: str, statement: str) -> list[tuple]:
     return connection.execute(statement).fetchall()
 
 
-def babble(random: Random, words: int, syllables: Sequence[str] = tuple("ka lo mi nu pe ra si to vu we".split())) -> str:
+def babble(random: Random, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
 
 

@@ -33,14 +33,18 @@ def least_cost(given: tuple, costs: Costs) -> float:
         filling = [costs.insert, *(sum(renaming[: count + 1]) + count * costs.merge for count in range(len(left)))]
         return min(cost + deal(left[count:], messages[1:]) for count, cost in enumerate(filling))
 
-    return min(deal(given, start + ("user", "assistant") * pairs) for start in [(), ("system",)] for pairs in range(1, 7))
+    return min(
+        deal(given, start + ("user", "assistant") * pairs) for start in [(), ("system",)] for pairs in range(1, 7)
+    )
 
 
 def trained_on(row) -> list[str]:
     return [row.text[start:end] for start, end in row.assistant_spans]
 
 
-@pytest.mark.parametrize("costs", [Costs(), Costs(merge=5, insert=2, relabel=3, label=0)], ids=["default", "no merging"])
+@pytest.mark.parametrize(
+    "costs", [Costs(), Costs(merge=5, insert=2, relabel=3, label=0)], ids=["default", "no merging"]
+)
 def test_every_short_conversation_gets_its_cheapest_legal_repair(spark, costs):
     chats = [roles for length in range(1, 6) for roles in product(["system", "user", "assistant", None], repeat=length)]
     rows = [(chat, turn, role, str(turn)) for chat, roles in enumerate(chats) for turn, role in enumerate(roles)]
@@ -50,8 +54,11 @@ def test_every_short_conversation_gets_its_cheapest_legal_repair(spark, costs):
         given, messages = chats[row.conv_id], re.findall(r"\[(\w+):([^\]]*)\]", row.text)
         assert LEGAL.fullmatch("".join(f"{role} " for role, _ in messages))
         assert re.findall(r"\d", row.text) == list(map(str, range(len(given))))
-        changed = [given[int(turn)] for role, text in messages for turn in re.findall(r"\d", text) if given[int(turn)] != role]
-        assert (row.n_merged, row.n_inserted, row.n_relabelled) == (row.text.count("+"), row.text.count(":]"), len(changed))
+        changed = [
+            given[int(turn)] for role, text in messages for turn in re.findall(r"\d", text) if given[int(turn)] != role
+        ]
+        assert (row.n_merged, row.n_inserted) == (row.text.count("+"), row.text.count(":]"))
+        assert row.n_relabelled == len(changed)
         renaming = sum(costs.relabel if role else costs.label for role in changed)
         assert row.repair_cost == renaming + costs.merge * row.n_merged + costs.insert * row.n_inserted
         assert row.repair_cost == least_cost(given, costs)
@@ -66,7 +73,8 @@ def test_odd_rows_in_chatml(spark):
         (None, 0, "user", None),
         (2, 0, "tool", "long " * 300_000),
     ]
-    found = {row.conv_id: row for row in format_chats(with_clashes(turns(spark, rows), "part", "chat", "weight")).collect()}
+    rendered = format_chats(with_clashes(turns(spark, rows), "part", "chat", "weight"))
+    found = {row.conv_id: row for row in rendered.collect()}
     assert {conv_id: (row.part, row.text) for conv_id, row in found.items()} == {
         1: (0, "<|im_start|>user\nquestion<|im_end|>\n<|im_start|>assistant\n< |im_end|>\n\nlast 😀<|im_end|>\n"),
         None: (0, "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"),

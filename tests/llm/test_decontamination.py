@@ -93,5 +93,6 @@ def test_sample_documents_are_flagged_if_they_quote_an_item(spark, medium_tables
 
 def test_empty_tables(spark):
     some = [(1, "one two three four five")]
-    assert BenchmarkOverlap(table(spark, some), table(spark, [], SCHEMAS["benchmark"])).clean_documents().collect() == some
+    without_items = BenchmarkOverlap(table(spark, some), table(spark, [], SCHEMAS["benchmark"]))
+    assert without_items.clean_documents().collect() == some
     assert BenchmarkOverlap(table(spark, []), table(spark, some, SCHEMAS["benchmark"])).verdicts().collect() == []

@@ -17,7 +17,7 @@ from tillwatch.llm.tasks import with_text_fields
 from tillwatch.llm.tokenizing import Encoder, tokenizer_file
 from tillwatch.llm.words import RollingHash, lower_words
 
-CHARACTERS = " \n\t\r\x00\x1c\u0085  ᠎́.,'<|>-_aAstlé1٣ßΣİ語😀"
+CHARACTERS = " \n\t\r\x00\x1c\u0085  \u180e\u0301.,'<|>-_aAstlé1٣ßΣİ語😀"
 SOME_TEXTS = st.lists(st.text(CHARACTERS, max_size=40), min_size=1, max_size=8)
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=150)
 
@@ -76,15 +76,17 @@ def test_ids_stay_right_when_the_memory_of_words_overflows(encoders, monkeypatch
 def test_broken_utf8_reaches_an_operator_as_replacement_characters(spark):
     # The second byte is corrupted on purpose.
     broken = table(spark, [(b"a\xffb",)], "raw binary").selectExpr("CAST(raw AS string) AS text")
-    assert with_text_fields(broken, "text", lambda texts: {"seen": texts}, "seen string").select("seen").first() == ("a�b",)
+    passed = with_text_fields(broken, "text", lambda texts: {"seen": texts}, "seen string")
+    assert passed.select("seen").first() == ("a\ufffdb",)
 
 
 def test_a_salted_join_is_exact_and_spreads_a_key_with_a_third_of_the_rows(session_with):
     spark = session_with({**NO_BROADCAST, "spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
-    rows = spark.range(90_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id % 1999 END AS key")
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id % 1999 END AS key"
+    rows = spark.range(90_000).selectExpr("id", key)
     joined = salted_join(rows, spark.range(1500).selectExpr("id AS key", "-id AS value"), ["key"], spread_by="id")
     is_right = "int(value <=> if(key < 1500, -key, NULL)) AS is_right"
-    tasks = joined.selectExpr("spark_partition_id() AS task", "1 AS rows", is_right).groupBy("task").sum("rows", "is_right")
-    _, sizes, right = zip(*tasks.collect())
+    tasks = joined.selectExpr("spark_partition_id() AS task", "1 AS rows", is_right)
+    _, sizes, right = zip(*tasks.groupBy("task").sum("rows", "is_right").collect())
     assert sum(sizes) == sum(right) == 90_000
     assert max(sizes) < 0.08 * 90_000

@@ -31,7 +31,8 @@ def model(spark, examples):
 
 def features(word: str, order: int) -> list[str]:
     padded = f" {word} "
-    return [padded[at : at + order] for at in range(len(padded) - order + 1) if padded[at : at + order] != " "] if order else [word]
+    ngrams = [padded[at : at + order] for at in range(len(padded) - order + 1)]
+    return [ngram for ngram in ngrams if ngram != " "] if order else [word]
 
 
 def plain_prediction(examples: list[tuple], text: str) -> tuple[str, float]:
@@ -47,7 +48,8 @@ def plain_prediction(examples: list[tuple], text: str) -> tuple[str, float]:
     costs, scored = Counter(), 0
     for word in text.split():
         for order in (0, 5, 4, 3, 2, 1):
-            if known := [each for each in features(word, order) if any(counts[lang, order][each] for lang in SYLLABLES)]:
+            seen = {feature for lang in SYLLABLES for feature in counts[lang, order]}
+            if known := [each for each in features(word, order) if each in seen]:
                 costs.update({lang: sum(cost(lang, order, each) for each in known) / len(known) for lang in SYLLABLES})
                 scored += 1
                 break
@@ -91,7 +93,8 @@ def test_odd_rows(spark, model):
 def test_a_model_of_bounded_size_still_scores_the_words_that_it_dropped(spark, examples):
     small = fit_languages(table(spark, examples, LABELLED), max_features=45)
     assert all(len(each.savings) <= 45 for each in small.tables.values())
-    assert small.predict(pa.array([text for text, _ in examples[:12]]))["lang_pred"].to_pylist() == [lang for _, lang in examples[:12]]
+    texts, langs = zip(*examples[:12])
+    assert small.predict(pa.array(texts))["lang_pred"].to_pylist() == list(langs)
 
 
 def test_empty_tables(spark, model):

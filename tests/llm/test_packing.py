@@ -71,11 +71,15 @@ def test_odd_rows_come_back_from_the_assembled_sequences_of_several_shards(spark
     around_the_limit = ["a " * count for count in (14, 15, 16, 31, 32)]
     rows = [*enumerate([*ODD_TEXTS, *around_the_limit, "very long " * 10_000]), (None, "no id"), *[(0, "again")] * 20]
     capacity = Capacity(tokens=16, pieces=3)
-    pieces = split_into_pieces(with_clashes(table(spark, rows), "piece", "ids"), tokenizer_file(PACKING_TOKENIZER), 1, capacity)
+    pieces = split_into_pieces(
+        with_clashes(table(spark, rows), "piece", "ids"), tokenizer_file(PACKING_TOKENIZER), 1, capacity
+    )
     packed = pack_pieces(with_clashes(pieces, "shard", "row_no", "OFFSET"), capacity, shard_pieces=400)
     found = packed.collect()
-    assert bag((*piece[:5], piece.shard) for piece in found) == bag((*piece, "clash") for piece in plain_pieces(rows, 16))
-    joined = {number: b"".join(piece.ids for piece in pieces) for number, pieces in valid_sequences(found, capacity).items()}
+    assert bag(piece[:5] for piece in found) == bag(plain_pieces(rows, 16))
+    assert {piece.shard for piece in found} == {"clash"}
+    sequences = valid_sequences(found, capacity)
+    joined = {number: b"".join(piece.ids for piece in pieces) for number, pieces in sequences.items()}
     assert dict(assemble_sequences(packed).select("sequence_id", "ids").collect()) == joined
 
 

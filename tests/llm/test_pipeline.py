@@ -30,7 +30,11 @@ def corpus(spark, tmp_path_factory) -> str:
     """Every fifth document has a made-up insult, and a few later ones are unreadable, copied or contaminated."""
     random, langs = Random(0), list(SYLLABLES) * 150
     texts = [babble(random, 30, SYLLABLES[lang]) + " grobnik" * (number % 5 == 0) for number, lang in enumerate(langs)]
-    planted = [document(900, "12 34"), document(901, texts[1].replace(" ", "\n")), document(902, f"{texts[2]} {QUESTION}")]
+    planted = [
+        document(900, "12 34"),
+        document(901, texts[1].replace(" ", "\n")),
+        document(902, f"{texts[2]} {QUESTION}"),
+    ]
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=[*map(document, range(300), texts, langs), *planted],
@@ -61,7 +65,8 @@ def test_each_stage_judges_odd_rows_on_their_own_and_leaves_their_columns_alone(
     clashes = ["score", "row", "lang_pred", "fingerprint", "row_key", "length", "computed"]
     docs = with_clashes(table(spark, rows.values(), SCHEMAS["documents"]), *clashes)
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), dropped in zip(filters, [{"null", "empty", "foreign"}, {"toxic"}, {"empty", "repeat"}, {"quoting"}], strict=True):
+    drops = [{"null", "empty", "foreign"}, {"toxic"}, {"empty", "repeat"}, {"quoting"}]
+    for (_, stage), dropped in zip(filters, drops, strict=True):
         kept = stage(spark, docs, corpus)
         assert kept.dtypes == docs.dtypes
         assert bag(kept) == bag((*row, *["clash"] * 8) for name, row in rows.items() if name not in dropped)

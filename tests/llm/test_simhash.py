@@ -1,5 +1,6 @@
 """SimHash fingerprints against their definition, and vantage-point trees against comparing all pairs."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -53,20 +54,21 @@ def test_a_cloud_that_no_vantage_point_splits_is_dealt_into_blocks_that_all_meet
     tree = ShardTree(np.zeros((1, 4), np.uint64), inner=np.array([0]), blocks=np.array([3]))
     shards, routed = next(tree.route(points))
     assert tree.shard_count == 6 > shards.max()
-    assert len({(one, other) for shard in range(6) for one in routed[shards == shard] for other in routed[shards == shard]}) == 64
+    assert len({pair for shard in range(6) for pair in product(routed[shards == shard], repeat=2)}) == 64
 
 
 def test_links_from_many_shards_connect_what_all_close_pairs_connect(spark):
     points = scattered_points(9)
     place = {point: number for number, point in enumerate(points.view(np.int64).tolist())}
     links = fingerprint_links(table(spark, zip(place), "node bigint"), shard_size=300).collect()
-    pairs = all_pairs(points, 3)
-    assert smallest_reached(len(points), [(place[one], place[other]) for one, other in links]) == smallest_reached(len(points), pairs)
+    pairs, found = all_pairs(points, 3), [(place[one], place[other]) for one, other in links]
+    assert smallest_reached(len(points), found) == smallest_reached(len(points), pairs)
     assert len(links) < len(pairs) / 2
 
 
 def test_sample_documents_match_the_definition(spark, medium_tables):
-    doc_ids, prints = zip(*sorted((row["doc_id"], plain_fingerprint(row["text"])) for row in stored(medium_tables, "documents")))
+    documents = stored(medium_tables, "documents")
+    doc_ids, prints = zip(*sorted((row["doc_id"], plain_fingerprint(row["text"])) for row in documents))
     leaders = smallest_reached(len(prints), all_pairs(np.array(prints, np.uint64), 3))
     expected = [(doc_id, f"{each:016x}", doc_ids[leader]) for doc_id, each, leader in zip(doc_ids, prints, leaders)]
     assert bag(simhash_near_duplicates(spark, medium_tables)) == bag(expected)
@@ -75,7 +77,14 @@ def test_sample_documents_match_the_definition(spark, medium_tables):
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(session_with):
     long_text = babble(Random(0), 150_000)
-    kept = [(0, None), *list(enumerate(ODD_TEXTS))[3:], (20, "two shingles tie here"), (-5, long_text), (None, "alone"), (30, "again")]
+    kept = [
+        (0, None),
+        *list(enumerate(ODD_TEXTS))[3:],
+        (20, "two shingles tie here"),
+        (-5, long_text),
+        (None, "alone"),
+        (30, "again"),
+    ]
     dropped = [
         (1, "", 0),
         (2, ODD_TEXTS[2], 0),
@@ -87,8 +96,12 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(session_with):
         *((doc_id, "again", 30) for doc_id in range(100, 300)),
     ]
     rows = [*((doc_id, text, doc_id) for doc_id, text in kept), *dropped]
-    documents = with_clashes(table(session_with(NO_BROADCAST), [row[:2] for row in rows]), "fingerprint", "key", "member")
-    found = [(doc_id, fingerprint % 2**64, leader) for doc_id, fingerprint, leader in simhash_classes(documents).collect()]
+    documents = with_clashes(
+        table(session_with(NO_BROADCAST), [row[:2] for row in rows]), "fingerprint", "key", "member"
+    )
+    found = [
+        (doc_id, fingerprint % 2**64, leader) for doc_id, fingerprint, leader in simhash_classes(documents).collect()
+    ]
     assert bag(found) == bag((doc_id, plain_fingerprint(text), leader) for doc_id, text, leader in rows)
     assert bag(drop_near_duplicates(documents)) == bag((*row, *["clash"] * 4) for row in kept)
 

@@ -56,7 +56,8 @@ def test_odd_rows_come_back_from_many_shards_and_a_shortened_shard_is_noticed(sp
 
     found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     ids = plain_ids([text for _, text in rows])
-    assert bag((row.doc_id, tuple(np.frombuffer(row.ids, "<u4"))) for row in found) == bag(zip([row[0] for row in rows], ids))
+    expected = zip([doc_id for doc_id, _ in rows], ids)
+    assert bag((row.doc_id, tuple(np.frombuffer(row.ids, "<u4"))) for row in found) == bag(expected)
     assert [row.doc_id for row in found] == [None, *sorted(row[0] for row in rows if row[0] is not None)]
     assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
 

@@ -65,7 +65,11 @@ def test_held_out_sample_documents_are_told_apart(spark, large_tables):
     assert len(rows) == len(stored(large_tables, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    judged = [(labels[row.doc_id], row.predicted, row.predicted_by_language) for row in rows if row.held_out and row.doc_id in labels]
+    judged = [
+        (labels[row.doc_id], row.predicted, row.predicted_by_language)
+        for row in rows
+        if row.held_out and row.doc_id in labels
+    ]
     truth, *verdicts = np.array(judged).T
     assert all(2 * (truth & verdict).sum() / (truth.sum() + verdict.sum()) >= 0.9 for verdict in verdicts)
 
@@ -77,7 +81,9 @@ def test_odd_rows_and_a_bounded_sample(spark, monkeypatch):
     documents = with_clashes(table(spark, [*rows, *rows[:9], (None, "kalo"), (600, None), (604, "")]), "toxic", "lot")
     samples = []
     monkeypatch.setattr(toxicity, "train", lambda texts, *rest: samples.append(texts) or train(texts, *rest))
-    model = fit_toxicity(documents, with_clashes(table(spark, labels, LABELS), "text"), max_documents=400, max_words=4000)
+    model = fit_toxicity(
+        documents, with_clashes(table(spark, labels, LABELS), "text"), max_documents=400, max_words=4000
+    )
     assert 3500 < sum(map(len, samples[0])) <= 4000
 
     filler = babble(random, 200_000)
@@ -98,9 +104,24 @@ def test_empty_tables(spark):
 
 def test_each_language_gets_the_threshold_that_parts_its_own_scores(spark):
     # Per language: the score of its clean rows, that of its toxic rows, and how many of each it has.
-    languages = {"shy": (0.015, 0.125, 30), "loud": (0.555, 0.9, 30), "plain": (0.1, 1.0, 900), "rare": (0.8, 0.9, 3), None: (0, 1, 30)}
-    rows = [(lang, float(scores[toxic]), toxic) for lang, scores in languages.items() for toxic in (0, 1) for _ in range(scores[2])]
-    scored = table(spark, [(number, *row[:2]) for number, row in enumerate(rows)], "doc_id bigint, lang string, score double")
-    thresholds = calibrate_thresholds(scored, table(spark, [(number, row[2]) for number, row in enumerate(rows)], LABELS))
+    languages = {
+        "shy": (0.015, 0.125, 30),
+        "loud": (0.555, 0.9, 30),
+        "plain": (0.1, 1.0, 900),
+        "rare": (0.8, 0.9, 3),
+        None: (0, 1, 30),
+    }
+    rows = [
+        (lang, float(scores[toxic]), toxic)
+        for lang, scores in languages.items()
+        for toxic in (0, 1)
+        for _ in range(scores[2])
+    ]
+    scored = table(
+        spark, [(number, *row[:2]) for number, row in enumerate(rows)], "doc_id bigint, lang string, score double"
+    )
+    thresholds = calibrate_thresholds(
+        scored, table(spark, [(number, row[2]) for number, row in enumerate(rows)], LABELS)
+    )
     applied = dict(scored.select("lang", thresholds.of("lang")).distinct().collect())
     assert applied == {"shy": 0.12, "loud": 0.56, "plain": 0.3, "rare": 0.12, None: 0.12}

@@ -47,7 +47,8 @@ def test_odd_pages_come_back_whole_and_each_payload_is_stored_once(session_with,
     def expected(page_id: int | None, html: str | None) -> tuple:
         payload = (html or "").encode()
         first = min(row[0] for row in pages if row[0] is not None and (row[2] or "") == (html or ""))
-        digest, refers_to = b32encode(hashlib.sha1(payload).digest()).decode(), None if page_id in (first, None) else first
+        digest = b32encode(hashlib.sha1(payload).digest()).decode()
+        refers_to = None if page_id in (first, None) else first
         return page_id, len(payload), digest, "response" if refers_to is None else "revisit", refers_to, None
 
     records = read_warc(spark, folder)
@@ -90,7 +91,8 @@ def test_a_folder_from_elsewhere_is_read_and_a_dangling_revisit_is_reported(spar
 
 def test_records_of_other_writers_are_framed_by_their_length():
     digest = hashlib.sha256(b"abc").hexdigest()
-    record = f"WARC/1.0\r\nwarc-block-digest: SHA-256:{digest}\r\nNote: two\r\n lines\r\ncontent-length:3\r\n\r\nabc\r\n\r\n"
+    headers = f"warc-block-digest: SHA-256:{digest}\r\nNote: two\r\n lines\r\ncontent-length:3"
+    record = f"WARC/1.0\r\n{headers}\r\n\r\nabc\r\n\r\n"
     first, second = read_records(BytesIO(gzip.compress(2 * record.encode())))
     assert (first.payload, first.error, second.headers["note"]) == (b"abc", None, "two lines")
 

@@ -61,7 +61,7 @@ class Page:
         self.elements, self.blocks = [self._top], []
         self._open, self._pieces, self._linked = Counter(), [], []
 
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:

@@ -118,8 +118,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
     less than one sequence per shard. Ties go to the older sequence. Repeated rows are packed one by
     one, a null length counts as 0, and a piece that fits no empty sequence fails the job.
     """
-    rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row", "monotonically_increasing_id() AS row_no")
-    rows = materialize(rows, compression="zstd")
+    numbered = named(row="struct(*)", row_no="monotonically_increasing_id()")
+    rows = materialize(pieces.drop("sequence_id", "offset").select(numbered), compression="zstd")
     shards = max(1, ceil(rows.count() / shard_pieces))
     longest_first = (
         rows.select("*", *named(shard=f"pmod(xxhash64(row_no), {shards})", length="coalesce(row.length, 0)"))

@@ -26,7 +26,9 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[(('0x' || substr(hex, i // 4 * 5 + 1, 5))::BIGINT >> 15 - i % 4 * 5) % 32 + 1]
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               (('0x' || substr(hex, i // 4 * 5 + 1, 5))::BIGINT >> 15 - i % 4 * 5) % 32 + 1
+           ]
            FOR i IN range(32)
        ], '') AS payload_digest,
        if(page_id > first_id, 'revisit', 'response') AS record_type,

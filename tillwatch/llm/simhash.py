@@ -75,8 +75,8 @@ def drop_near_duplicates(
     It is the one with the smallest id; null ids come last, and equal ids go by a hash of the text.
     Of rows that are equal in both id and text, any one stays.
     """
-    members = documents.select(F.struct(F.isnull("doc_id").alias("last"), row_key().alias("key")).alias("member"), "text")
-    classes = _with_leaders(members, shingle_words, max_distance, shard_size)
+    member = F.struct(F.isnull("doc_id").alias("last"), row_key().alias("key"))
+    classes = _with_leaders(documents.select(member.alias("member"), "text"), shingle_words, max_distance, shard_size)
     verdicts = classes.groupBy(*named(row_key="member.key")).agg(*named(stays="any(member = leader)", rows="count(*)"))
     listed = materialize(verdicts.where("NOT stays OR rows > 1"))
     unlisted, repeated = by_row_key(documents, row_key(), listed, "anti"), listed.where("stays")
