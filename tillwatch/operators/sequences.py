@@ -9,6 +9,7 @@ from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, named
 from tillwatch.functions.literals import sql_span
 from tillwatch.operators.ordered import KeyOrder, Shifts
 from tillwatch.operators.slicing import sliced_lookup
+from tillwatch.storage.scratch import materialize
 
 # The id breaks ties in time, so that a card's order is the same in every run.
 TRANSACTION_ORDER = ["trans_date", "trans_id"]
@@ -66,6 +67,9 @@ def guessing_runs(transactions: DataFrame, step_limit: timedelta = rules.GUESSIN
         f" AND amt < prev_amt AND trans_date < prev_date + {sql_span(step_limit)}"
     )
     members = with_evidence(transactions, rules.PREVIOUS, order).where(f"{IS_REJECT} OR ({continues})")
+    if order.slicing.cuts:
+        # Numbering runs across slices reads its input twice, and these few rows are costly to find.
+        members = materialize(members)
     # Amounts fall strictly along a run, so its largest is the first and its smallest the last.
     summary = {
         "first_trans_id": "max_by(trans_id, amt)",

@@ -36,6 +36,7 @@ class Slicing:
     `cuts` are sorted positions: a hash of the key, then the order columns. Keys are known by their
     hash alone, which treats null and compound keys alike; a collision merely cuts a small key too.
     `has_hot_ties` tells that rows at a single position, which no cut can part, fill a slice.
+    `hot_values` are the cut keys as SQL constants, if the key is a single text or integer.
     """
 
     keys: Sequence[str]
@@ -43,26 +44,37 @@ class Slicing:
     cuts: Sequence[Row] = ()
     cut_schema: str = ""
     has_hot_ties: bool = False
+    hot_values: Sequence[str] = ()
 
     @classmethod
-    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Plan the slices in one pass over the key and order columns. The latter must not be null."""
+    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None) -> Self:
+        """Plan the slices in one pass over the key and order columns. The latter must not be null.
+
+        `weight` is SQL for the number of rows that a later join will make of each.
+        """
         min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
         slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows), _MAX_SLICES)
-        positions = rows.selectExpr(f"{_hash(keys)} AS key_hash", *order)
-        sample, row_count = _sample(positions, _SAMPLES_PER_SLICE / min_rows, _SAMPLES_PER_SLICE * slices)
+        rate = min(_SAMPLES_PER_SLICE / min_rows, 1.0)
+        position = f"struct({_hash(keys)} AS key_hash, {', '.join(order)}) AS position"
+        thinned = _thin(rows, rate, weight).selectExpr(position, f"{_constant(rows, keys)} AS value")
+        drawn, hits = _draw(thinned, _SAMPLES_PER_SLICE * slices)
+        sample, row_count = sorted(each.position for each in drawn), hits / rate
         if row_count < 2 * min_rows:
             return cls(keys, order)
 
         step = max(2, round(len(sample) * max(min_rows / row_count, 1 / slices)))
         by_key = [list(group) for _, group in groupby(sample, key=lambda position: position.key_hash)]
         cuts = {cut for group in by_key if len(group) >= 2 * step for cut in group[step::step]}
-        schema = ", ".join(f"{column} {kind}" for column, kind in positions.dtypes)
-        return cls(keys, order, sorted(cuts), schema, max(Counter(sample).values()) >= step)
+        schema = ", ".join(f"{column} {kind}" for column, kind in thinned.select("position.*").dtypes)
+        values = {each.value for each in drawn if each.position in cuts}
+        has_hot_ties = max(Counter(sample).values()) >= step
+        return cls(keys, order, sorted(cuts), schema, has_hot_ties, () if None in values else sorted(values))
 
     @property
     def is_hot(self) -> str:
-        """SQL for whether the row's key is cut."""
+        """SQL for whether the row's key is cut. A test of the key itself, unlike one of its hash, reaches the scan."""
+        if self.hot_values:
+            return f"({self.keys[0]} IN ({', '.join(self.hot_values)}) AND {self.keys[0]} IS NOT NULL)"
         hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut.key_hash for cut in self.cuts}))
         return f"{_hash(self.keys)} IN ({hashes})" if hashes else "false"
 
@@ -132,18 +144,33 @@ def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _sample(rows: DataFrame, rate: float, size: int) -> tuple[list[Row], float]:
-    """At most `size` random rows, sorted, and an estimate of how many rows there are.
+def _constant(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL that spells a row's key as a SQL constant, or null if the key is not a single text or integer."""
+    spellings = {
+        "string": f"concat('CAST(X', char(39), hex({keys[0]}), char(39), ' AS string)')",
+        "bigint": f"concat({keys[0]}, 'L')",
+    }
+    return spellings.get(dict(rows.dtypes)[keys[0]] if len(keys) == 1 else "", "CAST(NULL AS string)")
+
+
+def _thin(rows: DataFrame, rate: float, weight: str | None) -> DataFrame:
+    """Each row `rate` times on average, or that times its weight."""
+    if weight is None:
+        return rows.sample(rate, seed=1)
+    counted = rows.selectExpr("*", f"int({weight} * {rate}D + rand(1)) AS _times")
+    return counted.selectExpr("*", "explode(array_repeat(0, _times)) AS _copy")
+
+
+def _draw(rows: DataFrame, size: int) -> tuple[list[Row], int]:
+    """At most `size` random rows, and how many there are in all.
 
-    The thinned rows are thrown into `size` bins and each bin keeps one, which bounds the sample
-    without counting the input first.
+    The rows are thrown into `size` bins and each bin keeps one, which bounds the sample without
+    counting the input first.
     """
-    rate = min(rate, 1.0)
     bins = (
-        rows.sample(rate, seed=1)
-        .selectExpr("struct(*) AS position", f"rand(1000003) * {size} AS throw")
+        rows.selectExpr("struct(*) AS row", f"rand(1000003) * {size} AS throw")
         .groupBy(F.floor("throw"))
-        .agg(*named(drawn="min_by(position, throw)", hits="count(*)"))
+        .agg(*named(drawn="min_by(row, throw)", hits="count(*)"))
         .collect()
     )
-    return sorted(entry.drawn for entry in bins), sum(entry.hits for entry in bins) / rate
+    return [entry.drawn for entry in bins], sum(entry.hits for entry in bins)
