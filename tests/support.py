@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.literals import small_frame
-from tillwatch.model import BLACKLIST, BLACKLIST_FILES, DIMENSIONS, TRANSACTION_FILES, TRANSACTIONS
+from tillwatch.model import BLACKLIST, BLACKLIST_FILES, DIMENSIONS, TRANSACTION_FILES, TRANSACTIONS, Table
+from tillwatch.storage.store import Store
 
 OPEN = datetime(5999, 12, 1)
 INPUT_TABLES = [
@@ -67,6 +68,14 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def use_only(store: Store, table: Table, parts: Iterable) -> None:
+    """Corrupt, on purpose, the files of all other parts of a table that a test wrote, so that reading them fails."""
+    usable = {f"part={part}" for part in parts}
+    for folder in (Path(path.removeprefix("file:")) for path in store.paths(table)):
+        for file in folder.glob("*.parquet") if folder.name not in usable else ():
+            file.write_bytes(b"not to be read")
+
+
 def write_workbook(path: Path, rows: Sequence[Sequence]) -> None:
     """Write a minimal Excel workbook. Texts in the first column are inline, the others shared."""
     shared, sheet = [], ""

@@ -9,7 +9,7 @@ from tillwatch.model import TRANSACTION_FILES
 from tillwatch.plans.load.files import archive_processed_files, read_transaction_files
 from tillwatch.sources import lines
 from tillwatch.sources.inbox import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, Inbox
-from tillwatch.sources.readers import read_lists, read_transaction_lines
+from tillwatch.sources.readers import judge_lines, number_and_parse, read_lists, transaction_text
 from tillwatch.sources.redelivery import redeliver
 from tillwatch.sources.tables import open_tables
 
@@ -20,6 +20,24 @@ def line(trans_id, amount="1") -> str:
     return f"{trans_id};2025-05-30 10:00:00;{amount};card;PAYMENT;SUCCESS;T1"
 
 
+def read_transaction_lines(spark, deliveries):
+    """All lines with their numbers, after checking that numbering only the bad ones gives the same."""
+    text = transaction_text(spark, deliveries)
+    parsed, judged = number_and_parse(text), judge_lines(text)
+    assert bag(judged.good) == bag(lines.accepted(parsed).drop("line_no"))
+    assert bag(judged.bad) == bag(lines.rejected(parsed))
+    return parsed
+
+
+def test_good_lines_come_straight_from_their_file_unless_its_header_looks_like_one(spark, tmp_path):
+    file = tmp_path / "transactions_30052025.csv"
+    for header, is_direct in [(lines.HEADER, True), (line(0), False)]:
+        file.write_text("\n".join([header, line(1), "broken on purpose"]))
+        good, bad = judge_lines(transaction_text(spark, Inbox(spark, str(tmp_path)).deliveries()))
+        assert (good.select("trans_id").collect(), bad.select("line_no").collect()) == ([(1,)], [(3,)])
+        assert (good.inputFiles() == [file.as_uri()]) == is_direct
+
+
 def test_amounts_take_a_decimal_comma_and_nothing_else(spark):
     good = {"1234,5": "1234.50", "-0,01": "-0.01", "007": "7", "9" * 16 + ",99": "9" * 16 + ".99"}
     bad = ["1.5", "1.234,5", "1,234", ",5", "+1", " 1", "1e3", "-"]
@@ -76,7 +94,7 @@ def test_redelivery_keeps_lines_of_files_without_a_header_or_with_a_misleading_n
 
 
 def test_any_text_survives_the_delimited_export(spark, tables_of):
-    awkward = ';"\\\n\r\t #\0Nя﻿'
+    awkward = ';"\\\n\r\t #\0Nя\ufeff'
     texts = [None, *("".join(letters) for size in range(5) for letters in product(awkward, repeat=size))]
     rows = [(MAY_30, number, text, None, texts[-number], text) for number, text in enumerate(texts)]
     inbox = redeliver(open_tables(spark, tables_of(terminal_files=rows)), [TERMINAL_FEED])
@@ -123,4 +141,5 @@ def test_a_file_that_is_sent_again_overwrites_nothing_in_the_archive(spark, tmp_
     for text in ("first", "second"):
         (tmp_path / "transactions_30052025.csv").write_text(text)
         inbox.archive(*inbox.deliveries())
-    assert {path.suffix: path.read_text() for path in tmp_path.glob("archive/*")} == {".backup": "first", ".2": "second"}
+    archived = {path.suffix: path.read_text() for path in tmp_path.glob("archive/*")}
+    assert archived == {".backup": "first", ".2": "second"}

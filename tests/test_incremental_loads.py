@@ -98,7 +98,10 @@ def test_no_drift_is_left_after_correcting_it(spark, odd_tables, dimension):
 
 def test_a_key_that_is_corrected_and_then_deleted_stays_deleted(spark, tables_of, tmp_path):
     history = [(account, None, 1, MARK, OPEN, "0") for account in ("drifted", "steady")]
-    extracts = [("drifted", None, 2, OLD, None, FIRST), *(("steady", None, 1, OLD, None, day) for day in (FIRST, SECOND))]
+    extracts = [
+        ("drifted", None, 2, OLD, None, FIRST),
+        *(("steady", None, 1, OLD, None, day) for day in (FIRST, SECOND)),
+    ]
     correct_history_drift(spark, tables_of(dim_accounts_hist=history, bank_accounts=extracts[:2]), str(tmp_path))
     loaded = histories.load_account_history(spark, tables_of(bank_accounts=extracts), str(tmp_path))
     versions = loaded.where("account_num = 'drifted'").select("effective_from", "client", "deleted_flg").collect()
@@ -107,7 +110,10 @@ def test_a_key_that_is_corrected_and_then_deleted_stays_deleted(spark, tables_of
 
 def test_a_day_with_only_bad_lines_stages_nothing_and_keeps_the_mark(spark, tables_of):
     # The second day's only line is broken on purpose.
-    lines = {FIRST: "1;2025-05-10 09:00:00;1;C;PAYMENT;SUCCESS;T", SECOND: "2;2025-05-11 09:00:00;1.5;C;PAYMENT;SUCCESS;T"}
+    lines = {
+        FIRST: "1;2025-05-10 09:00:00;1;C;PAYMENT;SUCCESS;T",
+        SECOND: "2;2025-05-11 09:00:00;1.5;C;PAYMENT;SUCCESS;T",
+    }
     files = [(str(day), day, number, text) for day in lines for number, text in enumerate(["header", lines[day]], 1)]
     assert bag(increments.advance_watermarks(spark, tables_of(transaction_files=files))) == bag(
         [("transactions", FIRST, None, 1, may(10, 9)), ("transactions", SECOND, may(10, 9), 0, may(10, 9))]

@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import OPEN, bag, frame
-from tillwatch.model import ACCOUNTS, TRANSACTIONS, Table
+from tests.support import OPEN, bag, frame, use_only
+from tillwatch.model import ACCOUNTS, BLACKLIST, TRANSACTIONS, WAREHOUSE_TABLES, Table
+from tillwatch.plans.load.warehouse import Warehouse
 from tillwatch.sources.lines import QUARANTINE
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.store import Store
@@ -161,3 +162,76 @@ def test_late_changes_take_their_place_and_the_earliest_extract_gives_the_values
     assert bag(store.read(ACCOUNTS.history)) == bag(
         [("A", None, 1, early, late - day, "0"), ("A", None, 2, late, OPEN, "0")]
     )
+
+
+def test_a_small_batch_reads_and_rewrites_a_small_share_of_a_large_history(spark, tmp_path):
+    feed, day, starts = Feed(spark, tmp_path, ACCOUNTS.snapshots), timedelta(days=1), [at(0), at(10 * 24 * 60)]
+    writer = versioning.keep_history(feed.stream, feed.store_dir, bucket_rows=100)
+    changes = [(f"A{number}", None, 1, start, None, start.date()) for number in range(1000) for start in starts]
+    feed.deliver(writer, *changes)
+    before = feed.deliver(writer, changes[0])
+    assert before.progress["buckets"] == 20, "the history has outgrown its first layout"
+
+    late, new = starts[0] + 5 * day, starts[1] + 5 * day
+    buckets = spark.sql("SELECT pmod(xxhash64('A1'), 20), pmod(xxhash64('A2'), 20)").first()
+    parts = [f"{state}_{bucket}" for state in ("open", "closed") for bucket in buckets]
+    use_only(before, ACCOUNTS.history, parts)
+    after = feed.deliver(writer, ("A1", None, 2, late, None, new.date()), ("A2", None, 2, new, None, new.date()))
+    rewritten = {
+        path.rpartition("=")[2] for path in set(before.paths(ACCOUNTS.history)) - set(after.paths(ACCOUNTS.history))
+    }
+    assert rewritten == {f"closed_{buckets[0]}", f"open_{buckets[1]}"}
+    history = after.read_parts(ACCOUNTS.history, parts).where("account_num IN ('A1', 'A2')")
+    assert sorted(history.select("account_num", "effective_from", "effective_to").collect()) == [
+        *zip(["A1"] * 3, [starts[0], late, starts[1]], [late - day, starts[1] - day, OPEN]),
+        *zip(["A2"] * 3, [*starts, new], [starts[1] - day, new - day, OPEN]),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job, state, result, gained",
+    [
+        (alerts.AMOUNT_GUESSING.watch, alerts.OPERATIONS, alerts.GUESSING_ALERTS, 1),
+        (aggregates.keep_sessions, aggregates.SESSIONS, aggregates.SESSIONS, 0),
+        (aggregates.watch_terminals, aggregates.SLOTS, aggregates.REJECT_BURSTS, 3),
+    ],
+    ids=["alerts", "sessions", "bursts"],
+)
+def test_a_late_batch_opens_only_the_hours_around_it(feed, job, state, result, gained):
+    writer = job(feed.stream, feed.store_dir)
+    before = feed.deliver(writer, *(operation(60 * hour, "REJECT", 9) for hour in range(-12, 12)))
+    late_hour = (at(300) - datetime.min) // timedelta(hours=1)
+    nearby = [f"{hour}{span}" for hour in range(late_hour - 2, late_hour + 3) for span in ("", "_1")]
+    standing = before.read_parts(result, nearby).count()
+    use_only(before, state, nearby)
+    use_only(before, ingest.DEDUPLICATED, [MIDNIGHT.date()])
+    after = feed.deliver(writer, operation(301, "REJECT", 8), operation(302, "REJECT", 7), operation(303))
+    assert after.read_parts(result, nearby).count() == standing + gained
+    assert len(set(before.paths(result)) - set(after.paths(result))) <= 1
+
+
+def test_a_late_row_finds_the_start_of_a_session_that_ends_many_hours_later(feed):
+    writer = aggregates.keep_sessions(feed.stream, feed.store_dir)
+    feed.deliver(writer, *map(operation, range(0, 601, 15)))
+    sessions = feed.deliver(writer, operation(-19)).read(aggregates.SESSIONS)
+    assert sessions.collect() == [("card", at(-19), at(600), 42, 0, 42)]
+
+
+def test_document_alerts_see_a_passport_that_is_listed_while_the_stream_runs(spark, feed, tables_of):
+    current = (at(-9999), OPEN, "0")
+    folder = tables_of(
+        dim_cards_hist=[("card  ", "A", *current)],
+        dim_accounts_hist=[("A", at(-1), 1, *current)],
+        dim_clients_hist=[(1, None, None, None, None, "P1", MIDNIGHT, "+0", *current)],
+    )
+    bank = Warehouse.starting_from(open_tables(spark, folder), WAREHOUSE_TABLES).store
+    writer = alerts.check_documents(feed.stream, feed.store_dir, bank.root)
+    feed.deliver(writer, operation(-1), operation(0), operation(0))
+    bank.save(BLACKLIST, frame(spark, [("P1", at(99))] * 2, BLACKLIST.schema))
+    raised = feed.deliver(writer, operation(0), operation(-5)).read(alerts.DOCUMENT_ALERTS)
+    assert bag(raised) == bag(
+        [
+            (0, at(0), "card", "A", "P1", "+0", "invalid account"),
+            (-5, at(-5), "card", "A", "P1", "+0", "invalid passport"),
+        ]
+    )

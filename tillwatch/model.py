@@ -16,7 +16,7 @@ LIVE = "'0'"
 DELETED = "'1'"
 
 # Histories keep their open rows apart from the closed ones, which a load never touches.
-OPEN_PART = "open"
+OPEN_PART, CLOSED_PART = "open", "closed"
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,7 +81,7 @@ _TERMINAL = {
 
 
 def _history(name: str, values: Mapping[str, str]) -> Table:
-    return Table(name, {**values, **_VERSION}, f"if(effective_to = {OPEN_END}, '{OPEN_PART}', 'closed')")
+    return Table(name, {**values, **_VERSION}, f"if(effective_to = {OPEN_END}, '{OPEN_PART}', '{CLOSED_PART}')")
 
 
 TRANSACTION_FILES = Table(

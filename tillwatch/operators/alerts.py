@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import rules
-from tillwatch.functions.columns import TRANS_MIDNIGHT, first_met
+from tillwatch.functions.columns import TRANS_MIDNIGHT, first_met, named
 from tillwatch.functions.literals import sql_time
 from tillwatch.model import TRANSACTIONS
 from tillwatch.operators.keyed import repeat_rows
@@ -15,7 +15,7 @@ from tillwatch.operators.ordered import KeyOrder
 from tillwatch.operators.sequences import TRANSACTION_ORDER, card_order
 from tillwatch.operators.slicing import sliced_lookup
 from tillwatch.session import concurrently
-from tillwatch.sources.tables import Tables
+from tillwatch.sources.tables import Tables, transactions_between
 
 EVIDENCE = rules.NEXT | rules.PREVIOUS | rules.SECOND_PREVIOUS
 DOCUMENTS = ["valid_to", "passport_valid_to", "listed"]
@@ -58,8 +58,7 @@ def transactions_for_batch(tables: Tables, batch_time: datetime) -> DataFrame:
     No rule looks back further than the guessing limit, so only that much of the older fact is read,
     however long it has grown.
     """
-    look_back = batch_time - rules.GUESSING_LIMIT
-    return tables.read(TRANSACTIONS, since=look_back.date()).where(f"trans_date > {sql_time(look_back)}")
+    return transactions_between(tables, batch_time - rules.GUESSING_LIMIT)
 
 
 def batch_report(tables: Tables, batch_time: datetime, report_time: datetime) -> DataFrame:
@@ -75,15 +74,33 @@ def batch_report(tables: Tables, batch_time: datetime, report_time: datetime) ->
     return repeat_rows(alerts.selectExpr(*lines), "copies")
 
 
+def compare_reports(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The rows of two reports with their `status`: 'kept' as often as both have them, else 'added' or 'withdrawn'.
+
+    The time of reporting is not compared, and a kept row keeps the one that it had.
+    """
+    line = [column for column in later.columns if column != "report_dt"]
+    counts = named(
+        before="count_if(NOT is_later)",
+        after="count_if(is_later)",
+        first_dt="min(report_dt) FILTER (WHERE NOT is_later)",
+        later_dt="min(report_dt) FILTER (WHERE is_later)",
+    )
+    outcomes = (
+        "stack(3, 'kept', first_dt, least(before, after), 'added', later_dt, after - before,"
+        " 'withdrawn', first_dt, before - after) AS (status, report_dt, copies)"
+    )
+    both = earlier.selectExpr("*", "false AS is_later").unionByName(later.selectExpr("*", "true AS is_later"))
+    return repeat_rows(both.groupBy(line).agg(*counts).selectExpr(*line, outcomes).where("copies > 0"), "copies")
+
+
 def historical_report(tables: Tables, days: tuple[date, date] | None = None) -> DataFrame:
     """The alerts of a range of days (default: all), by what was in force at each transaction's time."""
     if days is None:
         transactions, due = tables.read(TRANSACTIONS), "true"
     else:
         start, end = datetime.combine(days[0], time()), datetime.combine(days[1], time()) + timedelta(days=1)
-        first, last = start - rules.GUESSING_LIMIT, end + rules.TRAVEL_LIMIT
-        transactions = tables.read(TRANSACTIONS, since=first.date())
-        transactions = transactions.where(f"trans_date BETWEEN {sql_time(first)} AND {sql_time(last)}")
+        transactions = transactions_between(tables, start - rules.GUESSING_LIMIT, end + rules.TRAVEL_LIMIT)
         due = f"trans_date >= {sql_time(start)} AND trans_date < {sql_time(end)}"
 
     links, order = concurrently(tables.spark, [lambda: LinksInForce(tables), lambda: card_order(transactions)])

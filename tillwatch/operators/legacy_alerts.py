@@ -10,13 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillwatch.functions import rules
-from tillwatch.functions.columns import FULL_NAME, nulls_last
-from tillwatch.functions.literals import sql_time
+from tillwatch.functions.columns import FULL_NAME, IS_SUCCESS, named, nulls_last
+from tillwatch.functions.literals import sql_span, sql_time
 from tillwatch.model import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
 from tillwatch.operators.alerts import CONTACT, DOCUMENTS, EVIDENCE, REPORT_FIELDS, labelled, transactions_for_batch
+from tillwatch.operators.keyed import first_per_key, lookup
 from tillwatch.operators.ordered import KeyOrder
 from tillwatch.operators.sequences import TRANSACTION_ORDER
-from tillwatch.operators.slicing import sliced_lookup
+from tillwatch.operators.slicing import Slicing, sliced_lookup
 from tillwatch.operators.versions import as_linked
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Tables
@@ -25,12 +26,25 @@ from tillwatch.storage.scratch import materialize
 # Copies are ordered by the starts of their versions. The other columns only make that order repeatable.
 _BY_HOLDER = nulls_last(["card_from", "account_from", "client_from"])
 _BY_TERMINAL = [*nulls_last(["terminal_from", "terminal_city"]), "amt", "oper_result", "card_num"]
+_LAST_FIRST = [
+    "trans_date DESC, trans_id DESC",
+    "terminal_from DESC NULLS FIRST, terminal_city DESC NULLS FIRST",
+    "amt DESC, oper_result DESC",
+]
 
 
 def all_versions_report(tables: Tables, batch_time: datetime, report_time: datetime) -> DataFrame:
     """One row per copy of a transaction from `batch_time` on that meets a rule."""
+    recent, holders = concurrently(
+        tables.spark,
+        [lambda: transactions_for_batch(tables, batch_time), lambda: materialize(_holder_versions(tables))],
+    )
     known, unknown = concurrently(
-        tables.spark, [lambda: _known_card_copies(tables, batch_time), lambda: _unknown_card_copies(tables)]
+        tables.spark,
+        [
+            lambda: _known_card_copies(recent, holders, tables),
+            lambda: _with_older_previous(_unknown_card_copies(recent, tables), tables, batch_time),
+        ],
     )
     return (
         labelled(known.unionByName(unknown, allowMissingColumns=True), sql_time(batch_time))
@@ -39,23 +53,30 @@ def all_versions_report(tables: Tables, batch_time: datetime, report_time: datet
     )
 
 
-def _known_card_copies(tables: Tables, batch_time: datetime) -> DataFrame:
-    """The copies on cards that the history has, each card a sequence of its own."""
-    recent, holders = transactions_for_batch(tables, batch_time), materialize(_holder_versions(tables))
-    ties = [*_BY_HOLDER, *_BY_TERMINAL, *DOCUMENTS, *CONTACT]
-    order = KeyOrder.of(recent.join(holders, "card_num"), ["card_num"], TRANSACTION_ORDER, ties)
-    return order.neighbours(_with_terminal_versions(recent, tables).join(holders, "card_num"), EVIDENCE)
-
+def _known_card_copies(recent: DataFrame, holders: DataFrame, tables: Tables) -> DataFrame:
+    """The copies on cards that the history has, each card a sequence of its own.
 
-def _unknown_card_copies(tables: Tables) -> DataFrame:
+    Cards are cut by the number of copies that they will have, before the join makes those.
+    """
+    versions = holders.groupBy("card_num").agg(*named(versions="count(*)"))
+    weighed = lookup(recent, versions, "card_num", "inner")
+    slicing = Slicing.sampled(weighed, ["card_num"], TRANSACTION_ORDER, weight="versions")
+    located = _with_terminal_versions(recent, tables)
+    if slicing.cuts:
+        copies = slicing.join(slicing.slice(located), holders, "inner")
+    else:
+        copies = located.join(holders, "card_num")
+    return KeyOrder(slicing, [*_BY_HOLDER, *_BY_TERMINAL, *DOCUMENTS, *CONTACT]).neighbours(copies, EVIDENCE)
+
+
+def _unknown_card_copies(recent: DataFrame, tables: Tables) -> DataFrame:
     """The copies without a card row, which the legacy report runs through as one common sequence.
 
     Only the previous copy is still looked up on the transaction's own card number. The second
-    previous is the previous of whichever copy comes before in the common sequence. No time limit
-    bounds the previous copy, so this part needs the whole fact.
+    previous is the previous of whichever copy comes before in the common sequence.
     """
     cards = as_linked(tables.read(CARDS.history), CARDS).select("card_num").distinct()
-    unknown = sliced_lookup(tables.read(TRANSACTIONS).drop("oper_type"), cards, "card_num", "left_anti")
+    unknown = sliced_lookup(recent.drop("oper_type"), cards, "card_num", "left_anti")
     copies = materialize(_with_terminal_versions(unknown, tables).selectExpr("*", "0 AS sequence"))
     own_card, common = concurrently(
         tables.spark,
@@ -75,6 +96,33 @@ def _unknown_card_copies(tables: Tables) -> DataFrame:
     return common.neighbours(with_previous, rules.NEXT | second_previous)
 
 
+def _with_older_previous(copies: DataFrame, tables: Tables, batch_time: datetime) -> DataFrame:
+    """The unknown-card copies that can meet a rule, with a previous copy from the older fact where that decides.
+
+    The guessing limit binds the second previous copy, which may be another card's, so the previous one
+    may be of any age. The older fact is read only if a card's first recent copy meets the rest of the
+    rule, and only the last copy of each such card leaves the scan.
+    """
+    undecided = (
+        f"(prev_date IS NULL AND {IS_SUCCESS} AND prev2_result = 'REJECT' AND prev2_amt > amt"
+        f" AND trans_date < prev2_date + {sql_span(rules.GUESSING_LIMIT)} AND trans_date >= {sql_time(batch_time)})"
+    )
+    copies = materialize(copies.where(f"{rules.changes_city()} OR {rules.guesses_amount()} OR {undecided}"))
+    if copies.where(undecided).isEmpty():
+        return copies
+
+    look_back, card = batch_time - rules.GUESSING_LIMIT, "struct(card_num) AS card"
+    older = tables.read(TRANSACTIONS, until=look_back.date()).where(f"trans_date <= {sql_time(look_back)}")
+    wanted = copies.where(undecided).selectExpr(card).distinct()
+    older = _with_terminal_versions(sliced_lookup(older.selectExpr("*", card), wanted, "card", "left_semi"), tables)
+    last = first_per_key(older, ["card"], _LAST_FIRST).selectExpr("card", "struct(amt, oper_result) AS older")
+    return lookup(copies.selectExpr("*", card), last, "card").selectExpr(
+        "* EXCEPT (card, older, prev_amt, prev_result)",
+        "if(prev_date IS NULL, older.amt, prev_amt) AS prev_amt",
+        "if(prev_date IS NULL, older.oper_result, prev_result) AS prev_result",
+    )
+
+
 def _with_terminal_versions(transactions: DataFrame, tables: Tables) -> DataFrame:
     versions = ["terminal_id AS terminal", "effective_from AS terminal_from", "terminal_city"]
     return transactions.join(tables.read(TERMINALS.history).selectExpr(*versions), "terminal", "left")

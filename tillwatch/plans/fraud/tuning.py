@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import rules
 from tillwatch.functions.columns import TRANS_MIDNIGHT, named, total
-from tillwatch.functions.literals import sql_span, sql_time
+from tillwatch.functions.literals import sql_span
 from tillwatch.model import TRANSACTION_FILES, TRANSACTIONS
 from tillwatch.operators import sequences
 from tillwatch.operators.alerts import EVIDENCE, all_evidence
+from tillwatch.operators.keyed import values_in
 from tillwatch.operators.links import with_city
 from tillwatch.operators.ordered import KeyOrder
 from tillwatch.sources import lines
-from tillwatch.sources.tables import open_tables
+from tillwatch.sources.tables import open_tables, transactions_on
 from tillwatch.storage.scratch import materialize
 
 SEQUENCE_RULES = {rules.DIFFERENT_CITIES: rules.changes_city, rules.SELECTION_AMOUNT: rules.guesses_amount}
@@ -71,9 +72,9 @@ def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     new = materialize(sequences.on_cards(lines.not_yet_in(delivered, fact)))
 
     margin = 2 * max(rules.TRAVEL_LIMIT, rules.GUESSING_LIMIT)
-    earliest = new.selectExpr("min(trans_date)").first()[0]
-    recent = fact.where(f"trans_date >= {sql_time(earliest)} - {sql_span(margin)}")
-    loaded = materialize(sequences.around(recent, sequences.card_spans(new), margin).select(fact.columns))
+    near = f"explode(array(to_date(trans_date - {sql_span(margin)}), to_date(trans_date + {sql_span(margin)})))"
+    nearby = transactions_on(tables, values_in(new, near))
+    loaded = materialize(sequences.around(nearby, sequences.card_spans(new), margin).select(fact.columns))
     scenarios = loaded.selectExpr("*", "true AS loaded", "explode(array(false, true)) AS after").unionByName(
         new.selectExpr(*TRANSACTIONS.columns, "false AS loaded", "true AS after")
     )

@@ -11,7 +11,7 @@ from tillwatch.plans.load.warehouse import LEDGER, recorded_files
 from tillwatch.session import concurrently
 from tillwatch.sources import lines
 from tillwatch.sources.inbox import ARCHIVE_SUFFIX, BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
-from tillwatch.sources.readers import read_lists, read_transaction_lines
+from tillwatch.sources.readers import judge_lines, read_lists, transaction_text
 from tillwatch.sources.redelivery import redeliver
 from tillwatch.sources.tables import Tables, open_tables
 from tillwatch.storage.scratch import materialize
@@ -27,8 +27,8 @@ PROCESSED_FILES = Table(
 def read_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the transaction files to an inbox and read their good lines as typed rows."""
     inbox = redeliver(open_tables(spark, data_dir), [TRANSACTION_FEED])
-    parsed = read_transaction_lines(spark, inbox.deliveries([TRANSACTION_FEED]))
-    return lines.accepted(parsed).select("file_name", "file_date", *TRANSACTIONS.columns)
+    judged = judge_lines(transaction_text(spark, inbox.deliveries([TRANSACTION_FEED])))
+    return judged.good.select("file_name", "file_date", *TRANSACTIONS.columns)
 
 
 def quarantine_transaction_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, time
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tillwatch.functions.columns import CHANGE_TIME
+from tillwatch.functions.columns import CHANGE_TIME, named
 from tillwatch.functions.literals import small_frame, sql_time
 from tillwatch.model import (
     BLACKLIST,
@@ -33,7 +33,7 @@ from tillwatch.session import concurrently
 from tillwatch.sources import lines
 from tillwatch.sources.inbox import Delivery, Identity
 from tillwatch.sources.operational import changed_after
-from tillwatch.sources.readers import read_transaction_lines
+from tillwatch.sources.readers import judge_lines, transaction_text
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.store import Store
 
@@ -110,6 +110,14 @@ class Warehouse:
     def is_after_last_day(self, day: date) -> bool:
         return str(day) > self.store.progress.get("last_day", "")
 
+    def batch_time_of(self, day: date) -> datetime | None:
+        """The time from which a day has been reported on, if it is the last loaded one."""
+        noted = self.store.progress.get("batch_time", "")
+        return datetime.fromisoformat(noted) if noted.startswith(str(day)) else None
+
+    def note_batch_time(self, batch_time: datetime) -> None:
+        self.store.progress["batch_time"] = batch_time.isoformat()
+
     def new_days(self, rows: DataFrame, day: str) -> list[date]:
         """The days in `rows` that are still to be applied, oldest first."""
         return [each for each in values_in(rows, day) if self.is_after_last_day(each)]
@@ -124,29 +132,26 @@ class Warehouse:
 
     def stage_transactions(self, deliveries: Sequence[Delivery]) -> datetime | None:
         """Stage one day's good lines and quarantine the rest. Returns the batch time, if there is one."""
-        parsed = read_transaction_lines(self.spark, deliveries)
-        good = lines.accepted(parsed)
-        *_, (batch_time, latest) = concurrently(
+        good, bad = judge_lines(transaction_text(self.spark, deliveries))
+        (batch_time, latest), _ = concurrently(
             self.spark,
             [
-                lambda: self.store.replace(STAGED_TRANSACTIONS, good),
-                lambda: self.store.append(lines.QUARANTINE, lines.rejected(parsed)),
-                lambda: good.selectExpr(lines.BATCH_TIME, "max(trans_date)").first(),
+                lambda: self._stage(STAGED_TRANSACTIONS, good, lines.BATCH_TIME, "max(trans_date)"),
+                lambda: self.store.append(lines.QUARANTINE, bad),
             ],
         )
         self._advance(TRANSACTION_SOURCE.name, latest)
-        return batch_time
+        return batch_time and datetime.fromisoformat(batch_time)
 
     def stage_blacklist(self, entries: DataFrame) -> None:
         """Stage the entries of a cumulative list that are dated after the mark."""
         source = BLACKLIST_SOURCE.name
         is_new = "IS NOT NULL" if self._loads_in_full(source) else f"> {sql_time(self.marks[source])}"
-        staged = self.store.replace(STAGED_BLACKLIST, entries.where(f"entry_dt {is_new}"))
-        self._advance(source, staged.selectExpr("max(entry_dt)").first()[0])
+        self._advance(source, *self._stage(STAGED_BLACKLIST, entries.where(f"entry_dt {is_new}"), "max(entry_dt)"))
 
     def stage_terminals(self, listed: DataFrame) -> bool:
         """Stage the full terminal list. Returns whether it names any terminal."""
-        return not self.store.replace(STAGED_TERMINALS, listed.where("terminal_id IS NOT NULL")).isEmpty()
+        return self._stage(STAGED_TERMINALS, listed.where("terminal_id IS NOT NULL"), "count(*) > 0") == ["true"]
 
     def stage_changes(self, dimension: Dimension, snapshot: DataFrame) -> bool:
         """Stage a source table's changed rows and all its keys. Returns whether it has any key."""
@@ -155,16 +160,15 @@ class Warehouse:
             changed = snapshot.where(f"{CHANGE_TIME} IS NOT NULL")
         else:
             changed = changed_after(snapshot, self.marks[source])
-
-        def latest_change() -> datetime | None:
-            staged = self.store.replace(staged_changes(dimension), changed)
-            return staged.selectExpr(f"max({CHANGE_TIME})").first()[0]
-
-        latest, has_no_keys = concurrently(
-            self.spark, [latest_change, lambda: self.store.replace(staged_keys(dimension), snapshot).isEmpty()]
+        (latest,), has_keys = concurrently(
+            self.spark,
+            [
+                lambda: self._stage(staged_changes(dimension), changed, f"max({CHANGE_TIME})"),
+                lambda: self._stage(staged_keys(dimension), snapshot, "count(*) > 0") == ["true"],
+            ],
         )
         self._advance(source, latest)
-        return not has_no_keys
+        return has_keys
 
     def append_transactions(self) -> None:
         self.store.append_staged(LOADED_TRANSACTIONS, STAGED_TRANSACTIONS)
@@ -216,5 +220,13 @@ class Warehouse:
     def _loads_in_full(self, source: str) -> bool:
         return self.marks[source] is None and self.store.progress.get("started_empty", False)
 
-    def _advance(self, source: str, latest_staged: datetime | None) -> None:
-        self.marks[source] = latest_staged or self.marks[source]
+    def _stage(self, staging: Table, rows: DataFrame, *figures: str) -> list[str | None]:
+        """Replace a staging table. Returns SQL aggregates over its rows as text, taken while they are written."""
+        observation = Observation()
+        texts = {f"figure_{number}": f"string({figure})" for number, figure in enumerate(figures)}
+        self.store.replace(staging, rows.select(staging.columns).observe(observation, *named(**texts)))
+        return [observation.get.get(name) for name in texts]
+
+    def _advance(self, source: str, latest_staged: str | None) -> None:
+        if latest_staged:
+            self.marks[source] = datetime.fromisoformat(latest_staged)

@@ -26,7 +26,7 @@ DELIVERY_ORDER = ["file_date", "file_name", "line_no"]
 IS_GOOD = "line_no != 1 AND reason IS NULL"
 
 # A day's batch time is its first operation. Late lines, dated on other days, do not move it.
-BATCH_TIME = "min(trans_date) FILTER (WHERE to_date(trans_date) = file_date)"
+BATCH_TIME = "min(if(to_date(trans_date) = file_date, trans_date, NULL))"
 
 
 def parse(lines: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Reading delivered files with their declared schemas."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.columns import named
 from tillwatch.functions.literals import small_frame
-from tillwatch.model import TRANSACTION_FILES, Table
+from tillwatch.model import TRANSACTIONS, Table
 from tillwatch.operators.keyed import stack
 from tillwatch.sources import lines
 from tillwatch.sources.inbox import TRANSACTION_FEED, Delivery, Feed, delivery_columns
@@ -17,6 +19,7 @@ from tillwatch.storage.scratch import materialize
 
 TEXT_SCHEMA = "value string"
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_FILE_SCHEMA = "_file string, file_name string, file_date date"
 
 # The delimited export of a workbook. A null is an empty field and an empty text is "".
 EXPORT_OPTIONS = {
@@ -30,12 +33,19 @@ EXPORT_OPTIONS = {
 }
 
 
-def read_transaction_lines(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
-    """Every line of the transaction files among `deliveries`, numbered within its file and parsed."""
+class JudgedLines(NamedTuple):
+    """The `good` lines as transactions with `file_name` and `file_date`, and the `bad` ones for the quarantine."""
+
+    good: DataFrame
+    bad: DataFrame
+
+
+def transaction_text(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
+    """Every line of the transaction files among `deliveries`, as from `with_split`."""
     paths = [literal_path(delivery.path) for delivery in deliveries if delivery.feed is TRANSACTION_FEED]
     if not paths:
-        return lines.parse(small_frame(spark, [], TRANSACTION_FILES.schema))
-    return number_and_parse(with_split(spark.read.schema(TEXT_SCHEMA).options(**TEXT_OPTIONS).text(paths)))
+        return small_frame(spark, [], "line_text string, _file string, _split bigint")
+    return with_split(spark.read.schema(TEXT_SCHEMA).options(**TEXT_OPTIONS).text(paths))
 
 
 def with_split(text: DataFrame) -> DataFrame:
@@ -45,6 +55,29 @@ def with_split(text: DataFrame) -> DataFrame:
     return text.selectExpr(line, *split)
 
 
+def judge_lines(text: DataFrame) -> JudgedLines:
+    """Part the result of `with_split` into good and bad lines, without writing the good ones anywhere.
+
+    Only bad lines need a number, so a first pass keeps just those and each split's line count. A header
+    is normally malformed and so among them. Only if one passes for a transaction are all lines numbered.
+    """
+    faults = named(_id="if(reason IS NULL, NULL, _place)", line_text="if(reason IS NULL, NULL, line_text)")
+    summary = materialize(
+        lines.parse(text.selectExpr("*", "monotonically_increasing_id() AS _place"))
+        .groupBy("_file", "_split", "reason", *faults)
+        .agg(*named(_lines="count(*)", _last_id="max(_place)"))
+    )
+    splits = _splits(summary)
+    if any(split["has_good_header"] for split in splits):
+        parsed = number_and_parse(text)
+        return JudgedLines(lines.accepted(parsed).drop("line_no"), lines.rejected(parsed))
+    # The second pass goes by file alone, since Spark may split the files differently this time.
+    files = small_frame(text.sparkSession, {split["_file"]: split for split in splits}.values(), _FILE_SCHEMA)
+    placed = lines.parse(text).where("reason IS NULL").join(files, "_file")
+    numbered = _with_splits(summary, splits).selectExpr("*", "_id + _shift AS line_no")
+    return JudgedLines(placed.select("file_date", "file_name", *TRANSACTIONS.columns), lines.rejected(numbered))
+
+
 def number_and_parse(text: DataFrame) -> DataFrame:
     """Parse the result of `with_split`, adding `file_name`, `file_date` and `line_no`.
 
@@ -55,17 +88,32 @@ def number_and_parse(text: DataFrame) -> DataFrame:
     parsed = lines.parse(text.selectExpr("*", "monotonically_increasing_id() AS _id"))
     only_faulty_text = "if(reason IS NULL, NULL, line_text) AS line_text"
     parsed = materialize(parsed.selectExpr("* EXCEPT (line_text)", only_faulty_text))
-    so_far = "sum(_lines) OVER (PARTITION BY file_date, file_name ORDER BY length(_file), _file, _split)"
-    splits = (
-        parsed.groupBy("_file", "_split")
-        .agg(*named(_lines="count(*)", _last_id="max(_id)"))
-        .selectExpr("*", *delivery_columns("_file"))
-        .selectExpr("_file", "_split", "file_name", "file_date", f"{so_far} - _last_id AS _shift")
-    )
-    numbered = parsed.join(materialize(splits), ["_file", "_split"])
+    numbered = _with_splits(parsed, _splits(parsed.selectExpr("*", "1 AS _lines", "_id AS _last_id")))
     return numbered.selectExpr("* EXCEPT (_file, _split, _id, _shift)", "_id + _shift AS line_no")
 
 
+def _splits(counted: DataFrame) -> list[dict]:
+    """Per split: its delivery, the `_shift` from its ids to line numbers, and whether it has a well-formed line 1.
+
+    That is one row for each piece of a file that Spark has planned a task for.
+    """
+    totals = named(size="sum(_lines)", last_id="max(_last_id)", first_bad="min(_id) FILTER (WHERE reason IS NOT NULL)")
+    found = counted.groupBy("_file", "_split").agg(*totals).selectExpr("*", *delivery_columns("_file")).collect()
+    splits, lines_so_far = [], Counter()
+    for split in sorted(found, key=lambda split: (len(split._file), split._file, split._split)):
+        lines_so_far[split.file_date, split.file_name] += split.size
+        shift = lines_so_far[split.file_date, split.file_name] - split.last_id
+        starts_delivery = split.last_id + shift == split.size
+        has_good_header = starts_delivery and split.first_bad != 1 - shift
+        splits.append(split.asDict() | {"_shift": shift, "has_good_header": has_good_header})
+    return splits
+
+
+def _with_splits(rows: DataFrame, splits: list[dict]) -> DataFrame:
+    schema = f"{_FILE_SCHEMA}, _split bigint, _shift bigint"
+    return rows.join(small_frame(rows.sparkSession, splits, schema), ["_file", "_split"])
+
+
 def sheet_layout(feed: Feed) -> Table:
     """What a list file of the feed holds: the row number and the feed's own columns."""
     return Table(feed.name, {name: kind for name, kind in feed.table.types.items() if name != "file_date"})

@@ -1,12 +1,16 @@
 """Opening the tables that a job reads."""
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.model import Table
+from tillwatch.functions.literals import small_frame, sql_time
+from tillwatch.model import TRANSACTIONS, Table
+from tillwatch.operators.keyed import stack
 from tillwatch.storage.files import Folder, literal_path
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.store import MANIFESTS, Store
 
 
@@ -15,8 +19,14 @@ class Tables(Protocol):
 
     spark: SparkSession
 
-    def read(self, table: Table, since: date | None = None) -> DataFrame:
-        """The table's rows. Rows of days before `since` may be left out, but need not be."""
+    def read(self, table: Table, since: date | None = None, until: date | None = None) -> DataFrame:
+        """The table's rows. Those of days before `since` or after `until` may be left out, but need not be."""
+
+    def is_by_day(self, table: Table, since: date | None = None, until: date | None = None) -> bool:
+        """Whether these days can be read without any others."""
+
+    def parts(self, table: Table) -> list[str]:
+        """The sorted parts, such as days, that have folders of their own."""
 
     def paths(self, table: Table) -> list[str]:
         """The Parquet files or folders that hold the table."""
@@ -29,30 +39,26 @@ class ParquetFolder:
         self.spark = spark
         self._path = path.rstrip("/")
 
-    def read(self, table: Table, since: date | None = None) -> DataFrame:
+    def read(self, table: Table, since: date | None = None, until: date | None = None) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*map(literal_path, self.paths(table)))
 
+    def is_by_day(self, table: Table, since: date | None = None, until: date | None = None) -> bool:
+        return False
+
+    def parts(self, table: Table) -> list[str]:
+        return []
+
     def paths(self, table: Table) -> list[str]:
         return [f"{self._path}/{table.name}.parquet"]
 
 
-class PublishedTables:
+class PublishedTables(Store):
     """A store opened for reading, where a table that it does not hold is an error and not just empty."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._store = Store(spark, path)
-
-    def read(self, table: Table, since: date | None = None) -> DataFrame:
-        return self._holding(table).read(table, since)
-
-    def paths(self, table: Table) -> list[str]:
-        return self._holding(table).paths(table)
-
-    def _holding(self, table: Table) -> Store:
-        if not self._store.has(table):
-            raise FileNotFoundError(f"the warehouse at {self._store.root} has no table {table.name}")
-        return self._store
+    def _segments(self, table: Table) -> list:
+        if not self.has(table):
+            raise FileNotFoundError(f"the warehouse at {self.root} has no table {table.name}")
+        return super()._segments(table)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -60,3 +66,27 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     data_dir = str(data_dir)
     is_warehouse = Folder(spark, data_dir).has(MANIFESTS)
     return PublishedTables(spark, data_dir) if is_warehouse else ParquetFolder(spark, data_dir)
+
+
+def transactions_between(tables: Tables, after: datetime, before: datetime | None = None) -> DataFrame:
+    """The transactions strictly between two times, in a form that is cheap to read several times.
+
+    A fact that is not kept by day has to be scanned whole, so it is scanned once and the cut is written down.
+    """
+    days = after.date(), before and before.date()
+    cut = tables.read(TRANSACTIONS, *days).where(f"trans_date > {sql_time(after)}")
+    cut = cut.where(f"trans_date < {sql_time(before)}") if before else cut
+    return cut if tables.is_by_day(TRANSACTIONS, *days) else materialize(cut)
+
+
+def transactions_on(tables: Tables, days: Iterable[date]) -> DataFrame:
+    """The transactions of some days, however far apart. No day between them is read if that can be helped."""
+    days, one_day = sorted(days), timedelta(days=1)
+    if not days:
+        return small_frame(tables.spark, [], TRANSACTIONS.schema)
+    if not tables.is_by_day(TRANSACTIONS, days[0], days[-1]):
+        rows = tables.read(TRANSACTIONS, days[0], days[-1])
+        return rows.where(rows.trans_date.cast("date").isin(days))
+    gaps = [at for at in range(1, len(days)) if days[at] - days[at - 1] > one_day]
+    stretches = zip([0, *gaps], [*gaps, len(days)])
+    return stack(tables.read(TRANSACTIONS, days[first], days[end - 1]) for first, end in stretches)

@@ -7,6 +7,7 @@ all changes at once. A job that dies earlier leaves only folders that no reader
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple, Self
@@ -30,6 +31,8 @@ class Segment(NamedTuple):
     high: str | None = None
 
     def may_hold(self, parts: Collection[str]) -> bool:
+        if self.is_one_part:
+            return self.low in parts
         return any(self.low is None or self.low <= part <= self.high for part in parts)
 
     @property
@@ -71,12 +74,18 @@ class Store:
         """The parts for which this store has written rows of the table."""
         return sorted({segment.low for segment in self._segments(table) if segment.is_one_part})
 
-    def read(self, table: Table, since: date | None = None) -> DataFrame:
-        """The table's rows. For a table kept by day, `since` skips the folders of earlier days."""
-        segments = self._segments(table)
-        if since is not None:
-            segments = [s for s in segments if s.high is None or s.high >= str(since)]
-        return self._scan(table, segments)
+    def scattered_parts(self, table: Table, folders: int) -> list[str]:
+        """The parts that appends have spread over more than so many folders."""
+        counts = Counter(segment.low for segment in self._segments(table) if segment.is_one_part)
+        return [part for part, count in counts.items() if count > folders]
+
+    def read(self, table: Table, since: date | None = None, until: date | None = None) -> DataFrame:
+        """The table's rows. For a table kept by day, folders before `since` and after `until` are skipped."""
+        return self._scan(table, self._between(table, since, until))
+
+    def is_by_day(self, table: Table, since: date | None = None, until: date | None = None) -> bool:
+        """Whether reading these days opens no folder that holds other days too."""
+        return all(segment.is_one_part for segment in self._between(table, since, until))
 
     def read_parts(self, table: Table, parts: Collection) -> DataFrame:
         """Exactly the rows of the given parts."""
@@ -103,13 +112,15 @@ class Store:
         kept = [s for s in self._segments(table) if not s.may_hold(parts)]
         self._tables[table.name] = kept + self._write(table, rows)
 
-    def append_staged(self, table: Table, staging: Table, days: tuple[date, date] | None = None) -> None:
-        """Add a staging table's files to a table of the same layout, without writing them again.
+    def append_staged(self, table: Table, staging: Table) -> None:
+        """Add a staging table's files to a table of the same layout, without writing them again."""
+        self._tables[table.name] = self._segments(table) + self._segments(staging)
 
-        For tables without parts, `days` are the first and last day of the staged rows, as in `adopt`.
-        """
-        staged = [Segment(s.path, *map(str, days)) if days else s for s in self._segments(staging)]
-        self._tables[table.name] = self._segments(table) + staged
+    def move_parts(self, table: Table, parts: Collection[str], target: Table) -> None:
+        """Hand the folders of some of the table's `parts` over to a table of the same layout."""
+        moved = [s for s in self._segments(table) if s.is_one_part and s.low in parts]
+        self._tables[table.name] = [s for s in self._segments(table) if not (s.is_one_part and s.low in parts)]
+        self._tables[target.name] = self._segments(target) + moved
 
     def adopt(self, table: Table, paths: Collection[str], days: tuple[date, date] | None = None) -> None:
         """Start a table from Parquet data that lies elsewhere, and is never copied or changed.
@@ -151,6 +162,13 @@ class Store:
     def _segments(self, table: Table) -> list[Segment]:
         return self._tables.get(table.name, [])
 
+    def _between(self, table: Table, since: date | None, until: date | None) -> list[Segment]:
+        return [
+            segment
+            for segment in self._segments(table)
+            if segment.low is None or not (since and segment.high < str(since) or until and segment.low > str(until))
+        ]
+
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:
         if not segments:
             return small_frame(self.spark, [], table.schema)
@@ -177,4 +195,4 @@ def _manifest_name(version: int) -> str:
 
 def _in_parts(table: Table, parts: Collection[str]) -> str:
     listed = ", ".join(f"'{part}'" for part in sorted(parts))
-    return f"(CAST({table.part} AS string) IN ({listed}))"
+    return f"(CAST({table.part} AS string) IN ({listed}) AND {table.part} IS NOT NULL)"

@@ -2,5 +2,5 @@
 
 None uses a watermark, so no row is ever dropped for being late. Without one, Spark's state store
 could never forget anything, so the jobs keep their state in stored tables, of which a batch reads
-only the days that it touches.
+only the hours that it touches.
 """

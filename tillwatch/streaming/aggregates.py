@@ -1,14 +1,17 @@
 """Sessions and sliding windows over a stream of transactions, kept exact however late a row comes.
 
 Spark's own session and window aggregations either drop late rows at a watermark or hold every
-window in memory for ever. Here the stored tables are the state, and a batch reopens only the days
+window in memory for ever. Here the stored tables are the state, and a batch reopens only the hours
 that it touches. Both jobs first add up a batch by 20-minute slots. That happens before the shuffle
 and leaves at most 72 rows per day of even the busiest card or terminal.
 """
 
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, TRANS_MIDNIGHT, named, total
@@ -19,6 +22,7 @@ from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.store import Store
 from tillwatch.streaming.ingest import take_unseen
+from tillwatch.streaming.periods import DAILY, HOURLY, Calendar
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import merge_into
 
@@ -35,41 +39,46 @@ _COUNT_TYPES = dict.fromkeys(_COUNTS, "bigint")
 SESSIONS = Table(
     "card_sessions",
     {"card_num": "string", "session_start": TIME, "session_end": TIME, **_COUNT_TYPES, "success_amount": TOTAL},
-    part="to_date(session_end)",
-    gather=True,
 )
 NEW_SESSIONS = Table("stg_card_sessions", SESSIONS.types)
 REJECT_BURSTS = Table(
-    "terminal_reject_bursts",
-    {"terminal": "string", "window_start": TIME, "window_end": TIME, **_COUNT_TYPES},
-    part="to_date(window_start)",
-    gather=True,
+    "terminal_reject_bursts", {"terminal": "string", "window_start": TIME, "window_end": TIME, **_COUNT_TYPES}
 )
-SLOTS = Table("terminal_slots", {"terminal": "string", "slot": TIME, **_COUNT_TYPES}, part="to_date(slot)")
-NEW_SLOTS = Table("stg_terminal_slots", SLOTS.types, SLOTS.part, gather=True)
+SLOTS = Table("terminal_slots", {"terminal": "string", "slot": TIME, **_COUNT_TYPES})
+NEW_SLOTS = Table("stg_terminal_slots", SLOTS.types)
 
 
-def keep_sessions(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
+def keep_sessions(transactions: DataFrame, store_dir: str, period: timedelta = HOURLY) -> DataStreamWriter:
     """A writer that keeps each card's sessions: its operations up to a pause of 20 minutes or more."""
-    return merge_into(on_cards(transactions), store_dir, _extend_sessions)
+    return merge_into(on_cards(transactions), store_dir, partial(_extend_sessions, period))
 
 
-def watch_terminals(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
+def watch_terminals(transactions: DataFrame, store_dir: str, period: timedelta = HOURLY) -> DataStreamWriter:
     """A writer that keeps the hours, starting every 20 minutes, in which a terminal rejected three or more."""
-    return merge_into(transactions.where("terminal IS NOT NULL"), store_dir, _update_bursts)
+    return merge_into(transactions.where("terminal IS NOT NULL"), store_dir, partial(_update_bursts, period))
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and return all card sessions, those still open included."""
-    return replay(open_tables(spark, data_dir), TRANSACTIONS, keep_sessions).read(SESSIONS)
+    return replay(open_tables(spark, data_dir), TRANSACTIONS, partial(keep_sessions, period=DAILY)).read(SESSIONS)
 
 
 def stream_terminal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and return the terminals' bursts of rejected operations."""
-    return replay(open_tables(spark, data_dir), TRANSACTIONS, watch_terminals).read(REJECT_BURSTS)
+    tables = open_tables(spark, data_dir)
+    return replay(tables, TRANSACTIONS, partial(watch_terminals, period=DAILY)).read(REJECT_BURSTS)
 
 
-def _extend_sessions(store: Store, batch: DataFrame) -> None:
+def _extend_sessions(period: timedelta, store: Store, batch: DataFrame) -> None:
+    """Sessions are kept by the period of their end and by how many periods they span, rounded up to a power of two.
+
+    So a part's name tells which times its sessions can touch, however long they are.
+    """
+    calendar = Calendar.of(store, period)
+    start, end = calendar.period("session_start"), calendar.period("session_end")
+    span = f"bigint(pow(2, ceil(log2({end} - {start} + 1))))"
+    sessions = replace(SESSIONS, part=f"concat({end}, '_', {span})", gather=True)
+
     summary = named(
         session_start="min(trans_date)",
         session_end="max(trans_date)",
@@ -78,17 +87,23 @@ def _extend_sessions(store: Store, batch: DataFrame) -> None:
     )
     by_slot = take_unseen(store, batch).groupBy("card_num", *named(slot=_SLOT_START))
     new = store.replace(NEW_SESSIONS, by_slot.agg(*summary))
+    first, last = calendar.period(f"session_start - {_SLOT}"), calendar.period(f"session_end + {_SLOT}")
+    reached = values_in(new, f"explode(sequence({first}, {last}))")
+
+    def is_reached(part: str) -> bool:
+        ends_in, periods = map(int, part.split("_"))
+        return any(ends_in - periods < each <= ends_in for each in reached)
+
     reach = named(reach_start=f"min(session_start) - {_SLOT}", reach_end=f"max(session_end) + {_SLOT}")
-    earliest = new.select(reach).first().reach_start
-    if earliest is None:
-        return
-    touched = (
-        store.read(SESSIONS, since=earliest.date())
+    touched = materialize(
+        store.read_parts(sessions, list(filter(is_reached, store.parts(sessions))))
         .join(new.groupBy("card_num").agg(*reach), "card_num")
         .where("session_end > reach_start AND session_start < reach_end")
+        .select(sessions.columns)
     )
-    days = values_in(touched, SESSIONS.part)
-    store.replace_parts(SESSIONS, days, _joined(store.read_parts(SESSIONS, days).unionByName(new)))
+    parts = values_in(touched, sessions.part)
+    untouched = store.read_parts(sessions, parts).join(touched, ["card_num", "session_start"], "left_anti")
+    store.replace_parts(sessions, parts, untouched.unionByName(_joined(touched.unionByName(new))))
 
 
 def _joined(sessions: DataFrame) -> DataFrame:
@@ -100,17 +115,23 @@ def _joined(sessions: DataFrame) -> DataFrame:
         .selectExpr("*", f"sum(if(joins, 0, 1)) OVER ({rows} CURRENT ROW) AS session_no")
         .groupBy("card_num", "session_no")
         .agg(*named(session_start="min(session_start)", session_end="max(session_end)", **sums))
+        .drop("session_no")
     )
 
 
-def _update_bursts(store: Store, batch: DataFrame) -> None:
+def _update_bursts(period: timedelta, store: Store, batch: DataFrame) -> None:
+    calendar = Calendar.of(store, period)
+    new_slots, bursts = calendar.keeping(NEW_SLOTS, "slot"), calendar.keeping(REJECT_BURSTS, "window_start")
     by_slot = take_unseen(store, batch).groupBy("terminal", *named(slot=_SLOT_START))
-    store.replace(NEW_SLOTS, by_slot.agg(*named(**_COUNTS)))
-    store.append_staged(SLOTS, NEW_SLOTS)
-    arrived = [date.fromisoformat(part) for part in store.parts(NEW_SLOTS)]
-    days = {day - timedelta(days=back) for day in arrived for back in (0, 1)}
-    bursts = _bursts(store.read_parts(SLOTS, days | {day + timedelta(days=1) for day in arrived}))
-    store.replace_parts(REJECT_BURSTS, days, bursts.where(bursts.window_start.cast("date").isin(days)))
+    terminals = store.replace(new_slots, by_slot.agg(*named(**_COUNTS))).select("terminal").distinct()
+    store.append_staged(SLOTS, new_slots)
+
+    to_last_slot = timedelta(minutes=SLOT_MINUTES * (SLOTS_PER_WINDOW - 1))
+    starts = calendar.near(store.parts(new_slots), back=to_last_slot, ahead=timedelta())
+    slots = store.read_parts(SLOTS, calendar.near(starts, back=timedelta(), ahead=to_last_slot))
+    found = _bursts(slots.join(terminals, "terminal", "left_semi")).where(F.expr(bursts.part).isin(starts))
+    untouched = store.read_parts(bursts, starts).join(terminals, "terminal", "left_anti")
+    store.replace_parts(bursts, starts, untouched.unionByName(found.select(bursts.columns)))
 
 
 def _bursts(slots: DataFrame) -> DataFrame:

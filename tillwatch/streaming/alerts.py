@@ -2,25 +2,25 @@
 
 Document alerts are final at once. A sequence alert is not: a late transaction can slip between two
 others, completing one pattern and breaking another. Keeping every card's past in the state store
-would pin a hot card to one task, so operations are kept in a table by day instead, and each batch
+would pin a hot card to one task, so operations are kept in a table by hour instead, and each batch
 judges again the stretches of the cards that it touches.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions import rules
 from tillwatch.functions.columns import TRANS_MIDNIGHT, first_met
-from tillwatch.functions.literals import sql_span
-from tillwatch.model import AMOUNT, TIME, TRANSACTIONS, Table
+from tillwatch.model import AMOUNT, BLACKLIST, OPERATIONAL, TIME, TRANSACTIONS, Table
 from tillwatch.operators import sequences
 from tillwatch.operators.alerts import DOCUMENTS
-from tillwatch.operators.keyed import lookup
+from tillwatch.operators.keyed import lookup, values_in
 from tillwatch.operators.links import card_holders, with_city
 from tillwatch.operators.ordered import KeyOrder
 from tillwatch.operators.slicing import sliced_lookup
@@ -28,6 +28,7 @@ from tillwatch.sources.lines import not_yet_in
 from tillwatch.sources.tables import Tables, open_tables
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.store import Store
+from tillwatch.streaming.periods import DAILY, HOURLY, Calendar
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import merge_into
 
@@ -35,14 +36,10 @@ _ALERT = {"trans_id": "bigint", "card_num": "string", "trans_date": TIME}
 CITY_ALERTS = Table(
     "different_cities_alerts",
     {**_ALERT, "city": "string", "next_trans_id": "bigint", "next_date": TIME, "next_city": "string"},
-    TRANSACTIONS.part,
-    gather=True,
 )
 GUESSING_ALERTS = Table(
     "selection_amount_alerts",
     {**_ALERT, "amt": AMOUNT, "first_date": TIME, "first_amt": AMOUNT, "second_amt": AMOUNT},
-    TRANSACTIONS.part,
-    gather=True,
 )
 DOCUMENT_ALERTS = Table(
     "document_alerts",
@@ -55,46 +52,44 @@ DOCUMENT_ALERTS = Table(
         "phone": "string",
         "event_type": "string",
     },
+    part="to_date(event_dt)",
+    gather=True,
 )
 RAISED = Table("stg_document_alerts", DOCUMENT_ALERTS.types)
-OPERATIONS = Table("card_operations", TRANSACTIONS.types, TRANSACTIONS.part)
-ARRIVALS = Table("stg_card_operations", TRANSACTIONS.types, TRANSACTIONS.part)
+OPERATIONS = Table("card_operations", TRANSACTIONS.types)
+ARRIVALS = Table("stg_card_operations", TRANSACTIONS.types)
 
 
 @dataclass(frozen=True)
 class SequenceRule:
     """A rule whose verdict on a transaction depends on its card's others within `reach`.
 
-    `find` turns operations into rows of `alerts`. Twice the reach must not exceed a day.
+    `find` turns operations into rows of `alerts`.
     """
 
     alerts: Table
     reach: timedelta
     find: Callable[[DataFrame, KeyOrder], DataFrame]
 
-    def watch(self, transactions: DataFrame, store_dir: str) -> DataStreamWriter:
+    def watch(self, transactions: DataFrame, store_dir: str, period: timedelta = HOURLY) -> DataStreamWriter:
         """A writer after each of whose batches the alert table is right for all that has arrived."""
-        return merge_into(sequences.on_cards(transactions), store_dir, self._judge_again)
-
-    def _judge_again(self, store: Store, batch: DataFrame) -> None:
-        spans = materialize(sequences.card_spans(store.replace(ARRIVALS, batch)))
-        store.append_staged(OPERATIONS, ARRIVALS)
-        arrived = [date.fromisoformat(part) for part in store.parts(ARRIVALS)]
-        days = {day + timedelta(days=offset) for day in arrived for offset in (-1, 0, 1)}
-
-        operations = store.read_parts(OPERATIONS, days)
-        found = self.find(sequences.around(operations, spans, 2 * self.reach), sequences.card_order(operations))
-        earlier = store.read_parts(self.alerts, days)
+        return merge_into(sequences.on_cards(transactions), store_dir, partial(self._judge_again, period))
+
+    def _judge_again(self, period: timedelta, store: Store, batch: DataFrame) -> None:
+        calendar = Calendar.of(store, period)
+        alerts, arrivals = calendar.keeping(self.alerts, "trans_date"), calendar.keeping(ARRIVALS, "trans_date")
+        spans = materialize(sequences.card_spans(store.replace(arrivals, batch)))
+        store.append_staged(OPERATIONS, arrivals)
+        judged = calendar.near(store.parts(arrivals), self.reach, self.reach)
+
+        operations = store.read_parts(OPERATIONS, calendar.near(judged, self.reach, self.reach))
+        touched = materialize(sequences.around(operations, spans, 2 * self.reach).select(OPERATIONS.columns))
+        found = self.find(touched, sequences.card_order(touched)).where(F.expr(alerts.part).isin(judged))
+        earlier = store.read_parts(alerts, judged)
         both = found.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
         # Only where an arrival can matter has all evidence been read. Elsewhere the earlier verdicts hold.
-        standing = lookup(both, spans, "card_num").where(f"is_new = {self._is_affected(arrived)}")
-        store.replace_parts(self.alerts, days, standing)
-
-    def _is_affected(self, arrived: list[date]) -> str:
-        """SQL for whether a transaction is within reach of its card's span and of a day with arrivals."""
-        days, reach = ", ".join(f"DATE '{day}'" for day in arrived), sql_span(self.reach)
-        near_day = f"to_date(trans_date - {reach}) IN ({days}) OR to_date(trans_date + {reach}) IN ({days})"
-        return f"coalesce({sequences.near_span(self.reach)} AND ({near_day}), false)"
+        is_affected = f"coalesce({sequences.near_span(self.reach)}, false)"
+        store.replace_parts(alerts, judged, lookup(both, spans, "card_num").where(f"is_new = {is_affected}"))
 
 
 AMOUNT_GUESSING = SequenceRule(GUESSING_ALERTS, rules.GUESSING_LIMIT, sequences.guessed_amounts)
@@ -109,23 +104,31 @@ def city_hopping(tables: Tables) -> SequenceRule:
     return SequenceRule(CITY_ALERTS, rules.TRAVEL_LIMIT, find)
 
 
-def check_documents(transactions: DataFrame, store_dir: str, tables: Tables) -> DataStreamWriter:
+def check_documents(transactions: DataFrame, store_dir: str, data_dir: str) -> DataStreamWriter:
     """A writer that appends one alert for each transaction with an invalid passport or account.
 
+    Holders and the blacklist come from `data_dir`, and are read again whenever a load has changed them.
     The join runs inside the batch, where a hot card can be cut into slices; in a stream-static join it cannot.
     """
-    holders = card_holders(tables).select("card_num", "account_num", "passport_num", "phone", *DOCUMENTS)
-    holders = materialize(holders)
     event_type = first_met(rules.document_rules(TRANS_MIDNIGHT))
+    holders, read_from = None, None
 
     def check(store: Store, batch: DataFrame) -> None:
+        nonlocal holders, read_from
+        tables = open_tables(store.spark, data_dir)
+        folders = [tables.paths(table) for table in (BLACKLIST, *(each.history for each in OPERATIONAL))]
+        if folders != read_from:
+            current = card_holders(tables).select("card_num", "account_num", "passport_num", "phone", *DOCUMENTS)
+            holders, read_from = materialize(current), folders
+
         alerts = (
             sliced_lookup(batch, holders, "card_num", "inner")
             .selectExpr("*", "trans_date AS event_dt", "passport_num AS passport", f"{event_type} AS event_type")
             .where("event_type IS NOT NULL")
         )
         raised = store.replace(RAISED, alerts.select(RAISED.columns).distinct())
-        store.append(DOCUMENT_ALERTS, not_yet_in(raised, store.read(DOCUMENT_ALERTS)))
+        earlier = store.read_parts(DOCUMENT_ALERTS, values_in(raised, DOCUMENT_ALERTS.part))
+        store.append(DOCUMENT_ALERTS, not_yet_in(raised, earlier))
 
     return merge_into(transactions, store_dir, check)
 
@@ -133,15 +136,16 @@ def check_documents(transactions: DataFrame, store_dir: str, tables: Tables) ->
 def stream_different_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and return the different-cities alerts that stand at its end."""
     tables = open_tables(spark, data_dir)
-    return replay(tables, TRANSACTIONS, city_hopping(tables).watch).read(CITY_ALERTS)
+    return replay(tables, TRANSACTIONS, partial(city_hopping(tables).watch, period=DAILY)).read(CITY_ALERTS)
 
 
 def stream_selection_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and return the amount-guessing alerts that stand at its end."""
-    return replay(open_tables(spark, data_dir), TRANSACTIONS, AMOUNT_GUESSING.watch).read(GUESSING_ALERTS)
+    tables = open_tables(spark, data_dir)
+    return replay(tables, TRANSACTIONS, partial(AMOUNT_GUESSING.watch, period=DAILY)).read(GUESSING_ALERTS)
 
 
 def stream_document_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fact as a stream and return the alerts on invalid passports and accounts."""
     tables = open_tables(spark, data_dir)
-    return replay(tables, TRANSACTIONS, partial(check_documents, tables=tables)).read(DOCUMENT_ALERTS)
+    return replay(tables, TRANSACTIONS, partial(check_documents, data_dir=data_dir)).read(DOCUMENT_ALERTS)

@@ -8,7 +8,7 @@ from tillwatch.model import TRANSACTIONS, Table
 from tillwatch.session import concurrently
 from tillwatch.sources import lines
 from tillwatch.sources.inbox import TRANSACTION_FEED, by_day
-from tillwatch.sources.readers import TEXT_OPTIONS, TEXT_SCHEMA, number_and_parse, with_split
+from tillwatch.sources.readers import TEXT_OPTIONS, TEXT_SCHEMA, judge_lines, with_split
 from tillwatch.sources.redelivery import redeliver
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.files import Folder, literal_path
@@ -18,8 +18,8 @@ from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import file_stream, merge_into, run_available
 
 INGESTED = Table(TRANSACTIONS.name, {**TRANSACTIONS.types, "file_date": "date", "file_name": "string"})
-DEDUPLICATED = Table(TRANSACTIONS.name, TRANSACTIONS.types)
-UNSEEN = Table("stg_unseen_transactions", TRANSACTIONS.types)
+DEDUPLICATED = Table(TRANSACTIONS.name, TRANSACTIONS.types, TRANSACTIONS.part)
+UNSEEN = Table("stg_unseen_transactions", TRANSACTIONS.types, TRANSACTIONS.part, gather=True)
 
 
 def ingest_files(spark: SparkSession, watched_dir: str, store_dir: str) -> DataStreamWriter:
@@ -30,12 +30,8 @@ def ingest_files(spark: SparkSession, watched_dir: str, store_dir: str) -> DataS
     """
 
     def ingest(store: Store, text: DataFrame) -> None:
-        parsed = number_and_parse(text)
-        writes = [
-            lambda: store.append(INGESTED, lines.accepted(parsed)),
-            lambda: store.append(lines.QUARANTINE, lines.rejected(parsed)),
-        ]
-        concurrently(spark, writes)
+        good, bad = judge_lines(text)
+        concurrently(spark, [lambda: store.append(INGESTED, good), lambda: store.append(lines.QUARANTINE, bad)])
 
     deliveries = f"{literal_path(watched_dir)}/{{{','.join(TRANSACTION_FEED.places)}}}"
     text = file_stream(spark, TEXT_SCHEMA).options(**TEXT_OPTIONS).text(deliveries)
@@ -45,16 +41,20 @@ def ingest_files(spark: SparkSession, watched_dir: str, store_dir: str) -> DataS
 def take_unseen(store: Store, batch: DataFrame) -> DataFrame:
     """Append the batch's transactions that the store has not seen to it, each once, and return them.
 
-    A repeat has the id and the time of its original, so only that range of the table is searched.
-    Copies within the batch collapse before the shuffle, however many there are.
+    A repeat has the id and the time of its original, so only the batch's own days are searched, and in
+    them only its ranges of ids. Copies within the batch collapse before the shuffle, however many there are.
     """
-    bounds = ["min(trans_id)", "max(trans_id)", "to_date(min(trans_date))", "to_date(max(trans_date))"]
-    low, high, first_day, last_day = batch.selectExpr(*bounds).first()
-    if low is None:
-        return store.replace(UNSEEN, batch)
-    seen = store.read(DEDUPLICATED, since=first_day).where(f"trans_id BETWEEN {low} AND {high}")
+    bounds = batch.groupBy(*named(day=DEDUPLICATED.part)).agg(*named(low="min(trans_id)", high="max(trans_id)"))
+    days = sorted(bounds.collect())
+    # Late rows get a range of their own, so that they do not widen that of the day in progress.
+    ranges = [
+        f"trans_id BETWEEN {min(day.low for day in some)} AND {max(day.high for day in some)}"
+        for some in (days[:-1], days[-1:])
+        if some
+    ]
+    seen = store.read_parts(DEDUPLICATED, [each.day for each in days]).where(" OR ".join(["false", *ranges]))
     unseen = store.replace(UNSEEN, batch.distinct().join(seen.select("trans_id"), "trans_id", "left_anti"))
-    store.append_staged(DEDUPLICATED, UNSEEN, (first_day, last_day))
+    store.append_staged(DEDUPLICATED, UNSEEN)
     return unseen
 
 

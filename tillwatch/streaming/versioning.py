@@ -3,11 +3,14 @@
 No mark applies here: a change that arrives late is slotted into its place among the key's versions.
 """
 
+from dataclasses import replace
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.columns import CHANGE_TIME
-from tillwatch.model import ACCOUNTS, Dimension, Table
+from tillwatch.model import ACCOUNTS, CLOSED_PART, OPEN_PART, Dimension, Table
 from tillwatch.operators.intervals import rebuild_ends
 from tillwatch.operators.keyed import first_per_key, lookup, values_in
 from tillwatch.operators.scd2 import new_versions
@@ -18,30 +21,40 @@ from tillwatch.storage.store import Store
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import merge_into
 
+_MAX_BUCKETS = 16_384
+# The history is laid out anew once it has outgrown its buckets by this factor.
+_OUTGROWN = 4
+_MAX_FOLDERS_PER_PART = 8
+
 
 def keep_history(
-    source_rows: DataFrame, store_dir: str, dimension: Dimension = ACCOUNTS, buckets: int = 16
+    source_rows: DataFrame, store_dir: str, dimension: Dimension = ACCOUNTS, bucket_rows: int = 20_000
 ) -> DataStreamWriter:
     """A writer that adds a version for each new change time of a key, and rebuilds that key's ends.
 
-    The history is kept in hash buckets, and only those of changed keys are rewritten. Choose more
-    `buckets` than a batch has changed keys; the first batch fixes the number. Each streamed version
+    The history is kept in hash buckets of about `bucket_rows` rows, each with its open rows apart
+    from the closed ones. A batch reads the buckets of its keys, appends what they gain, and rewrites
+    only the parts in which a row changes: the open one, unless a change is late. Each streamed version
     remembers the day of its extract as `snapshot_date`.
     """
     staging = Table(f"stg_{dimension.entity}", {**dimension.history.types, "snapshot_date": "date"})
-    version = [dimension.key, "effective_from"]
+    key, version = dimension.key, [dimension.key, "effective_from"]
 
     def merge(store: Store, batch: DataFrame) -> None:
-        bucket = f"pmod(xxhash64({dimension.key}), {store.progress.setdefault('buckets', buckets)})"
-        history = Table(dimension.history.name, staging.types, part=bucket, gather=True)
-
+        history, bucket = _in_buckets(store, replace(dimension.history, types=staging.types), key, bucket_rows)
         timed = in_warehouse_terms(batch).where(f"{CHANGE_TIME} IS NOT NULL")
         offered = new_versions(timed, dimension, CHANGE_TIME, "snapshot_date")
         offered = store.replace(staging, first_per_key(offered, version, ["snapshot_date"]))
-        gained = materialize(_gained(offered, store.read_parts(history, values_in(offered, bucket)), version))
+        parts = [f"{state}_{number}" for number in values_in(offered, bucket) for state in (OPEN_PART, CLOSED_PART)]
+        held = materialize(lookup(store.read_parts(history, parts), offered.select(key).distinct(), key, "left_semi"))
 
-        touched = values_in(gained, bucket)
-        store.replace_parts(history, touched, _slotted_in(gained, store.read_parts(history, touched), dimension))
+        gained = materialize(_gained(offered, held, version))
+        changed = materialize(_slotted_in(gained, held, dimension))
+        stale = values_in(held.join(changed, version, "left_semi"), history.part)
+        stale += store.scattered_parts(history, _MAX_FOLDERS_PER_PART)
+        unchanged = store.read_parts(history, stale).join(changed, version, "left_anti")
+        store.replace_parts(history, stale, unchanged.unionByName(changed))
+        store.progress["history_rows"] += gained.count()
 
     return merge_into(source_rows, store_dir, merge)
 
@@ -54,6 +67,22 @@ def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(tables, ACCOUNTS.snapshots, keep_history, store.root).read(ACCOUNTS.history)
 
 
+def _in_buckets(store: Store, history: Table, key: str, bucket_rows: int) -> tuple[Table, str]:
+    """The history as it is stored, and SQL for a key's bucket. A new or outgrown layout is written first."""
+    progress = store.progress
+    if "history_rows" not in progress:
+        progress.update(history_rows=store.read(history).count(), buckets=0)
+    fitting = min(max(ceil(progress["history_rows"] / bucket_rows), 1), _MAX_BUCKETS)
+    is_outgrown = fitting >= _OUTGROWN * progress["buckets"]
+    if is_outgrown:
+        progress["buckets"] = fitting
+    bucket = f"pmod(xxhash64({key}), {progress['buckets']})"
+    bucketed = replace(history, part=f"concat({history.part}, '_', {bucket})", gather=True)
+    if is_outgrown:
+        store.replace(bucketed, store.read(history))
+    return bucketed, bucket
+
+
 def _gained(offered: DataFrame, history: DataFrame, version: list[str]) -> DataFrame:
     """The offered versions that the history lacks, or has only from a later extract.
 
@@ -65,9 +94,9 @@ def _gained(offered: DataFrame, history: DataFrame, version: list[str]) -> DataF
 
 
 def _slotted_in(gained: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
-    """The history with the gained versions. Keys that gain none stay exactly as they are."""
+    """The gained versions, and those rows of their keys whose ends they change."""
     key = dimension.key
-    changed_keys = gained.select(key).distinct()
-    standing = lookup(history, changed_keys, key, "left_semi").join(gained, [key, "effective_from"], "left_anti")
-    rebuilt = rebuild_ends(standing.unionByName(gained), dimension).select(history.columns)
-    return lookup(history, changed_keys, key, "left_anti").unionByName(rebuilt)
+    of_changed_keys = lookup(history, gained.select(key).distinct(), key, "left_semi")
+    standing = of_changed_keys.join(gained, [key, "effective_from"], "left_anti")
+    both = standing.selectExpr("*", "false AS is_gained").unionByName(gained.selectExpr("*", "true AS is_gained"))
+    return rebuild_ends(both, dimension).where("is_gained OR effective_to != old_effective_to").select(history.columns)
