@@ -30,6 +30,8 @@ def test_create_load_inspect_and_query_a_warehouse(spark, odd_tables, tmp_path,
 
     assert main(["run", "rule_different_cities", warehouse, "--output", output]) == 0
     assert spark.read.parquet(output).select("city", "next_city").collect() == [("north", "south")]
+    assert main(["report", warehouse]) == 0
+    assert "different cities" in capsys.readouterr().out
 
 
 def test_options_are_typed_by_the_job_that_takes_them():

@@ -80,6 +80,31 @@ def test_legacy_load_closes_and_reports_all_versions(spark, odd_tables, tables_o
     assert bag(report.where(last_day).drop("file_date")) == bag(sql(tables_of(**expected), last_report).fetchall())
 
 
+def test_late_deliveries_end_in_the_report_of_a_punctual_load(spark, tables_of, tmp_path):
+    rows = odd_bank(seed=0)
+    # Made-up lines. On the first day, the late one comes between a pair of alerts; the second day has a single file.
+    planted = [("000", 10**6, "00", "north"), ("000", 10**6 + 1, "20", "south"), ("999", 10**6 + 2, "10", "north")]
+    lines = [line for line in rows["transaction_files"] if line[1] == DAYS[0]] + [
+        (f"transactions_30052025_{file}.csv", DAYS[0], number, f"{number};2025-05-30 12:{minute}:00;1;X;;;{terminal}")
+        for file, number, minute, terminal in planted
+    ]
+    second_day = min(line[0] for line in rows["transaction_files"] if line[1] == DAYS[1])
+    lines += [line for line in rows["transaction_files"] if line[:2] == (second_day, DAYS[1])]
+    rows["dim_terminals_hist"] += [(city, "POS", city, None, LONG_AGO, OPEN, "0") for city in ("north", "south")]
+    punctual = [line for line in lines if line[1] == DAYS[0] and "_999" not in line[0]]
+    folder = tables_of(**rows | {"transaction_files": lines})
+
+    final = naive_load(folder, REPORT_TIME)
+    before = bag(naive_load(tables_of(**rows | {"transaction_files": punctual}), REPORT_TIME)[REPORT.name])
+    after = bag(final[REPORT.name])
+    expected = {"kept": before & after, "added": after - before, "withdrawn": before - after}
+    assert all(expected.values())
+    for _ in range(2):
+        found = daily.load_late_deliveries(spark, folder, str(tmp_path)).collect()
+        assert {status: bag(row[:-1] for row in found if row.status == status) for status in expected} == expected
+    assert stored(spark, tmp_path) == bags(final)
+
+
 class Branch:
     """A made-up bank with one client and two cards, whose files are delivered by hand."""
 
@@ -155,7 +180,7 @@ def test_incomplete_days_keep_waiting_and_leave_no_trace(branch):
     assert branch.published().store.version == 1
 
 
-def test_late_files_add_only_transactions_and_a_shrunken_snapshot_can_be_held_back(branch):
+def test_late_files_leave_histories_and_marks_alone_and_a_shrunken_snapshot_can_be_held_back(branch):
     branch.deliver(DAYS[0], "1;2025-05-30 08:00:00;1;C;PAYMENT;SUCCESS;T1")
     branch.load().run()
     marks = branch.published().marks
@@ -167,3 +192,12 @@ def test_late_files_add_only_transactions_and_a_shrunken_snapshot_can_be_held_ba
     assert bag(warehouse.store.read(TRANSACTIONS).select("trans_id")) == bag([(1,), (2,)])
     assert bag(warehouse.store.read(CARDS.history).select("deleted_flg")) == bag([("0",), ("0",)])
     assert warehouse.marks == marks
+
+    branch.load().run()
+    branch.deliver(DAYS[0], "4;2025-05-30 09:00:00;1;C;PAYMENT;SUCCESS;T1", number=2, terminals=[])
+    write_workbook(branch.inbox / "passport_blacklist_30052025.xlsx", [["date", "passport"], [45807, "P1"]])
+    steps = [step for _, step in branch.load().steps()]
+    assert steps == [Step.PUBLISHED, Step.NEEDS_BACKFILL, Step.LIST_TOO_LATE, Step.ARCHIVED]
+    assert branch.waiting() == {"passport_blacklist_30052025.xlsx"}
+    assert {feed for feed, *_ in branch.published().ledger(DAYS)} == {"transactions", "terminals"}
+    assert branch.published().marks["transactions"] == datetime(2025, 5, 31, 8)

@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from tillwatch.catalog import all_jobs, options_of, read_options
 from tillwatch.model import WAREHOUSE_TABLES
+from tillwatch.plans.fraud.report import report_latest_day
 from tillwatch.plans.load.daily import DailyLoad, Step, describe
+from tillwatch.plans.load.lifecycle import adopt_existing_warehouse
 from tillwatch.plans.load.warehouse import MARKS, Warehouse
 from tillwatch.session import build_session
 from tillwatch.sources.inbox import Inbox
@@ -18,8 +20,9 @@ from tillwatch.sources.operational import Database, Extracts
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.store import Store
 
-# The exit code of a load that left an incomplete day waiting, so that a scheduler can raise an alarm.
-DAYS_WAITING = 3
+# The exit codes of a load that left files waiting, or transactions unjudged, so that a scheduler can raise an alarm.
+DAYS_WAITING, BACKFILL_DUE = 3, 4
+_EXIT_CODES = {Step.INCOMPLETE: DAYS_WAITING, Step.LIST_TOO_LATE: DAYS_WAITING, Step.NEEDS_BACKFILL: BACKFILL_DUE}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -28,10 +31,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _init(arguments: argparse.Namespace) -> None:
-    """Create a warehouse, empty or on top of existing Parquet tables."""
+    """Create a warehouse, empty or from existing Parquet tables."""
     spark = build_session(arguments.master)
-    if arguments.tables:
+    if arguments.tables and arguments.in_place:
         Warehouse.starting_from(open_tables(spark, arguments.tables), WAREHOUSE_TABLES, arguments.warehouse)
+    elif arguments.tables:
+        adopt_existing_warehouse(spark, arguments.tables, arguments.warehouse)
     else:
         Warehouse.starting_empty(spark, WAREHOUSE_TABLES, arguments.warehouse)
 
@@ -49,10 +54,15 @@ def _load(arguments: argparse.Namespace) -> int:
     exit_code = 0
     for day, step in load.steps():
         print(f"{day}: {step.value}")
-        exit_code = DAYS_WAITING if step is Step.INCOMPLETE else exit_code
+        exit_code = max(exit_code, _EXIT_CODES.get(step, 0))
     return exit_code
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    """Report on the latest loaded day, stamped with the clock."""
+    report_latest_day(build_session(arguments.master), arguments.data, arguments.store).show(truncate=False)
+
+
 def _status(arguments: argparse.Namespace) -> None:
     """Show a warehouse's tables and marks."""
     store = _existing(build_session(arguments.master), arguments.warehouse)
@@ -108,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     init = command(_init)
     init.add_argument("warehouse")
     init.add_argument("--tables", help="a folder with the facts and histories to start from")
+    init.add_argument("--in-place", action="store_true", help="use the tables where they lie, without a copy by day")
 
     load = command(_load)
     load.add_argument("warehouse")
@@ -119,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--extracts", help="a folder with the daily extracts of the operational tables")
     source.add_argument("--database", type=Path, help="a JSON file with the JDBC settings of the live database")
 
+    report = command(_report)
+    report.add_argument("data", help="a warehouse, or a folder of Parquet tables")
+    report.add_argument("--store", help="the store to whose report table the rows are appended")
+
     command(_status).add_argument("warehouse")
     command(_superseded).add_argument("warehouse")
     command(_jobs)

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.columns import named
-from tillwatch.model import REPORT, Table
+from tillwatch.functions.literals import small_frame, sql_time
+from tillwatch.model import REPORT, TRANSACTIONS, Table
 from tillwatch.operators.alerts import batch_report, historical_report
 from tillwatch.operators.legacy_alerts import all_versions_report
 from tillwatch.session import concurrently
@@ -18,6 +19,7 @@ BATCH_TIME = datetime(2025, 5, 15)
 REPORT_TIME = datetime(2025, 6, 2, 6)
 
 _EVENT = {column: kind for column, kind in REPORT.types.items() if column != "report_dt"}
+STAGED_REPORT = Table("stg_rep_fraud", REPORT.types)
 REPORT_BY_DAY = Table(
     "rep_fraud_by_day", {"trans_id": "bigint", "report_day": "date", **_EVENT}, part="report_day", gather=True
 )
@@ -35,6 +37,22 @@ def fraud_report(
     return _append(Store.at(spark, store_dir), alerts)
 
 
+def report_latest_day(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Append the report of the latest loaded day, from its first transaction on and stamped with the clock.
+
+    Returns this run's rows with their batch time. An empty fact gives none.
+    """
+    tables, store = open_tables(spark, data_dir), Store.at(spark, store_dir)
+    newest_folder = max(map(date.fromisoformat, tables.parts(TRANSACTIONS)), default=None)
+    days = tables.read(TRANSACTIONS, since=newest_folder).groupBy(*named(day=TRANSACTIONS.part))
+    batch_time = days.agg(*named(first="min(trans_date)")).selectExpr("max(first)").first()[0]
+    alerts = batch_report(tables, batch_time, datetime.now()) if batch_time else small_frame(spark, [], REPORT.schema)
+    stored = store.replace(STAGED_REPORT, alerts)
+    store.append_staged(REPORT, STAGED_REPORT)
+    store.publish()
+    return stored.selectExpr(f"{sql_time(batch_time)} AS batch_ts", *_EVENT)
+
+
 def fraud_report_all_versions(
     spark: SparkSession,
     data_dir: str,

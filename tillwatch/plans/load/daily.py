@@ -1,7 +1,7 @@
 """The daily load: files and source changes in, facts, histories and the fraud report out."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from enum import Enum
@@ -23,25 +23,29 @@ from tillwatch.model import (
     Table,
     with_file_date,
 )
-from tillwatch.operators.alerts import batch_report
+from tillwatch.operators.alerts import batch_report, compare_reports
 from tillwatch.operators.keyed import stack, values_in
 from tillwatch.operators.legacy_alerts import all_versions_report
+from tillwatch.operators.marks import TRANSACTION_SOURCE
 from tillwatch.plans.fraud.report import REPORT_TIME
 from tillwatch.plans.load.increments import pull
 from tillwatch.plans.load.snapshots import share_missing
 from tillwatch.plans.load.warehouse import Warehouse
 from tillwatch.session import concurrently
-from tillwatch.sources.inbox import BLACKLIST_FEED, TERMINAL_FEED, Delivery, Inbox, by_day
+from tillwatch.sources.inbox import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, Delivery, Inbox, by_day
 from tillwatch.sources.lines import batch_times, good_lines
 from tillwatch.sources.operational import Extracts, OperationalSource
 from tillwatch.sources.readers import read_lists
 from tillwatch.sources.redelivery import redeliver
 from tillwatch.sources.tables import Tables, open_tables
+from tillwatch.storage.scratch import materialize, new_folder
 from tillwatch.storage.store import Store
 
 log = logging.getLogger(__name__)
 
-DAILY_REPORT = with_file_date(REPORT)
+DAILY_REPORT = replace(with_file_date(REPORT), part="file_date")
+# The rows that late files have 'added' to a day's report or 'withdrawn' from it.
+REPORT_CHANGES = Table("rep_fraud_changes", {**DAILY_REPORT.types, "status": "string"}, DAILY_REPORT.part)
 
 
 class Step(Enum):
@@ -50,9 +54,15 @@ class Step(Enum):
     INCOMPLETE = "incomplete, its files keep waiting"
     FACTS_WRITTEN = "facts written"
     PUBLISHED = "published"
+    NEEDS_BACKFILL = "a later day was loaded first, so its late transactions need fraud_report_backfill"
+    LIST_TOO_LATE = "a list came too late to be applied, and stays in the inbox"
     ARCHIVED = "files archived"
 
 
+# The steps of one day, ending with the files that keep waiting.
+_Progress = Generator[tuple[date, Step], None, list[Delivery]]
+
+
 @dataclass(frozen=True)
 class DailyLoad:
     """Loads the waiting days into the warehouse at `warehouse_dir`, oldest first, each all or nothing.
@@ -63,6 +73,9 @@ class DailyLoad:
     `report_time` is stamped on report rows (default: the clock). With `max_missing_share`, a day waits
     if one of its snapshots lacks more than that share of the dimension's live keys. With `legacy`,
     deletions close all versions of a key and the report joins all versions, as the old system did.
+
+    A late transaction file revises the last loaded day's report, and the changes are stored too. In a run
+    with `is_follow_up`, so is the whole report of a day that late files have only now completed.
     """
 
     spark: SparkSession
@@ -72,6 +85,7 @@ class DailyLoad:
     report_time: datetime | None = None
     max_missing_share: float | None = None
     legacy: bool = False
+    is_follow_up: bool = False
 
     def run(self) -> Store:
         """Load all that waits and return the published warehouse."""
@@ -86,37 +100,60 @@ class DailyLoad:
         loaded_days = {day for _, day, _ in ledger}
         for day, files in by_day(deliveries).items():
             waiting = [file for file in files if file.identity not in ledger]
-            load = self._add_to_loaded_day(waiting) if day in loaded_days else self._load_day(day, waiting)
-            for step in load:
-                yield day, step
-                if step is Step.PUBLISHED:
-                    loaded_days.add(day)
-            if day in loaded_days:
-                for file in files:
+            if waiting:
+                warehouse = self._published()
+                if warehouse.is_after_last_day(day):
+                    waiting = yield from self._load_day(warehouse, day, waiting)
+                else:
+                    waiting = yield from self._load_late(warehouse, day, waiting, day in loaded_days)
+            if done := [file for file in files if file not in waiting]:
+                for file in done:
                     self.inbox.archive(file)
                 yield day, Step.ARCHIVED
 
-    def _load_day(self, day: date, files: Sequence[Delivery]) -> Iterator[Step]:
-        warehouse = self._published()
+    def _load_day(self, warehouse: Warehouse, day: date, files: list[Delivery]) -> _Progress:
         batch_time = self._stage(warehouse, day, files)
         if batch_time is None:
-            yield Step.INCOMPLETE
-        elif warehouse.is_after_last_day(day):
-            warehouse.append_transactions()
-            warehouse.append_blacklist()
-            yield Step.FACTS_WRITTEN
-            self._finish(warehouse, day, files, batch_time)
-            yield Step.PUBLISHED
-        else:
-            self._publish_late(warehouse, files)
-            yield Step.PUBLISHED
+            yield day, Step.INCOMPLETE
+            return files
+        warehouse.append_transactions()
+        warehouse.append_blacklist()
+        yield day, Step.FACTS_WRITTEN
+        concurrently(self.spark, [partial(self._merge, warehouse, each, batch_time) for each in DIMENSIONS])
+        report = partial(self._report, warehouse, day, batch_time, is_revision=self.is_follow_up)
+        warehouse.publish(day, after=[report, partial(warehouse.record, files)])
+        yield day, Step.PUBLISHED
+        return []
 
-    def _add_to_loaded_day(self, files: Sequence[Delivery]) -> Iterator[Step]:
-        if files:
-            warehouse = self._published()
-            warehouse.stage_transactions(files)
-            self._publish_late(warehouse, files)
-            yield Step.PUBLISHED
+    def _load_late(self, warehouse: Warehouse, day: date, files: list[Delivery], was_loaded: bool) -> _Progress:
+        """Take only the transactions of a day that the warehouse has reached; its lists would undo newer ones.
+
+        The last loaded day is judged again. For an earlier one the histories have moved on, and no mark may move back.
+        """
+        transactions = [file for file in files if file.feed is TRANSACTION_FEED]
+        marks = dict(warehouse.marks)
+        if was_loaded:
+            batch_time = warehouse.stage_transactions(transactions) if transactions else None
+        elif not (batch_time := self._stage(warehouse, day, files)):
+            yield day, Step.INCOMPLETE
+            return files
+
+        if transactions:
+            warehouse.append_transactions()
+            last_writes = [partial(warehouse.record, transactions)]
+            if judged_from := warehouse.batch_time_of(day):
+                batch_time = min(judged_from, batch_time or judged_from)
+                last_writes.append(partial(self._report, warehouse, day, batch_time, is_revision=True))
+                source = TRANSACTION_SOURCE.name
+                marks[source] = max(marks[source], warehouse.marks[source])
+            warehouse.marks = marks
+            warehouse.publish(after=last_writes)
+            yield day, Step.PUBLISHED
+            if not judged_from:
+                yield day, Step.NEEDS_BACKFILL
+        if lists := [file for file in files if file not in transactions]:
+            yield day, Step.LIST_TOO_LATE
+        return lists
 
     def _published(self) -> Warehouse:
         return Warehouse(Store(self.spark, self.warehouse_dir))
@@ -140,31 +177,22 @@ class DailyLoad:
             for each in DIMENSIONS
         )
 
-    def _finish(self, warehouse: Warehouse, day: date, files: Sequence[Delivery], batch_time: datetime) -> None:
-        """Merge the histories, report on the result and publish the day."""
-        concurrently(self.spark, [partial(self._merge, warehouse, each, batch_time) for each in DIMENSIONS])
-        last_writes = [partial(self._report, warehouse, day, batch_time), partial(warehouse.record, files)]
-        warehouse.publish(day, after=last_writes)
-
-    @staticmethod
-    def _publish_late(warehouse: Warehouse, files: Sequence[Delivery]) -> None:
-        """Publish only the staged transactions of a day that the warehouse has passed.
-
-        Its snapshots would undo newer ones, no mark may move back, and reports are not revised.
-        """
-        warehouse.append_transactions()
-        warehouse.record(files)
-        warehouse.store.publish()
-
     def _merge(self, warehouse: Warehouse, dimension: Dimension, batch_time: datetime) -> None:
         if self.legacy:
             warehouse.close_all_versions(dimension, warehouse.source_keys(dimension), batch_time)
         warehouse.merge(dimension, batch_time)
 
-    def _report(self, warehouse: Warehouse, day: date, batch_time: datetime) -> None:
-        build = all_versions_report if self.legacy else batch_report
-        alerts = build(warehouse.store, batch_time, self.report_time or datetime.now())
-        warehouse.store.append(DAILY_REPORT, alerts.selectExpr("*", f"DATE '{day}' AS file_date"))
+    def _report(self, warehouse: Warehouse, day: date, batch_time: datetime, is_revision: bool) -> None:
+        store, build = warehouse.store, all_versions_report if self.legacy else batch_report
+        alerts = build(store, batch_time, self.report_time or datetime.now())
+        alerts = alerts.selectExpr("*", f"DATE '{day}' AS file_date")
+        warehouse.note_batch_time(batch_time)
+        if is_revision:
+            compared = materialize(compare_reports(store.read_parts(DAILY_REPORT, [day]), alerts))
+            store.replace_parts(DAILY_REPORT, [day], compared.where("status != 'withdrawn'"))
+            store.append(REPORT_CHANGES, compared.where("status != 'kept'"))
+        else:
+            store.append(DAILY_REPORT, alerts)
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -201,6 +229,27 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str, store_dir: str
     return describe(load.run())
 
 
+def load_late_deliveries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load each day without its last transaction file, deliver that late, and show how the day's report changes.
+
+    Returns every report row with the `status` 'kept', 'added' or 'withdrawn'.
+    """
+    load = _replay(open_tables(spark, data_dir), store_dir, from_nothing=False)
+    undelivered, inbox = load.inbox, Inbox(spark, new_folder(spark, "inbox"))
+    for files in by_day(undelivered.deliveries()).values():
+        late = sorted((file for file in files if file.feed is TRANSACTION_FEED), key=lambda file: file.file_name)[-1:]
+        for arrivals in ([file for file in files if file not in late], late) if late else ():
+            for file in arrivals:
+                undelivered.folder.move(file.place, inbox.folder / file.place)
+            replace(load, inbox=inbox, is_follow_up=arrivals is late).run()
+
+    store = Store(spark, load.warehouse_dir)
+    changes = store.read(REPORT_CHANGES)
+    kept = store.read(DAILY_REPORT).exceptAll(changes.where("status = 'added'").drop("status"))
+    both = kept.selectExpr("*", "'kept' AS status").unionByName(changes)
+    return both.select("file_date", *REPORT.columns, "status")
+
+
 def describe(warehouse: Tables) -> DataFrame:
     """One row per warehouse table: its size, its open live rows if it is a history, and its latest time."""
 
