@@ -23,6 +23,7 @@ from tillwatch.functions.columns import named
 from tillwatch.llm.tasks import Batches, chunks, map_batches, text_of
 from tillwatch.llm.tokenizing import TOKENIZING_BYTES, share_encoder
 from tillwatch.llm.words import from_bytes
+from tillwatch.operators.keyed import shuffle_partitions
 from tillwatch.storage.scratch import materialize
 
 
@@ -123,7 +124,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
     shards = max(1, ceil(rows.count() / shard_pieces))
     longest_first = (
         rows.select("*", *named(shard=f"pmod(xxhash64(row_no), {shards})", length="coalesce(row.length, 0)"))
-        .repartition(shards, "shard")
+        .repartition(min(shards, shuffle_partitions(rows)), "shard")
         .sortWithinPartitions("shard", F.desc("length"), "row_no")
     )
     schema = StructType([rows.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())

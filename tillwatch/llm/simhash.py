@@ -24,6 +24,7 @@ from tillwatch.llm.joins import by_row_key, row_key, salted_join
 from tillwatch.llm.tasks import Batches, free_name, map_batches, with_text_fields
 from tillwatch.llm.vantage import ShardTree, spanning_links, views_for
 from tillwatch.llm.words import runs, to_bytes, window_starts
+from tillwatch.operators.keyed import shuffle_partitions
 from tillwatch.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -93,7 +94,7 @@ def fingerprint_links(
     """Edges (`node`, `other`) that connect exactly the distinct fingerprints `node` which close pairs connect.
 
     The tops of the trees are fitted to at most `max_sample` fingerprints, which are all that is collected.
-    Once that bound is reached, shards grow beyond `shard_size` by a 16,000th of the table, at 8 bytes a point.
+    Shards have about `shard_size` points, or a 16,000th of all once the sample has reached its bound.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be from 0 to 63 bits")
@@ -112,8 +113,9 @@ def fingerprint_links(
     route = partial(_route, points.sparkSession.sparkContext.broadcast(trees))
     routed = map_batches(points.select("node"), route, "tree bigint, shard bigint, node bigint")
     # A shard is little data but much work, so its size in bytes must not decide the number of tasks.
-    dealt = routed.repartition(sum(tree.shard_count for tree in trees), "tree", "shard")
-    return dealt.groupBy("tree", "shard").applyInArrow(search, "node bigint, other bigint")
+    tasks = min(sum(tree.shard_count for tree in trees), shuffle_partitions(points))
+    shards = routed.repartition(tasks, "tree", "shard").groupBy("tree", "shard")
+    return shards.applyInArrow(search, "node bigint, other bigint")
 
 
 def _with_leaders(members: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:

@@ -36,6 +36,8 @@ from tillwatch.storage.scratch import materialize
 
 _RANKS = "ranks.bin"
 _SHARDS = "file string, shard int, n_documents bigint, n_tokens bigint"
+# Beyond this number shards grow instead, which keeps their listing small enough to collect. They are streamed anyway.
+_MAX_SHARDS = 1 << 16
 _MAGIC = b"TOK1"
 _BLOCK_HEADER = struct.Struct("<4sI")
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("data_bytes", "<u4")])
@@ -82,7 +84,7 @@ def write_token_files(
         partial(_code_documents, spark.sparkContext.broadcast(ranked)),
         "doc_id bigint, tie bigint, row_no bigint, n_tokens bigint, control binary, data binary",
     )
-    shards = max(1, ceil(vocabulary["count"].to_numpy().sum() / shard_tokens))
+    shards = min(max(ceil(vocabulary["count"].to_numpy().sum() / shard_tokens), 1), _MAX_SHARDS)
     ordered = coded.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     return task_files.commit_listing(map_batches(ordered, partial(_write_shard, folder.path), _SHARDS), folder)
 
