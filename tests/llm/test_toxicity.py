@@ -91,7 +91,7 @@ def test_odd_rows_and_a_bounded_sample(spark, monkeypatch):
     scored = score_toxicity(with_clashes(table(spark, [(None, text) for text in texts]), "score"), model).collect()
     assert len(scored) == len(texts)
     assert all((row.score >= 0.3) == ("grobnik" in (row.text or "")) for row in scored)
-    assert all(row.score == pytest.approx(model.score(pa.array([row.text or ""]))[0], abs=1e-6) for row in scored)
+    assert all(row.score == model.score(pa.array([row.text or ""]))[0] for row in scored)
     assert {row.score for row in scored if not row.text} == {0}
 
 

@@ -18,6 +18,7 @@ from tillwatch.llm.words import Words, lower_words, mix
 BUCKETS_PER_WORD = 3
 _PREFIX_BYTES = (None, 4, 6)
 _WINDOWS_PER_STEP = 1 << 13
+_WEIGHT_GRID = 2**-8
 
 
 @dataclass(frozen=True)
@@ -132,6 +133,10 @@ def train(texts: list[np.ndarray], labels: np.ndarray, training: Training = Trai
             parameter -= pace * training.learning_rate * direction
         np.subtract.at(net.embeddings, touched, pace * training.embedding_rate * row_gradients)
         net.embeddings[-1] = 0
+
+    # On this grid all sums are exact, so a score does not depend on the order in which a machine adds them up.
+    for layer in [*dense, net.embeddings]:
+        layer[:] = np.rint(layer / _WEIGHT_GRID) * _WEIGHT_GRID
     return net
 
 
