@@ -31,6 +31,9 @@ LAYOUTS = {
     "no hints at all": f"""<div class=a1><ul>{LINKS}</ul></div><div class=a2><div class=a3>{STORY}</div>
         <div class=a4><div><b>Kim</b><p>Nice one.</div><div><b>Lee</b><p>{CHATTER}</div></div></div>
         <div class=a5>&copy; Daily Tide. All rights reserved.</div>""",
+    "far more unmarked comment than story": f"""<div><h1>Daily Tide</h1><ul>{LINKS}</ul></div><div>
+        {STORY.replace("</h1>", "</h1><div>")}</div><div>{f"<div><b>Lee</b><p>{CHATTER * 2}</div>" * 8}</div></div>""",
+    "an article named after its author": f'<article class="post author-kim">{STORY}</article><p>{CHATTER * 5}',
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td colspan=2>&copy; Daily Tide</table>",
     "paragraphs as divs": f"""<div><ul>{LINKS}</ul></div><div><h1>Harbour reopens</h1><div class=x>{FIRST}</div>
         <div class=x>Ok.</div><div class=x>{SECOND}</div></div><div>Imprint</div>""",

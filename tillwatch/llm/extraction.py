@@ -13,6 +13,7 @@ from dataclasses import astuple, dataclass, fields
 from difflib import SequenceMatcher
 from enum import IntEnum
 from functools import cached_property, lru_cache, partial
+from itertools import dropwhile, takewhile
 from math import log
 
 import numpy as np
@@ -40,6 +41,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CIRCUMSTANCE = re.compile(r"(?<!\S)(?:category|tag)-\S+|\b(?:has|no|with|without)[-_]\S+")
 
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+_HOLDERS = frozenset(["article", "body", "center", "div", "html", "main", "section", "table", "td"])
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _TYPICAL_LENGTH = 80
 _FARTHEST_NEIGHBOUR = 8
@@ -143,12 +145,15 @@ def _label_blocks(batches: Batches) -> Batches:
 def _traits(page: Page) -> np.ndarray:
     """One row per block, in the order of `Weights`."""
     parts = _parts(page)
-    body = _body(page, parts)
+    readable = [block for block in page.blocks if parts[block.element] < _Part.FURNITURE]
+    article = _declared_body(page, parts, readable)
+    body = article or _densest_body(page, parts, readable)
     inside = {body}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
-    is_declared = _is_article(body)
+    up_to_body = takewhile(lambda block: block.element not in inside or block.element.tag == "h1", readable)
+    headline = [block.element for block in up_to_body if block.element.tag == "h1"][-1:]
 
     def traits(block: Block) -> tuple[float, ...]:
         element = block.element
@@ -158,9 +163,9 @@ def _traits(page: Page) -> np.ndarray:
             min(max(log(len(block.text) / _TYPICAL_LENGTH), -1), 3),
             block.link_share,
             block.text.endswith(_SENTENCE_ENDS),
-            element.tag == "h1",
+            element in headline,
             element in inside,
-            element not in inside and is_declared,
+            element not in inside and article is not None,
             parts[element] > (_Part.HEADER if is_title else _Part.CONTENT),
         )
 
@@ -195,32 +200,43 @@ def _parts(page: Page) -> dict[Element | None, _Part]:
     parts: dict[Element | None, _Part] = {None: _Part.UNMARKED}
     for element in page.elements:
         mark = _mark(element)
-        if mark > _Part.CONTENT and element.tag in ("div", "form", "section", "table") and landmarks[element]:
-            mark = _Part.UNMARKED if 2 * prose[element] > prose[page.elements[0]] else mark
+        if mark > _Part.CONTENT and landmarks[element]:
+            wraps_most = element.tag in ("form", *_HOLDERS) and 2 * prose[element] > prose[page.elements[0]]
+            mark = _Part.UNMARKED if wraps_most or _is_article(element) else mark
         parts[element] = max(parts[element.parent], mark)
     return parts
 
 
-def _body(page: Page, parts: dict[Element | None, _Part]) -> Element:
-    """The article with the most prose or, if none is declared, the element with the most prose close below it."""
-    own = _prose_by_element([block for block in page.blocks if parts[block.element] <= _Part.CONTENT])
-    titles = [block.element for block in page.blocks if block.element.tag == "h1"]
-    headlines = _with_descendants(page, Counter(title for title in titles if parts[title] < _Part.FURNITURE))
+def _declared_body(page: Page, parts: dict[Element | None, _Part], readable: list[Block]) -> Element | None:
+    """The article with the headline, or else with the most prose, unless all are mere teasers beside a longer text."""
+    prose = _with_descendants(page, _prose_by_element(readable))
+    headlines = _with_descendants(page, Counter(block.element for block in readable if block.element.tag == "h1"))
     articles = [element for element in page.elements if _is_article(element) and parts[element] <= _Part.CONTENT]
-    if articles:
-        prose = _with_descendants(page, own)
-        article = max(articles, key=lambda element: (headlines[element] > 0, prose[element]))
-        # Otherwise the articles are mere teasers beside a longer text.
-        if headlines[article] or len(articles) == 1 and not headlines or 4 * prose[article] > prose[page.elements[0]]:
-            return article
+    best = max(articles, key=lambda element: (headlines[element] > 0, prose[element]), default=None)
+    is_unrivalled = len(articles) == 1 and not headlines
+    return best if headlines[best] or is_unrivalled or 4 * prose[best] > prose[page.elements[0]] else None
 
+
+def _densest_body(page: Page, parts: dict[Element | None, _Part], readable: list[Block]) -> Element:
+    """The element with the most prose close below it. One with the first prose after the headline is favoured."""
+    unmarked = [block for block in readable if parts[block.element] <= _Part.CONTENT]
     near = Counter({page.elements[0]: 0})
-    for element, length in own.items():
-        holder = element if element.tag in ("div", "section", "td", "main", "body", "html") else element.parent
+    for element, length in _prose_by_element(unmarked).items():
+        holder = element if element.tag in _HOLDERS else element.parent
         near[holder] += length
         if holder.parent and holder.parent.tag not in ("html", "body"):
-            near[holder.parent] += length * (1.01 if holder is element and not element.attributes else 0.5)
-    return max(near, key=lambda each: near[each] * (1 + (_mark(each) == _Part.CONTENT) / 2 + (headlines[each] > 0)))
+            # Where text lies directly in a `div`, that may be one paragraph among others.
+            near[holder.parent] += length * (0.8 if element.tag == "div" else 0.5)
+
+    after_headline = dropwhile(lambda block: block.element.tag != "h1", unmarked)
+    lead = next((block.element for block in after_headline if _is_running_text(block)), None)
+    leads = _with_descendants(page, Counter([lead]))
+    return max(near, key=lambda each: near[each] * (1 + (_mark(each) == _Part.CONTENT) / 2 + 4 * leads[each]))
+
+
+def _is_running_text(block: Block) -> bool:
+    is_prose = block.text.endswith(_SENTENCE_ENDS) or len(block.text) > _TYPICAL_LENGTH
+    return is_prose and block.link_share < 0.5 and block.element.tag not in _HEADINGS
 
 
 def _prose_by_element(blocks: list[Block]) -> Counter:
