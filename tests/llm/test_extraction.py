@@ -60,6 +60,7 @@ def test_only_the_article_is_left(layout):
 def test_references_are_decoded_once_and_white_space_is_squeezed():
     html = "<article><p> 1 < 2 &amp;amp;\n\t<b>caf</b>&eacute;&nbsp;&#x1F600; &lt;p&gt; </p><p> </p><li>next</article>"
     assert main_text(html) == "1 < 2 &amp; café 😀 <p>\nnext"
+    assert main_text(f"<p>&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
 
 
 def test_neighbours_carry_a_block_that_the_classifier_alone_would_drop():

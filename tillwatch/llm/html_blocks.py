@@ -14,6 +14,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML's elements: those that start a new line, those without an end tag, and those whose text is not part of the page.
@@ -78,7 +80,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._top.is_hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self._top.is_link:
                 self._linked.append(self._pieces[-1])
 
