@@ -34,6 +34,10 @@ LAYOUTS = {
     "far more unmarked comment than story": f"""<div><h1>Daily Tide</h1><ul>{LINKS}</ul></div><div>
         {STORY.replace("</h1>", "</h1><div>")}</div><div>{f"<div><b>Lee</b><p>{CHATTER * 2}</div>" * 8}</div></div>""",
     "an article named after its author": f'<article class="post author-kim">{STORY}</article><p>{CHATTER * 5}',
+    "each paragraph in wrappers of its own": f"""<div class=a1><h1>Harbour reopens</h1>
+        {"".join(f"<div class=row><div class=col><p>{text}</div></div>" for text in (FIRST, "Ok.", SECOND))}</div>
+        <div class=a2><p>{CHATTER * 3}</div>""",
+    "an unmarked advert between paragraphs": STORY.replace("<p>Ok.", f"<div><a href=/buy>{CHATTER}</a></div><p>Ok."),
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td colspan=2>&copy; Daily Tide</table>",
     "paragraphs as divs": f"""<div><ul>{LINKS}</ul></div><div><h1>Harbour reopens</h1><div class=x>{FIRST}</div>
         <div class=x>Ok.</div><div class=x>{SECOND}</div></div><div>Imprint</div>""",

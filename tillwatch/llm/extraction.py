@@ -53,16 +53,16 @@ _FITTING_STEPS = 2000
 class Weights:
     """What each trait adds to a block's log-odds of being content, and the cost of parting two siblings.
 
-    The body is the element that holds the page's running text. It is declared if it is an `article`.
+    The body is what holds the page's running text. It is declared if it is an `article`.
     The defaults are set by hand for common layouts; `fit_weights` adapts them to labelled pages.
     """
 
-    bias: float = -2.5
+    bias: float = -3.5
     log_length: float = 0.8
     link_share: float = -6.0
     ends_sentence: float = 0.5
-    headline: float = 5.0
-    in_body: float = 7.0
+    headline: float = 6.0
+    in_body: float = 8.0
     outside_declared_body: float = -3.0
     in_furniture: float = -20.0
     smoothness: float = 1.5
@@ -147,8 +147,8 @@ def _traits(page: Page) -> np.ndarray:
     parts = _parts(page)
     readable = [block for block in page.blocks if parts[block.element] < _Part.FURNITURE]
     article = _declared_body(page, parts, readable)
-    body = article or _densest_body(page, parts, readable)
-    inside = {body}
+    inside = {article} if article else _densest_body(page, parts, readable)
+    is_whole_page = any(element.tag in ("html", "body") for element in inside)
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
@@ -157,10 +157,10 @@ def _traits(page: Page) -> np.ndarray:
 
     def traits(block: Block) -> tuple[float, ...]:
         element = block.element
-        is_title = element in inside and element.tag in _HEADINGS and body.tag not in ("html", "body")
+        is_title = element in inside and element.tag in _HEADINGS and not is_whole_page
         return (
             1,
-            min(max(log(len(block.text) / _TYPICAL_LENGTH), -1), 3),
+            min(max(log((block.prose + 1) / _TYPICAL_LENGTH), -1), 3),
             block.link_share,
             block.text.endswith(_SENTENCE_ENDS),
             element in headline,
@@ -176,7 +176,9 @@ def _smoothness_edges(blocks: list[Block], strength: float) -> Iterator[tuple[in
     last_child: dict[Element | None, int] = {}
     for place, block in enumerate(blocks):
         if place:
-            nearness = 2 / _tree_distance(blocks[place - 1].element, block.element)
+            before = blocks[place - 1].element
+            is_other_kind = (before.tag in _HOLDERS) != (block.element.tag in _HOLDERS)
+            nearness = 2 / (_tree_distance(before, block.element) + is_other_kind)
             yield place - 1, place, round(strength * nearness**2)
         sibling = last_child.get(block.element.parent, place)
         if sibling < place - 1:
@@ -217,21 +219,39 @@ def _declared_body(page: Page, parts: dict[Element | None, _Part], readable: lis
     return best if headlines[best] or is_unrivalled or 4 * prose[best] > prose[page.elements[0]] else None
 
 
-def _densest_body(page: Page, parts: dict[Element | None, _Part], readable: list[Block]) -> Element:
-    """The element with the most prose close below it. One with the first prose after the headline is favoured."""
-    unmarked = [block for block in readable if parts[block.element] <= _Part.CONTENT]
+def _densest_body(page: Page, parts: dict[Element | None, _Part], readable: list[Block]) -> set[Element]:
+    """The twins with the most prose close below them. Those with the first prose after a headline are favoured."""
+    unmarked, families = [block for block in readable if parts[block.element] <= _Part.CONTENT], _families(page)
     near = Counter({page.elements[0]: 0})
     for element, length in _prose_by_element(unmarked).items():
-        holder = element if element.tag in _HOLDERS else element.parent
-        near[holder] += length
+        holder = element
+        while holder.tag not in _HOLDERS and element.depth - holder.depth < _FARTHEST_NEIGHBOUR:
+            holder = holder.parent
+        near[families[holder]] += length
         if holder.parent and holder.parent.tag not in ("html", "body"):
-            # Where text lies directly in a `div`, that may be one paragraph among others.
-            near[holder.parent] += length * (0.8 if element.tag == "div" else 0.5)
+            # A bare `div` with text of its own is a paragraph like any other.
+            near[families[holder.parent]] += length * (1 if element.tag == "div" and not element.attributes else 0.4)
 
     after_headline = dropwhile(lambda block: block.element.tag != "h1", unmarked)
     lead = next((block.element for block in after_headline if _is_running_text(block)), None)
-    leads = _with_descendants(page, Counter([lead]))
-    return max(near, key=lambda each: near[each] * (1 + (_mark(each) == _Part.CONTENT) / 2 + 4 * leads[each]))
+    leading = {families.get(element) for element in _with_descendants(page, Counter([lead]))}
+    best = max(near, key=lambda each: near[each] * (1 + (_mark(each) == _Part.CONTENT) + 7 * (each in leading)))
+    return {element for element in page.elements if families[element] is best}
+
+
+def _families(page: Page) -> dict[Element, Element]:
+    """Each element's first twin, which has the same tags and classes on its path, as the parts of one text do.
+
+    An element around a headline is one of a kind, and so is a `div` or table cell without a class.
+    """
+    titled = _with_descendants(page, Counter(element for element in page.elements if element.tag == "h1"))
+    families, first_with = {}, {}
+    for element in page.elements:
+        names = element.attributes.get("class")
+        is_unique = element in titled or not names and element.tag in ("div", "td")
+        path = families.get(element.parent), element.tag, names
+        families[element] = element if is_unique else first_with.setdefault(path, element)
+    return families
 
 
 def _is_running_text(block: Block) -> bool:
@@ -242,7 +262,7 @@ def _is_running_text(block: Block) -> bool:
 def _prose_by_element(blocks: list[Block]) -> Counter:
     lengths = Counter()
     for block in blocks:
-        lengths[block.element] += len(block.text) * (1 - block.link_share)
+        lengths[block.element] += block.prose
     return lengths
 
 

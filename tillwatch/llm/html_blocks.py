@@ -53,6 +53,11 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class Page:
     """The visible `blocks` of a page in order, and its `elements`, parents first."""
