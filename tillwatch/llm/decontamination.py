@@ -9,7 +9,7 @@
 Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -185,14 +185,16 @@ class _Excerpt:
         self.identity = {"row_no": row["row_no"], "row_key": row["row_key"]}
         self._words, self._positions = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["positions"], np.int32)
         self._min_match = min_match
-        seeds = RollingHash(self._words).windows(min_match)
-        self._starts = np.argsort(seeds)
-        self._seeds = seeds[self._starts]
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        seeds = RollingHash(self._words).windows(self._min_match)
+        return np.sort(seeds), np.argsort(seeds)
 
     def tiles(self, item: np.ndarray) -> list[Tile]:
-        wanted = np.unique(RollingHash(item).windows(self._min_match))
-        firsts, ends = np.searchsorted(self._seeds, wanted), np.searchsorted(self._seeds, wanted, side="right")
-        shared = _covered(np.sort(self._starts[ranges(firsts, ends - firsts)]), self._min_match)
+        (seeds, starts), wanted = self._index, np.unique(RollingHash(item).windows(self._min_match))
+        firsts, ends = np.searchsorted(seeds, wanted), np.searchsorted(seeds, wanted, side="right")
+        shared = _covered(np.sort(starts[ranges(firsts, ends - firsts)]), self._min_match)
         return greedy_tiles(item, self._words[shared], self._positions[shared], self._min_match)
 
 
