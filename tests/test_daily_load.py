@@ -82,16 +82,17 @@ def test_legacy_load_closes_and_reports_all_versions(spark, odd_tables, tables_o
 
 def test_late_deliveries_end_in_the_report_of_a_punctual_load(spark, tables_of, tmp_path):
     rows = odd_bank(seed=0)
-    # Made-up lines. On the first day, the late one comes between a pair of alerts; the second day has a single file.
-    planted = [("000", 10**6, "00", "north"), ("000", 10**6 + 1, "20", "south"), ("999", 10**6 + 2, "10", "north")]
-    lines = [line for line in rows["transaction_files"] if line[1] == DAYS[0]] + [
-        (f"transactions_30052025_{file}.csv", DAYS[0], number, f"{number};2025-05-30 12:{minute}:00;1;X;;;{terminal}")
-        for file, number, minute, terminal in planted
+    # Made-up lines. On the first day, a late one comes between two in different cities. The second has a single file.
+    first, second = DAYS[:2]
+    planted = [(first, "000", 0, "north"), (first, "000", 20, "south"), (first, "999", 10, "north")]
+    planted += [(second, "999", 0, "north"), (second, "999", 20, "south")]
+    lines = [line for line in rows["transaction_files"] if line[1] == first] + [
+        (f"transactions_{day:%d%m%Y}_{file}.csv", day, number, f"{number};{day} 12:{minute:02}:00;1;X;;;{terminal}")
+        for number, (day, file, minute, terminal) in enumerate(planted, 10**6)
     ]
-    second_day = min(line[0] for line in rows["transaction_files"] if line[1] == DAYS[1])
-    lines += [line for line in rows["transaction_files"] if line[:2] == (second_day, DAYS[1])]
-    rows["dim_terminals_hist"] += [(city, "POS", city, None, LONG_AGO, OPEN, "0") for city in ("north", "south")]
-    punctual = [line for line in lines if line[1] == DAYS[0] and "_999" not in line[0]]
+    cities = list(enumerate(["north", "south"], 10**6))
+    rows["terminal_files"] += [(day, row_no, city, "POS", city, None) for day in DAYS for row_no, city in cities]
+    punctual = [line for line in lines if "_999" not in line[0]]
     folder = tables_of(**rows | {"transaction_files": lines})
 
     final = naive_load(folder, REPORT_TIME)
