@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Models are
 trained on the folder's `documents` and `labels`, so what a stage makes of a text does not depend on what
 earlier stages dropped. The four filters return their input's columns unchanged, whatever those are named.
-An empty input gives an empty output.
+Every stage reads whole texts, however long, and makes an empty output of an empty input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +24,9 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or do not clearly belong to a learned language.
 
-    A document's own `lang` plays no part, and repeated rows share their verdict. If the folder has no
-    labelled text to learn from, nothing can be judged, and only texts without a letter go.
+    A score of exactly the minimum stays. A document's own `lang` plays no part, and repeated rows share
+    their verdict. If the folder has no labelled text to learn from, nothing can be judged, and only
+    texts without a letter go.
     """
     model = fit_languages(read_table(spark, sf_dir, "documents"))
     if not model.languages:

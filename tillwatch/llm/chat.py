@@ -98,7 +98,8 @@ def format_chats(
     A null text is empty, and a null or unknown role takes whichever role is cheapest. Turns without
     a number come last; those with equal numbers go system, user, assistant, then by a hash of their
     text. Repeated rows count once, and all rows without a `conv_id` are one conversation. Of equally
-    cheap repairs, that with the earlier role at the later turn wins. Other columns are ignored.
+    cheap repairs, that with the earlier role at the later turn wins. An empty table gives no rows,
+    and other columns are ignored.
     """
     role = F.lit(UNKNOWN)
     for code, names in _ROLES.items():

@@ -52,7 +52,9 @@ class BenchmarkOverlap:
 
     Null and empty texts, and items of fewer than `min_match` words, match nothing. Every row of
     `documents` is judged by its own text, whether its id is null, shared or the whole row repeated.
-    Repeats of an item count once. With an empty benchmark all is clean. Other columns play no part.
+    Repeats of an item count once. Texts are searched whole, however long, and of equally long runs the
+    first is tiled. With an empty benchmark all is clean, without documents there are no rows, and other
+    columns play no part.
     """
 
     def __init__(

@@ -89,8 +89,9 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", weights: Weig
 
     Character references are decoded, white space inside a block becomes one space, and the blocks
     are joined by line feeds. A page that is null, empty or only boilerplate gives the empty text, and
-    a block whose two labels cost the same is left out. Every row stays, repeats included, and so do
-    all columns but earlier ones of these two names.
+    a block whose two labels cost the same is left out. No page is too long to be read whole. Every
+    row stays, repeats included, and so do all columns but earlier ones of these two names. An empty
+    table gives no rows.
     """
     return with_text_fields(pages, html_column, partial(_extract, weights), "text string, n_chars bigint")
 

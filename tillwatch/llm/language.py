@@ -130,12 +130,12 @@ def fit_languages(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add each whole text's language `lang_pred` and a `score` from 0 to 1, without a shuffle.
+    """Add the language `lang_pred` of each whole text, however long, and a `score` from 0 to 1, without a shuffle.
 
     The score is the winner's probability, scaled by the share of words of which the model knows anything.
     Ties go to the language that sorts first. A text that is null or has no letter is "und" with
     score 0, as is every text if the model knows no language. Every row stays, repeats included, and
-    so do all columns but earlier ones of these two names.
+    so do all columns but earlier ones of these two names. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return with_text_fields(

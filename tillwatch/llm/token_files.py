@@ -61,9 +61,10 @@ def write_token_files(
     `tokenizer` is a file of the `tokenizers` library. Texts are tokenized once; ranks come from the
     counts over all of them, with ties going to the smaller id. Only coded bytes are shuffled.
 
-    Every row is a document, repeats included. A null or empty text gives `end_id` alone. Null ids
-    come first, and rows with one id are ordered by a hash of their tokens. An empty table gives a
-    folder without shards. Other columns are ignored. Raises FileExistsError if `path` holds anything.
+    Every row is a document, repeats included. A null or empty text gives `end_id` alone, and a very
+    long one lies whole in one shard. Null ids come first, and rows with one id are ordered by a hash of
+    their tokens. An empty table gives a folder without shards. Other columns are ignored. Raises
+    FileExistsError if `path` holds anything.
     """
     spark = documents.sparkSession
     folder = task_files.unused_folder(spark, path)

@@ -81,8 +81,9 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ConvNet, text_column: str = "text") -> DataFrame:
     """Add a `score` from 0 to 1 that depends on nothing but the whole text, without a shuffle.
 
-    A text that is null or has no words scores 0. Every row stays, repeats included, and so do all
-    columns but an earlier one of that name.
+    A text that is null or has no words scores 0, and equal texts score exactly alike. A very long one is
+    convolved stretch by stretch to its end. Every row stays, repeats included, and so do all columns but
+    an earlier one of that name. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return with_text_fields(documents, text_column, lambda texts: {"score": shared.value.score(texts)}, "score double")

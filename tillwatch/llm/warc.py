@@ -60,10 +60,11 @@ def write_warc(
     response and the others are revisits of it. That is decided on SHA-256 digests alone, so a
     payload that a third of all pages share is never gathered anywhere. Each task writes one file.
 
-    A null page is an empty payload and a null URL is "about:blank"; blanks and control characters in
-    URLs are percent-encoded. Pages without an id are responses that nothing refers to. Repeats of a
-    row get equal records. An empty table gives no files, and other columns are ignored. Raises
-    FileExistsError if `path` holds anything.
+    A null page is an empty payload, and no payload is truncated. A null URL is "about:blank"; blanks
+    and control characters in URLs are percent-encoded. Pages without an id are responses that nothing
+    refers to. Repeats of a row get equal records, so all rows that tie for the smallest id are
+    responses. An empty table gives no files, and other columns are ignored. Raises FileExistsError
+    if `path` holds anything.
     """
     folder = task_files.unused_folder(pages.sparkSession, path)
     payloads = pages.selectExpr(
