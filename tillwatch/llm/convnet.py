@@ -32,7 +32,7 @@ class Training:
     batch_size: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
-    dropout: float = 0.2
+    weight_decay: float = 1.0
     seed: int = 0
 
 
@@ -118,10 +118,9 @@ def train(texts: list[np.ndarray], labels: np.ndarray, training: Training = Trai
     means, squares = [np.zeros_like(each) for each in dense], [np.zeros_like(each) for each in dense]
     for step in range(1, training.steps + 1):
         batch = random.integers(len(rows), size=training.batch_size)
-        kept = np.concatenate([rows[text] for text in batch])
-        kept[random.random(kept.shape, np.float32) < training.dropout] = -1
+        drawn = np.concatenate([rows[text] for text in batch])
         offsets = offsets_of(np.array([len(rows[text]) for text in batch]))
-        gradients, touched, row_gradients = _gradients(net, kept, offsets, labels[batch])
+        gradients, touched, row_gradients = _gradients(net, drawn, offsets, labels[batch])
         gradients[0] *= in_width
 
         # Adam for the dense layers, and plain descent for the few embeddings under a peak.
@@ -131,6 +130,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, training: Training = Trai
             square += 0.001 * (gradient**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
             parameter -= pace * training.learning_rate * direction
+        net.kernels *= 1 - pace * training.learning_rate * training.weight_decay
         np.subtract.at(net.embeddings, touched, pace * training.embedding_rate * row_gradients)
         net.embeddings[-1] = 0
 
