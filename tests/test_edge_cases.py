@@ -10,7 +10,7 @@ from tests.support import OPEN, bag
 from tillwatch.plans.fraud import casework, detection, networks, report, tuning
 from tillwatch.plans.history import audits, holders, timelines
 from tillwatch.plans.insight import anomalies
-from tillwatch.plans.load import files, snapshots
+from tillwatch.plans.load import facts, files, snapshots
 
 CITIES, ACCOUNT, GUESS = "different cities", "invalid account", "selection amount"
 CURRENT = (datetime(2020, 1, 1), OPEN, "0")
@@ -143,6 +143,22 @@ def test_live_keys_follow_several_changes_in_one_day(returns):
     )
 
 
+def test_of_several_open_rows_the_latest_and_then_the_smallest_holds_the_card(returns):
+    returns(
+        holders.current_card_holders,
+        [("C", "A", None, 1, "Doe  ", "P", None, None, may(1)), ("D", None, None, None, "  ", *[None] * 4)],
+        dim_cards_hist=[
+            ("C", "0", *CURRENT),
+            ("C  ", "B", may(1), OPEN, "0"),
+            ("C ", "A", may(1), OPEN, "0"),
+            ("D", None, *CURRENT),
+        ],
+        dim_accounts_hist=[("A", None, 1, *CURRENT)],
+        dim_clients_hist=[client(1, "P", name="Doe")],
+        fact_blacklist=[("P", may(2)), ("P", may(1)), (None, may(1))],
+    )
+
+
 def test_documents_expire_from_the_batch_time_until_just_before_thirty_days(returns):
     returns(
         holders.expiring_documents,
@@ -286,6 +302,16 @@ def test_a_blacklist_entry_exactly_at_the_mark_is_missed(returns):
     )
 
 
+def test_only_complete_entries_of_the_latest_list_are_recovered_and_each_once(returns):
+    entries = [(30, may(1), "withdrawn"), *[(31, may(9), "at the mark")] * 2, (31, may(9), "A"), (31, None, "undated")]
+    returns(
+        facts.recover_missed_blacklist_entries,
+        [("A", may(9), None), ("at the mark", may(9), on(31))],
+        blacklist_files=[(on(day), row, *entry) for row, (day, *entry) in enumerate(entries)],
+        fact_blacklist=[("A", may(9))],
+    )
+
+
 def test_reconciling_goes_by_day_before_name_and_counts_a_file_without_lines(returns):
     returns(
         files.reconcile_files_with_fact,

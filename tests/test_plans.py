@@ -25,6 +25,11 @@ def test_a_sequence_rule_shuffles_once_and_reads_only_its_columns(spark, small_t
     assert "IsNotNull(card_num)" in plan
 
 
+def test_the_second_look_at_hot_cards_is_filtered_in_the_scan(session_with, small_tables):
+    spark = session_with({MIN_SLICE_ROWS_SETTING: 20, "spark.sql.maxMetadataStringLength": 1000})
+    assert re.search(r"(In|EqualTo)\(card_num,", final_plan(detection.rule_selection_amount(spark, small_tables)))
+
+
 @pytest.mark.parametrize("min_slice_rows", [10**6, 20], ids=["no hot card", "hot cards"])
 @pytest.mark.parametrize("join, hash_table_size", [("SortMergeJoin", "0"), ("ShuffledHashJoin", "64m")])
 def test_holders_join_where_the_window_left_the_fact(session_with, small_tables, min_slice_rows, join, hash_table_size):
