@@ -6,14 +6,10 @@ parent are tied by edges, the more strongly the closer they lie in the tree. The
 the labelling that best trades the classifier's opinion against agreement between neighbours.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, fields
 from difflib import SequenceMatcher
-from enum import IntEnum
-from functools import cached_property, lru_cache, partial
-from itertools import dropwhile, takewhile
+from functools import cached_property, partial
 from math import log
 
 import numpy as np
@@ -24,26 +20,9 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.columns import named
 from tillwatch.llm.html_blocks import Block, Element, Page
 from tillwatch.llm.min_cut import source_side
+from tillwatch.llm.page_layout import HOLDERS, SENTENCE_ENDS, TYPICAL_LENGTH, Layout
 from tillwatch.llm.tasks import Batches, chunks, map_batches, text_of, with_text_fields
 
-# Elements, and words in classes, ids and roles, by which sites commonly mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert author banner breadcrumb breadcrumbs byline "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion disqus foot footer gdpr legal login masthead menu meta modal nav navbar navigation newsletter notice "
-    "outbrain pager pagination popup promo promotion recommended related replies reply respond search share sharing "
-    "side sidebar signup social sponsor sponsored subscribe taboola tags toolbar topbar trending widget".split()
-)
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Class names that tell of an element's topic or surroundings, not of what it is.
-_CIRCUMSTANCE = re.compile(r"(?<!\S)(?:category|tag)-\S+|\b(?:has|no|with|without)[-_]\S+")
-
-_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
-_HOLDERS = frozenset(["article", "body", "center", "div", "html", "main", "section", "table", "td"])
-_SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-_TYPICAL_LENGTH = 80
 _FARTHEST_NEIGHBOUR = 8
 _CAPACITY_UNITS = 100
 _FITTING_STEPS = 2000
@@ -75,15 +54,6 @@ class Weights:
 _TRAIT_COUNT = len(fields(Weights)) - 1
 
 
-class _Part(IntEnum):
-    """What markup says an element is. Descendants inherit the greatest."""
-
-    UNMARKED = 0
-    CONTENT = 1
-    HEADER = 2
-    FURNITURE = 3
-
-
 def extract_main_text(pages: DataFrame, html_column: str = "html", weights: Weights = Weights()) -> DataFrame:
     """Add each whole page's main `text` and its number of code points `n_chars`, without a shuffle.
 
@@ -145,32 +115,21 @@ def _label_blocks(batches: Batches) -> Batches:
 
 def _traits(page: Page) -> np.ndarray:
     """One row per block, in the order of `Weights`."""
-    parts = _parts(page)
-    readable = [block for block in page.blocks if parts[block.element] < _Part.FURNITURE]
-    article = _declared_body(page, parts, readable)
-    inside = {article} if article else _densest_body(page, parts, readable)
-    is_whole_page = any(element.tag in ("html", "body") for element in inside)
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    up_to_body = takewhile(lambda block: block.element not in inside or block.element.tag == "h1", readable)
-    headline = [block.element for block in up_to_body if block.element.tag == "h1"][-1:]
-
-    def traits(block: Block) -> tuple[float, ...]:
-        element = block.element
-        is_title = element in inside and element.tag in _HEADINGS and not is_whole_page
-        return (
+    layout = Layout(page)
+    traits = [
+        (
             1,
-            min(max(log((block.prose + 1) / _TYPICAL_LENGTH), -1), 3),
+            min(max(log((block.prose + 1) / TYPICAL_LENGTH), -1), 3),
             block.link_share,
-            block.text.endswith(_SENTENCE_ENDS),
-            element in headline,
-            element in inside,
-            element not in inside and article is not None,
-            parts[element] > (_Part.HEADER if is_title else _Part.CONTENT),
+            block.text.endswith(SENTENCE_ENDS),
+            block.element is layout.headline,
+            block.element in layout.body,
+            block.element not in layout.body and layout.is_declared,
+            layout.is_furniture(block.element),
         )
-
-    return np.array(list(map(traits, page.blocks)), float).reshape(-1, _TRAIT_COUNT)
+        for block in page.blocks
+    ]
+    return np.array(traits, float).reshape(-1, _TRAIT_COUNT)
 
 
 def _smoothness_edges(blocks: list[Block], strength: float) -> Iterator[tuple[int, int, int]]:
@@ -178,7 +137,7 @@ def _smoothness_edges(blocks: list[Block], strength: float) -> Iterator[tuple[in
     for place, block in enumerate(blocks):
         if place:
             before = blocks[place - 1].element
-            is_other_kind = (before.tag in _HOLDERS) != (block.element.tag in _HOLDERS)
+            is_other_kind = (before.tag in HOLDERS) != (block.element.tag in HOLDERS)
             nearness = 2 / (_tree_distance(before, block.element) + is_other_kind)
             yield place - 1, place, round(strength * nearness**2)
         sibling = last_child.get(block.element.parent, place)
@@ -194,103 +153,3 @@ def _tree_distance(one: Element, other: Element) -> int:
         one, other = (one.parent, other) if one.depth >= other.depth else (one, other.parent)
         steps += 1
     return max(steps, 2)
-
-
-def _parts(page: Page) -> dict[Element | None, _Part]:
-    """What each element is part of. A mark does not count on a wrapper around the headline and most of the text."""
-    prose = _with_descendants(page, _prose_by_element(page.blocks))
-    landmarks = _with_descendants(page, Counter(each for each in page.elements if each.tag in ("h1", "main")))
-    parts: dict[Element | None, _Part] = {None: _Part.UNMARKED}
-    for element in page.elements:
-        mark = _mark(element)
-        if mark > _Part.CONTENT and landmarks[element]:
-            wraps_most = element.tag in ("form", *_HOLDERS) and 2 * prose[element] > prose[page.elements[0]]
-            mark = _Part.UNMARKED if wraps_most or _is_article(element) else mark
-        parts[element] = max(parts[element.parent], mark)
-    return parts
-
-
-def _declared_body(page: Page, parts: dict[Element | None, _Part], readable: list[Block]) -> Element | None:
-    """The article with the headline, or else with the most prose, unless all are mere teasers beside a longer text."""
-    prose = _with_descendants(page, _prose_by_element(readable))
-    headlines = _with_descendants(page, Counter(block.element for block in readable if block.element.tag == "h1"))
-    articles = [element for element in page.elements if _is_article(element) and parts[element] <= _Part.CONTENT]
-    best = max(articles, key=lambda element: (headlines[element] > 0, prose[element]), default=None)
-    is_unrivalled = len(articles) == 1 and not headlines
-    return best if headlines[best] or is_unrivalled or 4 * prose[best] > prose[page.elements[0]] else None
-
-
-def _densest_body(page: Page, parts: dict[Element | None, _Part], readable: list[Block]) -> set[Element]:
-    """The twins with the most prose close below them. Those with the first prose after a headline are favoured."""
-    unmarked, families = [block for block in readable if parts[block.element] <= _Part.CONTENT], _families(page)
-    near = Counter({page.elements[0]: 0})
-    for element, length in _prose_by_element(unmarked).items():
-        holder = element
-        while holder.tag not in _HOLDERS and element.depth - holder.depth < _FARTHEST_NEIGHBOUR:
-            holder = holder.parent
-        near[families[holder]] += length
-        if holder.parent and holder.parent.tag not in ("html", "body"):
-            # A bare `div` with text of its own is a paragraph like any other.
-            near[families[holder.parent]] += length * (1 if element.tag == "div" and not element.attributes else 0.4)
-
-    after_headline = dropwhile(lambda block: block.element.tag != "h1", unmarked)
-    lead = next((block.element for block in after_headline if _is_running_text(block)), None)
-    leading = {families.get(element) for element in _with_descendants(page, Counter([lead]))}
-    best = max(near, key=lambda each: near[each] * (1 + (_mark(each) == _Part.CONTENT) + 7 * (each in leading)))
-    return {element for element in page.elements if families[element] is best}
-
-
-def _families(page: Page) -> dict[Element, Element]:
-    """Each element's first twin, which has the same tags and classes on its path, as the parts of one text do.
-
-    An element around a headline is one of a kind, and so is a `div` or table cell without a class.
-    """
-    titled = _with_descendants(page, Counter(element for element in page.elements if element.tag == "h1"))
-    families, first_with = {}, {}
-    for element in page.elements:
-        names = element.attributes.get("class")
-        is_unique = element in titled or not names and element.tag in ("div", "td")
-        path = families.get(element.parent), element.tag, names
-        families[element] = element if is_unique else first_with.setdefault(path, element)
-    return families
-
-
-def _is_running_text(block: Block) -> bool:
-    is_prose = block.text.endswith(_SENTENCE_ENDS) or len(block.text) > _TYPICAL_LENGTH
-    return is_prose and block.link_share < 0.5 and block.element.tag not in _HEADINGS
-
-
-def _prose_by_element(blocks: list[Block]) -> Counter:
-    lengths = Counter()
-    for block in blocks:
-        lengths[block.element] += block.prose
-    return lengths
-
-
-def _with_descendants(page: Page, amounts: Counter) -> Counter:
-    totals = amounts.copy()
-    for element in reversed(page.elements):
-        if element in totals:
-            totals[element.parent] += totals[element]
-    return totals
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
-
-
-def _mark(element: Element) -> _Part:
-    named = element.attributes.get
-    return _mark_of(element.tag, f"{named('class', '')} {named('id', '')} {named('role', '')}")
-
-
-@lru_cache(maxsize=4096)
-def _mark_of(tag: str, names: str) -> _Part:
-    if tag in ("html", "body"):
-        return _Part.UNMARKED
-    words = {word.lower() for word in _NAME_WORD.findall(f"{tag} {_CIRCUMSTANCE.sub('', names)}")}
-    if tag != "main" and (tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS):
-        return _Part.FURNITURE
-    if "header" in words:
-        return _Part.HEADER
-    return _Part.CONTENT if words & _CONTENT_WORDS else _Part.UNMARKED
