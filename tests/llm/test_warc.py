@@ -82,10 +82,11 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert resolve_revisits(read_warc(spark, str(tmp_path))).collect() == []
 
 
-def test_a_folder_from_elsewhere_is_read_and_a_dangling_revisit_is_reported(spark, tmp_path):
+def test_a_folder_from_elsewhere_is_read_and_its_faults_are_reported(spark, tmp_path):
     revisit = {"WARC-Type": "revisit", "WARC-Refers-To": "<urn:gone>", "WARC-Payload-Digest": "sha1:ABC"}
-    (tmp_path / "crawl.warc.gz").write_bytes(resource(b"text") + pack_record(revisit, b"", level=1))
-    (found,) = resolve_revisits(read_warc(spark, str(tmp_path))).collect()
+    (tmp_path / "crawl.warc.gz").write_bytes(resource(b"text") + pack_record(revisit, b"", level=1) + b"junk")
+    found, junk = resolve_revisits(read_warc(spark, str(tmp_path))).orderBy("offset").collect()
+    assert junk.error and junk.record_type is None
     assert (found.offset, found.error) == (len(resource(b"text")), "the revisited record is missing")
 
 

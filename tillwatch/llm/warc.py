@@ -101,10 +101,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """An index of the responses and revisits that `read_warc` returned, without their payloads.
 
     Each revisit gets the `payload_bytes` of its response, and that one's page id as `refers_to`.
-    It gets an `error` if no intact response has its record id and digest.
+    It gets an `error` if no intact response has its record id and digest. Rows of any other type
+    stay only if they have an error, so that no damage goes unseen.
     """
-    index = materialize(records.where("record_type IN ('response', 'revisit')").drop("payload"))
-    responses = index.where("record_type = 'response'")
+    index = materialize(records.where("record_type IN ('response', 'revisit') OR error IS NOT NULL").drop("payload"))
+    responses = index.where("record_type IS DISTINCT FROM 'revisit'")
     targets = (
         responses.where("error IS NULL")
         .groupBy(F.col("record_id").alias("refers_to_record"), "payload_digest")
