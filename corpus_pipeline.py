@@ -6,6 +6,8 @@ earlier stages dropped. The four filters return their input's columns unchanged,
 Every stage reads whole texts, however long, and makes an empty output of an empty input.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tillwatch.llm.simhash import drop_near_duplicates
 from tillwatch.llm.tables import PACKING_END_ID, PACKING_TOKENIZER, read_table
 from tillwatch.llm.tokenizing import tokenizer_file
 from tillwatch.llm.toxicity import calibrate_thresholds, fit_toxicity, score_toxicity
-from tillwatch.storage.scratch import materialize
+from tillwatch.storage.files import Folder
+from tillwatch.storage.scratch import materialize, new_folder
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -79,11 +82,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read from there.
+
+    The results lie in `work_dir` (default: a new folder in the shared scratch space) under their stages'
+    names, which they get only when complete. Run again with the same folder, it continues after the last of them.
+    """
+    results = Folder(spark, work_dir or new_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not results.has(f"{name}.parquet"):
+            unfinished = f"unfinished-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(results / unfinished)
+            results.move(unfinished, results / f"{name}.parquet")
+        docs = read_table(spark, results.path, name)
     return docs
 
 

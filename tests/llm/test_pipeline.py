@@ -43,8 +43,12 @@ def corpus(spark, tmp_path_factory) -> str:
     )
 
 
-def test_exactly_the_clean_documents_are_packed(spark, corpus):
-    packed = corpus_pipeline.run(spark, corpus).collect()
+def test_exactly_the_clean_documents_are_packed_and_a_stopped_run_is_continued(spark, corpus, tmp_path, monkeypatch):
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2])
+    corpus_pipeline.run(spark, corpus, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, None) for name, _ in stages[:2]), *stages[2:]])
+    packed = corpus_pipeline.run(spark, corpus, str(tmp_path)).collect()
     assert sorted(piece.doc_id for piece in packed) == [number for number in range(300) if number % 5]
     assert all(len(piece.ids) == 4 * piece.length and piece.offset + piece.length <= 4096 for piece in packed)
 
