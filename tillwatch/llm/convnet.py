@@ -18,6 +18,7 @@ from tillwatch.llm.words import Words, lower_words, mix
 BUCKETS_PER_WORD = 3
 _PREFIX_BYTES = (None, 4, 6)
 _WINDOWS_PER_STEP = 1 << 13
+_TEXTS_PER_COUNT = 256
 _WEIGHT_GRID = 2**-8
 
 
@@ -113,13 +114,12 @@ def train(texts: list[np.ndarray], labels: np.ndarray, training: Training = Trai
         net.output[:], net.output_bias[:] = 0, 10 if labels.any() else -10
         return net
 
-    rows = [net.rows_of(text).astype(np.int32) for text in texts]
     dense = [net.kernels, net.biases, net.output, net.output_bias]
     means, squares = [np.zeros_like(each) for each in dense], [np.zeros_like(each) for each in dense]
     for step in range(1, training.steps + 1):
-        batch = random.integers(len(rows), size=training.batch_size)
-        drawn = np.concatenate([rows[text] for text in batch])
-        offsets = offsets_of(np.array([len(rows[text]) for text in batch]))
+        batch = random.integers(len(texts), size=training.batch_size)
+        drawn = net.rows_of(np.concatenate([texts[text] for text in batch]))
+        offsets = offsets_of(np.array([len(texts[text]) for text in batch]))
         gradients, touched, row_gradients = _gradients(net, drawn, offsets, labels[batch])
         gradients[0] *= in_width
 
@@ -186,13 +186,16 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray,
     A text shows a bucket once for each of its distinct words in it, so a stem in many forms counts for more
     than one repeated word. "Surely" is the lower end of a Wilson interval of two standard errors.
     """
-    distinct = (text[np.unique(text[:, 0], return_index=True)[1]].ravel() for text in texts)
-    shown = [[np.empty(0, np.uint32)], [np.empty(0, np.uint32)]]
-    for buckets, label in zip(distinct, labels):
-        shown[label].append(buckets)
-    buckets, total = np.unique(np.concatenate(shown[0] + shown[1]), return_counts=True)
-    positive = np.bincount(np.searchsorted(buckets, np.concatenate(shown[1])), minlength=len(buckets))
+    buckets, total, positive = np.empty(0, np.uint32), np.empty(0), np.empty(0)
+    for start in range(0, len(texts), _TEXTS_PER_COUNT):
+        shown = [text[np.unique(text[:, 0], return_index=True)[1]] for text in texts[start:][:_TEXTS_PER_COUNT]]
+        is_positive = np.repeat(labels[start:][:_TEXTS_PER_COUNT], [each.size for each in shown])
+        which, buckets = pd.factorize(np.concatenate([buckets, *map(np.ravel, shown)]))
+        total = np.bincount(which, np.concatenate([total, np.ones(len(is_positive))]))
+        positive = np.bincount(which, np.concatenate([positive, is_positive]))
+    base_odds = (positive.sum() + 1) / (total.sum() - positive.sum() + 1)
+
+    buckets, total, positive = buckets[total >= 2], total[total >= 2], positive[total >= 2]
     spread = 2 * np.sqrt(positive * (total - positive) / total + 1)
     lower = np.maximum((positive + 2 - spread) / (total + 4), 1e-9)
-    base_odds = (positive.sum() + 1) / (total.sum() - positive.sum() + 1)
-    return buckets[total >= 2], np.maximum(np.log(lower / (1 - lower) / base_odds), 0)[total >= 2]
+    return buckets, np.maximum(np.log(lower / (1 - lower) / base_odds), 0)
