@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ TOKENIZING_BYTES = 4 << 20
 
 _REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
 
 # The steps before the model, as tokenizer files state them, in the two families of byte-pair tokenizers that never
 # join a word with the blank or the punctuation after it: byte-level ones, and lower-casing ones with word ends.
@@ -67,7 +68,6 @@ class Encoder:
             and all(token["special"] for token in settings["added_tokens"])
             and not settings["model"].get("dropout")
         )
-        self._tokenizer: Tokenizer | None = None
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,23 +91,43 @@ class Encoder:
                 self._known.popitem()
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
-            new_words = words[places].tolist()
-            found[places] = encoded = self._tokenize(new_words)
-            self._known.update(pair for pair in zip(new_words, encoded) if len(pair[0]) <= _LONGEST_REMEMBERED)
+            found[places] = self._tokenize(words[places])
+            learned = zip(words[places], found[places])
+            self._known.update(pair for pair in learned if len(pair[0]) <= _LONGEST_REMEMBERED)
         return found
 
-    def _tokenize(self, words: list[str]) -> np.ndarray:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = True
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+    def _tokenize(self, words: np.ndarray) -> np.ndarray:
+        is_plain = np.array([self._is_wordwise and word[0] in " \n" and word[1:].isalpha() for word in words])
+        encoded = np.empty(len(words), object)
+        encoded[is_plain] = self._tokenize_as_one(words[is_plain].tolist())
+        encoded[~is_plain] = self._tokenize_each(words[~is_plain].tolist())
+        return encoded
+
+    def _tokenize_as_one(self, words: list[str]) -> np.ndarray:
+        """A text costs the library as much again as a word. So words of letters go in as one, each after a digit."""
+        (encoding,) = self._tokenizer.encode_batch_fast(["0".join(["", *words])], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        digits = np.flatnonzero(ids == ids[:1])
+        if len(digits) != len(words):
+            return self._tokenize_each(words)
+        borders = np.append(digits, len(ids)) - np.arange(len(words) + 1)
+        return from_bytes(np.delete(ids, digits), borders).to_numpy(zero_copy_only=False)
+
+    def _tokenize_each(self, words: list[str]) -> np.ndarray:
         encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
         return from_bytes(ids.values.to_numpy(), ids.offsets.to_numpy()).to_numpy(zero_copy_only=False)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
     """Where a space or line end follows anything visible, or ASCII punctuation follows an ASCII letter or digit."""
