@@ -13,7 +13,7 @@ from tests.llm.support import NO_BROADCAST, ODD_TEXTS, table
 from tillwatch.llm import tokenizing
 from tillwatch.llm.joins import salted_join
 from tillwatch.llm.tables import PACKING_TOKENIZER, STORAGE_TOKENIZER
-from tillwatch.llm.tasks import with_text_fields
+from tillwatch.llm.tasks import map_batches, with_text_fields
 from tillwatch.llm.tokenizing import Encoder, tokenizer_file
 from tillwatch.llm.words import RollingHash, lower_words
 
@@ -80,6 +80,12 @@ def test_broken_utf8_reaches_an_operator_as_replacement_characters(spark):
     assert passed.select("seen").first() == ("a\ufffdb",)
 
 
+def test_long_texts_reach_a_task_in_batches_of_bounded_size(spark):
+    texts = spark.range(3000, numPartitions=1).selectExpr("repeat(string(id % 10), 10000) AS text")
+    sizes = map_batches(texts, lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n bigint")
+    assert max(size for (size,) in sizes.collect()) < 9 << 20
+
+
 def test_a_salted_join_is_exact_and_spreads_a_key_with_a_third_of_the_rows(session_with):
     spark = session_with({**NO_BROADCAST, "spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id % 1999 END AS key"

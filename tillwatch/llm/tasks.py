@@ -24,6 +24,10 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays are many times as large as their texts, and at this size they still fit the processor's cache.
 CHUNK_BYTES = 1 << 20
 
+# The JVM and the worker each hold copies of a batch outside the heap. Spark's default lets it grow to 64 MB.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 _shipping = Lock()
 _shipped: set[SparkContext] = set()
 
@@ -43,8 +47,15 @@ def free_name(rows: DataFrame, name: str) -> str:
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for steps of this package."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    _prepare(rows.sparkSession)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from step(batches)
+        # The worker lives on, and its allocators would keep all that this task has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def with_text_fields(
@@ -54,7 +65,7 @@ def with_text_fields(
 
     Only the text travels to Python and only the new columns travel back.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def in_chunks(texts: pa.Array) -> pa.Array:
         results = [pa.record_batch(dict(step(texts[part]))) for part in chunk_slices(texts)]
@@ -80,8 +91,10 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYT
     return (batch[part] for batch in batches if len(batch) for part in chunk_slices(batch[column], size))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on every executor, also on those that join later."""
+def _prepare(spark: SparkSession) -> None:
+    """Make the library importable on every executor, also later ones, and limit batches unless the session does."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     with _shipping:
         if spark.sparkContext not in _shipped:
             folder = Folder(spark, new_folder(spark, "code"))
