@@ -75,3 +75,15 @@ def test_an_empty_table_and_an_unfinished_folder(spark, tmp_path):
         read_token_files(spark, str(tmp_path))
     write_token_files(table(spark, []), str(tmp_path), tokenizer_file(STORAGE_TOKENIZER), end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_a_flipped_bit_in_a_shard_or_in_the_ranks_fails_the_job(spark, tmp_path):
+    documents = table(spark, [(1, "one two three two one and so")])
+    shard = write_token_files(documents, str(tmp_path), tokenizer_file(STORAGE_TOKENIZER), 2).first().file
+    # The damage is made up for the test. Each time, what is left would decode to other tokens.
+    for file in (tmp_path / shard, tmp_path / "ranks.bin"):
+        intact = file.read_bytes()
+        file.write_bytes(intact[:-1] + bytes([intact[-1] ^ 1]))
+        with pytest.raises(PythonException, match="does not match its checksum"):
+            read_token_files(spark, str(tmp_path)).collect()
+        file.write_bytes(intact)

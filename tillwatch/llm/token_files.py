@@ -7,13 +7,15 @@ takes table lookups and no branches. The 256 most frequent tokens cost a byte an
 A folder holds, all little-endian:
 
 - `ranks.bin`: the token id of each rank, as unsigned 32-bit integers;
-- `shard-NNNNNN.tokens`: the documents in ascending order of their ids, in blocks. A block is the
-  magic `TOK1`, its number of documents (32 bits), one `_ENTRY` per document, the control bytes of all
-  of them and then their data bytes. A document is padded with rank 0 to a multiple of four values;
+- `shard-NNNNNN.tokens`: the documents in ascending order of their ids, in blocks. A block's header is
+  the magic `TOK2`, its number of documents (32 bits), the size of its body (64 bits) and the CRC-32 of
+  `ranks.bin` followed by that body. The body is one `_ENTRY` per document, the control bytes of all of
+  them and then their data bytes. A document is padded with rank 0 to a multiple of four values;
 - `listing.parquet`: the shards with their numbers of documents and tokens.
 """
 
 import struct
+import zlib
 from functools import partial
 from itertools import accumulate, chain
 from math import ceil
@@ -38,8 +40,8 @@ _RANKS = "ranks.bin"
 _SHARDS = "file string, shard int, n_documents bigint, n_tokens bigint"
 # Beyond this number shards grow instead, which keeps their listing small enough to collect. They are streamed anyway.
 _MAX_SHARDS = 1 << 16
-_MAGIC = b"TOK1"
-_BLOCK_HEADER = struct.Struct("<4sI")
+_MAGIC = b"TOK2"
+_BLOCK_HEADER = struct.Struct("<4sIQI")
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("data_bytes", "<u4")])
 
 # The lengths of the four values that each control byte stands for, and masks that cut four bytes down to them.
@@ -87,14 +89,16 @@ def write_token_files(
     )
     shards = min(max(ceil(vocabulary["count"].to_numpy().sum() / shard_tokens), 1), _MAX_SHARDS)
     ordered = coded.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    return task_files.commit_listing(map_batches(ordered, partial(_write_shard, folder.path), _SHARDS), folder)
+    write = partial(_write_shard, folder.path, zlib.crc32(ranked))
+    return task_files.commit_listing(map_batches(ordered, write, _SHARDS), folder)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder, each shard read block by block in its own task.
 
     Returns `doc_id`, `start` (the number of tokens before the document), `n_tokens`, and `ids` as
-    little-endian unsigned 32-bit integers. A damaged or shortened shard fails the job.
+    little-endian unsigned 32-bit integers. A shard that is damaged or shortened, or that was
+    written with other ranks than the folder's, fails the job.
     """
     folder = Folder(spark, path)
     shards = sorted(task_files.read_listing(spark, folder, _SHARDS).collect(), key=lambda row: row.shard)
@@ -151,7 +155,7 @@ def _code_documents(ranked: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch(identity | {"n_tokens": counts} | streams)
 
 
-def _write_shard(folder: str, batches: Batches) -> Batches:
+def _write_shard(folder: str, ranks_crc: int, batches: Batches) -> Batches:
     blocks = chunks(batches, "data")
     if (first := next(blocks, None)) is None:
         return
@@ -159,24 +163,29 @@ def _write_shard(folder: str, batches: Batches) -> Batches:
     name, documents, tokens = f"shard-{shard:06d}.tokens", 0, 0
     with task_files.new_file(folder, name) as file:
         for block in chain([first], blocks):
-            data, borders = to_bytes(block["data"])
-            entries = np.empty(len(block), _ENTRY)
-            entries["doc_id"], entries["has_id"] = block["doc_id"].fill_null(0), block["doc_id"].is_valid()
-            entries["n_tokens"], entries["data_bytes"] = block["n_tokens"], np.diff(borders)
-            file.write(_BLOCK_HEADER.pack(_MAGIC, len(block)) + entries.tobytes())
-            file.writelines([to_bytes(block["control"])[0], data])
-            documents, tokens = documents + len(block), tokens + int(entries["n_tokens"].sum())
+            _write_block(file, block, ranks_crc)
+            documents, tokens = documents + len(block), tokens + block["n_tokens"].sum().as_py()
     sizes = {"n_documents": [documents], "n_tokens": [tokens]}
     yield pa.record_batch({"file": [name], "shard": np.int32([shard])} | sizes)
 
 
+def _write_block(file: pa.NativeFile, block: pa.RecordBatch, ranks_crc: int) -> None:
+    data, borders = to_bytes(block["data"])
+    entries = np.empty(len(block), _ENTRY)
+    entries["doc_id"], entries["has_id"] = block["doc_id"].fill_null(0), block["doc_id"].is_valid()
+    entries["n_tokens"], entries["data_bytes"] = block["n_tokens"], np.diff(borders)
+    body = b"".join([entries.tobytes(), to_bytes(block["control"])[0], data])
+    file.writelines([_BLOCK_HEADER.pack(_MAGIC, len(block), len(body), zlib.crc32(body, ranks_crc)), body])
+
+
 def _read_shards(folder: str, ranked: Broadcast, batches: Batches) -> Batches:
+    ranks_crc = zlib.crc32(ranked.value)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         start = shard["start"]
         with task_files.open_file(f"{folder}/{shard['file']}") as file:
-            while header := file.read(_BLOCK_HEADER.size):
-                entries, ranks = _read_block(header, file)
-                borders = offsets_of(entries["n_tokens"])
+            while file.tell() < file.size():
+                entries, coded = _read_block(file, shard["file"], ranks_crc)
+                ranks, borders = _decode_block(entries, coded), offsets_of(entries["n_tokens"])
                 places = {"start": start + borders[:-1], "n_tokens": np.diff(borders)}
                 doc_ids = pa.array(entries["doc_id"].copy(), mask=~entries["has_id"])
                 yield pa.record_batch({"doc_id": doc_ids} | places | {"ids": from_bytes(ranked.value[ranks], borders)})
@@ -185,13 +194,23 @@ def _read_shards(folder: str, ranked: Broadcast, batches: Batches) -> Batches:
             raise ValueError(f"{shard['file']} does not hold as many tokens as the listing says")
 
 
-def _read_block(header: bytes, file: pa.NativeFile) -> tuple[np.ndarray, np.ndarray]:
-    magic, documents = _BLOCK_HEADER.unpack(header)
-    if magic != _MAGIC:
-        raise ValueError("a block of a token file does not start with its magic bytes")
-    entries = np.frombuffer(file.read(documents * _ENTRY.itemsize), _ENTRY)
+def _read_block(file: pa.NativeFile, name: str, ranks_crc: int) -> tuple[np.ndarray, np.ndarray]:
+    """The next block's entries and the coded bytes after them, once they have proved intact."""
+    offset = file.tell()
+    header = file.read(_BLOCK_HEADER.size)
+    if len(header) < _BLOCK_HEADER.size or not header.startswith(_MAGIC):
+        raise ValueError(f"{name} has no block header at byte {offset}")
+    _, documents, size, crc = _BLOCK_HEADER.unpack(header)
+    body = file.read(min(size, file.size() - file.tell()))
+    if len(body) != size or zlib.crc32(body, ranks_crc) != crc:
+        raise ValueError(f"the block at byte {offset} of {name}, read with {_RANKS}, does not match its checksum")
+    entries = np.frombuffer(body, _ENTRY, documents)
+    return entries, np.frombuffer(body, np.uint8, offset=entries.nbytes)
+
+
+def _decode_block(entries: np.ndarray, coded: np.ndarray) -> np.ndarray:
+    """The ranks of a block's documents in a row, without their padding."""
     counts = entries["n_tokens"].astype(np.int64)
     control_borders = offsets_of((counts + 3) // 4)
-    control = np.frombuffer(file.read(control_borders[-1]), np.uint8)
-    padded = decode_values(control, np.frombuffer(file.read(entries["data_bytes"].sum()), np.uint8))
-    return entries, np.delete(padded, ranges(4 * control_borders[:-1] + counts, -counts % 4))
+    padded = decode_values(*np.split(coded, control_borders[-1:]))
+    return np.delete(padded, ranges(4 * control_borders[:-1] + counts, -counts % 4))
