@@ -7,6 +7,7 @@ from io import BytesIO
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.support import NO_BROADCAST, sql, table, with_clashes
 from tests.support import bag
@@ -90,6 +91,47 @@ def test_a_folder_from_elsewhere_is_read_and_its_faults_are_reported(spark, tmp_
     assert (found.offset, found.error) == (len(resource(b"text")), "the revisited record is missing")
 
 
+def test_nested_archives_are_found_and_revisits_are_resolved_in_any_spelling_of_their_digest(spark, tmp_path):
+    sha1, sha256 = hashlib.sha1(b"text"), hashlib.sha256(b"text")
+    bare = b32encode(sha1.digest()).decode()
+    spellings = [
+        (None, f"sha1:{sha1.hexdigest()}"),
+        (f"SHA-1:{sha1.hexdigest()}", f"sha1:{bare.lower()}"),
+        (f"sha256:{sha256.hexdigest()}", f"SHA-256:{b32encode(sha256.digest()).decode()}"),
+        (f"sha256:{sha256.hexdigest()}", f"sha256:{hashlib.sha256(b'other').hexdigest()}"),
+    ]
+    crawl = tmp_path / "odd [name] 100%"
+    for number, (of_response, of_revisit) in enumerate(spellings):
+        response = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:{number}>", "WARC-Payload-Digest": of_response}
+        revisit = {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:{number}>", "WARC-Payload-Digest": of_revisit}
+        file = crawl / f"segment {number}" / "crawl.warc.gz"
+        file.parent.mkdir(parents=True)
+        file.write_bytes(pack_record(response, b"text", level=1) + pack_record(revisit, b"", level=1))
+
+    revisits = resolve_revisits(read_warc(spark, str(crawl))).where("record_type = 'revisit'")
+    assert bag(revisits.select("file", "payload_bytes", "payload_digest", "error")) == bag(
+        [
+            *((f"segment {number}/crawl.warc.gz", 4, bare, None) for number in range(3)),
+            ("segment 3/crawl.warc.gz", None, None, "the revisited record is missing"),
+        ]
+    )
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_warc(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_payload_that_was_sent_in_chunks_is_joined_whichever_form_its_digest_is_of():
+    def response(body: bytes, digested: bytes, header: bytes = b"Transfer-Encoding: Chunked") -> bytes:
+        digest = f"sha1:{hashlib.sha1(digested).hexdigest()}"
+        block = b"HTTP/1.1 200 OK\r\n%b\r\n\r\n%b" % (header, body)
+        return pack_record({"Content-Type": "application/http", "WARC-Payload-Digest": digest}, block, level=1)
+
+    sent, joined = b"3;note=x\r\none\r\nA\r\n\r\nand\r\ntwo\r\n0\r\nExpires: 0\r\n\r\n", b"one\r\nand\r\ntwo"
+    assert outcomes(response(sent, joined) + response(sent, sent) + response(joined, joined)) == [joined] * 3
+    assert outcomes(response(sent, b"other")) == ["the payload does not match its digest"]
+    assert outcomes(response(sent[:22], sent[:22])) == [sent[:22]]
+    assert outcomes(response(sent, sent, b"X-Former-Transfer-Encoding: chunked")) == [sent]
+
+
 def test_records_of_other_writers_are_framed_by_their_length():
     digest = hashlib.sha256(b"abc").hexdigest()
     headers = f"warc-block-digest: SHA-256:{digest}\r\nNote: two\r\n lines\r\ncontent-length:3"

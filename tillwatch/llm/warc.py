@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.functions.columns import named
-from tillwatch.functions.literals import small_frame
 from tillwatch.llm import task_files
 from tillwatch.llm.joins import salted_join
 from tillwatch.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches
-from tillwatch.llm.warc_records import Record, pack_record, read_records, sha1_base32
+from tillwatch.llm.warc_records import Record, pack_record, read_records, sha1_base32, standard_digest
 from tillwatch.operators.keyed import fits_broadcast
-from tillwatch.storage.files import Folder
+from tillwatch.storage.files import Folder, literal_path
 from tillwatch.storage.scratch import materialize
 
 _FILES = "file string, n_records bigint"
@@ -38,6 +37,7 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
+        "stated_digest": pa.string(),
         "error": pa.string(),
     }
 )
@@ -82,17 +82,20 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Every record in a folder from `write_warc`, or in the `*.warc.gz` files of any other folder.
+    """Every record in a folder from `write_warc`, or in the `*.warc.gz` files at any depth of another folder.
 
     Each file is streamed through a task of its own. A record whose block or payload does not match
     its digest has an `error`, and so has the one row that stands for an unreadable stretch. A revisit
-    has the `payload_digest` of the full payload, but null for `payload` and `payload_bytes`.
+    has null for `payload` and `payload_bytes`. `payload_digest` is the full payload's SHA-1, which a revisit
+    has only if it states that one; `stated_digest` is the labelled digest of a record that states another
+    kind. A path that does not exist is an error.
     """
     folder = Folder(spark, path)
     if task_files.has_listing(folder):
         files = task_files.read_listing(spark, folder, _FILES).select("file")
     else:
-        files = small_frame(spark, [{"file": name} for name in folder.find("*.warc.gz")], "file string")
+        archives = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+        files = archives.load(literal_path(folder.path)).select(named(file=f"substr(path, {len(folder.path) + 2})"))
     read = partial(_read_archives, folder.path)
     return map_batches(task_files.one_per_task(files, files.count()), read, from_arrow_schema(_RECORDS))
 
@@ -100,21 +103,26 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """An index of the responses and revisits that `read_warc` returned, without their payloads.
 
-    Each revisit gets the `payload_bytes` of its response, and that one's page id as `refers_to`.
+    Each revisit gets its response's `payload_bytes` and `payload_digest`, and that one's page id as `refers_to`.
     It gets an `error` if no intact response has its record id and digest. Rows of any other type
     stay only if they have an error, so that no damage goes unseen.
     """
     index = materialize(records.where("record_type IN ('response', 'revisit') OR error IS NOT NULL").drop("payload"))
     responses = index.where("record_type IS DISTINCT FROM 'revisit'")
+    digest = F.coalesce("stated_digest", "payload_digest").alias("digest")
     targets = (
         responses.where("error IS NULL")
-        .groupBy(F.col("record_id").alias("refers_to_record"), "payload_digest")
-        .agg(*named(refers_to="min(page_id)", payload_bytes="max(payload_bytes)"))
+        .groupBy(F.col("record_id").alias("refers_to_record"), digest)
+        .agg(*named(refers_to="min(page_id)", payload_bytes="max(payload_bytes)", sha1="max(payload_digest)"))
     )
-    revisits = index.where("record_type = 'revisit'").drop("payload_bytes")
-    resolved = salted_join(revisits, targets, ["refers_to_record", "payload_digest"], spread_by="offset")
+    revisits = index.where("record_type = 'revisit'").select("*", digest).drop("payload_bytes")
     dangling = F.when(F.col("payload_bytes").isNull(), "the revisited record is missing")
-    return responses.unionByName(resolved.withColumn("error", F.coalesce("error", dangling)), allowMissingColumns=True)
+    resolved = (
+        salted_join(revisits, targets, ["refers_to_record", "digest"], spread_by="offset")
+        .withColumns({"payload_digest": F.coalesce("sha1", "payload_digest"), "error": F.coalesce("error", dangling)})
+        .drop("digest", "sha1")
+    )
+    return responses.unionByName(resolved, allowMissingColumns=True)
 
 
 def _revisits(payloads: DataFrame) -> DataFrame:
@@ -193,7 +201,9 @@ def _read_archives(folder: str, batches: Batches) -> Batches:
 def _as_row(file: str, record: Record) -> dict:
     header = record.headers.get
     payload = None if header("warc-type") == "revisit" else record.payload
-    stated = header("warc-payload-digest", "").partition(":")[2].upper() or None
+    stated = standard_digest(header("warc-payload-digest", "sha1:"))
+    is_sha1 = stated.startswith("sha1:")
+    stated_sha1 = stated.removeprefix("sha1:") if is_sha1 else None
     return {
         "file": file,
         "offset": record.offset,
@@ -205,7 +215,8 @@ def _as_row(file: str, record: Record) -> dict:
         "refers_to_record": header("warc-refers-to"),
         "payload": payload,
         "payload_bytes": None if payload is None else len(payload),
-        "payload_digest": stated if payload is None else sha1_base32(payload),
+        "payload_digest": (stated_sha1 or None) if payload is None else sha1_base32(payload),
+        "stated_digest": None if is_sha1 else stated,
         "error": record.error,
     }
 

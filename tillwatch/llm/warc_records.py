@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
@@ -14,12 +15,18 @@ _RECORD_END = b"\r\n\r\n"
 _STEP_BYTES = 1 << 14
 _LONGEST_HEADER = 1 << 24
 
+# The digest algorithms that archives name, with their sizes in bytes.
+_DIGEST_BYTES = {"md5": 16, "sha1": 20, "sha224": 28, "sha256": 32, "sha384": 48, "sha512": 64}
+_HEX = re.compile("[0-9A-Fa-f]+")
+_IS_CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r]*chunked", re.IGNORECASE)
+_CHUNK_HEADER = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+
 
 @dataclass
 class Record:
     """A record and the file offset of its gzip member. Header names are in lower case.
 
-    The payload is the block without any HTTP header. `error` says why the record cannot be trusted.
+    The payload is the block without any HTTP header or chunk framing. `error` says why the record cannot be trusted.
     """
 
     offset: int
@@ -32,6 +39,15 @@ def sha1_base32(content: bytes) -> str:
     return b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def standard_digest(stated: str) -> str:
+    """A labelled digest in base 32 or 16, respelt like "sha1:" and upper-case base 32 without padding."""
+    label, _, value = stated.partition(":")
+    algorithm = label.lower().replace("-", "")
+    if len(value) == 2 * _DIGEST_BYTES.get(algorithm, 0) and _HEX.fullmatch(value):
+        value = b32encode(bytes.fromhex(value)).decode()
+    return f"{algorithm}:{value.upper().rstrip('=')}"
+
+
 def pack_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One gzip member with a record. Its length and block digest are added; null headers are left out."""
     fields = {**headers, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
@@ -102,14 +118,31 @@ def _next_record(member: io.BufferedReader, offset: int) -> Record:
 
     block = b"".join(pieces)
     is_http = headers.get("content-type", "").startswith("application/http")
-    record = Record(offset, headers, block.partition(_RECORD_END)[2] if is_http else block)
+    http_header, _, body = block.partition(_RECORD_END) if is_http else (b"", b"", block)
+    record = Record(offset, headers, _unchunked(body) if _IS_CHUNKED.search(http_header) else body)
+    # The standard wants the digest of the payload, but many crawlers take it of the chunks as they came.
+    stated = None if headers.get("warc-type") == "revisit" else headers.get("warc-payload-digest")
     if not _agrees(headers.get("warc-block-digest"), block):
         record.error = "the block does not match its digest"
-    elif headers.get("warc-type") != "revisit" and not _agrees(headers.get("warc-payload-digest"), record.payload):
+    elif not (_agrees(stated, record.payload) or _agrees(stated, body)):
         record.error = "the payload does not match its digest"
     return record
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The joined chunks of an HTTP body. One that the crawler has already joined, or has cut short, stays as it is."""
+    pieces, at = [], 0
+    while header := _CHUNK_HEADER.match(body, at):
+        if not (size := int(header[1], 16)):
+            return b"".join(pieces)
+        end = header.end() + size
+        if not body.startswith(b"\r\n", end):
+            break
+        pieces.append(body[header.end() : end])
+        at = end + 2
+    return body
+
+
 def _read_headers(member: io.BufferedReader) -> dict[str, str]:
     headers, name, room = {}, "", _LONGEST_HEADER
     while (line := member.readline(room)) not in (b"\r\n", b"\n"):
@@ -129,12 +162,10 @@ def _agrees(stated: str | None, content: bytes) -> bool:
     """Whether a labelled digest, in base 32 or 16, is that of the content. A missing one claims nothing."""
     if stated is None:
         return True
-    label, _, value = stated.partition(":")
-    algorithm = label.lower().replace("-", "")
-    if algorithm not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+    algorithm, _, value = standard_digest(stated).partition(":")
+    if algorithm not in _DIGEST_BYTES:
         return False
-    digest = hashlib.new(algorithm, content).digest()
-    return value.upper().rstrip("=") in (b32encode(digest).decode().rstrip("="), digest.hex().upper())
+    return value == b32encode(hashlib.new(algorithm, content).digest()).decode().rstrip("=")
 
 
 def _seek_member(file: BinaryIO, position: int) -> None:
