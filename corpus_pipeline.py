@@ -23,6 +23,8 @@ from tillwatch.storage.scratch import materialize, new_folder
 
 MIN_LANGUAGE_SCORE = 0.4
 
+_SOURCE = "source.txt"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or do not clearly belong to a learned language.
@@ -87,9 +89,12 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
     The results lie in `work_dir` (default: a new folder in the shared scratch space) under their stages'
     names, which they get only when complete. Run again with the same folder, it continues after the last of them.
+    Raises ValueError if `work_dir` was begun for another data folder. Changes within the same one are not noticed.
     """
-    results = Folder(spark, work_dir or new_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
+    results = Folder(spark, work_dir or new_folder(spark, "pipeline"))
+    if work_dir:
+        _claim(results, Folder(spark, str(sf_dir)))
     for name, stage in STAGES:
         if not results.has(f"{name}.parquet"):
             unfinished = f"unfinished-{uuid4().hex}"
@@ -99,6 +104,14 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def _claim(results: Folder, source: Folder) -> None:
+    """Tie a folder of results to the data folder that they come from."""
+    if not results.has(_SOURCE):
+        results.write_text(_SOURCE, source.path)
+    if (claimed := results.read_text(_SOURCE)) != source.path:
+        raise ValueError(f"{results.path} holds the results for {claimed}, not for {source.path}")
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns beside the whole `row`, where an operator's results cannot replace any of its columns."""
     return docs.select(*needed, F.struct("*").alias("row"))

@@ -53,6 +53,15 @@ def test_exactly_the_clean_documents_are_packed_and_a_stopped_run_is_continued(s
     assert all(len(piece.ids) == 4 * piece.length and piece.offset + piece.length <= 4096 for piece in packed)
 
 
+def test_the_results_of_one_corpus_are_never_continued_for_another(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    work_dir = str(tmp_path / "work")
+    corpus_pipeline.run(spark, corpus, work_dir)
+    assert corpus_pipeline.run(spark, f"{corpus}/", work_dir).count() == 303
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path), work_dir)
+
+
 def test_each_stage_judges_odd_rows_on_their_own_and_leaves_their_columns_alone(spark, corpus):
     random = Random(1)
     clean, long_text = babble(random, 30, SYLLABLES["aa"]), babble(random, 100_000, SYLLABLES["bb"])
