@@ -5,6 +5,7 @@ from decimal import Decimal
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_bank import odd_bank
@@ -106,3 +107,19 @@ def test_every_unflagged_odd_transaction_is_ranked_by_its_score(strained, odd_ta
     assert sorted(ranked.trans_id) == sorted(trans_id for (trans_id,) in sql(odd_tables, unflagged).fetchall())
     assert np.isfinite(ranked.novelty).all()
     assert (ranked.novelty_rank == ranked.novelty.rank(method="min", ascending=False)).all()
+
+
+def test_novelty_is_the_same_whether_or_not_cards_are_cut(spark, strained, odd_tables):
+    assert bag(detect_novel_fraud(strained, odd_tables)) == bag(detect_novel_fraud(spark, odd_tables))
+
+
+def test_novelty_writes_no_table_of_every_cards_habits_or_of_all_scores(spark, tables_of, tmp_path, monkeypatch):
+    random, noon = Random(4), datetime(2025, 5, 1, 12)
+    fact = [
+        (n, noon + timedelta(hours=random.randrange(600)), f"card {n % 400}", None, Decimal(n), "SUCCESS", None)
+        for n in range(2000)
+    ]
+    monkeypatch.setattr("tillwatch.storage.scratch._shared_root", lambda _: str(tmp_path))
+    assert detect_novel_fraud(spark, tables_of(fact_transactions=fact)).count() == len(fact)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert 0 < written < 2.1 * len(fact)

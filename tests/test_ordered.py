@@ -59,6 +59,24 @@ def test_running_sums_across_cuts(spark):
     assert bag(result.select(*rows.columns, "so_far")) == bag(expected)
 
 
+def test_ranks_across_cuts_are_shared_by_ties(spark):
+    by_key = sequences(seed=7, repeats=True)
+    expected = [(*row, rows.index(row) + 1) for rows in by_key.values() for row in rows]
+    rows = frame(spark, [(*row[:-1], number) for number, row in enumerate(expected)], f"{SCHEMA}, id bigint")
+    ranked = with_arbitrary_cuts(spark, seed=7).ranks(rows, "place", row_id="id")
+    assert bag(ranked.drop("id")) == bag(expected)
+
+
+def test_a_third_of_the_rows_with_one_rank_are_spread_over_tasks(session_with):
+    spark = session_with({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    rows = spark.range(900_000).selectExpr("0 AS key", "if(id % 3 = 0, 3000, id) AS at", "id")
+    ranked = KeyOrder.of(rows, ["key"], ["at"]).ranks(rows, "place", row_id="id")
+    tied = ranked.selectExpr("*", "spark_partition_id() AS task").where("place = 2001").groupBy("task").count()
+    sizes = [task["count"] for task in tied.collect()]
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 20_000
+
+
 def test_attached_table_reaches_every_slice_once(spark):
     listed = [row for rows in sequences(seed=6, repeats=True).values() for row in rows]
     order = with_arbitrary_cuts(spark, seed=6)

@@ -84,6 +84,27 @@ class KeyOrder:
         """
         return self.running_sums(rows, run_no=f"if({continues}, 0, 1)")
 
+    def ranks(self, rows: DataFrame, name: str, row_id: str) -> DataFrame:
+        """Add each row's rank within its key. Rows that are equal in the order columns share one, as with `rank`.
+
+        Ties that are too many for one task lie on a cut. Rows on a cut form a band of their own, whose
+        rank follows from the sizes of the bands before it, so they are dealt out by the column `row_id`.
+        """
+        keys, order = ", ".join(self.slicing.keys), ", ".join(self.slicing.order)
+        marked = self._sliced(rows).withColumn("_on_cut", self.slicing.is_on_cut)
+        banded = marked.selectExpr(
+            "* EXCEPT (_slice, _on_cut)",
+            f"if(_slice < {UNCUT}, 2 * _slice - int(_on_cut), _slice) AS _band",
+            f"if(_on_cut, {row_id}, NULL) AS _dealt",
+        )
+        sizes = banded.where(self.slicing.is_hot).groupBy("_band", *self.slicing.keys).count()
+        counted = KeyOrder(Slicing(self.slicing.keys, ["_band"])).running_sums(sizes, _so_far="count")
+        carried = counted.selectExpr(f"struct({keys}, _band) AS _carried_to", "_so_far - count AS _carried")
+        within = banded.selectExpr("*", f"rank() OVER (PARTITION BY _band, _dealt, {keys} ORDER BY {order}) AS _rank")
+        # Two rows per slice are broadcast, and the number of slices has a fixed ceiling.
+        joined = within.join(F.broadcast(carried), F.expr(f"struct({keys}, _band) = _carried_to"), "left")
+        return joined.selectExpr(*rows.drop("_slice").columns, f"_rank + coalesce(_carried, 0) AS {name}")
+
     def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         """Left-join a table with one row per key to a result of this order. Only the table is shuffled."""
         return self.slicing.join(self._sliced(rows), table)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
@@ -78,6 +78,15 @@ class Slicing:
         hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut.key_hash for cut in self.cuts}))
         return f"{_hash(self.keys)} IN ({hashes})" if hashes else "false"
 
+    @property
+    def is_on_cut(self) -> Column:
+        """Whether a sliced row lies exactly at the cut that starts its slice."""
+        if not self.cuts:
+            return F.lit(False)
+        cuts = struct_array((cut.asDict() for cut in self.cuts), self.cut_schema)
+        start = F.get(cuts, F.expr(f"CAST(if(_slice < {UNCUT}, _slice - 1, NULL) AS int)"))
+        return start.eqNullSafe(F.expr(f"struct({_hash(self.keys)} AS key_hash, {', '.join(self.order)})"))
+
     @property
     def uncut_slice(self) -> str:
         """SQL for the slice of a whole key.
