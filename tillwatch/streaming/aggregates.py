@@ -2,8 +2,8 @@
 
 Spark's own session and window aggregations either drop late rows at a watermark or hold every
 window in memory for ever. Here the stored tables are the state, and a batch reopens only the hours
-that it touches. Both jobs first add up a batch by 20-minute slots. That happens before the shuffle
-and leaves at most 72 rows per day of even the busiest card or terminal.
+that it touches. Terminals and hot cards are first added up by 20-minute slots. That happens before
+the shuffle and leaves at most 72 rows per day of even the busiest card or terminal.
 """
 
 from dataclasses import replace
@@ -16,13 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.columns import IS_REJECT, IS_SUCCESS, TRANS_MIDNIGHT, named, total
 from tillwatch.model import TIME, TOTAL, TRANSACTIONS, Table
-from tillwatch.operators.keyed import values_in
-from tillwatch.operators.sequences import on_cards
+from tillwatch.operators.keyed import fits_broadcast, values_in
+from tillwatch.operators.sequences import card_order, card_spans, on_cards
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.store import Store
 from tillwatch.streaming.ingest import take_unseen
-from tillwatch.streaming.periods import DAILY, HOURLY, Calendar
+from tillwatch.streaming.periods import DAILY, HOURLY, Calendar, worth_gathering
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import merge_into
 
@@ -40,7 +40,6 @@ SESSIONS = Table(
     "card_sessions",
     {"card_num": "string", "session_start": TIME, "session_end": TIME, **_COUNT_TYPES, "success_amount": TOTAL},
 )
-NEW_SESSIONS = Table("stg_card_sessions", SESSIONS.types)
 REJECT_BURSTS = Table(
     "terminal_reject_bursts", {"terminal": "string", "window_start": TIME, "window_end": TIME, **_COUNT_TYPES}
 )
@@ -77,33 +76,46 @@ def _extend_sessions(period: timedelta, store: Store, batch: DataFrame) -> None:
     calendar = Calendar.of(store, period)
     start, end = calendar.period("session_start"), calendar.period("session_end")
     span = f"bigint(pow(2, ceil(log2({end} - {start} + 1))))"
-    sessions = replace(SESSIONS, part=f"concat({end}, '_', {span})", gather=True)
 
+    unseen = take_unseen(store, batch)
+    first, last = calendar.period(f"trans_date - {_SLOT}"), calendar.period(f"trans_date + {_SLOT}")
+    reached = values_in(unseen, f"explode(sequence({first}, {last}))")
+    sessions = replace(SESSIONS, part=f"concat({end}, '_', {span})", gather=worth_gathering(unseen, len(reached)))
+
+    def is_reached(part: str) -> bool:
+        ends_in, periods = map(int, part.split("_"))
+        return any(ends_in - periods < each <= ends_in for each in reached)
+
+    parts = list(filter(is_reached, store.parts(sessions)))
+    touched, untouched = store.read_parts(sessions, parts), store.read_parts(sessions, [])
+    # With too many cards to broadcast, picking out their sessions would shuffle more than reopening all does.
+    if parts and fits_broadcast(spans := materialize(card_spans(unseen))):
+        cards = F.broadcast(spans.withColumnRenamed("card_num", "card"))
+        near = F.expr(f"card_num = card AND session_end > span_start - {_SLOT} AND session_start < span_end + {_SLOT}")
+        parts = values_in(touched.join(cards, near, "left_semi"), sessions.part)
+        stored = store.read_parts(sessions, parts)
+        touched, untouched = stored.join(cards, near, "left_semi"), stored.join(cards, near, "left_anti")
+    store.replace_parts(sessions, parts, untouched.unionByName(_joined(touched.unionByName(_short_sessions(unseen)))))
+
+
+def _short_sessions(transactions: DataFrame) -> DataFrame:
+    """Sessions that are yet to be joined: one per slot of a hot card, and one per transaction of any other."""
+    is_hot = card_order(transactions).slicing.is_hot
     summary = named(
         session_start="min(trans_date)",
         session_end="max(trans_date)",
         success_amount=total(where=IS_SUCCESS),
         **_COUNTS,
     )
-    by_slot = take_unseen(store, batch).groupBy("card_num", *named(slot=_SLOT_START))
-    new = store.replace(NEW_SESSIONS, by_slot.agg(*summary))
-    first, last = calendar.period(f"session_start - {_SLOT}"), calendar.period(f"session_end + {_SLOT}")
-    reached = values_in(new, f"explode(sequence({first}, {last}))")
-
-    def is_reached(part: str) -> bool:
-        ends_in, periods = map(int, part.split("_"))
-        return any(ends_in - periods < each <= ends_in for each in reached)
-
-    reach = named(reach_start=f"min(session_start) - {_SLOT}", reach_end=f"max(session_end) + {_SLOT}")
-    touched = materialize(
-        store.read_parts(sessions, list(filter(is_reached, store.parts(sessions))))
-        .join(new.groupBy("card_num").agg(*reach), "card_num")
-        .where("session_end > reach_start AND session_start < reach_end")
-        .select(sessions.columns)
+    single = named(
+        session_start="trans_date",
+        session_end="trans_date",
+        success_amount=f"CAST(if({IS_SUCCESS}, coalesce(amt, 0), 0) AS {TOTAL})",
+        transactions="1L",
+        rejects=f"if({IS_REJECT}, 1L, 0L)",
     )
-    parts = values_in(touched, sessions.part)
-    untouched = store.read_parts(sessions, parts).join(touched, ["card_num", "session_start"], "left_anti")
-    store.replace_parts(sessions, parts, untouched.unionByName(_joined(touched.unionByName(new))))
+    by_slot = transactions.where(is_hot).groupBy("card_num", *named(slot=_SLOT_START)).agg(*summary)
+    return transactions.where(f"NOT {is_hot}").select("card_num", *single).unionByName(by_slot.drop("slot"))
 
 
 def _joined(sessions: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Continuous loading of transactions: each file once, or each transaction once."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.columns import named, total
 from tillwatch.model import TRANSACTIONS, Table
+from tillwatch.operators.keyed import fits_broadcast
 from tillwatch.session import concurrently
 from tillwatch.sources import lines
 from tillwatch.sources.inbox import TRANSACTION_FEED, by_day
@@ -12,14 +16,15 @@ from tillwatch.sources.readers import TEXT_OPTIONS, TEXT_SCHEMA, judge_lines, wi
 from tillwatch.sources.redelivery import redeliver
 from tillwatch.sources.tables import open_tables
 from tillwatch.storage.files import Folder, literal_path
-from tillwatch.storage.scratch import new_folder
+from tillwatch.storage.scratch import materialize, new_folder
 from tillwatch.storage.store import Store
+from tillwatch.streaming.periods import worth_gathering
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import file_stream, merge_into, run_available
 
 INGESTED = Table(TRANSACTIONS.name, {**TRANSACTIONS.types, "file_date": "date", "file_name": "string"})
 DEDUPLICATED = Table(TRANSACTIONS.name, TRANSACTIONS.types, TRANSACTIONS.part)
-UNSEEN = Table("stg_unseen_transactions", TRANSACTIONS.types, TRANSACTIONS.part, gather=True)
+UNSEEN = Table("stg_unseen_transactions", TRANSACTIONS.types, TRANSACTIONS.part)
 
 
 def ingest_files(spark: SparkSession, watched_dir: str, store_dir: str) -> DataStreamWriter:
@@ -53,11 +58,26 @@ def take_unseen(store: Store, batch: DataFrame) -> DataFrame:
         if some
     ]
     seen = store.read_parts(DEDUPLICATED, [each.day for each in days]).where(" OR ".join(["false", *ranges]))
-    unseen = store.replace(UNSEEN, batch.distinct().join(seen.select("trans_id"), "trans_id", "left_anti"))
+    unseen = store.replace(replace(UNSEEN, gather=worth_gathering(batch, len(days))), _without_repeats(batch, seen))
     store.append_staged(DEDUPLICATED, UNSEEN)
     return unseen
 
 
+def _without_repeats(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's distinct rows whose ids are not among those seen.
+
+    Repeats are found from the ids alone. Unless they are too many to broadcast, no other row is shuffled.
+    """
+    ids = batch.selectExpr("trans_id AS id", "true AS is_new").union(seen.selectExpr("trans_id", "false"))
+    counts = ids.groupBy("id").agg(*named(arrivals="count_if(is_new)", is_seen="bool_or(NOT is_new)"))
+    repeats = materialize(counts.where("arrivals + int(is_seen) > 1").select("id", "is_seen"))
+    same_id = F.expr("trans_id <=> id")
+    if not fits_broadcast(repeats):
+        return batch.distinct().join(repeats.where("is_seen"), same_id, "left_anti")
+    collapsed = batch.join(repeats.where("NOT is_seen"), same_id, "left_semi").distinct()
+    return batch.join(repeats, same_id, "left_anti").unionByName(collapsed)
+
+
 def deduplicate(transactions: DataFrame, store_dir: str) -> DataStreamWriter:
     """A writer that appends the first occurrence of each transaction to a stored table."""
     return merge_into(transactions, store_dir, take_unseen)

@@ -6,13 +6,26 @@ from datetime import timedelta
 from math import ceil
 from typing import Self
 
+from pyspark.sql import DataFrame
+
 from tillwatch.model import Table
+from tillwatch.operators.keyed import fits_broadcast
 from tillwatch.storage.store import Store
 
 # A batch costs as much as the periods that it touches, and each of those a folder. So a live stream
 # keeps hours, while a replay, whose batches span weeks, keeps days.
 HOURLY, DAILY = timedelta(hours=1), timedelta(days=1)
 
+_MAX_FILES_PER_TASK = 64
+
+
+def worth_gathering(batch: DataFrame, periods: int) -> bool:
+    """Whether rows that a batch stores in so many periods should be shuffled by period first.
+
+    Otherwise a task writes a file per period, which is small only if the batch is, or if the periods are many.
+    """
+    return periods > _MAX_FILES_PER_TASK or fits_broadcast(batch)
+
 
 @dataclass(frozen=True)
 class Calendar:
