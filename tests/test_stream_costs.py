@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import bag, sql, write_tables
 from tillwatch.definitions import definition
 from tillwatch.operators.slicing import MIN_SLICE_ROWS_SETTING
-from tillwatch.streaming import aggregates
+from tillwatch.streaming import aggregates, alerts
 
 BATCHES = 3
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -74,3 +74,15 @@ def test_a_large_batch_shuffles_and_writes_its_sessions_once(
 def test_sessions_of_hot_cards_are_right_when_nothing_can_be_broadcast(session_with, odd_tables):
     sessions = aggregates.stream_card_sessions(session_with({THRESHOLD: -1, MIN_SLICE_ROWS_SETTING: 4}), odd_tables)
     assert bag(sessions) == bag(sql(odd_tables, definition("stream_card_sessions")).fetchall())
+
+
+@pytest.mark.parametrize("threshold", ["16k", -1], ids=["few cards", "nothing broadcast"])
+def test_a_large_batch_shuffles_and_writes_operations_once_for_a_rule(session_with, busy_tables, traffic, threshold):
+    raised = alerts.stream_selection_amount(session_with({THRESHOLD: threshold}), busy_tables)
+    assert bag(raised) == bag(sql(busy_tables, definition("rule_selection_amount")).fetchall()) != bag([])
+    assert traffic.of("oper_result") == (1 + BATCHES, BATCHES)
+
+
+def test_a_small_batch_is_still_gathered_into_few_files(spark, busy_tables, traffic):
+    alerts.stream_selection_amount(spark, busy_tables)
+    assert traffic.of("oper_type") == (1 + BATCHES, BATCHES)

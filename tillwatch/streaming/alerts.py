@@ -7,7 +7,7 @@ judges again the stretches of the cards that it touches.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 
@@ -20,7 +20,7 @@ from tillwatch.functions.columns import TRANS_MIDNIGHT, first_met
 from tillwatch.model import AMOUNT, BLACKLIST, OPERATIONAL, TIME, TRANSACTIONS, Table
 from tillwatch.operators import sequences
 from tillwatch.operators.alerts import DOCUMENTS
-from tillwatch.operators.keyed import lookup, values_in
+from tillwatch.operators.keyed import fits_broadcast, lookup, values_in
 from tillwatch.operators.links import card_holders, with_city
 from tillwatch.operators.ordered import KeyOrder
 from tillwatch.operators.slicing import sliced_lookup
@@ -28,7 +28,7 @@ from tillwatch.sources.lines import not_yet_in
 from tillwatch.sources.tables import Tables, open_tables
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.store import Store
-from tillwatch.streaming.periods import DAILY, HOURLY, Calendar
+from tillwatch.streaming.periods import DAILY, HOURLY, Calendar, worth_gathering
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import merge_into
 
@@ -78,12 +78,16 @@ class SequenceRule:
     def _judge_again(self, period: timedelta, store: Store, batch: DataFrame) -> None:
         calendar = Calendar.of(store, period)
         alerts, arrivals = calendar.keeping(self.alerts, "trans_date"), calendar.keeping(ARRIVALS, "trans_date")
+        periods = batch.selectExpr(arrivals.part).distinct().count()
+        arrivals = replace(arrivals, gather=worth_gathering(batch, periods))
         spans = materialize(sequences.card_spans(store.replace(arrivals, batch)))
         store.append_staged(OPERATIONS, arrivals)
         judged = calendar.near(store.parts(arrivals), self.reach, self.reach)
 
-        operations = store.read_parts(OPERATIONS, calendar.near(judged, self.reach, self.reach))
-        touched = materialize(sequences.around(operations, spans, 2 * self.reach).select(OPERATIONS.columns))
+        touched = store.read_parts(OPERATIONS, calendar.near(judged, self.reach, self.reach))
+        # With too many cards to broadcast, picking out their operations would shuffle more than judging all does.
+        if fits_broadcast(spans):
+            touched = sequences.around(touched, spans, 2 * self.reach).select(OPERATIONS.columns)
         found = self.find(touched, sequences.card_order(touched)).where(F.expr(alerts.part).isin(judged))
         earlier = store.read_parts(alerts, judged)
         both = found.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
